@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_WORDS = 1024
 PIECE_LENGTH = 4096
 COMPRESS_FROM_MEMBERS = 32
 
@@ -30,7 +29,9 @@ class Family(NamedTuple):
         return sum(math.comb(len(self.members), size) for size in range(2, self.depth + 1))
 
 
-def pack_blocks(batches: Iterable[pa.RecordBatch], names: pa.Array) -> Iterator[pa.RecordBatch]:
+def pack_blocks(
+    batches: Iterable[pa.RecordBatch], names: pa.Array, block_rows: int
+) -> Iterator[pa.RecordBatch]:
     """Emit one ``bits`` value per block of rows: for each of ``names``, one bit per row."""
     held = []
     for batch in batches:
@@ -40,7 +41,7 @@ def pack_blocks(batches: Iterable[pa.RecordBatch], names: pa.Array) -> Iterator[
         bits = np.zeros((len(names) + 1, math.ceil(len(lists) / 64)), np.uint64)
         np.bitwise_or.at(bits, (codes, rows >> 6), np.uint64(1) << (rows & 63).astype(np.uint64))
         held.append(bits[:-1])
-        if sum(part.shape[1] for part in held) >= BLOCK_WORDS:
+        if 64 * sum(part.shape[1] for part in held) >= block_rows:
             yield pa.record_batch({"bits": [np.hstack(held).tobytes()]})
             held = []
     if held:

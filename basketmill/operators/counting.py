@@ -91,25 +91,36 @@ def count_items(
 def explode_itemsets(transactions: DataFrame, items: Column, keep: Sequence[str] = ()) -> DataFrame:
     """One ``(*keep, item_a, item_b)`` row per transaction, per item and per two of its items.
 
-    ``items`` is the column ``items`` without nulls and with whatever else the caller drops. The
+    ``items`` is the column ``items`` without nulls and without whatever else the caller drops. The
     work on a row grows with the square of its length, so a very long row is cut into slices that
-    different tasks expand. Streams are not cut, as that would read each batch twice.
+    different tasks expand.
     """
-    # A leading null pairs with every item, which yields the single items in the same sweep.
-    listed = F.concat(F.expr("array(CAST(NULL AS string))"), F.sort_array(items)).alias("listed")
-    if transactions.isStreaming:
-        return _pair_up(transactions.select(*keep, listed), "listed", keep)
+    # Each head is paired with every element after it. A leading null thus yields the single items,
+    # and the last head, which has no partner, yields the row that counts the transaction itself.
+    listed = F.array_prepend(F.sort_array(items), None).alias("listed")
     is_long = f"array_size(items) > {LONG_ROW_ITEMS}"
-    short_rows = transactions.where(f"({is_long}) IS NOT TRUE").select(*keep, listed)
+    whole_rows = (
+        transactions.where(f"({is_long}) IS NOT TRUE")
+        .select(*keep, listed)
+        .selectExpr("*", f"{LONG_ROW_ITEMS + 1} AS n_heads")
+    )
     slices = (
         transactions.where(is_long)
         .select(*keep, listed)
         .selectExpr("*", f"explode_outer(sequence(1, size(listed), {HEADS_PER_SLICE})) AS start")
-        .selectExpr(*keep, "slice(listed, start, size(listed)) AS listed")
+        .selectExpr(*keep, "slice(listed, start, size(listed))", str(HEADS_PER_SLICE))
         .repartition(parallelism(transactions))
     )
-    return _pair_up(short_rows, "listed", keep).unionByName(
-        _pair_up(slices, f"slice(listed, 1, {HEADS_PER_SLICE})", keep)
+    later = "IF(head + 1 < size(listed), sequence(head + 1, size(listed) - 1), NULL)"
+    return (
+        whole_rows.union(slices)
+        .selectExpr("*", "explode_outer(sequence(0, least(size(listed), n_heads) - 1)) AS head")
+        .selectExpr("*", f"explode_outer({later}) AS partner")
+        .selectExpr(
+            *keep,
+            "listed[IF(head = 0 OR partner IS NULL, partner, head)] AS item_a",
+            "IF(head = 0, NULL, listed[partner]) AS item_b",
+        )
     )
 
 
@@ -132,19 +143,3 @@ def as_itemsets(counts: DataFrame, by: Sequence[str] = (), extra: Sequence[str]
         "freq",
         *extra,
     )
-
-
-def _pair_up(rows: DataFrame, heads_sql: str, keep: Sequence[str]) -> DataFrame:
-    """Pair each head, a leading element of ``listed``, with every element after it.
-
-    The last element has no partner; its one outer row stands for the transaction itself.
-    """
-    heads = rows.selectExpr("*", f"posexplode_outer({heads_sql}) AS (place, head)")
-    paired = heads.selectExpr(
-        *keep, "head", "explode_outer(slice(listed, place + 2, size(listed))) AS partner"
-    )
-    return paired.selectExpr(
-        *keep,
-        "IF(partner IS NULL, NULL, coalesce(head, partner)) AS item_a",
-        "IF(head IS NULL, NULL, partner) AS item_b",
-    )

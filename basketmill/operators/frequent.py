@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmill.functions.items import present_items
 from basketmill.functions.support import checked_support, reaches
 from basketmill.operators.binning import Bins
 from basketmill.operators.counting import (
@@ -85,8 +84,9 @@ def count_among(
     sieve, keys = (GROUP_SIEVE, by) if per_group else (TABLE_SIEVE, ())
     rows = spread(transactions.select(*by, "items"))
     rows = attach(rows, sieve.build(wanted, "item", keys), "sieve", keys)
-    passing = F.expr(f"filter(items, item -> {sieve.passes_sql('item')})")
-    return tally(explode_itemsets(rows, present_items(passing, repeats), by), by)
+    passes = f"item IS NOT NULL AND {sieve.passes_sql('item')}"
+    passing = F.expr(f"filter(coalesce(items, array()), item -> {passes})")
+    return tally(explode_itemsets(rows, passing if repeats else F.array_distinct(passing), by), by)
 
 
 def row_totals(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -106,14 +106,16 @@ def keep_frequent(
     return attach(counts, totals, "m_rows", by).where(reaches(min_sup))
 
 
-def possibly_frequent(parts: DataFrame, min_sup: float, by: Sequence[str]) -> DataFrame:
-    """Thin partial count tables, one per value of ``by``, before they are shuffled and summed.
+def possibly_frequent(parts: DataFrame, min_sup: float, by: Sequence[str] = ()) -> DataFrame:
+    """Thin a union of partial count tables before it is shuffled and summed.
 
-    An itemset that is frequent in a sum of parts is frequent in at least one of them (Savasere,
-    Omiecinski and Navathe, 1995). All partial counts of such itemsets are kept.
+    An itemset that is frequent in a sum over groups is frequent in one of the groups, and then one
+    of that group's parts holds at least an even share of the threshold. All partial counts of
+    itemsets with such a part are kept, so their sums are exact.
     """
+    even_shares = parts.where(IS_TOTAL).groupBy(*by).agg(F.avg("freq").alias("m_rows"))
     safely_below = checked_support(min_sup) * (1 - 1e-9)
-    somewhere = keep_frequent(parts, stored_totals(parts, by), safely_below, by)
+    somewhere = keep_frequent(parts, even_shares, safely_below, by)
     sieved = attach(parts, TABLE_SIEVE.build(somewhere, "item_a, item_b"), "sieve")
     return sieved.where(TABLE_SIEVE.passes_sql("item_a, item_b")).drop("sieve")
 

@@ -25,6 +25,7 @@ from basketmill.plans.workspace import materialize
 
 MAX_BITMAP_ITEMS = 4096
 MIN_BITMAP_DENSITY = 1 / 512
+MAX_BLOCK_ROWS = 60_000
 LOOK_AHEAD_CANDIDATES = 4096
 TASK_WAVES = 4
 
@@ -58,7 +59,7 @@ def frequent_levels(
         rarest_first = items.frame.toArrow().sort_by([("freq", "ascending"), ("item", "ascending")])
         if pc.sum(rarest_first["freq"]).as_py() >= MIN_BITMAP_DENSITY * items.rows * m_rows:
             names = rarest_first["item"].combine_chunks()
-            yield from _levels_by_bitmaps(transactions, names, threshold, max_k)
+            yield from _levels_by_bitmaps(transactions, names, m_rows, threshold, max_k)
             return
     yield from _levels_by_projection(transactions, items, threshold, max_k)
 
@@ -69,13 +70,13 @@ def union_levels(levels: Iterable[DataFrame]) -> DataFrame:
 
 
 def _levels_by_bitmaps(
-    transactions: DataFrame, names: pa.Array, threshold: int, max_k: int
+    transactions: DataFrame, names: pa.Array, m_rows: int, threshold: int, max_k: int
 ) -> Iterator[DataFrame]:
-    pack = partial(pack_blocks, names=names)
-    if max_k == 2:
-        blocks = transactions.select("items").mapInArrow(pack, "bits binary")
-    else:
-        blocks = materialize(spread(transactions.select("items")).mapInArrow(pack, "bits binary"))
+    block_rows = min(MAX_BLOCK_ROWS, m_rows // parallelism(transactions))
+    pack = partial(pack_blocks, names=names, block_rows=block_rows)
+    blocks = transactions.select("items").mapInArrow(pack, "bits binary")
+    if max_k > 2:
+        blocks = materialize(spread(blocks))
     places = {name: place for place, name in enumerate(names.to_pylist())}
 
     def family(prefix: Iterable[str], members: list[str]) -> Family:

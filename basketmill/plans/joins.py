@@ -24,10 +24,11 @@ def join_measured(
 
     A small lookup is broadcast. Otherwise the rows of the ``HOT_KEYS`` most common keys stay where
     they are and meet their few lookup rows there. Only the others are shuffled, and among those no
-    key can hold more than one row in ``HOT_KEYS``.
+    key can hold more than one row in ``HOT_KEYS``. A stream has no such statistics, so it gets a
+    plain shuffle join.
     """
     on = list(on)
-    if lookup.is_small:
+    if lookup.is_small or rows.isStreaming:
         return rows.join(join_side(lookup), on, how)
 
     key_counts = rows.groupBy(*on).count()

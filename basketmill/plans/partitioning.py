@@ -20,10 +20,13 @@ def spread(frame: DataFrame) -> DataFrame:
     A larger input is returned as it is, so this never shuffles more than a few megabytes of input
     per core. Only the sizes that Spark already knows are consulted; no job runs.
     """
+    if frame.isStreaming:
+        return frame
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
     cores = parallelism(frame)
-    return frame.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES // 2 else frame
+    is_narrow = size < cores * SMALLEST_SPLIT_BYTES // 2 and len(frame.inputFiles()) < cores
+    return frame.repartition(cores) if is_narrow else frame
 
 
 def schema_after(frame: DataFrame, keep: Sequence[str], added: str) -> StructType:

@@ -6,20 +6,15 @@ back to refresh the report. Old days cost storage but no work.
 """
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmill.functions.dates import on_days
 from basketmill.functions.support import MIN_SUP
-from basketmill.operators.containment import (
-    clean_watchlist,
-    index_patterns,
-    match_patterns,
-    reaches_own_support,
-)
 from basketmill.operators.counting import IS_ITEM, add_counts, as_itemsets, count_itemsets
-from basketmill.operators.frequent import attach, keep_frequent, possibly_frequent, stored_totals
+from basketmill.operators.frequent import keep_frequent, possibly_frequent, stored_totals
 from basketmill.operators.reports import TOP_N, rank_under_total
 from basketmill.sources.merge_table import MergeTable
 from basketmill.sources.tables import write_table
@@ -34,12 +29,13 @@ class DailyReport(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = MergeTable(spark, f"{folder}/counts", _sum_freq, sort_by=["event_day"])
+        merge = partial(add_counts, by=["event_day"])
+        self.counts = MergeTable(spark, f"{folder}/counts", merge, sort_by=["event_day"])
         self.published = MergeTable(spark, f"{folder}/report")
 
     @abstractmethod
     def count(self, rows: DataFrame) -> DataFrame:
-        """Counts that add up over batches: ``event_day``, further keys and ``freq``."""
+        """The count table of a batch by ``event_day``, or the part of it that the report needs."""
 
     @abstractmethod
     def report(self, parts: DataFrame) -> DataFrame:
@@ -108,7 +104,7 @@ class SlidingItemsets(DailyReport):
 
     def report(self, parts: DataFrame) -> DataFrame:
         by = [self.period]
-        candidates = possibly_frequent(parts, self.min_sup, ["part", "event_day"])
+        candidates = possibly_frequent(parts, self.min_sup, ["event_day"])
         counts = add_counts(self._in_windows(candidates), by)
         totals = stored_totals(self._in_windows(parts), by)
         return as_itemsets(keep_frequent(counts, totals, self.min_sup, by), by, ["m_rows"])
@@ -116,36 +112,3 @@ class SlidingItemsets(DailyReport):
     def _in_windows(self, counts: DataFrame) -> DataFrame:
         copies = counts.selectExpr("*", f"explode(sequence(0, {self.n_days - 1})) AS back")
         return copies.withColumn(self.period, F.date_sub("event_day", "back"))
-
-
-class WatchlistAlerts(DailyReport):
-    """``(watch_id, event_day, freq, m_rows)`` for each day on which an entry reaches its support.
-
-    An alert is withdrawn if later rows of that day dilute it. The watchlist must stay the same for
-    the life of the job's folder.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame):
-        super().__init__(spark, folder)
-        self.index = index_patterns(clean_watchlist(watchlist))
-
-    def count(self, rows: DataFrame) -> DataFrame:
-        """Hits per entry; under a null ``watch_id``, all rows of the day."""
-        keys = ["event_day", "watch_id", "min_sup"]
-        hits = match_patterns(rows, self.index, ["event_day"]).select(*keys)
-        counted = hits.unionByName(rows.select("event_day"), allowMissingColumns=True)
-        return counted.groupBy(*keys).agg(F.expr("count(*) AS freq"))
-
-    def report(self, parts: DataFrame) -> DataFrame:
-        counts = _sum_freq(parts.drop("part"))
-        totals = counts.where("watch_id IS NULL").withColumnRenamed("freq", "m_rows")
-        return (
-            attach(counts.where("watch_id IS NOT NULL"), totals, "m_rows", ["event_day"])
-            .where(reaches_own_support())
-            .select("watch_id", "event_day", "freq", "m_rows")
-        )
-
-
-def _sum_freq(counts: DataFrame) -> DataFrame:
-    keys = [name for name in counts.columns if name != "freq"]
-    return counts.groupBy(*keys).agg(F.sum("freq").alias("freq"))

@@ -23,14 +23,16 @@ def read_stream(
 
 
 def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream of ``batches`` batches, to backfill a streaming job.
 
-    A table of several files is read in place. A batch cannot be less than a file, so a table of
-    too few files is first copied, rows and order unchanged, into more of them.
+    A table of many files is read in place. Batches are made of whole files, so a table of too few
+    is first copied, rows and order unchanged, into enough of them.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < batches:
+    enough_files = batches**2
+    if len(table.inputFiles()) < max(2, enough_files):
         path = new_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        rows_per_file = math.ceil(table.count() / enough_files)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return read_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))

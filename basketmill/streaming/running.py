@@ -1,58 +1,33 @@
 """Frequent items and pairs of everything that has arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from basketmill.functions.items import present_items
-from basketmill.functions.support import MIN_SUP, min_count
-from basketmill.operators.counting import IS_TOTAL, as_itemsets, explode_itemsets, tally
-from basketmill.plans.partitioning import parallelism
-from basketmill.plans.workspace import materialize
+
+from basketmill.functions.support import MIN_SUP
+from basketmill.operators.counting import add_counts, as_itemsets, count_itemsets
+from basketmill.operators.frequent import keep_frequent, possibly_frequent, stored_totals
 from basketmill.sources.merge_table import MergeTable
 from basketmill.streaming.job import TableJob
 
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class RunningItemsets(TableJob):
-    """Keeps every count in Spark's state store and publishes the frequent ones after each batch.
+    """Keeps every count, and publishes the frequent ones with the row total after each batch.
 
-    The threshold only rises, so an itemset can be frequent only if it was before or if the batch
-    touched it. Publishing thus costs the size of the batch, not of the state. The published count
-    table includes the number of transactions.
+    Any pair may become frequent later, so no count ever expires. That is too much for a state
+    store, which pays per key; the counts live in Parquet, where a batch appends its own and
+    publishing scans the rest but shuffles only those that can be frequent.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_sup: float = MIN_SUP):
         super().__init__(spark, folder)
         self.min_sup = min_sup
+        self.counts = MergeTable(spark, f"{folder}/counts", add_counts)
         self.published = MergeTable(spark, f"{folder}/frequent")
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Unless the session names a state store, use RocksDB: the pairs outgrow any heap."""
-        if self.spark.conf.get(_PROVIDER_SETTING, None):
-            return super().start(stream, every)
-        self.spark.conf.set(_PROVIDER_SETTING, _ROCKSDB)
-        try:
-            return super().start(stream, every)
-        finally:
-            self.spark.conf.unset(_PROVIDER_SETTING)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = stream.select("items").repartition(parallelism(stream))
-        counts = tally(explode_itemsets(rows, present_items(repeats=True)))
-        return super().writer(counts).outputMode("update")
-
     def process(self, batch: DataFrame, load: str) -> None:
-        # Reading the updates is what commits the state, so it happens on a replay as well.
-        counts = materialize(batch)
-        if self.published.last_load():
-            counts = counts.unionByName(self.published.read())
-        m_rows = counts.where(IS_TOTAL).agg(F.max("freq")).first()[0] or 0
-        frequent = counts.where(f"freq >= {min_count(self.min_sup, m_rows)}")
-        latest = frequent.groupBy("item_a", "item_b").agg(F.max("freq").alias("freq"))
-        self.published.replace(load, latest)
+        self.counts.add(load, count_itemsets(batch, repeats=True))
+        parts = self.counts.parts()
+        counts = add_counts(possibly_frequent(parts, self.min_sup))
+        self.published.replace(load, keep_frequent(counts, stored_totals(parts), self.min_sup))
 
     def result(self) -> DataFrame:
         """``(items, k, freq)``."""
