@@ -1,7 +1,6 @@
 """Support sweeps over stored transactions, and the comparison of their saved summaries."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +14,6 @@ from basketmill.sources.summaries import read_summary, write_summary, write_tagg
 from basketmill.sources.tables import read_transactions
 
 
-
-@dataclass(frozen=True)
-class Dataset:
-    """Where a named data set's transactions are, and where its summary goes."""
-
-    transactions_path: str
-    summary_path: str
-
-
 def one_pass_sweep(
     spark: SparkSession,
     transactions_path: str,
@@ -60,7 +50,8 @@ def tagged_sweep(
 def baseline_sweep(
     spark: SparkSession,
     dataset: str,
-    datasets: Mapping[str, Dataset],
+    paths: Mapping[str, str],
+    output_folder: str,
     supports: Iterable[float] = SUPPORTS,
     max_k: int | None = 2,
     *,
@@ -68,20 +59,21 @@ def baseline_sweep(
     num_partitions: int | None = None,
     mine_each: bool = False,
 ) -> list[SupportRun]:
-    """Sweep an any-size miner over one of ``datasets``, named in any case, and save the summary.
+    """Sweep an any-size miner over the data set of that name, in any case, in ``paths``.
 
-    The file keeps its usual header whatever ``max_k`` is, so that its readers need not change.
+    The summary goes to ``<name>.csv`` in ``output_folder``. It keeps its usual header whatever
+    ``max_k`` is, so that its readers need not change.
     """
-    by_name = {name.lower(): paths for name, paths in datasets.items()}
+    by_name = {name.lower(): path for name, path in paths.items()}
     name = dataset.strip().lower()
     if name not in by_name:
         raise ValueError(f"unknown data set {dataset!r}; choose from {', '.join(sorted(by_name))}")
-    transactions = read_transactions(spark, by_name[name].transactions_path)
+    transactions = read_transactions(spark, by_name[name])
     if num_partitions:
         transactions = transactions.repartition(num_partitions)
     mine = choose_miner(miner, max_k)
     runs = list(sweep(transactions, mine, supports, run_name=name, mine_each=mine_each))
-    write_summary(spark, runs, by_name[name].summary_path, digits=6)
+    write_summary(spark, runs, f"{output_folder}/{name}.csv", digits=6)
     return runs
 
 

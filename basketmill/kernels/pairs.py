@@ -31,16 +31,23 @@ def gram_pairs(incidence: Incidence) -> Iterator[PairCounts]:
 def listed_pairs(incidence: Incidence) -> Iterator[PairCounts]:
     """Count pairs of different items by listing them, a bounded range of first items at a time."""
     _, names, rows, codes, times = incidence
+    shift = len(names).bit_length()
+    narrow = codes.astype(np.uint32 if shift <= 16 else np.int64)
+    is_repeated = times > 1
     partners = np.cumsum(np.bincount(rows))[rows] - np.arange(len(rows)) - 1
-    turns = (np.cumsum(incidence.per_item(partners)) // PAIRS_AT_ONCE)[codes]
-    for turn in np.unique(turns):
+    turn_of_item = np.cumsum(incidence.per_item(partners)) // PAIRS_AT_ONCE
+    turns = turn_of_item[codes]
+    for turn in np.unique(turn_of_item):
         heads = np.flatnonzero(turns == turn)
         spans = partners[heads]
         first = np.repeat(heads, spans)
         second = np.arange(len(first)) + np.repeat(heads + 1 + spans - np.cumsum(spans), spans)
-        pairs, which = np.unique(codes[first] * len(names) + codes[second], return_inverse=True)
-        counts = np.bincount(which, times[first] * times[second]).astype(np.int64)
-        yield pairs // len(names), pairs % len(names), counts
+        listed = narrow[first] << shift | narrow[second]
+        pairs, counts = np.unique(listed, return_counts=True)
+        heavy = np.flatnonzero(is_repeated[first] | is_repeated[second])
+        extra = times[first[heavy]] * times[second[heavy]] - 1
+        np.add.at(counts, np.searchsorted(pairs, listed[heavy]), extra)
+        yield pairs >> shift, pairs & ((1 << shift) - 1), counts
 
 
 def pair_counts(incidence: Incidence) -> Iterator[PairCounts]:

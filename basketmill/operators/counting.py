@@ -115,11 +115,12 @@ def explode_itemsets(transactions: DataFrame, items: Column, keep: Sequence[str]
     return (
         whole_rows.union(slices)
         .selectExpr("*", "explode_outer(sequence(0, least(size(listed), n_heads) - 1)) AS head")
+        .selectExpr("*", "listed[head] AS first")
         .selectExpr("*", f"explode_outer({later}) AS partner")
         .selectExpr(
             *keep,
-            "listed[IF(head = 0 OR partner IS NULL, partner, head)] AS item_a",
-            "IF(head = 0, NULL, listed[partner]) AS item_b",
+            "IF(partner IS NULL, NULL, coalesce(first, listed[partner])) AS item_a",
+            "IF(first IS NULL, NULL, listed[partner]) AS item_b",
         )
     )
 

@@ -16,13 +16,19 @@ def project(weighted: DataFrame) -> DataFrame:
 
 
 def extend(projected: DataFrame) -> DataFrame:
-    """Move each item of the tail in turn into the itemset."""
+    """Move each item of the tail in turn into the itemset.
+
+    ``n_left`` is the size of the new tail, for callers that can then spare Spark from copying it.
+    """
     return projected.selectExpr("*", "posexplode(tail) AS (place, item)").selectExpr(
-        "array_append(items, item) AS items", "slice(tail, place + 2, size(tail)) AS tail", "weight"
+        "array_append(items, item) AS items",
+        "slice(tail, place + 2, size(tail)) AS tail",
+        "size(tail) - place - 1 AS n_left",
+        "weight",
     )
 
 
 def narrow(projected: DataFrame, survivors: DataFrame) -> DataFrame:
     """Checkpoint the rows whose itemset is among ``survivors`` and can still grow."""
-    growing = projected.where("size(tail) > 0")
+    growing = projected.where("n_left > 0")
     return materialize(join_lookup(growing, survivors.select("items"), ["items"], "semi"))

@@ -63,7 +63,7 @@ def _search(weighted: DataFrame, n: int, max_k: int, bars: DataFrame | None) ->
     projected, finished = project(weighted), []
     for size in range(1, max_k + 1):
         grown = extend(projected)
-        targets = f"explode(sequence({size}, least({max_k}, {size} + size(tail)))) AS k"
+        targets = f"explode(sequence({size}, least({max_k}, {size} + n_left))) AS k"
         bounds = materialize(
             grown.selectExpr(targets, "items", "weight")
             .groupBy("k", "items")

@@ -12,25 +12,23 @@ from basketmill.jobs.timing import scaling_study, timing_study
 from basketmill.operators import comparison
 from basketmill.operators.sweep import choose_miner, summary_table, top_table
 from basketmill.plans.workspace import new_folder
+from basketmill.queries.tables import encoded_paths
 from basketmill.sources.summaries import read_summary
 from basketmill.sources.tables import read_table, require_columns, table_path
 
-# The encoded data sets by name, with the tables that hold their transactions.
-DATASETS = {"collisions": "collision_transactions", "products": "product_transactions"}
-
 _TOTALS = ("min_sup", "m_rows", "min_count", "n_itemsets")
 
 
 def collision_sweep_top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and the ten most frequent itemsets of the collisions at each of five supports."""
-    runs = sweeps.one_pass_sweep(spark, _path(data_dir, "collisions"), "collisions")
+    runs = sweeps.one_pass_sweep(spark, encoded_paths(data_dir)["collisions"], "collisions")
     return top_table(spark, runs, "collisions")
 
 
 def collision_sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of frequent collision itemsets at five supports, also saved as a summary CSV."""
     summary = f"{new_folder(spark, 'collision-sweep')}/summary.csv"
-    path = _path(data_dir, "collisions")
+    path = encoded_paths(data_dir)["collisions"]
     runs = sweeps.one_pass_sweep(spark, path, "collisions", summary_path=summary, top_n=0)
     return summary_table(spark, runs).select(*_TOTALS)
 
@@ -38,7 +36,7 @@ def collision_sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and the top ten of the products at five supports, with the summary saved as CSV."""
     summary = f"{new_folder(spark, 'product-sweep')}/summary.csv"
-    path = _path(data_dir, "products")
+    path = encoded_paths(data_dir)["products"]
     runs = sweeps.one_pass_sweep(spark, path, "products", summary_path=summary, digits=4)
     return top_table(spark, runs).drop("tag")
 
@@ -46,19 +44,17 @@ def product_sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sweep_tagged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tagged run per support over the products, also written as a CSV table."""
     folder = new_folder(spark, "product-runs")
-    runs = sweeps.tagged_sweep(spark, _path(data_dir, "products"), folder, "products")
+    runs = sweeps.tagged_sweep(spark, encoded_paths(data_dir)["products"], folder, "products")
     return runs.select("tag", "m", "min_sup", "min_count", "frequent_itemsets")
 
 
 def baseline_support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The any-size miner's totals, up to pairs, on both encoded data sets at five supports."""
     folder = new_folder(spark, "baseline-sweeps")
-    datasets = {
-        name: sweeps.Dataset(_path(data_dir, name), f"{folder}/{name}.csv") for name in DATASETS
-    }
+    paths = encoded_paths(data_dir)
     tables = []
-    for name in datasets:
-        summary = summary_table(spark, sweeps.baseline_sweep(spark, name, datasets))
+    for name in paths:
+        summary = summary_table(spark, sweeps.baseline_sweep(spark, name, paths, folder))
         tables.append(summary.select(F.lit(name).alias("dataset"), *_TOTALS))
     return reduce(DataFrame.unionByName, tables)
 
@@ -72,7 +68,7 @@ def baseline_sweep_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_baseline_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Independently counted totals and top tens of the first 20,000 collision transactions."""
-    return sweeps.exact_sample_counts(spark, _path(data_dir, "collisions"), order_by="tid")
+    return sweeps.exact_sample_counts(spark, encoded_paths(data_dir)["collisions"], order_by="tid")
 
 
 def miner_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,15 +80,14 @@ def miner_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def miner_timing_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured seconds of both miners on both encoded data sets at every support."""
-    paths = {name: _path(data_dir, name) for name in DATASETS}
-    return timing_study(spark, paths, new_folder(spark, "timing-study"))
+    return timing_study(spark, encoded_paths(data_dir), new_folder(spark, "timing-study"))
 
 
 def core_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured seconds of the one-pass miner on a quarter, a half and all of the cores."""
     summary = f"{new_folder(spark, 'scaling-study')}/summary.csv"
     cores = [max(1, spark.sparkContext.defaultParallelism // share) for share in (4, 2, 1)]
-    scaling_study(spark, _path(data_dir, "collisions"), summary, cores)
+    scaling_study(spark, encoded_paths(data_dir)["collisions"], summary, cores)
     return read_summary(spark, summary).select("cores", *_TOTALS, "time_sec")
 
 
@@ -120,10 +115,6 @@ def core_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.core_scaling(runs, ["experiment_id"])
 
 
-def _path(data_dir: str, dataset: str) -> str:
-    return table_path(data_dir, DATASETS[dataset])
-
-
 def _latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "run_summaries")
     require_columns(runs, ["min_sup", "time_sec"], "run_summaries")

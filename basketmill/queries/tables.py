@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketmill.operators.binning import Bins, fit_bins
-from basketmill.sources.tables import read_table
+from basketmill.sources.tables import read_table, table_path
 
 COLLISION_FEATURES = [f"f{i}" for i in range(28)]
 PRODUCT_FEATURES = [f"feat_{i}" for i in range(1, 94)]
@@ -13,6 +13,14 @@ IS_FIT_ROW = "recorded_at < TIMESTAMP_NTZ '2025-02-01'"
 TRAINING_ENDS = "TIMESTAMP_NTZ '2025-03-01'"
 
 
+def encoded_paths(data_dir: str) -> dict[str, str]:
+    """The transactions of the encoded data sets, by name."""
+    return {
+        "collisions": table_path(data_dir, "collision_transactions"),
+        "products": table_path(data_dir, "product_transactions"),
+    }
+
+
 def binned_collisions(
     spark: SparkSession, data_dir: str, fit_on: str = "true"
 ) -> tuple[DataFrame, Bins]:
