@@ -29,18 +29,23 @@ class Family(NamedTuple):
         return sum(math.comb(len(self.members), size) for size in range(2, self.depth + 1))
 
 
+def pack_rows(lists: pa.Array, names: pa.Array) -> np.ndarray:
+    """For each of ``names``, one bit per list that says whether the list holds it."""
+    codes = pc.index_in(lists.flatten(), names).fill_null(len(names)).to_numpy()
+    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
+    bits = np.zeros((len(names) + 1, math.ceil(len(lists) / 64)), np.uint64)
+    words = codes.astype(np.int64) * bits.shape[1] + (rows >> 6)
+    np.bitwise_or.at(bits.reshape(-1), words, np.uint64(1) << (rows & 63).astype(np.uint64))
+    return bits[:-1]
+
+
 def pack_blocks(
     batches: Iterable[pa.RecordBatch], names: pa.Array, block_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """Emit one ``bits`` value per block of rows: for each of ``names``, one bit per row."""
     held = []
     for batch in batches:
-        lists = batch["items"]
-        codes = pc.index_in(lists.flatten(), names).fill_null(len(names)).to_numpy()
-        rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
-        bits = np.zeros((len(names) + 1, math.ceil(len(lists) / 64)), np.uint64)
-        np.bitwise_or.at(bits, (codes, rows >> 6), np.uint64(1) << (rows & 63).astype(np.uint64))
-        held.append(bits[:-1])
+        held.append(pack_rows(batch["items"], names))
         if 64 * sum(part.shape[1] for part in held) >= block_rows:
             yield pa.record_batch({"bits": [np.hstack(held).tobytes()]})
             held = []
@@ -97,14 +102,21 @@ def frequent_candidates(
             counts = counts[len(subsets) :]
 
 
-def row_counts(bits: np.ndarray) -> np.ndarray:
+def _row_counts(bits: np.ndarray) -> np.ndarray:
     """The number of rows in each bitmap."""
     return np.bitwise_count(bits).sum(axis=-1, dtype=np.uint32)
 
 
-def pair_row_counts(bits: np.ndarray) -> np.ndarray:
+def _pair_counts(bits: np.ndarray) -> np.ndarray:
     """The number of rows in every two bitmaps, in the order of ``np.triu_indices``."""
-    return np.concatenate([row_counts(bits[i + 1 :] & bits[i]) for i in range(len(bits))])
+    by_word, counts = np.ascontiguousarray(bits.T), []
+    for i, own in enumerate(bits):
+        if 2 * np.count_nonzero(own) > len(own):
+            counts.append(_row_counts(bits[i + 1 :] & own))
+        else:
+            words = np.flatnonzero(own)
+            counts.append(_row_counts(by_word[words, i + 1 :].T & own[words]))
+    return np.concatenate(counts)
 
 
 def _count_family(bits: np.ndarray, family: Family) -> np.ndarray:
@@ -112,17 +124,17 @@ def _count_family(bits: np.ndarray, family: Family) -> np.ndarray:
     if family.prefix:
         members = _within(members, np.bitwise_and.reduce(bits[family.prefix]))
     if family.depth == 2:
-        return pair_row_counts(members)
+        return _pair_counts(members)
     held, counts = members, []
     for parents, subsets in _subsets_by_size(len(members), family.depth):
         held = held[parents] & members[subsets[:, -1]]
-        counts.append(row_counts(held))
+        counts.append(_row_counts(held))
     return np.concatenate(counts)
 
 
 def _within(members: np.ndarray, mask: np.ndarray) -> np.ndarray:
     """Restrict bitmaps to the rows of ``mask``, leaving the other rows out where that pays."""
-    n_rows = int(row_counts(mask))
+    n_rows = int(_row_counts(mask))
     if len(members) < COMPRESS_FROM_MEMBERS or n_rows > 64 * len(mask) // 4:
         return (members & mask)[:, mask != 0]
     rows = np.flatnonzero(np.unpackbits(mask.view(np.uint8)))

@@ -58,19 +58,30 @@ def pair_counts(incidence: Incidence) -> Iterator[PairCounts]:
     return method(incidence)
 
 
-def count_slabs(
+def count_batches(
     batches: Iterable[pa.RecordBatch],
     read: Callable[[pa.Table], Incidence],
     by: Sequence[str],
     repeats: bool,
 ) -> Iterator[pa.RecordBatch]:
-    """Emit ``(*by, item_a, item_b, freq)`` for the empty itemset, the items and the pairs."""
-    for slab in slabs(batches):
-        for key, rows in groups(slab, by):
+    """Emit ``(*by, item_a, item_b, freq)`` for the empty itemset, the items and the pairs.
+
+    Each batch is counted while the next is being read. Batches mostly hold the same itemsets, so
+    the counts of many are added up before they are handed back.
+    """
+    held, n_held = [], 0
+    for batch in batches:
+        for key, rows in groups(pa.Table.from_batches([batch]), by):
             incidence = read(rows) if repeats else read(rows).as_sets()
-            for item_a, item_b, freq in _itemset_counts(incidence):
+            for a, b, freq in _itemset_counts(incidence):
                 keys = {name: pa.repeat(value, len(freq)) for name, value in key.items()}
-                yield pa.record_batch({**keys, "item_a": item_a, "item_b": item_b, "freq": freq})
+                held.append(pa.record_batch({**keys, "item_a": a, "item_b": b, "freq": freq}))
+                n_held += len(freq)
+                if n_held >= PAIRS_AT_ONCE:
+                    yield from _added_up(held)
+                    held, n_held = [], 0
+    if held:
+        yield from _added_up(held)
 
 
 def lossy_pair_counts(batches: Iterable[pa.RecordBatch], error: float) -> Iterator[pa.RecordBatch]:
@@ -104,6 +115,12 @@ def _itemset_counts(incidence: Incidence) -> Iterator[tuple[pa.Array, pa.Array,
         yield *_in_order(names, first, second), freq
 
 
+def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    table = pa.Table.from_batches(counts)
+    sums = table.group_by(table.column_names[:-1], use_threads=False).aggregate([("freq", "sum")])
+    return sums.rename_columns(table.column_names).to_batches()
+
+
 def _in_order(names: pa.Array, first: np.ndarray, second: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """The names of each pair, the smaller in byte order first."""
     rank = pc.rank(names).to_numpy()

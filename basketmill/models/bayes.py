@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketmill.kernels.scoring import leading_classes
-from basketmill.operators.binning import N_BINS, Bins
+from basketmill.operators.binning import BIN_KEY, N_BINS, Bins
 from basketmill.plans.partitioning import schema_after, spread
 from basketmill.plans.sizing import small_chunks
 from basketmill.plans.workspace import materialize
@@ -75,8 +75,9 @@ def fit_naive_bayes(
     training = features.dropna(subset=[target]).withColumn("label", F.expr(f"string({target})"))
     classes = (
         bins.melt(spread(training), ["label"])
-        .groupBy("label", "code")
+        .groupBy("label", *BIN_KEY)
         .agg(F.expr("count(*) AS freq"))
+        .join(F.broadcast(bins.ranges(features.sparkSession)), BIN_KEY)
         .groupBy("label")
         .agg(F.expr("collect_list((code, freq)) AS counts"))
     )

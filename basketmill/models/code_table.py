@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketmill.functions.support import min_count
 from basketmill.kernels.patterns import ITEM_MARK, PATTERN_MARK, from_cover
 from basketmill.operators.associations import with_item_counts
-from basketmill.operators.counting import IS_ITEM, IS_PAIR, count_in_slabs
+from basketmill.operators.counting import IS_ITEM, IS_PAIR, count_as_matrices
 from basketmill.plans.ranking import top_per_group
 from basketmill.plans.sizing import Measured, local_frame, measure
 from basketmill.plans.workspace import materialize
@@ -71,7 +71,7 @@ def summarize_by_compression(
 def _encode(transactions: DataFrame, patterns: list[Pattern]) -> _Encoding:
     patterns = sorted(dict.fromkeys(patterns), key=len, reverse=True)
     read = partial(from_cover, patterns=patterns)
-    counts = materialize(count_in_slabs(transactions.select("items"), read, [], repeats=False))
+    counts = materialize(count_as_matrices(transactions.select("items"), read, [], repeats=False))
     symbols = measure(counts.where(IS_ITEM).selectExpr("item_a AS item", "freq"))
     n_symbols, weighted_logs, used = symbols.frame.selectExpr(
         "coalesce(sum(freq), 0)",

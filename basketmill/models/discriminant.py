@@ -19,7 +19,7 @@ from basketmill.functions.support import min_count
 from basketmill.kernels.scoring import from_terms, logistic_scores
 from basketmill.operators.binning import Bins
 from basketmill.operators.contrast import count_by_label, labelled, split_by_label
-from basketmill.operators.counting import IS_ITEM, IS_PAIR, IS_TOTAL, count_in_slabs
+from basketmill.operators.counting import IS_ITEM, IS_PAIR, IS_TOTAL, count_as_matrices
 from basketmill.plans.joins import join_measured
 from basketmill.plans.partitioning import schema_after
 from basketmill.plans.sizing import measure
@@ -104,7 +104,7 @@ def _term_moments(
 ) -> tuple[np.ndarray, np.ndarray]:
     """How often every two terms meet, and each term's share of the rows of either label."""
     read = partial(from_terms, edges=bins.edges, terms=terms)
-    counts = count_in_slabs(bins.leading(rows, ["label"]), read, ["label"], repeats=False)
+    counts = count_as_matrices(bins.leading(rows, ["label"]), read, ["label"], repeats=False)
     cells = (
         split_by_label(counts)
         .where(f"NOT ({IS_TOTAL})")

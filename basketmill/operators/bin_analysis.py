@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketmill.functions.dates import week_start
 from basketmill.operators.associations import with_item_counts
-from basketmill.operators.binning import Bins
+from basketmill.operators.binning import BIN_KEY, Bins
 from basketmill.operators.counting import IS_ITEM, IS_PAIR, count_binned
 from basketmill.operators.frequent import attach, frequent_binned, stored_totals
 from basketmill.plans.partitioning import spread
@@ -17,7 +17,7 @@ def bin_histogram(features: DataFrame, bins: Bins) -> DataFrame:
     """Per feature and occupied bin: both labels, the rows and nulls in it, and its extremes."""
     occupied = (
         bins.melt(spread(features))
-        .groupBy("code")
+        .groupBy(*BIN_KEY)
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count_if(value IS NULL) AS n_null"),
@@ -25,7 +25,7 @@ def bin_histogram(features: DataFrame, bins: Bins) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    return occupied.join(_ranges(features, bins), "code").select(
+    return occupied.join(_ranges(features, bins), BIN_KEY).select(
         "feature", "bin_kept", "bin_merged", "n_rows", "n_null", "min_value", "max_value"
     )
 
@@ -39,14 +39,14 @@ def weekly_drift(features: DataFrame, bins: Bins, time: str, is_fit_row: Column)
     rows = spread(features).withColumns({"week_start": week_start(time), "is_fit": is_fit_row})
     counts = (
         bins.melt(rows, ["week_start", "is_fit"])
-        .groupBy("week_start", "code")
+        .groupBy("week_start", *BIN_KEY)
         .agg(F.expr("count(*) AS n_bin"), F.expr("count_if(is_fit) AS n_fit"))
-        .join(_ranges(features, bins), "code")
+        .join(_ranges(features, bins), BIN_KEY)
         .repartition("feature")
         .selectExpr(
             "*",
             "sum(n_bin) OVER (PARTITION BY feature, week_start) AS n_rows",
-            "sum(n_fit) OVER (PARTITION BY feature, code) AS fit_bin",
+            "sum(n_fit) OVER (PARTITION BY feature, bin_merged) AS fit_bin",
             "sum(n_fit) OVER (PARTITION BY feature) AS fit_rows",
         )
     )

@@ -18,6 +18,9 @@ NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 N_BINS = 10
 REL_ERROR = 0.001
 
+# The columns on which ``Bins.melt`` joins ``Bins.ranges``.
+BIN_KEY = ["position", "bin_merged"]
+
 Ties = Literal["merge", "keep"]
 
 
@@ -87,17 +90,16 @@ class Bins:
         return frame.withColumn("_bins", labels).selectExpr(*map(quoted, keep), *columns)
 
     def melt(self, frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """``(*keep, code, value)`` for every cell; ``code`` joins to ``ranges``."""
-        cells = frame.select(*keep, F.posexplode_outer(doubles(self.features)).alias("i", "value"))
-        scales, first_code = [], 0
-        for edges in self.edges:
-            scales.append({"first_code": first_code, "edges": edges})
-            first_code += len(edges) + 1
-        scale = F.get(constant(scales, "array<struct<first_code: int, edges: array<double>>>"), "i")
-        most_edges = max(map(len, self.edges), default=0)
-        steps = [f"IF(value > get(scale.edges, {i}), 1, 0)" for i in range(most_edges)]
-        code = " + ".join(["scale.first_code", *steps])
-        return cells.withColumn("scale", scale).selectExpr(*keep, f"{code} AS code", "value")
+        """``(*keep, position, bin_merged, value)`` for every cell; ``ranges`` has the names."""
+        values = F.posexplode_outer(doubles(self.features)).alias("position", "value")
+        edges = F.get(constant(self.edges, "array<array<double>>"), "position")
+        intervals = range(1 + max(map(len, self.edges), default=0))
+        first_fit = " ".join(f"WHEN (value > get(edges, {i})) IS NOT TRUE THEN {i}" for i in intervals)
+        return (
+            frame.select(*keep, values)
+            .withColumn("edges", edges)
+            .selectExpr(*keep, "position", f"CASE {first_fit} END AS bin_merged", "value")
+        )
 
     def leading(self, frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The features in fitted order, then ``keep``: the layout that the kernels read."""
@@ -105,16 +107,16 @@ class Bins:
         return frame.selectExpr(*columns, *keep)
 
     def ranges(self, spark: SparkSession) -> DataFrame:
-        """What each token means: its feature, both labels and its range ``(low, high]``."""
+        """Each token's place in ``tokens``, its feature, both labels and its range (low, high]."""
         rows = []
-        for fit in self.fitted:
+        for position, fit in enumerate(self.fitted):
             bounds = [None, *fit.edges, None]
             labelled = zip(fit.tokens(self.ties), fit.labels("keep"), strict=True)
             for merged, (item, kept) in enumerate(labelled):
                 low, high = bounds[merged : merged + 2]
-                rows.append((len(rows), item, fit.feature, kept, merged, low, high))
+                rows.append((len(rows), item, position, fit.feature, kept, merged, low, high))
         schema = (
-            "code int, item string, feature string, bin_kept int, bin_merged int, "
+            "code int, item string, position int, feature string, bin_kept int, bin_merged int, "
             "low double, high double"
         )
         return local_frame(spark, rows, schema)

@@ -1,56 +1,90 @@
-"""Which transactions hold which given itemsets: a subset test planned as an equi-join."""
+"""Which transactions hold which given itemsets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmill.functions.items import item_set
 from basketmill.functions.support import MIN_SUP
+from basketmill.kernels.matching import count_matches, list_matches
 from basketmill.operators.frequent import attach, row_totals
 from basketmill.plans.joins import join_measured
-from basketmill.plans.partitioning import spread
+from basketmill.plans.partitioning import schema_after
 from basketmill.plans.sizing import Measured, measure
 
+MAX_BITMAP_PATTERNS = 20_000
 
-def index_patterns(patterns: DataFrame) -> Measured:
-    """Prepare distinct rows with a non-empty itemset ``pattern`` for ``match_patterns``.
 
-    Each pattern is filed under one ``anchor``, the item of it that the fewest patterns share, so a
-    popular item does not drag all of its patterns to each of its rows. ``guard`` is the next such
-    item, and gives a cheap test that turns most rows away before the full one.
+class PatternIndex:
+    """Distinct rows of a non-empty itemset, ``pattern``, and the ``entry`` to report for it.
+
+    A small table is tested inside each task by intersecting bitmaps. A large one is joined: each
+    pattern is filed under one anchor, the item of it that the fewest patterns share, and is tested
+    only against the transactions that have this item.
     """
-    members = patterns.selectExpr("*", "explode(pattern) AS member")
-    shares = members.groupBy("member").agg(F.expr("count(*) AS n_patterns"))
-    return measure(
-        members.join(shares.hint("merge"), "member")
-        .groupBy(*patterns.columns)
-        .agg(F.expr("sort_array(collect_list((n_patterns, member))).member AS ranked"))
-        .selectExpr(
-            *patterns.columns, "ranked[0] AS anchor", "coalesce(get(ranked, 1), ranked[0]) AS guard"
+
+    def __init__(self, patterns: DataFrame):
+        self.patterns = measure(patterns.select("pattern", "entry"))
+        self._by_bitmaps = self.patterns.is_small and 0 < self.patterns.rows <= MAX_BITMAP_PATTERNS
+
+    def hits(self, transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """``(*by, entry, freq)``: partial counts of the rows holding each pattern. Takes streams."""
+        rows = transactions.select(*by, "items")
+        if self._by_bitmaps:
+            return self._in_tasks(count_matches, rows, by, "entry {}, freq bigint")
+        return self._joined(rows).selectExpr(*by, "entry", "1L AS freq")
+
+    def held(self, transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``(*keep, held, weight)``: ``weight`` transactions hold exactly the entries ``held``."""
+        rows = transactions.select(*dict.fromkeys([*keep, "items"]))
+        if self._by_bitmaps:
+            listed = self._in_tasks(list_matches, rows, keep, "held array<{}>")
+            return listed.selectExpr("*", "1L AS weight")
+        distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS weight"))
+        return (
+            self._joined(distinct)
+            .unionByName(distinct, allowMissingColumns=True)
+            .groupBy(*distinct.columns)
+            .agg(F.expr("sort_array(collect_list(entry)) AS held"))
+            .select(*keep, "held", "weight")
         )
-    )
 
+    def _in_tasks(
+        self, kernel: Callable, rows: DataFrame, keep: Sequence[str], added: str
+    ) -> DataFrame:
+        """Run a kernel that appends the DDL ``added``, in which ``{}`` is the type of an entry."""
+        table = self.patterns.frame
+        patterns, entries = (column.combine_chunks() for column in table.toArrow().columns)
+        return rows.mapInArrow(
+            partial(kernel, patterns=patterns, entries=entries, keep=list(keep)),
+            schema_after(rows, keep, added.format(dict(table.dtypes)["entry"])),
+        )
 
-def match_patterns(transactions: DataFrame, index: Measured, keep: Sequence[str] = ()) -> DataFrame:
-    """``keep``, ``items`` and the pattern's columns, for each transaction and pattern it holds."""
-    probes = spread(transactions.select(*keep, "items")).selectExpr(
-        "*", "explode_outer(array_distinct(items)) AS anchor"
-    )
-    return (
-        join_measured(probes, index, ["anchor"])
-        .where("array_contains(items, guard) AND size(array_except(pattern, items)) = 0")
-        .drop("anchor", "guard")
-    )
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        probes = rows.selectExpr("*", "explode_outer(array_distinct(items)) AS anchor")
+        joined = join_measured(probes, self._anchored, ["anchor"])
+        return joined.where("size(array_except(pattern, items)) = 0").drop("anchor", "pattern")
 
+    @cached_property
+    def _anchored(self) -> Measured:
+        members = self.patterns.frame.selectExpr("*", "explode(pattern) AS member")
+        shares = members.groupBy("member").agg(F.expr("count(*) AS n_patterns"))
+        return measure(
+            members.join(shares.hint("merge"), "member")
+            .groupBy("pattern", "entry")
+            .agg(F.expr("min_by(member, (n_patterns, member)) AS anchor"))
+        )
 
-def clean_watchlist(watchlist: DataFrame) -> DataFrame:
-    """``(watch_id, pattern, min_sup)`` for entries with items; unusable supports get the default."""
-    return watchlist.select(
-        "watch_id",
-        item_set().alias("pattern"),
-        F.expr(f"IF(min_sup BETWEEN 0 AND 1, min_sup, {MIN_SUP}D) AS min_sup"),
-    ).where("size(pattern) > 0")
+
+def index_watchlist(watchlist: DataFrame) -> PatternIndex:
+    """Entries ``(watch_id, k, min_sup)`` for rows with items; unusable supports get the default."""
+    min_sup = f"IF(min_sup BETWEEN 0 AND 1, min_sup, {MIN_SUP}D) AS min_sup"
+    patterns = watchlist.withColumn("pattern", item_set()).where("size(pattern) > 0")
+    return PatternIndex(
+        patterns.selectExpr("pattern", f"struct(watch_id, size(pattern) AS k, {min_sup}) AS entry")
+    )
 
 
 def reaches_own_support() -> Column:
@@ -60,14 +94,12 @@ def reaches_own_support() -> Column:
 
 def watchlist_support(transactions: DataFrame, watchlist: DataFrame) -> DataFrame:
     """``(watch_id, k, freq, is_frequent)`` for every watched itemset, found or not."""
-    index = index_patterns(clean_watchlist(watchlist))
-    entry = ["watch_id", "size(pattern) AS k", "min_sup"]
+    index = index_watchlist(watchlist)
     counts = (
-        match_patterns(transactions, index)
-        .selectExpr(*entry, "1L AS hit")
-        .unionByName(index.frame.selectExpr(*entry, "0L AS hit"))
-        .groupBy("watch_id", "k", "min_sup")
-        .agg(F.sum("hit").alias("freq"))
+        index.hits(transactions)
+        .unionByName(index.patterns.frame.selectExpr("entry", "0L AS freq"))
+        .groupBy("entry.watch_id", "entry.k", "entry.min_sup")
+        .agg(F.sum("freq").alias("freq"))
     )
     return attach(counts, row_totals(transactions), "m_rows").select(
         "watch_id", "k", "freq", reaches_own_support().alias("is_frequent")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from basketmill.functions.items import present_items
 from basketmill.kernels.binned import from_features
 from basketmill.kernels.incidence import from_items
-from basketmill.kernels.pairs import count_slabs
+from basketmill.kernels.pairs import count_batches
 from basketmill.operators.binning import Bins
 from basketmill.plans.partitioning import parallelism, schema_after, spread
 
@@ -54,7 +54,7 @@ def count_itemsets(
     """
     rows = transactions.select(*by, "items")
     if layout == "dense":
-        return count_in_slabs(rows, from_items, by, repeats)
+        return count_as_matrices(rows, from_items, by, repeats)
     if layout != "sparse":
         raise ValueError(f"layout must be 'sparse' or 'dense', not {layout!r}")
     return tally(explode_itemsets(spread(rows), present_items(repeats=repeats), by), by)
@@ -65,13 +65,13 @@ def count_binned(features: DataFrame, bins: Bins, by: Sequence[str] = ()) -> Dat
     if not bins.features:
         return count_itemsets(bins.encode(features, by), by)
     read = partial(from_features, edges=bins.edges, tokens=bins.tokens)
-    return count_in_slabs(bins.leading(features, by), read, by, repeats=False)
+    return count_as_matrices(bins.leading(features, by), read, by, repeats=False)
 
 
-def count_in_slabs(rows: DataFrame, read: Callable, by: Sequence[str], repeats: bool) -> DataFrame:
-    """The count table of rows that ``read`` turns into an incidence matrix, slab by slab."""
+def count_as_matrices(rows: DataFrame, read: Callable, by: Sequence[str], repeats: bool) -> DataFrame:
+    """The count table of rows that ``read`` turns into an incidence matrix, batch by batch."""
     schema = schema_after(rows, by, "item_a string, item_b string, freq bigint")
-    kernel = partial(count_slabs, read=read, by=list(by), repeats=repeats)
+    kernel = partial(count_batches, read=read, by=list(by), repeats=repeats)
     return add_counts(rows.mapInArrow(kernel, schema), by)
 
 

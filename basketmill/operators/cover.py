@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmill.operators.compaction import reduce_to_items
-from basketmill.operators.containment import index_patterns, match_patterns
+from basketmill.operators.containment import PatternIndex
 from basketmill.operators.frequent import frequent_pairs
 from basketmill.operators.reports import TOP_N
-from basketmill.plans.sizing import local_frame, measure
+from basketmill.plans.sizing import local_frame
 from basketmill.plans.workspace import materialize
 
 
@@ -23,7 +22,9 @@ def greedy_pair_cover(transactions: DataFrame, min_sup: float, n: int = TOP_N) -
         .orderBy("item_a", "item_b")
         .withColumn("pair", F.monotonically_increasing_id())
     )
-    uncovered = materialize(_combinations_held(transactions, pairs))
+    index = PatternIndex(pairs.selectExpr("array(item_a, item_b) AS pattern", "pair AS entry"))
+    combinations = index.held(transactions).groupBy("held").agg(F.sum("weight").alias("weight"))
+    uncovered = materialize(combinations)
     picks, total = [], 0
     for rank in range(1, n + 1):
         best = (
@@ -42,16 +43,3 @@ def greedy_pair_cover(transactions: DataFrame, min_sup: float, n: int = TOP_N) -
     return pairs.join(F.broadcast(local_frame(pairs.sparkSession, picks, schema)), "pair").select(
         "rank", "item_a", "item_b", "freq", "newly_covered", "total_covered"
     )
-
-
-def _combinations_held(transactions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(held, weight)``: how many rows hold exactly each list of the pairs."""
-    items = measure(pairs.selectExpr("explode(array(item_a, item_b)) AS item").distinct())
-    index = index_patterns(pairs.selectExpr("pair", "array(item_a, item_b) AS pattern"))
-    return (
-        match_patterns(reduce_to_items(transactions, items), index, ["weight"])
-        .groupBy("items", "weight")
-        .agg(F.expr("sort_array(collect_list(pair)) AS held"))
-        .groupBy("held")
-        .agg(F.sum("weight").alias("weight"))
-    )

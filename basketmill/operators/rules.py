@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmill.operators.containment import index_patterns, match_patterns
+from basketmill.operators.containment import PatternIndex
 from basketmill.operators.frequent import attach, row_totals
 from basketmill.operators.levelwise import all_frequent_itemsets
 from basketmill.plans.joins import join_measured
@@ -43,15 +43,13 @@ def association_rules(
 
 
 def suggest_items(transactions: DataFrame, rules: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``(*key, suggested)``: the consequents that a row lacks although it holds their antecedent."""
-    matches = match_patterns(transactions, index_patterns(_shortest_rules(rules)), key)
-    missing = matches.where("array_contains(items, consequent) IS NOT TRUE")
-    return (
-        missing.select(*key, "consequent")
-        .unionByName(transactions.select(*key), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(F.expr("sort_array(collect_set(consequent)) AS suggested"))
-    )
+    """``(*key, suggested)``: the consequents that a row lacks although it holds their antecedent.
+
+    Copies of a row give one result.
+    """
+    held = PatternIndex(_shortest_rules(rules)).held(transactions, [*key, "items"])
+    missing = "sort_array(array_except(held, coalesce(items, array())))"
+    return held.selectExpr(*key, f"{missing} AS suggested").distinct()
 
 
 def _shortest_rules(rules: DataFrame) -> DataFrame:
@@ -65,5 +63,5 @@ def _shortest_rules(rules: DataFrame) -> DataFrame:
         .groupBy("pattern", "consequent")
         .agg(F.count("is_rule").alias("n_shorter"))
         .where("n_shorter = 0")
-        .drop("n_shorter")
+        .selectExpr("pattern", "consequent AS entry")
     )

@@ -1,15 +1,19 @@
-"""The most frequent itemsets of each size, found exactly without a given support."""
+"""The most frequent itemsets, found exactly without a given support."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmill.operators.compaction import weigh
-from basketmill.operators.counting import count_items
+from basketmill.operators.counting import IS_PAIR, as_itemsets, count_items
+from basketmill.operators.frequent import count_among
 from basketmill.operators.levelwise import frequent_levels, union_levels
 from basketmill.operators.projection import extend, narrow, project
-from basketmill.operators.reports import rank_itemsets
+from basketmill.operators.reports import TOP_N, rank_itemsets
+from basketmill.plans.joins import join_lookup
+from basketmill.plans.ranking import top_per_group
 from basketmill.plans.sizing import join_side, measure
 from basketmill.plans.workspace import materialize
 
@@ -18,7 +22,27 @@ PROBE_ITEMSETS = 100_000
 BEAM_WIDTH = 1000
 
 
-def top_itemsets_by_size(transactions: DataFrame, n: int = 10, max_k: int = 5) -> DataFrame:
+def top_items_and_pairs(transactions: DataFrame, by: Sequence[str], n: int = TOP_N) -> DataFrame:
+    """``(*by, k, rank, items, freq)``: each group's first ``n`` items and first ``n`` pairs.
+
+    Within a group nearly every pair is rare, so they are not all counted. The pairs of a group's
+    leading items set a bar, and only items that reach the bar can be in a pair that does. Rows
+    with a null in ``by`` belong to no group.
+    """
+
+    def top_pairs_among(wanted: DataFrame) -> DataFrame:
+        pairs = count_among(transactions, wanted, by, per_group=True).where(IS_PAIR)
+        return rank_itemsets(as_itemsets(pairs, by), [*by, "k"], n)
+
+    items = materialize(count_items(transactions.dropna(subset=list(by)), by))
+    leaders = materialize(top_per_group(items, by, [F.desc("freq"), "item"], n))
+    bars = top_pairs_among(leaders).where(f"rank = {n}").selectExpr(*by, "freq AS bar")
+    contenders = join_lookup(items, bars, by, "left").where("freq >= coalesce(bar, 1)")
+    top_items = leaders.selectExpr(*by, "1 AS k", "rank", "array(item) AS items", "freq")
+    return top_items.unionByName(top_pairs_among(contenders))
+
+
+def top_itemsets_by_size(transactions: DataFrame, n: int = TOP_N, max_k: int = 5) -> DataFrame:
     """``(k, rank, items, freq)``: the first ``n`` itemsets of each size from 1 to ``max_k``.
 
     Usually mining at the count of the ``PROBE_ITEMS``-th item yields ``n`` of every size, and then

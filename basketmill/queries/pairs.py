@@ -9,6 +9,7 @@ from basketmill.operators.assembly import assemble_transactions
 from basketmill.operators.components import connected_components
 from basketmill.operators.contrast import monthly_changes
 from basketmill.operators.counting import as_itemsets, count_itemsets
+from basketmill.operators.top_search import top_items_and_pairs
 from basketmill.plans.workspace import materialize, new_folder
 from basketmill.sources.tables import read_table
 
@@ -61,9 +62,7 @@ def frequent_itemsets_per_source(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_itemsets_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's ten most frequent items and ten most frequent pairs."""
-    by = ["source_id"]
-    baskets = read_table(spark, data_dir, "baskets").dropna(subset=by)
-    return reports.rank_itemsets(as_itemsets(count_itemsets(baskets, by), by), [*by, "k"])
+    return top_items_and_pairs(read_table(spark, data_dir, "baskets"), ["source_id"])
 
 
 def monthly_itemset_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc}"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
@@ -39,6 +41,18 @@ def commit_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was committed by another writer")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is free or holds nothing but the files of an earlier Spark write.
+
+    Spark's overwrite mode empties whatever it is pointed at, so a mistyped path must not reach it.
+    """
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        is_output = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(_SPARK_OUTPUT)
+        if len(system.listStatus(location, is_output)) < len(system.listStatus(location)):
+            raise FileExistsError(f"{path} holds more than earlier output; choose another path")
+
+
 def fingerprint(spark: SparkSession, path: str) -> dict[str, int]:
     """Size and age of a file, folder or glob, to notice that an input changed between two runs."""
     system, location = _locate(spark, path)

@@ -55,6 +55,7 @@ def write_tagged_runs(
         .withColumnsRenamed({"m_rows": "m", "n_itemsets": "frequent_itemsets"})
         .select(*TAGGED_HEADER.split(","))
     )
+    files.require_replaceable(spark, folder)
     table.coalesce(1).write.csv(folder, mode="overwrite", header=True)
     return table
 

@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from basketmill.sources import files
+
 
 def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> None:
     """Raise, naming what is missing and what was found, unless all columns are present."""
@@ -58,5 +60,6 @@ def write_transactions(transactions: DataFrame, path: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write Snappy Parquet, replacing earlier output, and return the stored table."""
+    files.require_replaceable(frame.sparkSession, path)
     frame.write.parquet(path, mode="overwrite", compression="snappy")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from basketmill.operators.containment import (
-    clean_watchlist,
-    index_patterns,
-    match_patterns,
-    reaches_own_support,
-)
+from basketmill.operators.containment import index_watchlist, reaches_own_support
 from basketmill.operators.frequent import attach
 from basketmill.plans.workspace import materialize
 from basketmill.sources.merge_table import MergeTable
@@ -29,16 +24,19 @@ class WatchlistAlerts(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame):
         super().__init__(spark, folder)
-        self.index = index_patterns(clean_watchlist(watchlist))
+        self.index = index_watchlist(watchlist)
         self.alerts = MergeTable(spark, f"{folder}/alerts")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Counts hits per entry and day and, under a null ``watch_id``, all rows of the day."""
         rows = stream.selectExpr("to_date(occurred_at) AS event_day", "items")
         rows = rows.dropna(subset=["event_day"])
-        hits = match_patterns(rows, self.index, ["event_day"]).select(*_KEYS)
-        counted = hits.unionByName(rows.select("event_day"), allowMissingColumns=True)
-        counts = counted.groupBy(*_KEYS).agg(F.expr("count(*) AS freq"))
+        hits = self.index.hits(rows, ["event_day"]).select("event_day", "entry.*", "freq")
+        counts = (
+            hits.unionByName(rows.selectExpr("event_day", "1L AS freq"), allowMissingColumns=True)
+            .groupBy(*_KEYS)
+            .agg(F.sum("freq").alias("freq"))
+        )
         return super().writer(counts).outputMode("update")
 
     def process(self, batch: DataFrame, load: str) -> None:

@@ -1,9 +1,10 @@
 import pytest
 
 from basketmill import all_frequent_itemsets, association_rules, fpgrowth_itemsets
-from basketmill.operators import levelwise, top_search
+from basketmill.operators import containment, levelwise, top_search
 from basketmill.operators.condensed import closed_itemsets, maximal_itemsets
 from basketmill.operators.rules import suggest_items
+from basketmill.plans.sizing import local_frame
 from basketmill.queries import patterns
 from tests.helpers import (
     BASKETS,
@@ -57,7 +58,9 @@ def test_rules_include_a_confidence_on_the_threshold(spark):
     assert rules.count() == 9
 
 
-def test_suggestions_are_the_missing_consequents_of_all_rules(spark):
+@pytest.mark.parametrize("bitmap_patterns", [0, 1000])
+def test_suggestions_are_the_missing_consequents_of_all_rules(spark, monkeypatch, bitmap_patterns):
+    monkeypatch.setattr(containment, "MAX_BITMAP_PATTERNS", bitmap_patterns)
     rules = association_rules(transactions(spark, ROWS), 0.04)
     known = rules.select("antecedent", "consequent").collect()
     later = random_baskets(40, seed=5)
@@ -86,6 +89,15 @@ def test_top_itemsets_match_brute_force_with_or_without_the_probe(spark, monkeyp
     assert rows_of(found) == ranked(brute_counts(baskets, 4), 3, 4)
 
 
+def test_top_pairs_of_a_group_need_not_be_made_of_its_top_items(spark):
+    shops = {0: [["a"], ["b"], ["c"]] * 9 + [["a", "b", "c"]] * 2 + [["x", "y"]] * 3, 1: ROWS}
+    rows = [(shop, basket) for shop, baskets in {**shops, None: ROWS}.items() for basket in baskets]
+    frame = local_frame(spark, rows, "shop int, items array<string>")
+    assert rows_of(top_search.top_items_and_pairs(frame, ["shop"], n=3)) == [
+        (shop, *row) for shop, baskets in shops.items() for row in ranked(brute_counts(baskets), 3, 2)
+    ]
+
+
 def test_top_itemsets_do_not_list_the_tied_subsets_of_a_long_row(spark):
     long_row = [f"{i:03d}" for i in range(300)]
     rows = transactions(spark, [long_row] * 3 + [["x", "y"]] * 5)

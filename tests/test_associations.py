@@ -43,7 +43,7 @@ def test_components_follow_a_long_chain(spark):
     assert found[60:] == [("x", "x", 3, 1), ("y", "x", 3, 1), ("z", "x", 3, 2)]
 
 
-def test_greedy_cover_breaks_ties_by_item_and_stops_when_nothing_is_gained(spark):
+def test_greedy_cover_breaks_ties_by_item_and_stops_when_nothing_is_gained(spark, either_path):
     assert rows_of(greedy_pair_cover(transactions(spark, BASKETS), 0.25)) == [
         (1, "a", "b", 3, 3, 3),
         (2, "a", "c", 3, 1, 4),

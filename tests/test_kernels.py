@@ -30,20 +30,19 @@ def summed(batches, column: str = "freq") -> Counter:
 
 @quick
 @given(baskets, st.booleans(), st.booleans())
-def test_both_pair_methods_count_exactly_in_any_number_of_slabs(rows, repeats, by_listing):
+def test_both_pair_methods_count_exactly_in_any_number_of_batches(rows, repeats, by_listing):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(pairs, "MAX_GRAM_ITEMS", -1 if by_listing else 100)
         patch.setattr(pairs, "PAIRS_AT_ONCE", 16)
         patch.setattr(incidence, "MATRIX_CELLS", 64)
-        patch.setattr(incidence, "SLAB_BYTES", 400)
         batches = table_of(rows).to_batches(7)
-        counted = summed(pairs.count_slabs(batches, incidence.from_items, [], repeats))
+        counted = summed(pairs.count_batches(batches, incidence.from_items, [], repeats))
     assert dict(counted) == {(): len(rows), **brute_counts(rows, repeats=repeats)}
 
 
 def test_counts_beyond_single_precision_stay_exact():
     batches = table_of([["a"] * 4099 + ["b"] * 4099]).to_batches()
-    assert summed(pairs.count_slabs(batches, incidence.from_items, [], True))["a", "b"] == 4099**2
+    assert summed(pairs.count_batches(batches, incidence.from_items, [], True))["a", "b"] == 4099**2
 
 
 def test_lossy_counts_bracket_the_truth(monkeypatch):

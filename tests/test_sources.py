@@ -1,12 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from basketmill import read_features, read_transactions
+from basketmill import read_features, read_transactions, write_transactions
 from basketmill.operators.sweep import SupportRun
 from basketmill.plans.sizing import local_frame
 from basketmill.sources import files, summaries
 from basketmill.sources.merge_table import MergeTable
-from tests.helpers import rows_of
+from tests.helpers import rows_of, transactions
 
 RUNS = [SupportRun(0.002, 1000, 2, 7, 1.23456789, []), SupportRun(0.001, 1000, 1, 9, 2.5, [])]
 
@@ -49,6 +49,14 @@ def test_transactions_of_the_wrong_shape_are_refused(spark, tmp_path, column):
         read_transactions(spark, str(tmp_path / "t"))
 
 
+def test_a_write_replaces_earlier_output_but_nothing_else(spark, tmp_path):
+    write_transactions(transactions(spark, [["old"]]), str(tmp_path / "t"))
+    stored = write_transactions(transactions(spark, [["new"]]), str(tmp_path / "t"))
+    with pytest.raises(FileExistsError, match="more than earlier output"):
+        write_transactions(transactions(spark, [["stray"]]), str(tmp_path))
+    assert rows_of(stored) == [(0, ["new"])]
+
+
 def test_a_header_that_contradicts_the_schema_fails_the_read(spark, tmp_path):
     (tmp_path / "f.csv").write_text("y,x\n1,2\n")
     with pytest.raises(Exception, match="header"):
