@@ -62,7 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
         sweeps.one_pass_sweep,
         "transactions_path run_name --supports --summary-path --digits --layout --mine-each",
     )
-    command("tagged-sweep", sweeps.tagged_sweep, "transactions_path output_folder run_name --supports")
+    command(
+        "tagged-sweep", sweeps.tagged_sweep, "transactions_path output_folder run_name --supports"
+    )
     command(
         "baseline-sweep",
         _baseline_sweep,
@@ -79,7 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("compare", sweeps.compare_summaries, "one_pass_path baseline_path")
     command("study", run_study, "csv_path output_folder --exclude --supports --bins --schema")
     command("timing", _timing, "data_dir output_path --supports --time-limit-sec")
-    command("scaling", timing.scaling_study, "transactions_path summary_path --core-counts --min-sup")
+    command(
+        "scaling", timing.scaling_study, "transactions_path summary_path --core-counts --min-sup"
+    )
     command("ingest-features", _ingest_features, "lines_path table_path quarantine_path columns")
     command("ingest-summaries", _ingest_summaries, "lines_path table_path report_path")
     command("validate", _validate, "transactions_path cuts_path sound_path quarantine_path")
@@ -169,7 +173,8 @@ def _validate(spark, transactions_path, cuts_path, **outputs) -> DataFrame:
 
 def _count(spark, transactions_path, output_path, layout) -> None:
     """Store the count of every item and pair, so that any support can be answered later."""
-    incremental.store_counts(read_transactions(spark, transactions_path), output_path, layout=layout)
+    transactions = read_transactions(spark, transactions_path)
+    incremental.store_counts(transactions, output_path, layout=layout)
 
 
 def _merge_load(spark, transactions_path, output_folder, load_date, min_sup) -> DataFrame:

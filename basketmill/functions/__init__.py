@@ -1 +1 @@
-"""Column expressions shared by the operators. All of them are Spark built-ins underneath."""
+"""Column expressions and schema checks shared by the operators."""

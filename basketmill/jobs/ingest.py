@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmill.operators.assembly import diagnose_transactions
 from basketmill.operators.binning import N_BINS
+from basketmill.operators.validation import diagnose_transactions
 from basketmill.plans.partitioning import spread
 from basketmill.plans.workspace import materialize
 from basketmill.sources.raw_lines import parse_feature_lines, parse_summary_lines, summary_headers

@@ -42,7 +42,7 @@ def tagged_sweep(
     run_name: str,
     supports: Iterable[float] = SUPPORTS,
 ) -> DataFrame:
-    """Run ``one_pass_sweep``, then write and return its runs tagged ``<run_name>_sup_<support>``."""
+    """Sweep the one-pass miner and write a table of runs tagged ``<run_name>_sup_<support>``."""
     runs = one_pass_sweep(spark, transactions_path, run_name, supports)
     return write_tagged_runs(spark, runs, run_name, output_folder)
 
@@ -95,6 +95,6 @@ def exact_sample_counts(
 
 
 def compare_summaries(spark: SparkSession, one_pass_path: str, baseline_path: str) -> DataFrame:
-    """The speedup per support from two saved summaries; raises, naming it, if anything is missing."""
+    """The speedup per support from two saved summaries; raises, naming whatever is missing."""
     paired = compare_runs(read_summary(spark, one_pass_path), read_summary(spark, baseline_path))
     return paired.drop("one_pass", "baseline").orderBy("min_sup")

@@ -51,7 +51,7 @@ def count_by_nearest(
 def assign_nearest(
     batches: Iterable[pa.RecordBatch], seeds: Itemsets, centres: Itemsets
 ) -> Iterator[pa.RecordBatch]:
-    """Replace ``items`` by the ``cluster`` of the nearest seed and the ``distance`` to its centre."""
+    """Replace ``items`` by the nearest seed's ``cluster`` and the ``distance`` to its centre."""
     for batch in batches:
         rows = from_lists(batch["items"])
         cluster = distances(rows, seeds).argmin(1)

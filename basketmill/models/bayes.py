@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketmill.functions.schemas import schema_after
 from basketmill.kernels.scoring import leading_classes
 from basketmill.operators.binning import BIN_KEY, N_BINS, Bins
-from basketmill.plans.partitioning import schema_after, spread
+from basketmill.plans.partitioning import spread
 from basketmill.plans.sizing import small_chunks
 from basketmill.plans.workspace import materialize
 

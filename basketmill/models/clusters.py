@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketmill.functions.items import item_set
+from basketmill.functions.schemas import schema_after
 from basketmill.kernels.incidence import from_items
 from basketmill.kernels.patterns import assign_nearest, count_by_nearest, distances
-from basketmill.plans.partitioning import schema_after
 from basketmill.plans.sizing import local_frame
 from basketmill.plans.workspace import materialize
 

@@ -24,6 +24,8 @@ from basketmill.plans.workspace import materialize
 BITS_PER_LISTED_ITEM = 32
 PARTNERS_PER_SYMBOL = 16
 
+_SUMMARY = "rank int, items array<string>, k int, usage bigint, coverage double, size_ratio double"
+
 Pattern = tuple[str, ...]
 
 
@@ -64,14 +66,13 @@ def summarize_by_compression(
         (rank, items, len(items), used, len(items) * used / plain.n_symbols, best.bits / plain.bits)
         for rank, (items, used) in enumerate(ranked, 1)
     ]
-    schema = "rank int, items array<string>, k int, usage bigint, coverage double, size_ratio double"
-    return local_frame(transactions.sparkSession, rows, schema)
+    return local_frame(transactions.sparkSession, rows, _SUMMARY)
 
 
 def _encode(transactions: DataFrame, patterns: list[Pattern]) -> _Encoding:
     patterns = sorted(dict.fromkeys(patterns), key=len, reverse=True)
     read = partial(from_cover, patterns=patterns)
-    counts = materialize(count_as_matrices(transactions.select("items"), read, [], repeats=False))
+    counts = materialize(count_as_matrices(transactions.select("items"), read))
     symbols = measure(counts.where(IS_ITEM).selectExpr("item_a AS item", "freq"))
     n_symbols, weighted_logs, used = symbols.frame.selectExpr(
         "coalesce(sum(freq), 0)",

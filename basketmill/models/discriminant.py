@@ -15,13 +15,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketmill.functions.schemas import schema_after
 from basketmill.functions.support import min_count
 from basketmill.kernels.scoring import from_terms, logistic_scores
 from basketmill.operators.binning import Bins
 from basketmill.operators.contrast import count_by_label, labelled, split_by_label
 from basketmill.operators.counting import IS_ITEM, IS_PAIR, IS_TOTAL, count_as_matrices
 from basketmill.plans.joins import join_measured
-from basketmill.plans.partitioning import schema_after
 from basketmill.plans.sizing import measure
 
 MAX_TERMS = 4096
@@ -78,7 +78,8 @@ def fit_discriminant(
 
     gram, means = _term_moments(labelled(training, label), bins, terms, sizes)
     scatter = gram - sum(size * np.outer(mean, mean) for size, mean in zip(sizes, means))
-    weights = sum(sizes) * np.linalg.solve(scatter + ridge * np.eye(len(terms)), means[1] - means[0])
+    covariance = (scatter + ridge * np.eye(len(terms))) / sum(sizes)
+    weights = np.linalg.solve(covariance, means[1] - means[0])
     return Discriminant(bins, terms, weights, prior - weights @ (means[0] + means[1]) / 2)
 
 
@@ -104,7 +105,7 @@ def _term_moments(
 ) -> tuple[np.ndarray, np.ndarray]:
     """How often every two terms meet, and each term's share of the rows of either label."""
     read = partial(from_terms, edges=bins.edges, terms=terms)
-    counts = count_as_matrices(bins.leading(rows, ["label"]), read, ["label"], repeats=False)
+    counts = count_as_matrices(bins.leading(rows, ["label"]), read, ["label"])
     cells = (
         split_by_label(counts)
         .where(f"NOT ({IS_TOTAL})")

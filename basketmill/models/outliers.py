@@ -8,11 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketmill.functions.schemas import schema_after
 from basketmill.kernels.scoring import sum_held_counts
 from basketmill.models.lookup import fits_matrix, join_held, matrix_places
 from basketmill.operators.counting import Layout
-from basketmill.operators.frequent import attach, frequent_itemsets, row_totals
-from basketmill.plans.partitioning import schema_after, spread
+from basketmill.operators.frequent import frequent_itemsets, row_totals
+from basketmill.plans.joins import attach
+from basketmill.plans.partitioning import spread
 from basketmill.plans.sizing import Measured, measure
 
 

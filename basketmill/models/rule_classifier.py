@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketmill.functions.schemas import schema_after
 from basketmill.kernels.scoring import best_held_rank
 from basketmill.models.lookup import fits_matrix, join_held, matrix_places
 from basketmill.operators.binning import Bins
 from basketmill.operators.contrast import count_by_label
 from basketmill.operators.counting import as_itemsets
 from basketmill.operators.frequent import keep_frequent, stored_totals
-from basketmill.plans.partitioning import schema_after
 from basketmill.plans.sizing import Measured, measure
 
 _STRONGEST_FIRST = "struct(-confidence, -freq, items)"

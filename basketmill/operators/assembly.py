@@ -1,40 +1,17 @@
-"""Building transactions from one-row-per-line data, and checking encoded ones."""
+"""Building transactions from one-row-per-line data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmill.functions.items import token
-from basketmill.functions.literals import among_sql, string_sql
-from basketmill.operators.binning import N_BINS
 from basketmill.plans.joins import join_lookup
-from basketmill.sources.tables import require_items
 
 
 def assemble_transactions(lines: DataFrame, tid: str, catalog: DataFrame, on: str) -> DataFrame:
-    """``(tid, items)``: per ``tid`` of ``lines``, the distinct ``item`` values found in ``catalog``.
+    """``(tid, items)``: per ``tid`` of ``lines``, each distinct ``item`` found in ``catalog``.
 
     A transaction whose lines match nothing is kept, with no items.
     """
     named = join_lookup(lines.select(tid, on), catalog.select(on, "item"), [on], "left")
     return named.groupBy(tid).agg(F.collect_set("item").alias("items"))
-
-
-def diagnose_transactions(
-    transactions: DataFrame, features: Sequence[str], n_bins: int = N_BINS
-) -> DataFrame:
-    """Add ``reason``: the first fault of a row, or null if it has one valid token per feature."""
-    require_items(transactions, "the table to validate")
-    valid = [string_sql(token(feature, label)) for feature in features for label in range(n_bins)]
-    feature_of_item = "left(item, length(item) - length(substring_index(item, '_q', -1)))"
-    reason = f"""
-        CASE WHEN items IS NULL THEN 'null_list'
-             WHEN size(items) = 0 THEN 'empty_list'
-             WHEN exists(items, item -> item IS NULL) THEN 'null_item'
-             WHEN NOT forall(items, item -> {among_sql("item", valid)}) THEN 'bad_token'
-             WHEN size(array_distinct(transform(items, item -> {feature_of_item}))) < size(items)
-                 THEN 'repeated_feature'
-             WHEN size(items) < {len(features)} THEN 'missing_feature' END
-    """
-    return transactions.withColumn("reason", F.expr(reason))

@@ -17,9 +17,9 @@ from basketmill.operators.counting import (
     explode_itemsets,
     tally,
 )
-from basketmill.operators.frequent import attach, count_among, frequent_counts, row_totals
+from basketmill.operators.frequent import count_among, frequent_counts, row_totals
 from basketmill.operators.reports import TOP_N, rank_under_total
-from basketmill.plans.joins import join_measured
+from basketmill.plans.joins import attach, join_measured
 from basketmill.plans.partitioning import spread
 from basketmill.plans.ranking import totals_from_top
 from basketmill.plans.sizing import Measured, measure
@@ -50,7 +50,7 @@ def pair_measures(transactions: DataFrame, min_sup: float, layout: Layout = "spa
 
 
 def strong_pairs(transactions: DataFrame, min_sup: float, min_lift: int) -> DataFrame:
-    """``(item_a, item_b)`` for frequent pairs whose lift, compared exactly, reaches ``min_lift``."""
+    """``(item_a, item_b)`` for frequent pairs whose exact lift reaches ``min_lift``."""
     observed, by_chance = exact_product_sql("freq", "m_rows"), exact_product_sql("freq_a", "freq_b")
     pairs = _frequent_pairs_in_context(transactions, min_sup, "sparse")
     return pairs.where(f"{observed} >= {min_lift} * {by_chance}").select("item_a", "item_b")

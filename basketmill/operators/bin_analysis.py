@@ -7,7 +7,8 @@ from basketmill.functions.dates import week_start
 from basketmill.operators.associations import with_item_counts
 from basketmill.operators.binning import BIN_KEY, Bins
 from basketmill.operators.counting import IS_ITEM, IS_PAIR, count_binned
-from basketmill.operators.frequent import attach, frequent_binned, stored_totals
+from basketmill.operators.frequent import frequent_binned, stored_totals
+from basketmill.plans.joins import attach
 from basketmill.plans.partitioning import spread
 from basketmill.plans.sizing import measure
 from basketmill.plans.workspace import materialize

@@ -94,11 +94,11 @@ class Bins:
         values = F.posexplode_outer(doubles(self.features)).alias("position", "value")
         edges = F.get(constant(self.edges, "array<array<double>>"), "position")
         intervals = range(1 + max(map(len, self.edges), default=0))
-        first_fit = " ".join(f"WHEN (value > get(edges, {i})) IS NOT TRUE THEN {i}" for i in intervals)
+        cases = " ".join(f"WHEN (value > get(edges, {i})) IS NOT TRUE THEN {i}" for i in intervals)
         return (
             frame.select(*keep, values)
             .withColumn("edges", edges)
-            .selectExpr(*keep, "position", f"CASE {first_fit} END AS bin_merged", "value")
+            .selectExpr(*keep, "position", f"CASE {cases} END AS bin_merged", "value")
         )
 
     def leading(self, frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -186,8 +186,8 @@ def fit_bins(
     """
     if n_bins < 2:
         raise ValueError(f"binning needs at least 2 bins, not {n_bins}")
-    ranks = f"transform(sequence(1, {n_bins - 1}), i -> (i * n_values + {n_bins - 1}) div {n_bins})"
-    statistics = order_statistics(frame, features, ranks, rel_error)
+    ranks = ", ".join(f"({i} * n_values + {n_bins - 1}) div {n_bins}" for i in range(1, n_bins))
+    statistics = order_statistics(frame, features, f"array({ranks})", rel_error)
     return Bins(tuple(FeatureCuts(name, *statistics[name]) for name in features), ties)
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmill.functions.items import item_set
+from basketmill.functions.schemas import require_columns
 from basketmill.plans.joins import join_lookup
-from basketmill.sources.tables import require_columns
 
-RUN_KEY = ("experiment_id", "miner", "cores", "min_sup")
+_IS_TIMED = "time_sec > 0 AND time_sec < double('Infinity')"
 
 
 def diff_itemsets(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -41,24 +41,6 @@ def reconcile_reports(reported: DataFrame, left: str, right: str, by: Sequence[s
     return diff_itemsets(*sides, by).where("size(items) > 0")
 
 
-def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per ``key``, the row that is greatest in ``order``. Tasks thin a hot key before shuffling."""
-    others = [name for name in rows.columns if name not in key]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
-    return rows.groupBy(*key).agg(latest).select(*key, "latest.*").select(*rows.columns)
-
-
-def latest_revisions(transactions: DataFrame) -> DataFrame:
-    """Each ``tid`` once, at its highest ``revision``."""
-    return keep_latest(transactions, ["tid"], ["revision"])
-
-
-def latest_runs(runs: DataFrame) -> DataFrame:
-    """A run log without reruns: the run that finished last wins, then the larger ``run_id``."""
-    require_columns(runs, [*RUN_KEY, "finished_at", "run_id"], "the run log")
-    return keep_latest(runs, RUN_KEY, ["finished_at", "run_id"])
-
-
 def compare_runs(one_pass: DataFrame, baseline: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pair the summaries of two miners by ``by`` and support, and compute the ``speedup``.
 
@@ -90,13 +72,28 @@ def compare_runs(one_pass: DataFrame, baseline: DataFrame, by: Sequence[str] = (
     )
 
 
+def runtime_by_support(runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(*by, min_sup, n_runs, fastest_sec, mean_sec, slowest_sec)`` over the usably timed runs."""
+    require_columns(runs, [*by, "min_sup", "time_sec"], "the run summary")
+    return (
+        runs.where(_IS_TIMED)
+        .groupBy(*by, "min_sup")
+        .agg(
+            F.expr("count(*) AS n_runs"),
+            F.min("time_sec").alias("fastest_sec"),
+            F.avg("time_sec").alias("mean_sec"),
+            F.max("time_sec").alias("slowest_sec"),
+        )
+    )
+
+
 def core_scaling(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """``(*by, cores, time_sec, base_cores, speedup, efficiency)`` against the fewest cores.
 
     Runs without a usable time or core count are ignored, as are groups with a single run.
     """
     require_columns(runs, [*by, "cores", "time_sec"], "the scaling summary")
-    timed = runs.where("cores > 0 AND time_sec > 0 AND time_sec < double('Infinity')")
+    timed = runs.where(f"cores > 0 AND {_IS_TIMED}")
     bases = (
         timed.groupBy(*by)
         .agg(

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmill.functions.items import item_set
+from basketmill.functions.schemas import schema_after
 from basketmill.functions.support import MIN_SUP
 from basketmill.kernels.matching import count_matches, list_matches
-from basketmill.operators.frequent import attach, row_totals
-from basketmill.plans.joins import join_measured
-from basketmill.plans.partitioning import schema_after
+from basketmill.operators.frequent import row_totals
+from basketmill.plans.joins import attach, join_measured
 from basketmill.plans.sizing import Measured, measure
 
 MAX_BITMAP_PATTERNS = 20_000
@@ -27,19 +27,19 @@ class PatternIndex:
 
     def __init__(self, patterns: DataFrame):
         self.patterns = measure(patterns.select("pattern", "entry"))
-        self._by_bitmaps = self.patterns.is_small and 0 < self.patterns.rows <= MAX_BITMAP_PATTERNS
+        self.by_bitmaps = self.patterns.is_small and 0 < self.patterns.rows <= MAX_BITMAP_PATTERNS
 
     def hits(self, transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """``(*by, entry, freq)``: partial counts of the rows holding each pattern. Takes streams."""
+        """``(*by, entry, freq)``: partial row counts per pattern. Works on streams too."""
         rows = transactions.select(*by, "items")
-        if self._by_bitmaps:
+        if self.by_bitmaps:
             return self._in_tasks(count_matches, rows, by, "entry {}, freq bigint")
         return self._joined(rows).selectExpr(*by, "entry", "1L AS freq")
 
     def held(self, transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``(*keep, held, weight)``: ``weight`` transactions hold exactly the entries ``held``."""
         rows = transactions.select(*dict.fromkeys([*keep, "items"]))
-        if self._by_bitmaps:
+        if self.by_bitmaps:
             listed = self._in_tasks(list_matches, rows, keep, "held array<{}>")
             return listed.selectExpr("*", "1L AS weight")
         distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS weight"))

@@ -7,8 +7,8 @@ from basketmill.functions.dates import month_start
 from basketmill.functions.support import exact_product_sql, reaches
 from basketmill.operators.binning import Bins
 from basketmill.operators.counting import IS_TOTAL, as_itemsets, count_binned, count_items
-from basketmill.operators.frequent import attach, count_among, keep_frequent, row_totals
-from basketmill.plans.joins import join_lookup
+from basketmill.operators.frequent import count_among, keep_frequent, row_totals
+from basketmill.plans.joins import attach, join_lookup
 from basketmill.plans.workspace import materialize
 
 

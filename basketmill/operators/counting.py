@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmill.functions.items import present_items
+from basketmill.functions.schemas import schema_after
 from basketmill.kernels.binned import from_features
 from basketmill.kernels.incidence import from_items
 from basketmill.kernels.pairs import count_batches
 from basketmill.operators.binning import Bins
-from basketmill.plans.partitioning import parallelism, schema_after, spread
+from basketmill.plans.partitioning import parallelism, spread
 
 LONG_ROW_ITEMS = 1024
 HEADS_PER_SLICE = 128
@@ -65,10 +66,12 @@ def count_binned(features: DataFrame, bins: Bins, by: Sequence[str] = ()) -> Dat
     if not bins.features:
         return count_itemsets(bins.encode(features, by), by)
     read = partial(from_features, edges=bins.edges, tokens=bins.tokens)
-    return count_as_matrices(bins.leading(features, by), read, by, repeats=False)
+    return count_as_matrices(bins.leading(features, by), read, by)
 
 
-def count_as_matrices(rows: DataFrame, read: Callable, by: Sequence[str], repeats: bool) -> DataFrame:
+def count_as_matrices(
+    rows: DataFrame, read: Callable, by: Sequence[str] = (), repeats: bool = False
+) -> DataFrame:
     """The count table of rows that ``read`` turns into an incidence matrix, batch by batch."""
     schema = schema_after(rows, by, "item_a string, item_b string, freq bigint")
     kernel = partial(count_batches, read=read, by=list(by), repeats=repeats)

@@ -18,7 +18,7 @@ from basketmill.operators.counting import (
     explode_itemsets,
     tally,
 )
-from basketmill.plans.joins import join_lookup
+from basketmill.plans.joins import attach
 from basketmill.plans.partitioning import spread
 from basketmill.plans.sieve import GROUP_SIEVE, TABLE_SIEVE
 
@@ -120,13 +120,6 @@ def possibly_frequent(parts: DataFrame, min_sup: float, by: Sequence[str] = ())
     return sieved.where(TABLE_SIEVE.passes_sql("item_a, item_b")).drop("sieve")
 
 
-def attach(rows: DataFrame, per_group: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``column`` from a table that has one row per group, or one row if there are no groups."""
-    if by:
-        return join_lookup(rows, per_group.select(*by, column), by)
-    return rows.withColumn(column, per_group.select(column).scalar())
-
-
 def _repeat_ceilings(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
     """``(*by, item, freq)``: the most that any itemset with this item can count when repeats do.
 

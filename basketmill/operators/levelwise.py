@@ -33,7 +33,7 @@ TASK_WAVES = 4
 def all_frequent_itemsets(
     transactions: DataFrame, min_sup: float, max_k: int | None = None
 ) -> DataFrame:
-    """``(items, k, freq)`` for every set of at most ``max_k`` distinct items reaching ``min_sup``."""
+    """``(items, k, freq)`` for every set of at most ``max_k`` items that reaches ``min_sup``."""
     if max_k is not None and max_k < 1:
         raise ValueError(f"max_k must be at least 1, not {max_k}")
     m_rows = transactions.count()

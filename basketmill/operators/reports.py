@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketmill.operators.counting import IS_ITEM, IS_PAIR, IS_TOTAL
-from basketmill.operators.frequent import attach
+from basketmill.plans.joins import attach
 from basketmill.plans.ranking import top_per_group, totals_from_top
 from basketmill.plans.workspace import materialize
 

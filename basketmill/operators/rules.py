@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmill.operators.containment import PatternIndex
-from basketmill.operators.frequent import attach, row_totals
+from basketmill.operators.frequent import row_totals
 from basketmill.operators.levelwise import all_frequent_itemsets
-from basketmill.plans.joins import join_measured
+from basketmill.plans.joins import attach, join_measured
 from basketmill.plans.sizing import measure
 
 MIN_CONFIDENCE = 0.5

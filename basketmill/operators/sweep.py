@@ -56,7 +56,7 @@ def choose_miner(name: str, max_k: int | None = 2, layout: Layout = "dense") ->
     """
     if name == "one_pass":
         if max_k != 2:
-            raise ValueError("the one-pass miner finds items and pairs; use another for other sizes")
+            raise ValueError("the one-pass miner finds items and pairs only; max_k must be 2")
         return partial(frequent_itemsets, repeats=True, layout=layout)
     if name == "baseline":
         return partial(all_frequent_itemsets, max_k=max_k)
@@ -93,7 +93,7 @@ def summary_table(spark: SparkSession, runs: Iterable[SupportRun], run_name: str
 
 
 def top_table(spark: SparkSession, runs: Iterable[SupportRun], run_name: str = "") -> DataFrame:
-    """The totals of ``summary_table`` beside each ``(rank, items, freq)`` of the runs' top lists."""
+    """The totals of ``summary_table`` beside each ``(rank, items, freq)`` of the top lists."""
     rows = [
         (*_totals(run, run_name), rank, items, freq)
         for run in runs

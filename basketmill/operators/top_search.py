@@ -69,7 +69,7 @@ def _top_above_probe(transactions: DataFrame, n: int, max_k: int) -> DataFrame |
     levels, found = [], 0
     for level in frequent_levels(transactions, items, transactions.count(), threshold, max_k):
         levels.append(level)
-        found += level.count()
+        found += level.where(f"size(items) < {max_k}").count()
         if found > PROBE_ITEMSETS:
             return None
     top = materialize(rank_itemsets(union_levels(levels), ["k"], n))
@@ -81,7 +81,7 @@ def _search(weighted: DataFrame, n: int, max_k: int, bars: DataFrame | None) ->
 
     For each target size ``k``, an itemset's ``freq`` counts the rows with enough items left to
     reach that size, which bounds the count of anything it grows into. If only one distinct row is
-    left the bound is certain to be met, so of such itemsets the beam alone is enough. That keeps
+    left the bound is certain to be met, so of such itemsets the first ``n`` suffice. That keeps
     the countless equally frequent subsets of a long row out of the search.
     """
     projected, finished = project(weighted), []
@@ -96,7 +96,8 @@ def _search(weighted: DataFrame, n: int, max_k: int, bars: DataFrame | None) ->
         beam = materialize(rank_itemsets(bounds, ["k", "is_certain"], max(n, BEAM_WIDTH)))
         finished.append(beam.where(f"k = {size}").select("k", "items", "freq"))
         if size < max_k:
-            survivors = beam.where(f"k > {size}").select("items")
+            is_needed = f"k > {size} AND (rank <= {n} OR NOT is_certain)"
+            survivors = beam.where(is_needed).select("items")
             if bars is not None:
                 survivors = survivors.union(_contenders(bounds.where(f"k > {size}"), bars))
             projected = narrow(grown, survivors)

@@ -1,9 +1,6 @@
-"""Laying rows out for per-partition work."""
-
-from collections.abc import Sequence
+"""Parallelism for inputs that are small on disk but costly per row."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 # Spark does not split a scan into parts smaller than this (spark.sql.files.openCostInBytes).
 SMALLEST_SPLIT_BYTES = 4 << 20
@@ -20,15 +17,8 @@ def spread(frame: DataFrame) -> DataFrame:
     A larger input is returned as it is, so this never shuffles more than a few megabytes of input
     per core. Only the sizes that Spark already knows are consulted; no job runs.
     """
-    if frame.isStreaming:
-        return frame
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
     cores = parallelism(frame)
     is_narrow = size < cores * SMALLEST_SPLIT_BYTES // 2 and len(frame.inputFiles()) < cores
     return frame.repartition(cores) if is_narrow else frame
-
-
-def schema_after(frame: DataFrame, keep: Sequence[str], added: str) -> StructType:
-    """The output schema of a kernel that passes ``keep`` through and appends the DDL ``added``."""
-    return StructType([*(frame.schema[name] for name in keep), *StructType.fromDDL(added)])

@@ -24,7 +24,7 @@ occ AS MATERIALIZED (
 
 
 def binned(source: str, features: str, ties: str = "merge", fit_on: str = "true") -> str:
-    """Like ``transactions`` for the columns matching a regex; also ``cells``, ``cuts``, ``edges``."""
+    """Like ``transactions`` for the binned columns matching a regex; the cuts are in ``edges``."""
     cells = f"""
   SELECT * FROM (SELECT rid, COLUMNS('^({features})$')::DOUBLE FROM tx)
   UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS('^({features})$')))"""
@@ -95,6 +95,7 @@ BASKET_SETS = transactions("baskets")
 COLLISION_BINS = binned("collisions", "f[0-9]+")
 JANUARY_BINS = binned("collisions", "f[0-9]+", fit_on="recorded_at < '2025-02-01'")
 PRODUCT_BINS = binned("product_features", "feat_[0-9]+", ties="keep")
+LINE_BINS = binned("lineitem", "l_linenumber|l_quantity|l_extendedprice|l_discount|l_tax")
 
 LATEST_RUNS = """
 latest AS (

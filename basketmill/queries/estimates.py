@@ -14,11 +14,11 @@ def approx_itemset_space(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent product items and pairs as a random sample has them; its size and seed are logged."""
+    """Frequent product items and pairs in a random sample, whose size and seed are logged."""
     transactions = read_table(spark, data_dir, "product_transactions")
     return preview_itemsets(transactions, MIN_SUP, layout="dense").itemsets
 
 
 def heavy_hitter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent basket pairs from a single pass, each count known to within 0.05% of the rows."""
+    """The frequent basket pairs from one pass, each count known to within 0.05% of the rows."""
     return sketches.heavy_hitter_pairs(read_table(spark, data_dir, "baskets"), MIN_SUP, 0.0005)

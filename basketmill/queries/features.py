@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketmill.functions.support import MIN_SUP
 from basketmill.operators import bin_analysis
-from basketmill.operators.binning import REL_ERROR, feature_names, fit_bins, vector_features
+from basketmill.operators.binning import REL_ERROR, fit_bins, select_features, vector_features
 from basketmill.operators.contrast import label_contrast
 from basketmill.operators.counting import as_itemsets
 from basketmill.operators.frequent import frequent_binned
@@ -16,12 +16,18 @@ from basketmill.queries.tables import (
     COLLISION_FEATURES,
     IS_FIT_ROW,
     binned_collisions,
+    binned_lines,
     binned_products,
 )
 from basketmill.sources.cuts import read_bins, write_bins
 from basketmill.sources.tables import read_table, write_table
 
 
+def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products as binning sees them: the id, and every other numeric column as a double."""
+    return select_features(read_table(spark, data_dir, "product_features"), keep=["id"])
+
+
 def exact_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact decile cuts of the collision features, equal cuts merged, as stored for encoding."""
     _, bins = binned_collisions(spark, data_dir)
@@ -86,9 +92,7 @@ def product_itemsets_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineitem_range_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of an order line's measures that, alone or in pairs, cover 0.5% of the lines."""
-    lines = read_table(spark, data_dir, "lineitem")
-    measures = feature_names(lines, exclude=["l_orderkey", "l_partkey", "l_suppkey"])
-    return as_itemsets(frequent_binned(lines, fit_bins(lines, measures), MIN_SUP))
+    return as_itemsets(frequent_binned(*binned_lines(spark, data_dir), MIN_SUP))
 
 
 def embedding_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,16 @@
 from basketmill.queries.common_sql import (
     COLLISION_BINS,
     JANUARY_BINS,
+    LINE_BINS,
     M_ROWS,
     PRODUCT_BINS,
-    binned,
     binned_cells,
     frequent_rows,
     threshold,
 )
 
+NUMERIC_FEATURES = "SELECT id, COLUMNS('^feat_')::DOUBLE FROM product_features"
+
 EXACT_CUTPOINTS = f"WITH {COLLISION_BINS} SELECT * FROM edges"
 
 _BIN_COLUMNS = ", ".join(f"max(bin_merged) FILTER (feature = 'f{i}') AS f{i}" for i in range(28))
@@ -83,9 +85,7 @@ SELECT target, items, len(items)::INT AS k, count(*) AS freq, m_rows
 FROM held JOIN sized USING (rid) WHERE target IS NOT NULL
 GROUP BY target, items, m_rows HAVING count(*) >= {threshold(0.005, "m_rows")}"""
 
-LINEITEM_RANGE_ITEMSETS = f"""
-WITH {binned("lineitem", "l_linenumber|l_quantity|l_extendedprice|l_discount|l_tax")}
-{frequent_rows(0.005)}"""
+LINEITEM_RANGE_ITEMSETS = f"WITH {LINE_BINS} {frequent_rows(0.005)}"
 
 _POSITIONS = """
   SELECT rid, 'f' || i AS feature, embedding[i + 1]::DOUBLE AS v

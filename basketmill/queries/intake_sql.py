@@ -74,7 +74,8 @@ judged AS (
               WHEN fields = [''] THEN 'blank'
               WHEN len(fields) != len(names) THEN 'field_count'
               WHEN min_sup IS NULL
-                   OR len([v FOR v IN [min_sup, time_sec] IF NOT regexp_full_match(v, {_DECIMAL})]) > 0
+                   OR len([v FOR v IN [min_sup, time_sec]
+                           IF NOT regexp_full_match(v, {_DECIMAL})]) > 0
                    OR len([v FOR v IN [m_rows, min_count, n_itemsets, cores]
                            IF NOT regexp_full_match(v, '[0-9]{{1,18}}')]) > 0 THEN 'bad_value'
               ELSE 'ok' END AS status
@@ -95,7 +96,8 @@ WITH judged AS (
               WHEN len(items) = 0 THEN 'empty_list'
               WHEN list_count(items) < len(items) THEN 'null_item'
               WHEN NOT list_bool_and(
-                  [regexp_full_match(i, 'f(1?[0-9]|2[0-7])_q[0-9]') FOR i IN items]) THEN 'bad_token'
+                  [regexp_full_match(i, 'f(1?[0-9]|2[0-7])_q[0-9]') FOR i IN items])
+                  THEN 'bad_token'
               WHEN n_features < len(items) THEN 'repeated_feature'
               WHEN n_features < 28 THEN 'missing_feature' END AS reason
   FROM collision_transactions)

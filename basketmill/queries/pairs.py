@@ -22,6 +22,16 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent.frequent_itemsets(transactions, MIN_SUP, repeats=True, layout="dense")
 
 
+def itemset_size_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the frequent collision itemsets are items and how many are pairs."""
+    return reports.count_by_size(frequent_itemsets(spark, data_dir))
+
+
+def top_itemsets_per_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent items and pairs of all collisions, to hold against the sample's."""
+    return reports.rank_itemsets(frequent_itemsets(spark, data_dir), ["k"])
+
+
 def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket items with a support of at least 0.5%."""
     return frequent.frequent_items(read_table(spark, data_dir, "baskets"), MIN_SUP, repeats=True)

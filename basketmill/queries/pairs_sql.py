@@ -15,6 +15,15 @@ FREQUENT_ITEMSETS = f"""
 WITH {transactions("collision_transactions", repeats=True)}
 {frequent_rows(0.005)}"""
 
+ITEMSET_SIZE_COUNTS = f"""
+SELECT count(*) FILTER (k = 1) AS n_items, count(*) FILTER (k = 2) AS n_pairs,
+       count(*) AS n_itemsets
+FROM ({FREQUENT_ITEMSETS})"""
+
+TOP_ITEMSETS_PER_SIZE = f"""
+SELECT k, (row_number() OVER (PARTITION BY k ORDER BY freq DESC, items))::INT AS rank, items, freq
+FROM ({FREQUENT_ITEMSETS}) QUALIFY rank <= 10"""
+
 FREQUENT_ITEMS = f"WITH {_BASKETS} SELECT item, freq FROM singles WHERE freq >= {threshold(0.005)}"
 
 FREQUENT_PAIRS = f"""

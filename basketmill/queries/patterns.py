@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketmill.functions.support import MIN_SUP
 from basketmill.operators import condensed, fpgrowth, rules, top_search
 from basketmill.operators.levelwise import all_frequent_itemsets
-from basketmill.queries.tables import TRAINING_ENDS
+from basketmill.queries.tables import TRAINING_ENDS, binned_lines
 from basketmill.sources.tables import read_table
 
 
@@ -15,8 +15,12 @@ def frequent_itemsets_any_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fpgrowth_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same itemsets from MLlib's FP-Growth, as an outside check of the any-size miner."""
-    return fpgrowth.fpgrowth_itemsets(read_table(spark, data_dir, "baskets"), MIN_SUP)
+    """Up to three ranges that go together in 0.2% of the order lines, from MLlib's FP-Growth.
+
+    Five binned measures suit it: its trees then have a fixed size however many lines there are.
+    """
+    lines, bins = binned_lines(spark, data_dir)
+    return fpgrowth.fpgrowth_itemsets(bins.encode(lines), 0.002, max_k=3)
 
 
 def frequent_itemsets_up_to_triples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``patterns``."""
 
-from basketmill.queries.common_sql import BASKET_SETS, M_ROWS, any_size, transactions
+from basketmill.queries.common_sql import BASKET_SETS, LINE_BINS, M_ROWS, any_size, transactions
 
 _FREQUENT_IN_BASKETS = f"WITH RECURSIVE {BASKET_SETS}, {any_size(0.005)}"
 
@@ -16,7 +16,9 @@ rules AS (
 
 FREQUENT_ITEMSETS_ANY_SIZE = f"{_FREQUENT_IN_BASKETS} SELECT * FROM frequent"
 
-FPGROWTH_ITEMSETS = FREQUENT_ITEMSETS_ANY_SIZE
+FPGROWTH_ITEMSETS = f"""
+WITH RECURSIVE {LINE_BINS}, {any_size(0.002, max_k=3)}
+SELECT * FROM frequent"""
 
 FREQUENT_ITEMSETS_UP_TO_TRIPLES = f"""
 WITH RECURSIVE {transactions("collision_transactions")}, {any_size(0.005, max_k=3)}
@@ -29,7 +31,8 @@ SELECT * FROM frequent"""
 CLOSED_ITEMSETS = f"""
 {_FREQUENT_IN_BASKETS}
 SELECT * FROM frequent a WHERE NOT EXISTS (
-  SELECT 1 FROM frequent b WHERE b.k > a.k AND b.freq = a.freq AND list_has_all(b.items, a.items))"""
+  SELECT 1 FROM frequent b
+  WHERE b.k > a.k AND b.freq = a.freq AND list_has_all(b.items, a.items))"""
 
 MAXIMAL_ITEMSETS = f"""
 {_FREQUENT_IN_BASKETS}

@@ -6,7 +6,8 @@ TRANSACTION_OUTLIER_SCORES = f"""
 WITH {transactions("collision_transactions")},
 looked_up AS (
   SELECT rid, freq, freq >= {threshold(0.005)} AS is_frequent FROM held JOIN counts USING (items))
-SELECT tid, count(*) FILTER (is_frequent) AS n_frequent, count(*) FILTER (NOT is_frequent) AS n_rare,
+SELECT tid, count(*) FILTER (is_frequent) AS n_frequent,
+       count(*) FILTER (NOT is_frequent) AS n_rare,
        coalesce(sum(freq) FILTER (is_frequent), 0) / {M_ROWS} AS score
 FROM tx LEFT JOIN looked_up USING (rid) GROUP BY tid"""
 
@@ -33,7 +34,8 @@ seen AS (SELECT target, item, count(*) AS c FROM occ JOIN tx USING (rid) GROUP B
 logs AS (
   SELECT rid, target, ln(n) + sum(ln((coalesce(c, 0) + 1) / (n + 10))) AS log_weight
   FROM occ CROSS JOIN classes LEFT JOIN seen USING (target, item) GROUP BY rid, target, n),
-weights AS (SELECT *, exp(log_weight - max(log_weight) OVER (PARTITION BY rid)) AS weight FROM logs),
+weights AS (
+  SELECT *, exp(log_weight - max(log_weight) OVER (PARTITION BY rid)) AS weight FROM logs),
 winners AS (
   SELECT rid, min(target) FILTER (weight >= 1 - 1e-9) AS predicted,
          arg_min(weight, target) FILTER (weight >= 1 - 1e-9) / sum(weight) AS probability

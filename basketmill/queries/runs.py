@@ -5,16 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketmill.functions.schemas import require_columns
 from basketmill.functions.support import MIN_SUP
 from basketmill.jobs import sweeps
 from basketmill.jobs.resumable import resumable_sweep
 from basketmill.jobs.timing import scaling_study, timing_study
 from basketmill.operators import comparison
-from basketmill.operators.sweep import choose_miner, summary_table, top_table
+from basketmill.operators.sweep import choose_miner, summary_table, sweep, top_table
 from basketmill.plans.workspace import new_folder
-from basketmill.queries.tables import encoded_paths
+from basketmill.queries.tables import binned_lines, encoded_paths
 from basketmill.sources.summaries import read_summary
-from basketmill.sources.tables import read_table, require_columns, table_path
+from basketmill.sources.tables import read_table, table_path
 
 _TOTALS = ("min_sup", "m_rows", "min_count", "n_itemsets")
 
@@ -59,6 +60,13 @@ def baseline_support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def fpgrowth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FP-Growth's totals, up to pairs, on the binned order lines at five supports."""
+    lines, bins = binned_lines(spark, data_dir)
+    runs = sweep(bins.encode(lines), choose_miner("fpgrowth"), run_name="lines")
+    return summary_table(spark, runs).select(*_TOTALS)
+
+
 def baseline_sweep_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and the top ten of the baskets at five supports, from a sweep that can be resumed."""
     folder = new_folder(spark, "resumable-sweep")
@@ -109,6 +117,12 @@ def compare_runs_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def runtime_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each miner's logged time varies with the support, per data set and core count."""
+    runs = _latest_runs(spark, data_dir)
+    return comparison.runtime_by_support(runs, ["dataset", "miner", "cores"])
+
+
 def core_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the one-pass miner's logged time fell as cores were added, per experiment."""
     runs = _latest_runs(spark, data_dir).where(f"miner = 'one_pass' AND min_sup = {MIN_SUP}D")

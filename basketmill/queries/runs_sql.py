@@ -1,7 +1,9 @@
 """DuckDB statements of the queries in ``runs``."""
 
 from basketmill.queries.common_sql import (
+    BASKET_SETS,
     LATEST_RUNS,
+    LINE_BINS,
     M_ROWS,
     SUPPORTS,
     frequent_rows,
@@ -10,9 +12,9 @@ from basketmill.queries.common_sql import (
 )
 
 
-def _sweep(table: str, repeats: bool) -> str:
+def _sweep(counted: str) -> str:
     return f"""
-WITH {transactions(table, repeats)}, {SUPPORTS},
+WITH {counted}, {SUPPORTS},
 runs AS (SELECT min_sup, {M_ROWS} AS m_rows, {threshold("min_sup")} AS min_count FROM supports),
 summary AS (
   SELECT runs.*, count(freq) AS n_itemsets
@@ -23,8 +25,8 @@ leaders AS (
   FROM summary JOIN counts ON freq >= min_count QUALIFY rank <= 10)"""
 
 
-_COLLISIONS = _sweep("collision_transactions", repeats=True)
-_PRODUCTS = _sweep("product_transactions", repeats=True)
+_COLLISIONS = _sweep(transactions("collision_transactions", repeats=True))
+_PRODUCTS = _sweep(transactions("product_transactions", repeats=True))
 
 COLLISION_SWEEP_TOP_ITEMSETS = f"""
 {_COLLISIONS}
@@ -41,11 +43,13 @@ SELECT 'products_sup_' || min_sup AS tag, m_rows AS m, min_sup, min_count,
 FROM summary"""
 
 BASELINE_SUPPORT_SWEEP = f"""
-({_sweep("collision_transactions", repeats=False)} SELECT 'collisions' AS dataset, * FROM summary)
+({_sweep(transactions("collision_transactions"))} SELECT 'collisions' AS dataset, * FROM summary)
 UNION ALL
-({_sweep("product_transactions", repeats=False)} SELECT 'products', * FROM summary)"""
+({_sweep(transactions("product_transactions"))} SELECT 'products', * FROM summary)"""
 
-BASELINE_SWEEP_RESUMABLE = f"{_sweep('baskets', repeats=False)} SELECT * FROM leaders"
+FPGROWTH_SWEEP = f"{_sweep(LINE_BINS)} SELECT * FROM summary"
+
+BASELINE_SWEEP_RESUMABLE = f"{_sweep(BASKET_SETS)} SELECT * FROM leaders"
 
 _SAMPLE = "(SELECT * FROM collision_transactions ORDER BY tid LIMIT 20000)"
 
@@ -85,6 +89,12 @@ FROM latest o JOIN latest b
   AND o.min_sup = b.min_sup
 WHERE o.miner = 'one_pass' AND b.miner = 'baseline' AND coalesce(o.min_count = b.min_count, true)"""
 
+RUNTIME_BY_SUPPORT = f"""
+WITH {LATEST_RUNS}
+SELECT dataset, miner, cores, min_sup, count(*) AS n_runs, min(time_sec) AS fastest_sec,
+       avg(time_sec) AS mean_sec, max(time_sec) AS slowest_sec
+FROM latest WHERE time_sec > 0 AND isfinite(time_sec) GROUP BY ALL"""
+
 CORE_SCALING_REPORT = f"""
 WITH {LATEST_RUNS}
 SELECT experiment_id, cores, time_sec, min(cores) OVER experiment AS base_cores,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketmill.operators.binning import Bins, fit_bins
+from basketmill.operators.binning import Bins, feature_names, fit_bins
 from basketmill.sources.tables import read_table, table_path
 
 COLLISION_FEATURES = [f"f{i}" for i in range(28)]
@@ -29,6 +29,13 @@ def binned_collisions(
     return collisions, fit_bins(collisions.where(fit_on), COLLISION_FEATURES)
 
 
+def binned_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Bins]:
+    """The numeric measures of all order lines, and their exact deciles with equal cuts merged."""
+    lines = read_table(spark, data_dir, "lineitem")
+    measures = feature_names(lines, exclude=["l_orderkey", "l_partkey", "l_suppkey"])
+    return lines.select(*measures), fit_bins(lines, measures)
+
+
 def binned_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Bins]:
     """All products, and their exact deciles with equal cuts kept."""
     products = read_table(spark, data_dir, "product_features")

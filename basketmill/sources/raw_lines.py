@@ -106,7 +106,7 @@ def infer_column_types(lines: DataFrame, exclude: Iterable[str]) -> DataFrame:
 
 
 def summary_headers(lines: DataFrame) -> DataFrame:
-    """Each summary file's header, the place of each column and the required ones it is ``missing``."""
+    """Each file's header, the place of each summary column and the required ones ``missing``."""
     places = []
     for name, (_, spellings) in SUMMARY_COLUMNS.items():
         matches = f"transform(names, name -> {among_sql('name', map(string_sql, spellings))})"

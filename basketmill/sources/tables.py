@@ -1,20 +1,14 @@
 """Feature tables and transaction tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from basketmill.functions.schemas import require_columns, require_items
 from basketmill.sources import files
 
 
-def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> None:
-    """Raise, naming what is missing and what was found, unless all columns are present."""
-    missing = [name for name in required if name not in frame.columns]
-    if missing:
-        raise ValueError(f"{what} lacks the columns {missing}; found {frame.columns}")
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``: one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
@@ -37,13 +31,6 @@ def read_features(
     )
 
 
-def require_items(frame: DataFrame, what: str) -> None:
-    """Raise, naming the columns found, unless ``items`` is there and is a list of strings."""
-    if dict(frame.dtypes).get("items") != "array<string>":
-        found = ", ".join(f"{name} {data_type}" for name, data_type in frame.dtypes)
-        raise ValueError(f"{what} needs a column items array<string>; found: {found}")
-
-
 def read_transactions(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Read transaction Parquet, keeping only ``items`` and the columns in ``keep``."""
     stored = spark.read.parquet(path)

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketmill.operators.containment import index_watchlist, reaches_own_support
-from basketmill.operators.frequent import attach
+from basketmill.plans.joins import attach
 from basketmill.plans.workspace import materialize
 from basketmill.sources.merge_table import MergeTable
 from basketmill.streaming.job import TableJob
 
+ENTRIES_PER_STATE_STORE = 500
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _KEYS = ("watch_id", "event_day", "min_sup")
 
 
@@ -27,6 +30,22 @@ class WatchlistAlerts(TableJob):
         self.index = index_watchlist(watchlist)
         self.alerts = MergeTable(spark, f"{folder}/alerts")
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with as many state stores as the watchlist needs.
+
+        Spark opens one per shuffle partition and commits each after every batch. A session that is
+        sized for counting pairs has thousands; the stream takes its own copy of the setting.
+        """
+        if not self.index.by_bitmaps:
+            return super().start(stream, every)
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        stores = 1 + self.index.patterns.rows // ENTRIES_PER_STATE_STORE
+        self.spark.conf.set(_PARTITIONS_SETTING, stores)
+        try:
+            return super().start(stream, every)
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Counts hits per entry and day and, under a null ``watch_id``, all rows of the day."""
         rows = stream.selectExpr("to_date(occurred_at) AS event_day", "items")

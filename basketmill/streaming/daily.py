@@ -50,7 +50,8 @@ class DailyReport(TableJob):
         starts = {day - back for day in days for back in range(self.n_days)}
         needed = {start + ahead for start in starts for ahead in range(self.n_days)}
         is_stale = on_days(self.period, starts)
-        report = self.report(self.counts.parts().where(on_days("event_day", needed))).where(is_stale)
+        parts = self.counts.parts().where(on_days("event_day", needed))
+        report = self.report(parts).where(is_stale)
         if self.published.last_load():
             report = report.unionByName(self.published.read().where(~is_stale))
         self.published.replace(load, report)

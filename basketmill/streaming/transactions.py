@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from basketmill.operators.comparison import latest_revisions
+from basketmill.operators.latest import latest_revisions
 from basketmill.sources.cuts import read_bins
 from basketmill.sources.merge_table import MergeTable
 from basketmill.streaming.job import StreamJob, TableJob

@@ -27,7 +27,7 @@ def test_miners_match_brute_force(spark, miner, max_k):
     assert found == brute_frequent(ROWS, 0.03, max_k or 99)
 
 
-def test_candidates_beyond_the_broadcast_limit_take_more_passes(spark, monkeypatch, broadcast_limit):
+def test_candidates_beyond_the_limit_take_more_passes(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(levelwise, "LOOK_AHEAD_CANDIDATES", 0)
     broadcast_limit(2500)
     found = counts_of(all_frequent_itemsets(transactions(spark, ROWS), 0.05))
@@ -94,7 +94,7 @@ def test_top_pairs_of_a_group_need_not_be_made_of_its_top_items(spark):
     rows = [(shop, basket) for shop, baskets in {**shops, None: ROWS}.items() for basket in baskets]
     frame = local_frame(spark, rows, "shop int, items array<string>")
     assert rows_of(top_search.top_items_and_pairs(frame, ["shop"], n=3)) == [
-        (shop, *row) for shop, baskets in shops.items() for row in ranked(brute_counts(baskets), 3, 2)
+        (shop, *row) for shop, own in shops.items() for row in ranked(brute_counts(own), 3, 2)
     ]
 
 
@@ -106,5 +106,6 @@ def test_top_itemsets_do_not_list_the_tied_subsets_of_a_long_row(spark):
 
 
 def test_top_basket_itemsets_lead_those_that_fpgrowth_finds(spark, tables):
-    frequent = counts_of(patterns.fpgrowth_itemsets(spark, tables("sf0.001")))
-    assert rows_of(patterns.top_itemsets_by_size(spark, tables("sf0.001"))) == ranked(frequent, 10, 5)
+    baskets = spark.read.parquet(f"{tables('sf0.001')}/baskets.parquet")
+    expected = ranked(counts_of(fpgrowth_itemsets(baskets, 0.005)), 10, 5)
+    assert rows_of(patterns.top_itemsets_by_size(spark, tables("sf0.001"))) == expected

@@ -21,7 +21,7 @@ def test_avoided_pairs_include_those_that_never_meet(spark):
     assert rows_of(found) == [("a", "b", 0, 10.0), ("b", "x", 1, 10.0)]
 
 
-def test_correlated_pairs_are_exact_when_only_some_counts_are_known(spark, monkeypatch, either_path):
+def test_correlated_pairs_are_exact_with_few_known_counts(spark, monkeypatch, either_path):
     monkeypatch.setattr("basketmill.operators.associations.MAX_COMMON_ITEMS", 16)
     baskets = random_baskets(100) + [["p", "q"]] * 5 + [["r", "s"]] * 4
     counts = brute_counts(baskets)

@@ -91,7 +91,8 @@ def test_all_three_ways_of_applying_bins_agree(table, bins, odd_rows):
     rows, kept = table.union(odd_rows), bins.with_ties("keep")
     expected = counts_of(as_itemsets(count_itemsets(kept.encode(rows))))
     assert counts_of(as_itemsets(count_binned(rows, kept))) == expected
-    occupied = {(f"{r.feature}_q{r.bin_kept}",): r.n_rows for r in bin_histogram(rows, kept).collect()}
+    histogram = bin_histogram(rows, kept).collect()
+    occupied = {(f"{row.feature}_q{row.bin_kept}",): row.n_rows for row in histogram}
     assert occupied == {items: freq for items, freq in expected.items() if len(items) == 1}
 
 

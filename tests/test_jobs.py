@@ -74,7 +74,8 @@ def test_a_tagged_sweep_logs_its_runs_and_writes_one_part(spark, stored, tmp_pat
 @pytest.mark.parametrize("miner", ["baseline", "fpgrowth"])
 def test_the_baseline_sweep_goes_by_name_and_beyond_pairs(spark, stored, tmp_path, miner):
     paths, folder = {"shop": stored}, str(tmp_path)
-    sweeps.baseline_sweep(spark, " SHOP ", paths, folder, SUPPORTS, 3, miner=miner, num_partitions=2)
+    settings = {"max_k": 3, "miner": miner, "num_partitions": 2}
+    sweeps.baseline_sweep(spark, " SHOP ", paths, folder, SUPPORTS, **settings)
     assert saved_totals(spark, tmp_path / "shop.csv") == [(0.25, 8, 2, 7), *TOTALS[1:]]
     with pytest.raises(ValueError, match="unknown data set 'stall'; choose from shop"):
         sweeps.baseline_sweep(spark, "stall", paths, folder)
@@ -144,7 +145,8 @@ def test_the_timing_study_records_failures_and_goes_on(spark, stored, tmp_path):
         "one_pass": choose_miner("one_pass"),
     }
     runs = timing.timing_study(spark, {"shop": stored}, f"{tmp_path}/a", [0.25], miners)
-    assert rows_of(runs.selectExpr("miner", "status", "n_itemsets", "error LIKE '%no memory%'")) == [
+    outcomes = runs.selectExpr("miner", "status", "n_itemsets", "error LIKE '%no memory%'")
+    assert rows_of(outcomes) == [
         ("broken", "failed", None, True),
         ("one_pass", "ok", 6, None),
     ]
@@ -157,4 +159,5 @@ def test_the_scaling_study_reports_the_cores_it_could_use(spark, stored, tmp_pat
     path = str(tmp_path / "scaling.csv")
     timing.scaling_study(spark, stored, path, [1, 10_000], 0.25)
     cores = sorted({1, spark.sparkContext.defaultParallelism})
-    assert rows_of(read_summary(spark, path).select("cores", "n_itemsets")) == [(n, 6) for n in cores]
+    saved = read_summary(spark, path).select("cores", "n_itemsets")
+    assert rows_of(saved) == [(n, 6) for n in cores]

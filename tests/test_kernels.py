@@ -11,9 +11,8 @@ from basketmill.kernels import bitmaps, incidence, pairs, patterns
 from tests.helpers import ODD_ITEMS, as_set, brute_counts, random_baskets
 
 itemsets = st.lists(st.sampled_from(ODD_ITEMS), min_size=1, max_size=4, unique=True)
-baskets = st.lists(
-    st.none() | st.lists(st.none() | st.sampled_from(ODD_ITEMS), max_size=8), min_size=1, max_size=80
-)
+basket = st.none() | st.lists(st.none() | st.sampled_from(ODD_ITEMS), max_size=8)
+baskets = st.lists(basket, min_size=1, max_size=80)
 quick = settings(deadline=None, max_examples=40, database=None)
 
 

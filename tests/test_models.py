@@ -64,7 +64,8 @@ def test_bayes_gives_a_tie_to_the_smallest_label(spark, either_path):
 def test_models_without_training_rows_still_answer(spark):
     table = local_frame(spark, [(1, None, 1.0, None)], LABELLED)
     bins = fit_bins(table, ["x", "y"])
-    assert rows_of(fit_naive_bayes(table, bins, "label").predict(table, ["id"])) == [(1, None, None)]
+    bayes = fit_naive_bayes(table, bins, "label")
+    assert rows_of(bayes.predict(table, ["id"])) == [(1, None, None)]
     assert rows_of(fit_discriminant(table, bins, "label", 0.1).score(table, ["id"])) == [(1, 0.5)]
     classifier = fit_rule_classifier(table, bins, "label", 0.1)
     assert rows_of(classifier.predict(table, ["id"])) == [(1, None, None, None)]

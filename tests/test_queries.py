@@ -14,11 +14,11 @@ from basketmill.queries import (
 from basketmill.queries.catalog import catalog
 from tests.sql_check import assert_matches_sql
 
-MODULES = (features_sql, intake_sql, pairs_sql, patterns_sql, predictions_sql, runs_sql, updates_sql)
+SQL = (features_sql, intake_sql, pairs_sql, patterns_sql, predictions_sql, runs_sql, updates_sql)
 STATEMENTS = {
     name: getattr(module, name.upper())
     for name in catalog()
-    for module in MODULES
+    for module in SQL
     if hasattr(module, name.upper())
 }
 

@@ -1,4 +1,4 @@
-"""Each job is stopped in the middle of a batch, restarted, and compared with its batch statement."""
+"""Each job is stopped in the middle of a batch, restarted, and compared with its SQL."""
 
 import random
 from datetime import datetime, timedelta
@@ -53,9 +53,10 @@ def run_with_a_stop(spark, data_dir, monkeypatch):
 
     def run(make_job):
         stream = read_stream(spark, f"{data_dir}/baskets.parquet", BASKET_SCHEMA, 1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="purpose"):
+        with monkeypatch.context() as patch:
             patch.setattr(files, "commit_text", commit_then_stop)
-            make_job().run(stream)
+            with pytest.raises(StreamingQueryException, match="on purpose"):
+                make_job().run(stream)
         return make_job().run(stream)
 
     return run
@@ -93,7 +94,8 @@ def test_current_transactions(spark, data_dir, tmp_path, run_with_a_stop):
 
 def test_an_alert_is_withdrawn_and_comes_back_with_its_full_count(spark, tmp_path, broadcast_limit):
     broadcast_limit(60)
-    job = WatchlistAlerts(spark, f"{tmp_path}/job", local_frame(spark, [(1, ["a"], 0.5)], WATCHLIST))
+    watchlist = local_frame(spark, [(1, ["a"], 0.5)], WATCHLIST)
+    job = WatchlistAlerts(spark, f"{tmp_path}/job", watchlist)
     for items, alerts in [("a", [(1, 1)]), ("bb", []), ("a", [(2, 4)])]:
         rows = [(0, 1, 0, START, START, [item]) for item in items]
         local_frame(spark, rows, BASKET_SCHEMA).write.parquet(f"{tmp_path}/in", mode="append")
