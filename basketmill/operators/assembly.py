@@ -1,7 +1,5 @@
 """Building transactions from one-row-per-line data."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from basketmill.functions.items import present_items
 from basketmill.functions.support import checked_support
 from basketmill.plans.partitioning import spread
+from basketmill.plans.workspace import materialize
 
 
 def fpgrowth_itemsets(
@@ -24,7 +25,7 @@ def fpgrowth_itemsets(
     miner = FPGrowth(itemsCol="items", minSupport=checked_support(min_sup))
     if num_partitions is not None:
         miner.setNumPartitions(num_partitions)
-    itemsets = miner.fit(rows).freqItemsets.selectExpr(
+    itemsets = miner.fit(materialize(rows)).freqItemsets.selectExpr(
         "sort_array(items) AS items", "size(items) AS k", "freq"
     )
     return itemsets if max_k is None else itemsets.where(f"k <= {int(max_k)}")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketmill.functions.support import MIN_SUP
 from basketmill.operators import condensed, fpgrowth, rules, top_search
 from basketmill.operators.levelwise import all_frequent_itemsets
+from basketmill.plans.partitioning import spread
 from basketmill.queries.tables import TRAINING_ENDS, binned_lines
 from basketmill.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def fpgrowth_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     Five binned measures suit it: its trees then have a fixed size however many lines there are.
     """
     lines, bins = binned_lines(spark, data_dir)
-    return fpgrowth.fpgrowth_itemsets(bins.encode(lines), 0.002, max_k=3)
+    return fpgrowth.fpgrowth_itemsets(bins.encode(spread(lines)), 0.002, max_k=3)
 
 
 def frequent_itemsets_up_to_triples(spark: SparkSession, data_dir: str) -> DataFrame:

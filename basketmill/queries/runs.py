@@ -11,7 +11,9 @@ from basketmill.jobs import sweeps
 from basketmill.jobs.resumable import resumable_sweep
 from basketmill.jobs.timing import scaling_study, timing_study
 from basketmill.operators import comparison
+from basketmill.operators.latest import latest_runs
 from basketmill.operators.sweep import choose_miner, summary_table, sweep, top_table
+from basketmill.plans.partitioning import spread
 from basketmill.plans.workspace import new_folder
 from basketmill.queries.tables import binned_lines, encoded_paths
 from basketmill.sources.summaries import read_summary
@@ -63,7 +65,7 @@ def baseline_support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def fpgrowth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """FP-Growth's totals, up to pairs, on the binned order lines at five supports."""
     lines, bins = binned_lines(spark, data_dir)
-    runs = sweep(bins.encode(lines), choose_miner("fpgrowth"), run_name="lines")
+    runs = sweep(bins.encode(spread(lines)), choose_miner("fpgrowth"), run_name="lines")
     return summary_table(spark, runs).select(*_TOTALS)
 
 
@@ -132,4 +134,4 @@ def core_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "run_summaries")
     require_columns(runs, ["min_sup", "time_sec"], "run_summaries")
-    return comparison.latest_runs(runs)
+    return latest_runs(runs)
