@@ -52,26 +52,23 @@ def from_entries(n_rows: int, names: pa.Array, rows: np.ndarray, codes: np.ndarr
     return Incidence(n_rows, names, cells >> shift, cells & ((1 << shift) - 1), times)
 
 
-def from_lists(lists: pa.Array) -> Incidence:
-    """Read an ``array<string>`` column, skipping null lists and null items."""
+def from_lists(lists: pa.Array, names: pa.Array | None = None) -> Incidence:
+    """Read an ``array<string>`` column without nulls; if ``names`` are given, only those."""
     items = lists.flatten()
+    if names is None:
+        coded = items.dictionary_encode()
+        names, codes = coded.dictionary, coded.indices
+    else:
+        codes = pc.index_in(items, names)
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
-    if items.null_count:
-        rows = rows[items.is_valid().to_numpy(zero_copy_only=False)]
-    coded = items.dictionary_encode()
-    return from_entries(len(lists), coded.dictionary, rows, coded.indices.drop_null().to_numpy())
+    if codes.null_count:
+        rows = rows[codes.is_valid().to_numpy(zero_copy_only=False)]
+    return from_entries(len(lists), names, rows, codes.drop_null().to_numpy())
 
 
-def from_items(table: pa.Table) -> Incidence:
-    """Read the column ``items`` of a slab."""
-    return from_lists(table["items"].combine_chunks())
-
-
-def recoded(incidence: Incidence, names: pa.Array) -> Incidence:
-    """The same rows over a given vocabulary; items outside it are dropped."""
-    places = pc.index_in(incidence.names, names).fill_null(-1).to_numpy()
-    codes = places[incidence.codes]
-    return from_entries(incidence.n_rows, names, incidence.rows[codes >= 0], codes[codes >= 0])
+def from_items(table: pa.Table, names: pa.Array | None = None) -> Incidence:
+    """``from_lists`` on the column ``items``."""
+    return from_lists(table["items"].combine_chunks(), names)
 
 
 def slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from basketmill.kernels.binned import token_codes
-from basketmill.kernels.incidence import Incidence, from_lists, recoded
+from basketmill.kernels.incidence import Incidence, from_lists
 
 Edges = Sequence[Sequence[float]]
 
@@ -20,11 +20,10 @@ def sum_held_counts(
     """
     is_counted = (counts > 0).astype(np.float64)
     for batch in batches:
-        rows = from_lists(batch["items"])
-        widths = np.bincount(rows.rows, minlength=len(batch))
+        widths = np.bincount(from_lists(batch["items"]).rows, minlength=len(batch))
         sums = [
             [np.einsum("ij,ij->i", matrix @ weights, matrix) for weights in (is_counted, counts)]
-            for matrix in recoded(rows, names).matrices(np.float64)
+            for matrix in from_lists(batch["items"], names).matrices(np.float64)
         ]
         n_frequent, total = np.hstack(sums).astype(np.int64)
         held = {"n_held": widths * (widths + 1) // 2, "n_frequent": n_frequent, "total": total}

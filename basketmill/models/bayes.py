@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from basketmill.functions.schemas import schema_after
 from basketmill.kernels.scoring import leading_classes
 from basketmill.operators.binning import BIN_KEY, N_BINS, Bins
-from basketmill.plans.partitioning import spread
 from basketmill.plans.sizing import small_chunks
 from basketmill.plans.workspace import materialize
 
@@ -75,7 +74,7 @@ def fit_naive_bayes(
     """Count the bins of the rows that have a ``target``. Each of ``n_bins`` gets one row extra."""
     training = features.dropna(subset=[target]).withColumn("label", F.expr(f"string({target})"))
     classes = (
-        bins.melt(spread(training), ["label"])
+        bins.melt(training, ["label"])
         .groupBy("label", *BIN_KEY)
         .agg(F.expr("count(*) AS freq"))
         .join(F.broadcast(bins.ranges(features.sparkSession)), BIN_KEY)

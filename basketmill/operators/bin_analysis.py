@@ -9,7 +9,6 @@ from basketmill.operators.binning import BIN_KEY, Bins
 from basketmill.operators.counting import IS_ITEM, IS_PAIR, count_binned
 from basketmill.operators.frequent import frequent_binned, stored_totals
 from basketmill.plans.joins import attach
-from basketmill.plans.partitioning import spread
 from basketmill.plans.sizing import measure
 from basketmill.plans.workspace import materialize
 
@@ -17,7 +16,7 @@ from basketmill.plans.workspace import materialize
 def bin_histogram(features: DataFrame, bins: Bins) -> DataFrame:
     """Per feature and occupied bin: both labels, the rows and nulls in it, and its extremes."""
     occupied = (
-        bins.melt(spread(features))
+        bins.melt(features)
         .groupBy(*BIN_KEY)
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -37,7 +36,7 @@ def weekly_drift(features: DataFrame, bins: Bins, time: str, is_fit_row: Column)
     Drift is the total variation distance, from 0 (same shares) to 1, and null without fit rows.
     The windows run over bin counts, a few per feature and week, and never over rows.
     """
-    rows = spread(features).withColumns({"week_start": week_start(time), "is_fit": is_fit_row})
+    rows = features.withColumns({"week_start": week_start(time), "is_fit": is_fit_row})
     counts = (
         bins.melt(rows, ["week_start", "is_fit"])
         .groupBy("week_start", *BIN_KEY)

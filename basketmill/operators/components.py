@@ -7,7 +7,7 @@ MapReduce and Beyond" (2014). The number of steps is logarithmic in the length o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmill.plans.joins import join_lookup
+from basketmill.plans.sizing import measure
 from basketmill.plans.workspace import materialize
 
 
@@ -16,10 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after its smallest item.
     """
-    links = edges = materialize(links.selectExpr("item_b AS high", "item_a AS low"))
+    graph = measure(links.selectExpr("item_b AS high", "item_a AS low"))
+    # No step adds edges, so any table with a row per item is as small as the graph is.
+    join_hint = "broadcast" if graph.is_small else "merge"
+    edges = graph.frame
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    ends = links.selectExpr("explode(array(high, low)) AS item").selectExpr(
+        edges = materialize(_small_star(_large_star(edges, join_hint), join_hint))
+    ends = graph.frame.selectExpr("explode(array(high, low)) AS item").selectExpr(
         "item", "item AS component", "1L AS link"
     )
     members = materialize(
@@ -28,28 +31,28 @@ def connected_components(links: DataFrame) -> DataFrame:
         .agg(F.min("component").alias("component"), F.sum("link").alias("n_links"))
     )
     sizes = members.groupBy("component").agg(F.expr("count(*) AS component_size"))
-    return join_lookup(members, sizes, ["component"]).select(
+    return members.join(sizes.hint(join_hint), "component").select(
         "item", "component", "component_size", "n_links"
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join_hint: str) -> DataFrame:
     """Link the larger neighbours of each item to the smallest item around it."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
+    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low").hint(join_hint)
     return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join_hint: str) -> DataFrame:
     """Link each item and its smaller neighbours to the smallest of them."""
     return (
-        edges.join(_lowest_neighbours(edges), "high")
+        edges.join(_lowest_neighbours(edges).hint(join_hint), "high")
         .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest")).hint("merge")
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -1,17 +1,21 @@
 """The one-pass miner: frequent items and pairs, with exact counts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmill.functions.support import checked_support, reaches
+from basketmill.kernels.incidence import from_items
+from basketmill.kernels.pairs import MAX_GRAM_ITEMS
 from basketmill.operators.binning import Bins
 from basketmill.operators.counting import (
     IS_PAIR,
     IS_TOTAL,
     Layout,
     as_itemsets,
+    count_as_matrices,
     count_binned,
     count_items,
     count_itemsets,
@@ -20,7 +24,8 @@ from basketmill.operators.counting import (
 )
 from basketmill.plans.joins import attach
 from basketmill.plans.partitioning import spread
-from basketmill.plans.sieve import GROUP_SIEVE, TABLE_SIEVE
+from basketmill.plans.sieve import GROUP_SIEVE, TABLE_SIEVE, Sieve
+from basketmill.plans.sizing import measure
 
 
 def frequent_itemsets(
@@ -57,7 +62,8 @@ def frequent_counts(
     if layout == "sparse":
         ceilings = _repeat_ceilings(transactions, by) if repeats else count_items(transactions, by)
         items = keep_frequent(ceilings, totals, min_sup, by)
-        counts = count_among(transactions, items, by, repeats, per_group=bool(by))
+        count = count_among_own if by else count_among
+        counts = count(transactions, items, by, repeats)
     else:
         counts = count_itemsets(transactions, by, repeats, layout)
     return keep_frequent(counts, totals, min_sup, by)
@@ -71,22 +77,27 @@ def frequent_binned(
 
 
 def count_among(
-    transactions: DataFrame,
-    wanted: DataFrame,
-    by: Sequence[str] = (),
-    repeats: bool = False,
-    per_group: bool = False,
+    transactions: DataFrame, wanted: DataFrame, by: Sequence[str] = (), repeats: bool = False
 ) -> DataFrame:
-    """A count table that is complete for itemsets made of ``wanted`` items, and skips most others.
+    """A count table that is complete for itemsets of ``wanted`` items, and skips most others.
 
-    Every count in it is exact. With ``per_group``, ``wanted`` lists the items of each group.
+    Every count in it is exact. A small vocabulary goes to every task, which then counts pairs of
+    integers; a large one is replaced by a sieve, and pairs are generated in the JVM.
     """
-    sieve, keys = (GROUP_SIEVE, by) if per_group else (TABLE_SIEVE, ())
-    rows = spread(transactions.select(*by, "items"))
-    rows = attach(rows, sieve.build(wanted, "item", keys), "sieve", keys)
-    passes = f"item IS NOT NULL AND {sieve.passes_sql('item')}"
-    passing = F.expr(f"filter(coalesce(items, array()), item -> {passes})")
-    return tally(explode_itemsets(rows, passing if repeats else F.array_distinct(passing), by), by)
+    items = measure(wanted.select("item").distinct())
+    if items.is_small and items.rows <= MAX_GRAM_ITEMS:
+        read = partial(from_items, names=items.frame.toArrow()["item"].combine_chunks())
+        return count_as_matrices(transactions.select(*by, "items"), read, by, repeats)
+    rows = attach(spread(transactions), TABLE_SIEVE.build(items.frame, "item"), "sieve")
+    return _count_passing(rows, TABLE_SIEVE, by, repeats)
+
+
+def count_among_own(
+    transactions: DataFrame, wanted: DataFrame, by: Sequence[str], repeats: bool = False
+) -> DataFrame:
+    """Like ``count_among``, where ``wanted`` lists the items of each group separately."""
+    rows = attach(spread(transactions), GROUP_SIEVE.build(wanted, "item", by), "sieve", by)
+    return _count_passing(rows, GROUP_SIEVE, by, repeats)
 
 
 def row_totals(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -120,6 +131,12 @@ def possibly_frequent(parts: DataFrame, min_sup: float, by: Sequence[str] = ())
     return sieved.where(TABLE_SIEVE.passes_sql("item_a, item_b")).drop("sieve")
 
 
+def _count_passing(rows: DataFrame, sieve: Sieve, by: Sequence[str], repeats: bool) -> DataFrame:
+    passes = f"item IS NOT NULL AND {sieve.passes_sql('item')}"
+    passing = F.expr(f"filter(coalesce(items, array()), item -> {passes})")
+    return tally(explode_itemsets(rows, passing if repeats else F.array_distinct(passing), by), by)
+
+
 def _repeat_ceilings(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
     """``(*by, item, freq)``: the most that any itemset with this item can count when repeats do.
 

@@ -14,8 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from basketmill.functions.literals import doubles, quoted
-from basketmill.plans.partitioning import spread
+from basketmill.functions.literals import doubles
 from basketmill.plans.sizing import local_frame
 
 FINE_CELLS = 1 << 14
@@ -43,11 +42,8 @@ def order_statistics(
     """
     if not 0 <= rel_error < 1:
         raise ValueError(f"rel_error must be at least 0 and below 1, not {rel_error!r}")
-    values = (
-        spread(frame.select(*map(quoted, columns)))
-        .select(F.posexplode_outer(doubles(columns)).alias("series", "value"))
-        .where("value IS NOT NULL AND NOT isnan(value)")
-    )
+    melted = frame.select(F.posexplode_outer(doubles(columns)).alias("series", "value"))
+    values = melted.where("value IS NOT NULL AND NOT isnan(value)")
     found: list[dict[int, float]] = [{} for _ in columns]
     sizes = [0] * len(columns)
     cells = _coarse_cells(values)

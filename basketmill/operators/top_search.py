@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketmill.operators.compaction import weigh
 from basketmill.operators.counting import IS_PAIR, as_itemsets, count_items
-from basketmill.operators.frequent import count_among
+from basketmill.operators.frequent import count_among_own
 from basketmill.operators.levelwise import frequent_levels, union_levels
 from basketmill.operators.projection import extend, narrow, project
 from basketmill.operators.reports import TOP_N, rank_itemsets
@@ -31,7 +31,7 @@ def top_items_and_pairs(transactions: DataFrame, by: Sequence[str], n: int = TOP
     """
 
     def top_pairs_among(wanted: DataFrame) -> DataFrame:
-        pairs = count_among(transactions, wanted, by, per_group=True).where(IS_PAIR)
+        pairs = count_among_own(transactions, wanted, by).where(IS_PAIR)
         return rank_itemsets(as_itemsets(pairs, by), [*by, "k"], n)
 
     items = materialize(count_items(transactions.dropna(subset=list(by)), by))

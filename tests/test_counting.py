@@ -60,7 +60,7 @@ def test_an_empty_table_has_no_itemsets(spark, layout):
     assert frequent_itemsets(transactions(spark, []), 0.1, layout=layout).collect() == []
 
 
-def test_repeats_can_make_a_pair_frequent_whose_item_is_not(spark):
+def test_repeats_can_make_a_pair_frequent_whose_item_is_not(spark, either_path):
     rows = transactions(spark, [["a", "b", "b", "b"], ["c"], ["c"], ["d"]])
     assert rows_of(frequent_items(rows, 0.75, repeats=True)) == [("b", 3)]
     assert rows_of(frequent_pairs(rows, 0.75, repeats=True)) == [("a", "b", 3), ("b", "b", 3)]
@@ -132,7 +132,11 @@ def test_dense_mining_reads_the_items_once_and_shuffles_only_counts(spark, table
     assert "tid" not in plan and "Join" not in plan
 
 
-def test_sparse_mining_stays_in_the_jvm_and_joins_nothing(spark, capsys):
-    frequent_itemsets(transactions(spark, BASKETS), 0.1).explain()
+def test_a_large_vocabulary_is_mined_in_the_jvm_without_a_join(spark, broadcast_limit, capsys):
+    broadcast_limit(0)
+    baskets = random_baskets(100)
+    frequent = frequent_itemsets(transactions(spark, baskets), 0.15)
+    assert counts_of(frequent) == brute_frequent(baskets, 0.15)
+    frequent.explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("Arrow", "Python", "Join"))
