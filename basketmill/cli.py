@@ -13,7 +13,7 @@ from basketmill.jobs import incremental, ingest, sweeps, timing
 from basketmill.jobs.prepare import prepare_transactions
 from basketmill.jobs.resumable import resumable_sweep
 from basketmill.jobs.study import run_study
-from basketmill.operators.binning import N_BINS, REL_ERROR
+from basketmill.operators.binning import N_BINS, REL_ERROR, feature_names
 from basketmill.operators.sampling import SAMPLE_SIZE
 from basketmill.operators.sweep import MINERS, choose_miner
 from basketmill.queries.catalog import catalog
@@ -90,6 +90,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("count", _count, "transactions_path output_path --layout")
     command("from-counts", incremental.frequent_from_stored, "counts_path --min-sup")
     command("merge-load", _merge_load, "transactions_path output_folder load_date --min-sup")
+    command("revise", _revise, "transactions_path output_folder load")
+    command("upsert-runs", _upsert_runs, "runs_path output_folder load")
+    command("weekly-cuts", _weekly_cuts, "features_path output_folder load time_column --exclude")
     command(
         "stream",
         _stream,
@@ -102,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 _ARGUMENTS = {
     "columns": {"nargs": "+", "help": "the numeric columns that every file must have"},
+    "load": {"help": "a name for this delivery; offering it again changes nothing"},
     "load_date": {"type": datetime.date.fromisoformat, "help": "names the load, as YYYY-MM-DD"},
     "name": {"choices": sorted(catalog()), "metavar": "name", "help": "one of: %(choices)s"},
     "report": {"choices": ["frequent", "daily-top", "sliding", "alerts", "upsert", "encode"]},
@@ -184,6 +188,29 @@ def _merge_load(spark, transactions_path, output_folder, load_date, min_sup) ->
     return history.frequent(min_sup)
 
 
+def _revise(spark, transactions_path, output_folder, load) -> DataFrame:
+    """Apply new and revised transactions to stored counts and show which counts changed."""
+    transactions = read_transactions(spark, transactions_path, ["tid", "revision"])
+    counts = incremental.RevisedCounts(spark, output_folder)
+    counts.store_originals(transactions)
+    return counts.revise(load, transactions)
+
+
+def _upsert_runs(spark, runs_path, output_folder, load) -> DataFrame:
+    """Merge a table of run summaries into the stored results, in which a rerun wins."""
+    results = incremental.RunResults(spark, output_folder)
+    results.upsert(load, spark.read.parquet(runs_path))
+    return results.read()
+
+
+def _weekly_cuts(spark, features_path, output_folder, load, time_column, exclude) -> DataFrame:
+    """Add feature rows to the stored weekly sketches and show the latest decile cuts."""
+    rows = spark.read.parquet(features_path)
+    history = incremental.WeeklyCuts(spark, output_folder)
+    history.add_load(load, rows, feature_names(rows, exclude), time_column)
+    return history.cuts().orderBy(["week_start", "feature", "cut_idx"], ascending=[0, 1, 1])
+
+
 def _stream(
     spark, report, input_folder, output_folder, schema, files_per_batch, every, **options
 ) -> DataFrame:

@@ -46,8 +46,10 @@ def prepare_transactions(
     """
     table = read_features(spark, csv_path, schema)
     features = feature_names(table, [*exclude, *keep])
+    if not features:
+        raise ValueError(f"{csv_path} has no numeric column to bin; found {table.dtypes}")
     if ignored := [name for name in table.columns if name not in {*features, *exclude, *keep}]:
-        log.info("columns of %s that are not numeric and not used: %s", csv_path, ignored)
+        log.warning("leaving out columns of %s that are not all numbers: %s", csv_path, ignored)
     # Fitting and encoding take several passes, and parsing text costs more than any of them.
     parsed = materialize(spread(select_features(table, exclude, keep)))
     bins = fit_bins(parsed, features, n_bins, rel_error, ties)

@@ -23,10 +23,10 @@ def resumable_sweep(
     max_k: int | None = 2,
     miner: str = "baseline",
 ) -> list[SupportRun]:
-    """Mine the supports that ``output_folder`` has no result for, and return the runs of all.
+    """Sweep the supports that the output folder has no result for yet, saving each in turn.
 
     ``summary.csv`` and ``sweep.log`` are rewritten from the saved results after every support
-    rather than appended to, so a stop cannot leave a support in them twice.
+    rather than appended to, so a stop cannot leave a support in them twice. Returns all the runs.
     """
     transactions = read_transactions(spark, transactions_path)
     mine = choose_miner(miner, max_k)

@@ -35,9 +35,11 @@ def run_study(
     n_bins: int = N_BINS,
     schema: str | None = None,
 ) -> DataFrame:
-    """Run every phase that is not finished and return ``(items, k, freq, highest_sup)``.
+    """Encode a feature CSV, mine it, check the counts and summarise, resuming after a stop.
 
     ``output_folder`` receives ``cuts.json``, ``transactions``, ``itemsets`` and ``summary.csv``.
+    The itemsets, ``(items, k, freq, highest_sup)``, are also returned.
+
     A phase is reused only if it was marked finished and its output is complete. Once one phase
     runs again, so do all after it.
     """
@@ -63,7 +65,7 @@ def run_study(
 
     may_reuse = True
     for phase, output in ((encode, transactions_path), (mine, itemsets_path), (check, None)):
-        is_complete = output is None or files.exists(spark, f"{output}/_SUCCESS")
+        is_complete = output is None or files.is_written(spark, output)
         may_reuse = may_reuse and is_complete and progress.is_finished(phase.__name__)
         log.info("%s phase %s", "reusing" if may_reuse else "running", phase.__name__)
         if not may_reuse:

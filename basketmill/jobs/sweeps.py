@@ -17,7 +17,7 @@ from basketmill.sources.tables import read_transactions
 def one_pass_sweep(
     spark: SparkSession,
     transactions_path: str,
-    run_name: str,
+    run_name: str = "sweep",
     supports: Iterable[float] = SUPPORTS,
     *,
     summary_path: str | None = None,
@@ -84,7 +84,7 @@ def exact_sample_counts(
     min_sup: float = MIN_SUP,
     order_by: str | None = None,
 ) -> DataFrame:
-    """``exact_baseline`` on the first stored transactions, by a column or else in file order."""
+    """Independent totals and top lists of the first transactions, by a column or in file order."""
     if order_by:
         transactions = read_transactions(spark, transactions_path, [order_by])
     else:

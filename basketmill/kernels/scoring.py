@@ -23,7 +23,7 @@ def sum_held_counts(
         widths = np.bincount(from_lists(batch["items"]).rows, minlength=len(batch))
         sums = [
             [np.einsum("ij,ij->i", matrix @ weights, matrix) for weights in (is_counted, counts)]
-            for matrix in from_lists(batch["items"], names).matrices(np.float64)
+            for matrix in from_lists(batch["items"], names).as_sets().matrices(np.float64)
         ]
         n_frequent, total = np.hstack(sums).astype(np.int64)
         held = {"n_held": widths * (widths + 1) // 2, "n_frequent": n_frequent, "total": total}

@@ -20,7 +20,7 @@ from basketmill.operators.counting import (
 from basketmill.operators.frequent import count_among, frequent_counts, row_totals
 from basketmill.operators.reports import TOP_N, rank_under_total
 from basketmill.plans.joins import attach, join_measured
-from basketmill.plans.partitioning import spread
+from basketmill.plans.partitioning import parallelism, spread
 from basketmill.plans.ranking import totals_from_top
 from basketmill.plans.sizing import Measured, measure
 from basketmill.plans.workspace import materialize
@@ -82,7 +82,8 @@ def avoided_pairs(
     counts = attach(count_items(transactions), row_totals(transactions), "m_rows")
     frequent = materialize(counts.where(reaches(min_sup)))
     items = measure(totals_from_top(frequent, "freq", {"place": "1"}, ["item"]))
-    dealt = items.frame.where("place > 1").selectExpr(
+    receivers = items.frame.where("place > 1").repartition(parallelism(frequent))
+    dealt = receivers.selectExpr(
         "item", "freq AS freq_a", "m_rows", "explode(sequence(1, place - 1)) AS place"
     )
     by_chance = exact_product_sql("freq_a", "freq_b")

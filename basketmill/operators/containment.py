@@ -11,7 +11,7 @@ from basketmill.functions.schemas import schema_after
 from basketmill.functions.support import MIN_SUP
 from basketmill.kernels.matching import count_matches, list_matches
 from basketmill.operators.frequent import row_totals
-from basketmill.plans.joins import attach, join_measured
+from basketmill.plans.joins import attach, join_lookup, join_measured
 from basketmill.plans.sizing import Measured, measure
 
 MAX_BITMAP_PATTERNS = 20_000
@@ -72,7 +72,7 @@ class PatternIndex:
         members = self.patterns.frame.selectExpr("*", "explode(pattern) AS member")
         shares = members.groupBy("member").agg(F.expr("count(*) AS n_patterns"))
         return measure(
-            members.join(shares.hint("merge"), "member")
+            join_lookup(members, shares, ["member"])
             .groupBy("pattern", "entry")
             .agg(F.expr("min_by(member, (n_patterns, member)) AS anchor"))
         )

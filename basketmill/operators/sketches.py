@@ -96,6 +96,14 @@ def weekly_sketches(frame: DataFrame, features: Sequence[str], time: str) -> Dat
     )
 
 
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """Combine the summaries that different loads left for the same week and feature."""
+    return sketches.groupBy("week_start", "feature").agg(
+        F.sum("n_values").alias("n_values"),
+        F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"),
+    )
+
+
 def running_cuts(sketches: DataFrame, n_bins: int = N_BINS) -> DataFrame:
     """``(week_start, feature, cut_idx, n_values, cut)`` over each week and all weeks before it."""
     so_far = Window.partitionBy("feature").orderBy("week_start")

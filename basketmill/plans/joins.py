@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmill.plans.sizing import Measured, join_side, measure
+from basketmill.plans.workspace import materialize
 
 HOT_KEYS = 4096
 
@@ -22,17 +23,18 @@ def join_measured(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` (``inner``, ``left``, ``semi`` or ``anti``) with no hot task.
 
-    A small lookup is broadcast. Otherwise the rows of the ``HOT_KEYS`` most common keys stay where
-    they are and meet their few lookup rows there. Only the others are shuffled, and among those no
-    key can hold more than one row in ``HOT_KEYS``. A stream has no such statistics, so it gets a
-    plain shuffle join.
+    A small lookup is broadcast. Otherwise a key is hot if it holds at least one row in
+    ``HOT_KEYS``, so there are no more than that many. Their rows stay where they are and meet their
+    few lookup rows there, and only the other rows are shuffled. A stream has no such statistics,
+    so it gets a plain shuffle join.
     """
     on = list(on)
     if lookup.is_small or rows.isStreaming:
         return rows.join(join_side(lookup), on, how)
 
-    key_counts = rows.groupBy(*on).count()
-    hot_keys = join_side(measure(key_counts.orderBy(F.desc("count")).limit(HOT_KEYS).select(*on)))
+    key_counts = materialize(rows.groupBy(*on).agg(F.expr("count(*) AS n_rows")))
+    shares = attach(key_counts, key_counts.selectExpr("sum(n_rows) AS total"), "total")
+    hot_keys = join_side(measure(shares.where(f"n_rows * {HOT_KEYS} >= total").select(*on)))
     hot_lookup = measure(lookup.frame.join(hot_keys, on, "semi"))
     hot = rows.join(hot_keys, on, "semi").join(join_side(hot_lookup), on, how)
     cold = rows.join(hot_keys, on, "anti").dropna(subset=on).join(join_side(lookup), on, how)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmill.functions.support import MIN_SUP
+from basketmill.jobs.incremental import WeeklyCuts
 from basketmill.operators import bin_analysis
 from basketmill.operators.binning import REL_ERROR, fit_bins, select_features, vector_features
 from basketmill.operators.contrast import label_contrast
 from basketmill.operators.counting import as_itemsets
 from basketmill.operators.frequent import frequent_binned
-from basketmill.operators.sketches import running_cuts, weekly_sketches
 from basketmill.plans.partitioning import spread
 from basketmill.plans.workspace import new_folder
 from basketmill.queries.tables import (
@@ -20,7 +20,7 @@ from basketmill.queries.tables import (
     binned_products,
 )
 from basketmill.sources.cuts import read_bins, write_bins
-from basketmill.sources.tables import read_table, write_table
+from basketmill.sources.tables import read_table
 
 
 def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,9 @@ def approx_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_cutpoints_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decile cuts as of each week, derived from stored weekly sketches alone."""
     collisions = read_table(spark, data_dir, "collisions")
-    sketches = weekly_sketches(collisions, COLLISION_FEATURES, "recorded_at")
-    return running_cuts(write_table(sketches, new_folder(spark, "weekly-sketches")))
+    history = WeeklyCuts(spark, new_folder(spark, "weekly-sketches"))
+    history.add_load("collisions", collisions, COLLISION_FEATURES, "recorded_at")
+    return history.cuts()
 
 
 def collision_bin_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` ran to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     io_utils = getattr(spark._jvm, "org.apache.commons.io.IOUtils")

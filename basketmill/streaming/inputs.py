@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from basketmill.plans.workspace import new_folder
+from basketmill.sources import files
+from basketmill.sources.tables import write_table
 
 BASKET_SCHEMA = (
     "tid bigint, revision int, source_id bigint, occurred_at timestamp_ntz, "
@@ -22,17 +23,19 @@ def read_stream(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of ``batches`` batches, to backfill a streaming job.
+def replay(
+    spark: SparkSession, path: str, schema: StructType | str, copy_path: str, batches: int = 3
+) -> DataFrame:
+    """A stored table as a stream of ``batches`` batches.
 
     A table of many files is read in place. Batches are made of whole files, so a table of too few
-    is first copied, rows and order unchanged, into enough of them.
+    is copied to ``copy_path``, rows and order unchanged, as enough of them. A finished copy is
+    reused, so a resumed stream meets the files that it has already seen.
     """
     table = spark.read.schema(schema).parquet(path)
     enough_files = batches**2
     if len(table.inputFiles()) < max(2, enough_files):
-        path = new_folder(spark, "replay")
-        rows_per_file = math.ceil(table.count() / enough_files)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
+        if not files.is_written(spark, copy_path):
+            write_table(table, copy_path, maxRecordsPerFile=math.ceil(table.count() / enough_files))
+        path, table = copy_path, spark.read.schema(schema).parquet(copy_path)
     return read_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))

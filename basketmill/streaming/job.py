@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from basketmill.streaming.inputs import replay
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in ``folder``; starting it again resumes it."""
@@ -24,6 +26,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def backfill(self, path: str, schema: str) -> DataFrame:
+        """``run`` on a stored table. Calling it again finishes an interrupted backfill."""
+        return self.run(replay(self.spark, path, schema, f"{self.folder}/backfill"))
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The stream's plan and sink."""

@@ -23,6 +23,9 @@ COMMANDS = [
     "count in out",
     "from-counts in",
     "merge-load in out 2025-01-01",
+    "revise in out monday",
+    "upsert-runs in out monday",
+    "weekly-cuts in out monday recorded_at",
     "stream frequent in out",
     "query frequent_itemsets in",
 ]

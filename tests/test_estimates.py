@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from basketmill import first_n
+from basketmill.jobs.incremental import WeeklyCuts
 from basketmill.operators import sampling, sketches
 from basketmill.plans.sizing import local_frame
 from basketmill.queries import estimates, features
@@ -95,7 +96,7 @@ def test_heavy_hitters_of_the_baskets(spark, tables):
     assert_heavy_hitters(found, [row.items for row in stored], 0.005, 0.0005)
 
 
-def test_running_cuts_keep_their_error_across_compacted_and_empty_weeks(spark):
+def test_running_cuts_keep_their_error_across_compacted_and_empty_weeks(spark, tmp_path):
     chance, monday = random.Random(6), datetime(2025, 1, 6)
     weeks = [
         [None, NAN],
@@ -105,7 +106,10 @@ def test_running_cuts_keep_their_error_across_compacted_and_empty_weeks(spark):
     ]
     rows = [(monday + timedelta(7 * i + 6.99), x) for i, week in enumerate(weeks) for x in week]
     frame = local_frame(spark, [*rows, (None, 1.0)], "at timestamp_ntz, x double")
-    cuts = sketches.running_cuts(sketches.weekly_sketches(frame, ["x"], "at")).collect()
+    history = WeeklyCuts(spark, str(tmp_path))
+    history.add_load("punctual", frame.where("x < 1"), ["x"], "at")
+    history.add_load("late", frame.where("(x < 1) IS NOT TRUE"), ["x"], "at")
+    cuts = history.cuts().collect()
     so_far = {date(2025, 1, 6 + 7 * i): usable(sum(weeks[: i + 1], [])) for i in range(4)}
     assert len(cuts) == 27
     for row in cuts:

@@ -32,7 +32,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_splitting_hot_keys_does_not_change_a_join(spark, monkeypatch, broadcast_limit, how):
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    monkeypatch.setattr(joins, "HOT_KEYS", 20)
     broadcast_limit(200)
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 5 = 0 THEN 99 WHEN id % 7 > 0 THEN id % 60 END"
     rows = spark.range(300).selectExpr(f"{key} AS key", "id")

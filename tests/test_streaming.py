@@ -118,10 +118,18 @@ def test_the_encoder_keeps_its_cuts_and_writes_a_replayed_batch_once(spark, tmp_
     assert rows_of(result) == [(-7, ["id_q0"]), (3, ["id_q2"]), (500, ["id_q9"])]
 
 
-def test_a_table_is_replayed_whole_in_several_batches(spark, tables):
+def test_a_repeated_backfill_counts_nothing_twice(spark, data_dir, tmp_path):
+    for _ in range(2):
+        job = RunningItemsets(spark, str(tmp_path))
+        result = job.backfill(f"{data_dir}/baskets.parquet", BASKET_SCHEMA)
+    assert_matches_sql(result, updates_sql.STREAM_FREQUENT_ITEMSETS, data_dir)
+
+
+def test_a_table_is_replayed_whole_in_several_batches(spark, tables, tmp_path):
     sizes = []
-    stream = replay(spark, f"{tables('sf0.001')}/baskets.parquet", BASKET_SCHEMA)
+    stream = replay(spark, f"{tables('sf0.001')}/baskets.parquet", BASKET_SCHEMA, f"{tmp_path}/in")
     writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer = writer.option("checkpointLocation", f"{tmp_path}/checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()
     assert len(sizes) == 3
     assert sum(sizes) == spark.read.parquet(f"{tables('sf0.001')}/baskets.parquet").count()
