@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketmill.functions.literals import constant
 from basketmill.functions.support import min_count
 from basketmill.kernels.patterns import ITEM_MARK, PATTERN_MARK, from_cover
 from basketmill.operators.associations import with_item_counts
@@ -22,7 +23,6 @@ from basketmill.plans.sizing import Measured, local_frame, measure
 from basketmill.plans.workspace import materialize
 
 BITS_PER_LISTED_ITEM = 32
-PARTNERS_PER_SYMBOL = 16
 
 _SUMMARY = "rank int, items array<string>, k int, usage bigint, coverage double, size_ratio double"
 
@@ -87,25 +87,38 @@ def _encode(transactions: DataFrame, patterns: list[Pattern]) -> _Encoding:
 
 
 def _best_joins(encoding: _Encoding, threshold: int, n: int) -> list[Pattern]:
-    """Up to ``n`` new patterns with the greatest estimated saving, no two sharing a symbol."""
+    """Up to ``n`` new patterns with the greatest estimated saving, no two sharing a symbol.
+
+    Fewer than ``2n`` symbols are taken before any pick, so a pick is among the first ``2n`` joins
+    of both its symbols, and among the first ``8n²`` of those. The shortlist thus loses nothing.
+    """
+    order = [F.desc("saving"), "item_a", "item_b"]
+    shortlist = _savings(encoding, threshold).where("saving > 0")
+    for symbol in ("item_a", "item_b"):
+        shortlist = top_per_group(shortlist, [symbol], order, 2 * n)
+    shortlist = shortlist.orderBy(*order).limit(8 * n**2)
+    taken, patterns = set(), []
+    for one, other in shortlist.select("item_a", "item_b").collect():
+        if taken.isdisjoint((one, other)):
+            taken |= {one, other}
+            patterns.append(tuple(sorted(encoding.items_of(one) + encoding.items_of(other))))
+    return patterns[:n]
+
+
+def _savings(encoding: _Encoding, threshold: int) -> DataFrame:
+    """For two symbols often used together, the bits saved by one new symbol, less its listing."""
     before = [f"{encoding.n_symbols}L", "freq_a - freq", "freq_b - freq", "freq"]
     after = [f"{encoding.n_symbols}L - freq", "freq_a", "freq_b"]
     saving = " - ".join([" + ".join(map(_n_log_n, before)), *map(_n_log_n, after)])
-    joins = (
+    listing = " + ".join(
+        f"IF(startswith({symbol}, '{PATTERN_MARK}'), sizes[int(substr({symbol}, 2))], 1)"
+        for symbol in ("item_a", "item_b")
+    )
+    return (
         with_item_counts(encoding.pairs.where(f"freq >= {threshold}"), encoding.symbols)
-        .selectExpr("item_a", "item_b", f"{saving} AS saving")
-        .where("saving > 0")
+        .withColumn("sizes", constant([len(items) for items in encoding.patterns], "array<int>"))
+        .withColumn("saving", F.expr(f"{saving} - {BITS_PER_LISTED_ITEM} * ({listing})"))
     )
-    order = [F.desc("saving"), "item_a", "item_b"]
-    shortlist = top_per_group(joins, ["item_a"], order, PARTNERS_PER_SYMBOL).orderBy(*order)
-    taken, patterns = set(), []
-    for join in shortlist.limit(4 * n * PARTNERS_PER_SYMBOL).collect():
-        pattern = tuple(sorted(encoding.items_of(join.item_a) + encoding.items_of(join.item_b)))
-        is_free = taken.isdisjoint((join.item_a, join.item_b))
-        if is_free and join.saving > BITS_PER_LISTED_ITEM * len(pattern):
-            taken |= {join.item_a, join.item_b}
-            patterns.append(pattern)
-    return patterns[:n]
 
 
 def _n_log_n(count: str) -> str:

@@ -9,7 +9,8 @@ from basketmill.plans.joins import join_lookup
 def assemble_transactions(lines: DataFrame, tid: str, catalog: DataFrame, on: str) -> DataFrame:
     """``(tid, items)``: per ``tid`` of ``lines``, each distinct ``item`` found in ``catalog``.
 
-    A transaction whose lines match nothing is kept, with no items.
+    A transaction whose lines match nothing is kept, with no items. Each task reduces its lines to
+    distinct items before the shuffle, so a ``tid`` with very many lines costs no more than those.
     """
     named = join_lookup(lines.select(tid, on), catalog.select(on, "item"), [on], "left")
     return named.groupBy(tid).agg(F.collect_set("item").alias("items"))

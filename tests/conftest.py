@@ -8,8 +8,18 @@ from basketmill.plans.sizing import LIMIT_SETTING
 
 pytest.register_assert_rewrite("tests.sql_check", "tests.helpers")
 
-# Thousands of tiny jobs gain nothing from the optimising compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The tests run thousands of tiny jobs, so these cut the fixed cost of a job. Plans are unchanged.
+QUICK_JOBS = {
+    "spark.default.parallelism": "3",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -22,8 +32,7 @@ def spark() -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("FATAL")
