@@ -28,7 +28,11 @@ from basketmill.streaming.transactions import CurrentTransactions, FeatureEncode
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    paths = [path.rstrip("/") for name, path in arguments.items() if name.endswith("path") and path]
+    if len(set(paths)) < len(paths):
+        parser.error("every input and output needs a path of its own")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("basketmill").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"basketmill {arguments.pop('command')}").getOrCreate()

@@ -18,13 +18,8 @@ class Progress:
         self.spark = spark
         self.folder = f"{folder}/_progress"
         source = {"path": input_path, **files.fingerprint(spark, input_path)}
-        self.settings = json.loads(json.dumps({"input": source, **settings}))
-        self.finish("settings", self.settings)
-        if (stored := self.record("settings")) != self.settings:
-            raise ValueError(
-                f"{folder} holds a run with the settings {stored}, not {self.settings}; "
-                "use another output folder"
-            )
+        self.settings = {"input": source, **settings}
+        files.pin_settings(spark, self._path("settings"), self.settings)
 
     def record(self, step: str) -> dict | None:
         """What ``step`` left behind, or None if it has not finished."""

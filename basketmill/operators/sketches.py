@@ -20,7 +20,7 @@ from basketmill.plans.workspace import materialize
 SKETCH_SIZE = 8192
 
 
-def itemset_space(transactions: DataFrame, by: str, rsd: float = 0.02) -> DataFrame:
+def itemset_space(transactions: DataFrame, by: str, rsd: float = 0.0125) -> DataFrame:
     """Size up a mining run: ``(scope, m_rows, pair_occurrences, n_items, n_pairs)``.
 
     There is a row per non-null value of ``by`` and one, ``all``, for the whole table. The numbers

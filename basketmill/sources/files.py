@@ -1,5 +1,6 @@
 """Small text files, such as summaries, logs and markers, on the cluster's file system."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,15 @@ def commit_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was committed by another writer")
 
 
+def pin_settings(spark: SparkSession, path: str, settings: dict) -> None:
+    """Store a job's settings on its first run, and refuse a later run whose settings differ."""
+    text = json.dumps(settings, sort_keys=True)
+    if not exists(spark, path):
+        commit_text(spark, path, text)
+    elif (stored := read_text(spark, path)) != text:
+        raise ValueError(f"{path} records {stored}, not {text}; use another output folder")
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless ``path`` is free or holds nothing but the files of an earlier Spark write.
 

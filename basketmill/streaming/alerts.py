@@ -21,13 +21,13 @@ class WatchlistAlerts(TableJob):
 
     Spark's state store holds one count per entry and day, which does not grow with the rows. A
     day's threshold only rises, so after a batch an alert is either one of the earlier alerts or
-    among the counts that the batch changed; earlier alerts that no longer hold are withdrawn. The
-    watchlist must stay the same for the life of the job's folder.
+    among the counts that the batch changed; earlier alerts that no longer hold are withdrawn.
     """
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame):
-        super().__init__(spark, folder)
         self.index = index_watchlist(watchlist)
+        [(digest,)] = self.index.patterns.frame.selectExpr("bit_xor(xxhash64(*))").collect()
+        super().__init__(spark, folder, watchlist=digest)
         self.alerts = MergeTable(spark, f"{folder}/alerts")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -27,8 +27,8 @@ class DailyReport(TableJob):
     period = "event_day"
     n_days = 1
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **settings):
+        super().__init__(spark, folder, **settings)
         merge = partial(add_counts, by=["event_day"])
         self.counts = MergeTable(spark, f"{folder}/counts", merge, sort_by=["event_day"])
         self.published = MergeTable(spark, f"{folder}/report")
@@ -68,7 +68,7 @@ class DailyTopPairs(DailyReport):
     """
 
     def __init__(self, spark: SparkSession, folder: str, n: int = TOP_N, grace_hours: int = 24):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, n=n, grace_hours=grace_hours)
         self.n = n
         self.grace_hours = grace_hours
 
@@ -96,7 +96,7 @@ class SlidingItemsets(DailyReport):
     period = "window_start"
 
     def __init__(self, spark: SparkSession, folder: str, min_sup: float = MIN_SUP, n_days: int = 7):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, min_sup=min_sup, n_days=n_days)
         self.min_sup = min_sup
         self.n_days = n_days
 

@@ -5,18 +5,24 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from basketmill.sources import files
 from basketmill.streaming.inputs import replay
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and tables in ``folder``; starting it again resumes it."""
+    """A job that keeps its checkpoint and tables in ``folder``; starting it again resumes it.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``settings`` are what its stored results depend on. It refuses to resume if they have changed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **settings):
         self.spark = spark
         self.folder = folder
+        self.settings = {"job": type(self).__name__, **settings}
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as ``"5 minutes"``."""
+        files.pin_settings(self.spark, f"{self.folder}/settings.json", self.settings)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()

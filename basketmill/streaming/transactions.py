@@ -1,5 +1,6 @@
 """Streams that end in a table of transactions, ready for mining."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,9 @@ class FeatureEncoder(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, cuts_path: str, keep: Sequence[str] = ()):
-        super().__init__(spark, folder)
         self.bins = read_bins(spark, cuts_path)
+        digest = hashlib.sha256(repr(self.bins).encode()).hexdigest()
+        super().__init__(spark, folder, cuts=digest, keep=keep)
         self.keep = keep
         self.output_path = f"{folder}/transactions"
 

@@ -38,6 +38,20 @@ def test_arguments_fit_the_job_that_they_are_passed_to(command):
     inspect.signature(arguments.pop("job")).bind("session", **arguments)
 
 
+def test_an_input_is_never_replaced_by_the_output(capsys):
+    with pytest.raises(SystemExit):
+        main(["mine", "data/baskets", "data/baskets/"])
+    assert "a path of its own" in capsys.readouterr().err
+
+
+def test_a_stream_command_processes_what_has_landed(spark, tmp_path, capsys):
+    landed = spark.sql("VALUES (1L, 2, array('new')), (1L, 1, array('old'))")
+    landed.toDF("tid", "revision", "items").write.parquet(f"{tmp_path}/in")
+    main(["stream", "upsert", f"{tmp_path}/in", f"{tmp_path}/out"])
+    shown = capsys.readouterr().out
+    assert "[new]" in shown and "[old]" not in shown
+
+
 def test_from_a_feature_file_to_a_comparison_of_miners(spark, tmp_path, capsys):
     (tmp_path / "in.csv").write_text("label,x,y\n1,1,5\n0,2,5\n1,3,7\n0,4,7\n")
     encoded = f"{tmp_path}/collision_transactions.parquet"

@@ -103,6 +103,13 @@ def test_a_merge_table_refuses_reads_before_a_load_and_names_that_are_paths(spar
         table.has("../elsewhere")
 
 
+def test_a_merge_table_refuses_a_load_with_other_columns(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), total_per_key)
+    table.add("first", load(spark, ("a", 1)))
+    with pytest.raises(ValueError, match="has the columns"):
+        table.add("second", load(spark, ("a", 1)).selectExpr("key", "string(n) AS n"))
+
+
 def test_only_one_writer_commits_a_file(spark, tmp_path):
     path = str(tmp_path / "commit.json")
     files.commit_text(spark, path, "first")

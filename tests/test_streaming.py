@@ -78,6 +78,9 @@ def test_daily_top_pairs(spark, data_dir, tmp_path, run_with_a_stop):
 def test_sliding_itemsets(spark, data_dir, tmp_path, run_with_a_stop):
     result = run_with_a_stop(lambda: SlidingItemsets(spark, str(tmp_path)))
     assert_matches_sql(result, updates_sql.STREAM_SLIDING_ITEMSETS, data_dir)
+    stream = read_stream(spark, f"{data_dir}/baskets.parquet", BASKET_SCHEMA, 1)
+    with pytest.raises(ValueError, match="another output folder"):
+        SlidingItemsets(spark, str(tmp_path), n_days=3).run(stream)
 
 
 def test_watchlist_alerts(spark, data_dir, tmp_path, run_with_a_stop):
