@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Counts per shuffled row, so that the sum of one long vector is shared among tasks.
 PIECE_LENGTH = 4096
+# From this family size on, repacking the rows of a rare prefix costs less than it saves.
 COMPRESS_FROM_MEMBERS = 32
 
 
@@ -31,6 +33,7 @@ class Family(NamedTuple):
 
 def pack_rows(lists: pa.Array, names: pa.Array) -> np.ndarray:
     """For each of ``names``, one bit per list that says whether the list holds it."""
+    # Nulls and other items go to a spare last bitmap.
     codes = pc.index_in(lists.flatten(), names).fill_null(len(names)).to_numpy()
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
     bits = np.zeros((len(names) + 1, math.ceil(len(lists) / 64)), np.uint64)
@@ -108,7 +111,10 @@ def _row_counts(bits: np.ndarray) -> np.ndarray:
 
 
 def _pair_counts(bits: np.ndarray) -> np.ndarray:
-    """The number of rows in every two bitmaps, in the order of ``np.triu_indices``."""
+    """The number of rows in every two bitmaps, in the order of ``np.triu_indices``.
+
+    A sparse bitmap is compared on its non-empty words only.
+    """
     by_word, counts = np.ascontiguousarray(bits.T), []
     for i, own in enumerate(bits):
         if 2 * np.count_nonzero(own) > len(own):

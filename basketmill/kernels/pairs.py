@@ -8,8 +8,10 @@ import pyarrow.compute as pc
 
 from basketmill.kernels.incidence import Incidence, from_items, groups, slabs
 
+# Beyond this width, or below this share of filled cells, listing pairs beats a matrix product.
 MAX_GRAM_ITEMS = 4096
 MIN_GRAM_DENSITY = 1 / 64
+
 PAIRS_AT_ONCE = 1 << 21
 FLOAT32_EXACT_BELOW = 1 << 24
 
@@ -34,6 +36,8 @@ def listed_pairs(incidence: Incidence) -> Iterator[PairCounts]:
     shift = len(names).bit_length()
     narrow = codes.astype(np.uint32 if shift <= 16 else np.int64)
     is_repeated = times > 1
+    # An entry is paired with those after it in its row. All entries of an item share a turn, so
+    # each pair is complete after its turn.
     partners = np.cumsum(np.bincount(rows))[rows] - np.arange(len(rows)) - 1
     turn_of_item = np.cumsum(incidence.per_item(partners)) // PAIRS_AT_ONCE
     turns = turn_of_item[codes]
@@ -44,6 +48,7 @@ def listed_pairs(incidence: Incidence) -> Iterator[PairCounts]:
         second = np.arange(len(first)) + np.repeat(heads + 1 + spans - np.cumsum(spans), spans)
         listed = narrow[first] << shift | narrow[second]
         pairs, counts = np.unique(listed, return_counts=True)
+        # A pair was listed once per row; where the row repeats an item it occurs more often.
         heavy = np.flatnonzero(is_repeated[first] | is_repeated[second])
         extra = times[first[heavy]] * times[second[heavy]] - 1
         np.add.at(counts, np.searchsorted(pairs, listed[heavy]), extra)
@@ -51,7 +56,7 @@ def listed_pairs(incidence: Incidence) -> Iterator[PairCounts]:
 
 
 def pair_counts(incidence: Incidence) -> Iterator[PairCounts]:
-    """Each occurring pair of different items once, by the cheaper method for this slab."""
+    """Each occurring pair of different items once, by the cheaper method for these rows."""
     width = len(incidence.names)
     is_dense = len(incidence.codes) >= MIN_GRAM_DENSITY * width * incidence.n_rows
     method = gram_pairs if is_dense and width <= MAX_GRAM_ITEMS else listed_pairs

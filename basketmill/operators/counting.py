@@ -33,6 +33,7 @@ from basketmill.plans.partitioning import parallelism, spread
 LONG_ROW_ITEMS = 1024
 HEADS_PER_SLICE = 128
 
+# The three kinds of row in a count table.
 IS_TOTAL = "item_a IS NULL"
 IS_ITEM = "item_a IS NOT NULL AND item_b IS NULL"
 IS_PAIR = "item_b IS NOT NULL"

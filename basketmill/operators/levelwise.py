@@ -2,7 +2,7 @@
 
 It is also the baseline that the one-pass miner is checked and timed against, as the two share no
 code for counting pairs. Unlike FP-Growth it stops at the size limit instead of filtering after the
-fact, and no task holds more than one block of rows, so wide, dense data does not exhaust memory.
+fact, and a task holds only a few blocks of rows, so wide, dense data does not exhaust memory.
 """
 
 import math
@@ -23,11 +23,14 @@ from basketmill.plans.partitioning import parallelism, spread
 from basketmill.plans.sizing import Measured, measure, small_chunks
 from basketmill.plans.workspace import materialize
 
+# Bitmaps cost the square of the vocabulary per row and joins the square of the row length. These
+# mark where joins win, and keep a block of bitmaps near 32 MB at most.
 MAX_BITMAP_ITEMS = 4096
 MIN_BITMAP_DENSITY = 1 / 512
 MAX_BLOCK_ROWS = 60_000
+
 LOOK_AHEAD_CANDIDATES = 4096
-TASK_WAVES = 4
+ROWS_PER_TASK = 20_000_000
 
 
 def all_frequent_itemsets(
@@ -77,6 +80,8 @@ def _levels_by_bitmaps(
     blocks = transactions.select("items").mapInArrow(pack, "bits binary")
     if max_k > 2:
         blocks = materialize(spread(blocks))
+    # Every task emits one vector of counts, so few long tasks keep the shuffle small.
+    blocks = blocks.coalesce(max(2 * parallelism(blocks), m_rows // ROWS_PER_TASK))
     places = {name: place for place, name in enumerate(names.to_pylist())}
 
     def family(prefix: Iterable[str], members: list[str]) -> Family:
@@ -111,12 +116,11 @@ def _depth(n_members: int, room: int) -> int:
 def _count_pass(
     blocks: DataFrame, families: list[Family], names: pa.Array, threshold: int
 ) -> DataFrame:
-    """Every task emits one vector of counts, so few long tasks keep the shuffle small."""
+    """``(path, freq, is_open)`` for the families' candidates that reach the threshold."""
     count = partial(count_families, families=families, n_items=len(names))
     select = partial(frequent_candidates, families=families, names=names, threshold=threshold)
     return materialize(
-        blocks.coalesce(TASK_WAVES * parallelism(blocks))
-        .mapInArrow(count, "start bigint, counts binary")
+        blocks.mapInArrow(count, "start bigint, counts binary")
         .repartition("start")
         .mapInArrow(select, "path array<string>, freq bigint, is_open boolean")
     )

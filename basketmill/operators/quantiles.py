@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketmill.functions.literals import doubles
 from basketmill.plans.sizing import local_frame
 
+# A cell is divided into this many, or into its distinct values once one task can sort those.
 FINE_CELLS = 1 << 14
 SORTABLE_VALUES = 1 << 20
 

@@ -17,6 +17,7 @@ from basketmill.plans.ranking import top_per_group
 from basketmill.plans.sizing import join_side, measure
 from basketmill.plans.workspace import materialize
 
+# These affect only how fast the answer is found, never the answer.
 PROBE_ITEMS = 256
 PROBE_ITEMSETS = 100_000
 BEAM_WIDTH = 1000

@@ -69,14 +69,19 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 
 
 def fingerprint(spark: SparkSession, path: str) -> dict[str, int]:
-    """Size and age of a file, folder or glob, to notice that an input changed between two runs."""
+    """The extent of a file, folder or glob, to notice that an input changed between two runs.
+
+    Only files contribute their age, as object stores make one up for a folder.
+    """
     system, location = _locate(spark, path)
-    matches = system.globStatus(location)
+    matches = list(system.globStatus(location) or [])
     if not matches:
         raise FileNotFoundError(f"no input at {path}")
+    contents = [system.getContentSummary(match.getPath()) for match in matches]
     return {
-        "bytes": sum(system.getContentSummary(match.getPath()).getLength() for match in matches),
-        "modified": max(match.getModificationTime() for match in matches),
+        "files": sum(content.getFileCount() for content in contents),
+        "bytes": sum(content.getLength() for content in contents),
+        "modified": max((m.getModificationTime() for m in matches if m.isFile()), default=0),
     }
 
 

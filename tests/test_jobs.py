@@ -7,8 +7,10 @@ import pytest
 from basketmill import choose_miner, sweep
 from basketmill.jobs import resumable, study, sweeps, timing
 from basketmill.jobs.prepare import prepare_transactions
+from basketmill.queries.runs import core_scaling_study, miner_timing_study
+from basketmill.queries.tables import encoded_paths
 from basketmill.sources.summaries import read_summary
-from tests.helpers import BASKETS, counts_of, rows_of, transactions
+from tests.helpers import BASKETS, brute_frequent, counts_of, random_baskets, rows_of, transactions
 
 SUPPORTS = [0.25, 0.4, 1.0]
 TOTALS = [(0.25, 8, 2, 6), (0.4, 8, 4, 2), (1.0, 8, 8, 0)]
@@ -127,6 +129,10 @@ def test_a_restarted_study_reuses_finished_phases(spark, feature_csv, tmp_path,
     assert counts_of(itemsets.where("highest_sup = 0.7")) == {("z_q0",): 7}
     assert [row[3] for row in saved_totals(spark, folder / "summary.csv")] == [24, 1, 0]
 
+    Path(feature_csv).write_text("id,x\n1,2\n")
+    with pytest.raises(ValueError, match="another output folder"):
+        study.run_study(spark, feature_csv, str(folder), ["id"], [0.1, 0.7, 0.8])
+
 
 def test_the_study_check_fails_on_any_difference(spark):
     rows = transactions(spark, BASKETS)
@@ -155,6 +161,19 @@ def test_the_timing_study_records_failures_and_goes_on(spark, stored, tmp_path):
     assert run.status == "timeout" and run.time_sec < 60
 
 
+def test_timed_runs_find_what_brute_force_does(spark, tmp_path):
+    datasets = {"collisions": random_baskets(500), "products": random_baskets(900, seed=1)}
+    for name, path in encoded_paths(str(tmp_path)).items():
+        transactions(spark, datasets[name]).coalesce(1).write.parquet(path)
+    timed = miner_timing_study(spark, str(tmp_path)).collect()
+    assert len({(run.dataset, run.miner, run.min_sup) for run in timed}) == 20
+    for run in timed:
+        truth = brute_frequent(datasets[run.dataset], run.min_sup, repeats=run.miner == "one_pass")
+        assert (run.status, run.n_itemsets) == ("ok", len(truth)) and run.time_sec > 0
+    scaled = {run.n_itemsets for run in core_scaling_study(spark, str(tmp_path)).collect()}
+    assert scaled == {len(brute_frequent(datasets["collisions"], 0.005, repeats=True))}
+
+
 def test_the_scaling_study_reports_the_cores_it_could_use(spark, stored, tmp_path):
     path = str(tmp_path / "scaling.csv")
     timing.scaling_study(spark, stored, path, [1, 10_000], 0.25)

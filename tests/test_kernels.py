@@ -72,6 +72,17 @@ def test_bitmaps_count_every_subset_up_to_the_depth(rows, depth):
     assert mine_family(rows, ODD_ITEMS, family) == expected
 
 
+@quick
+@given(baskets, st.integers(2, 3), st.sampled_from([0, 100]))
+def test_bitmaps_count_under_a_prefix_that_a_block_may_lack(rows, depth, compress_from):
+    family = bitmaps.Family([0], list(range(1, len(ODD_ITEMS))), depth)
+    counts = brute_counts(rows, depth + 1)
+    expected = {items: n for items, n in counts.items() if len(items) > 2 and ODD_ITEMS[0] in items}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bitmaps, "COMPRESS_FROM_MEMBERS", compress_from)
+        assert mine_family(rows, ODD_ITEMS, family) == expected
+
+
 def test_a_large_family_under_a_rare_prefix_is_counted_on_its_own_rows():
     names = [f"{i:03d}" for i in range(120)]
     rows = [[names[(row * step) % 120] for step in (1, 7, 11, 18, 30)] for row in range(700)]

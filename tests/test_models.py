@@ -91,6 +91,15 @@ def test_later_collisions_are_ranked_well(spark, tables, scale, floor):
     assert area_under_curve(scores.merge(collisions).dropna(subset="label")) >= floor
 
 
+def test_scores_depend_on_neither_later_labels_nor_row_order(spark, tables, tmp_path):
+    collisions = spark.read.parquet(f"{tables('sf0.001')}/collisions.parquet")
+    flipped = f"IF({predictions.IS_TRAINING_ROW}, label, 1 - label) AS label"
+    altered = collisions.selectExpr("* EXCEPT (label)", flipped).repartition(3)
+    altered.write.parquet(f"{tmp_path}/collisions.parquet")
+    expected = rows_of(predictions.collision_label_model(spark, tables("sf0.001")))
+    assert rows_of(predictions.collision_label_model(spark, str(tmp_path))) == expected
+
+
 def total_distance_after_checks(sets: dict[int, set], assigned: list[tuple]) -> int:
     """Recompute centres and distances from the assignment, and check that it is stable."""
     members = defaultdict(list)
