@@ -18,6 +18,11 @@ def checked_support(min_sup: float) -> float:
     return float(min_sup)
 
 
+def just_below(min_sup: float) -> float:
+    """A support for pruning: so little lower that only rounding in doubles could tell."""
+    return checked_support(min_sup) * (1 - 1e-9)
+
+
 def ordered_supports(supports: Iterable[float]) -> list[float]:
     """The distinct supports of a sweep, lowest first."""
     ordered = sorted({checked_support(min_sup) for min_sup in supports})

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmill.functions.support import checked_support, reaches
+from basketmill.functions.support import just_below, reaches
 from basketmill.kernels.incidence import from_items
 from basketmill.kernels.pairs import MAX_GRAM_ITEMS
 from basketmill.operators.binning import Bins
@@ -125,8 +125,7 @@ def possibly_frequent(parts: DataFrame, min_sup: float, by: Sequence[str] = ())
     itemsets with such a part are kept, so their sums are exact.
     """
     even_shares = parts.where(IS_TOTAL).groupBy(*by).agg(F.avg("freq").alias("m_rows"))
-    safely_below = checked_support(min_sup) * (1 - 1e-9)
-    somewhere = keep_frequent(parts, even_shares, safely_below, by)
+    somewhere = keep_frequent(parts, even_shares, just_below(min_sup), by)
     sieved = attach(parts, TABLE_SIEVE.build(somewhere, "item_a, item_b"), "sieve")
     return sieved.where(TABLE_SIEVE.passes_sql("item_a, item_b")).drop("sieve")
 

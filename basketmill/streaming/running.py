@@ -2,33 +2,59 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketmill.functions.support import MIN_SUP
+from basketmill.functions.support import MIN_SUP, just_below
 from basketmill.operators.counting import add_counts, as_itemsets, count_itemsets
 from basketmill.operators.frequent import keep_frequent, possibly_frequent, stored_totals
+from basketmill.plans.joins import join_measured
+from basketmill.plans.sizing import measure
 from basketmill.sources.merge_table import MergeTable
 from basketmill.streaming.job import TableJob
 
+# Inside a struct, null equals null, so this key also joins single items and the row total.
+_KEY = "struct(item_a, item_b) AS itemset"
+
 
 class RunningItemsets(TableJob):
     """Keeps every count, and publishes the frequent ones with the row total after each batch.
 
     Any pair may become frequent later, so no count ever expires. That is too much for a state
-    store, which pays per key; the counts live in Parquet, where a batch appends its own and
-    publishing scans the rest but shuffles only those that can be frequent.
+    store, which pays per key, so each batch appends its counts to a table.
+
+    That history is seldom read. Running totals are tracked for the itemsets that had half the
+    support when it was last read, and no other itemset can become frequent without being frequent
+    within some batch. Only such a newcomer makes the job go back and choose the tracked ones anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_sup: float = MIN_SUP):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, min_sup=min_sup)
         self.min_sup = min_sup
         self.counts = MergeTable(spark, f"{folder}/counts", add_counts)
+        self.tracked = MergeTable(spark, f"{folder}/tracked")
         self.published = MergeTable(spark, f"{folder}/frequent")
 
     def process(self, batch: DataFrame, load: str) -> None:
         self.counts.add(load, count_itemsets(batch, repeats=True))
-        parts = self.counts.parts()
-        counts = add_counts(possibly_frequent(parts, self.min_sup))
-        self.published.replace(load, keep_frequent(counts, stored_totals(parts), self.min_sup))
+        if not self.tracked.has(load):
+            self.tracked.replace(load, self._tracked_after(self.counts.newest()))
+        tracked = self.tracked.read()
+        self.published.replace(load, keep_frequent(tracked, stored_totals(tracked), self.min_sup))
 
     def result(self) -> DataFrame:
         """``(items, k, freq)``."""
         return as_itemsets(self.published.read())
+
+    def _tracked_after(self, fresh: DataFrame) -> DataFrame:
+        if not self.tracked.last_load():
+            return self._tracked_from_history()
+        tracked = self.tracked.read()
+        keys, keyed = measure(tracked.selectExpr(_KEY)), fresh.selectExpr("*", _KEY)
+        frequent_in_batch = keep_frequent(keyed, stored_totals(fresh), just_below(self.min_sup))
+        if join_measured(frequent_in_batch, keys, ["itemset"], "anti").count():
+            return self._tracked_from_history()
+        gains = join_measured(keyed, keys, ["itemset"], "semi").drop("itemset")
+        return add_counts(tracked.unionByName(gains))
+
+    def _tracked_from_history(self) -> DataFrame:
+        parts, half = self.counts.parts(), self.min_sup / 2
+        counts = add_counts(possibly_frequent(parts, half))
+        return keep_frequent(counts, stored_totals(parts), half).drop("m_rows")

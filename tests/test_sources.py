@@ -76,7 +76,8 @@ def test_a_merge_table_takes_each_load_once_and_folds_its_parts(spark, tmp_path)
         table = MergeTable(spark, str(tmp_path), total_per_key, fan_in=2)
         table.add(f"load-{i}", load(spark, ("all", 10**i), (f"parity {i % 2}", 1)))
     assert rows_of(table.read()) == [("all", 111111), ("parity 0", 3), ("parity 1", 3)]
-    assert rows_of(table.parts().where("key = 'all'")) == [("all", 1111), ("all", 110000)]
+    assert [n for _, n in rows_of(table.parts().where("key = 'all'"))] == [1111, 10000, 100000]
+    assert rows_of(table.newest()) == [("all", 100000), ("parity 1", 1)]
 
 
 def test_a_stop_before_the_commit_leaves_the_last_state(spark, tmp_path, monkeypatch):

@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from basketmill.streaming.daily import DailyTopPairs, SlidingItemsets
 from basketmill.streaming.inputs import BASKET_SCHEMA, read_stream, replay
 from basketmill.streaming.running import RunningItemsets
 from basketmill.streaming.transactions import CurrentTransactions, FeatureEncoder
-from tests.helpers import random_baskets, rows_of
+from tests.helpers import brute_frequent, counts_of, random_baskets, rows_of, transactions
 from tests.sql_check import assert_matches_sql
 
 WATCHLIST = "watch_id bigint, items array<string>, min_sup double"
@@ -68,6 +69,18 @@ def test_running_itemsets(spark, data_dir, tmp_path, run_with_a_stop):
     assert RunningItemsets(spark, str(tmp_path)).published.read().first().m_rows == 612
 
 
+def test_history_is_read_only_when_a_batch_brings_a_newcomer(spark, tmp_path):
+    job, arrived = RunningItemsets(spark, str(tmp_path), min_sup=0.25), []
+    steady = [["a", "b"]] * 7 + [["b", "x"], ["c"], ["c", None]]
+    batches = [(steady, 1), (steady, 1), ([["c"]] * 5, 1), ([], 1), ([["x", "b"]] * 6, 2)]
+    with mock.patch.object(job.counts, "parts", wraps=job.counts.parts) as history:
+        for number, (baskets, reads_so_far) in enumerate(batches):
+            job.process(transactions(spark, baskets), f"batch-{number}")
+            arrived += baskets
+            assert counts_of(job.result()) == brute_frequent(arrived, 0.25)
+            assert history.call_count == reads_so_far
+
+
 def test_daily_top_pairs(spark, data_dir, tmp_path, run_with_a_stop):
     result = run_with_a_stop(lambda: DailyTopPairs(spark, str(tmp_path)))
     assert_matches_sql(result, updates_sql.STREAM_DAILY_TOP_PAIRS, data_dir)
