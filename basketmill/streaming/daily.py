@@ -82,10 +82,26 @@ class DailyTopPairs(DailyReport):
         return count_itemsets(rows, ["event_day"]).where(f"NOT ({IS_ITEM})")
 
     def report(self, parts: DataFrame) -> DataFrame:
-        counts = add_counts(parts, ["event_day"])
+        counts = add_counts(self._contenders(parts), ["event_day"])
         ranked = rank_under_total(counts, ["event_day"], ["item_a", "item_b"], self.n, "m_rows")
         return ranked.select("event_day", "rank", "item_a", "item_b", "freq", "m_rows")
 
+    def _contenders(self, parts: DataFrame) -> DataFrame:
+        """Thin the days that already have a full list, so their long tail is not shuffled again.
+
+        Counts only grow, so a pair has to reach the last published count to get on the list.
+        """
+        if not self.published.last_load():
+            return parts
+        last_places = self.published.read().where(f"rank = {self.n}").select("event_day", "freq")
+        bars = last_places.join(stored_totals(parts, ["event_day"]), "event_day")
+        supports = dict(bars.selectExpr("unix_date(event_day)", "freq / m_rows").collect())
+        if not supports:
+            return parts
+        has_bar = on_days("event_day", supports)
+        thinned = possibly_frequent(parts.where(has_bar), min(supports.values()), ["event_day"])
+        return parts.where(~has_bar).unionByName(thinned)
+
 
 class SlidingItemsets(DailyReport):
     """``(window_start, items, k, freq, m_rows)`` for windows of ``n_days`` that slide by a day.
