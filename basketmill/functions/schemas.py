@@ -20,6 +20,14 @@ def require_items(frame: DataFrame, what: str) -> None:
         raise ValueError(f"{what} needs a column items array<string>; found: {found}")
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, lengthened until none of the frames has such a column."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def schema_after(frame: DataFrame, keep: Sequence[str], added: str) -> StructType:
     """The output schema of a kernel that passes ``keep`` through and appends the DDL ``added``."""
     return StructType([*(frame.schema[name] for name in keep), *StructType.fromDDL(added)])

@@ -7,7 +7,8 @@ MapReduce and Beyond" (2014). The number of steps is logarithmic in the length o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmill.plans.sizing import measure
+from basketmill.plans.joins import join_lookup
+from basketmill.plans.sizing import Measured, measure
 from basketmill.plans.workspace import materialize
 
 
@@ -17,40 +18,52 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after its smallest item.
     """
     graph = measure(links.selectExpr("item_b AS high", "item_a AS low"))
-    # No step adds edges, so any table with a row per item is as small as the graph is.
-    join_hint = "broadcast" if graph.is_small else "merge"
-    edges = graph.frame
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges, join_hint), join_hint))
     ends = graph.frame.selectExpr("explode(array(high, low)) AS item").selectExpr(
         "item", "item AS component", "1L AS link"
     )
     members = materialize(
-        ends.unionByName(edges.selectExpr("high AS item", "low AS component", "0L AS link"))
+        ends.unionByName(stars(graph).selectExpr("high AS item", "low AS component", "0L AS link"))
         .groupBy("item")
         .agg(F.min("component").alias("component"), F.sum("link").alias("n_links"))
     )
     sizes = members.groupBy("component").agg(F.expr("count(*) AS component_size"))
-    return members.join(sizes.hint(join_hint), "component").select(
+    return _join_per_item(members, sizes, "component", graph).select(
         "item", "component", "component_size", "n_links"
     )
 
 
-def _large_star(edges: DataFrame, join_hint: str) -> DataFrame:
+def stars(graph: Measured) -> DataFrame:
+    """Rewire edges ``high > low`` until every ``high`` has one: to the least of its component."""
+    edges = graph.frame
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges, graph), graph))
+    return edges
+
+
+def _large_star(edges: DataFrame, graph: Measured) -> DataFrame:
     """Link the larger neighbours of each item to the smallest item around it."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low").hint(join_hint)
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
+    return _join_per_item(edges, lowest, "low", graph).selectExpr(
+        "high", "coalesce(lowest, low) AS low"
+    )
 
 
-def _small_star(edges: DataFrame, join_hint: str) -> DataFrame:
+def _small_star(edges: DataFrame, graph: Measured) -> DataFrame:
     """Link each item and its smaller neighbours to the smallest of them."""
     return (
-        edges.join(_lowest_neighbours(edges).hint(join_hint), "high")
+        _join_per_item(edges, _lowest_neighbours(edges), "high", graph)
         .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )
 
 
+def _join_per_item(rows: DataFrame, per_item: DataFrame, on: str, graph: Measured) -> DataFrame:
+    """No step adds edges, so any table with a row per item is as small as the graph is."""
+    if graph.is_small:
+        return rows.join(F.broadcast(per_item), on, "left")
+    return join_lookup(rows, per_item, [on], "left")
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 

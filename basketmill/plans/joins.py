@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketmill.functions.schemas import unused_name
 from basketmill.plans.sizing import Measured, join_side, measure
 from basketmill.plans.workspace import materialize
 
 HOT_KEYS = 4096
+STREAM_SALTS = 32
 
 
 def join_lookup(
@@ -23,23 +25,30 @@ def join_measured(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` (``inner``, ``left``, ``semi`` or ``anti``) with no hot task.
 
-    A small lookup is broadcast. Otherwise a key is hot if it holds at least one row in
-    ``HOT_KEYS``, so there are no more than that many. Their rows stay where they are and meet their
-    few lookup rows there, and only the other rows are shuffled. A stream has no such statistics,
-    so it gets a plain shuffle join.
+    A small lookup is broadcast. Otherwise one scan counts the keys and a second one joins. A key
+    that holds more than one row in ``HOT_KEYS`` is salted in proportion to its share, and its
+    lookup rows are repeated for each salt. A stream cannot be counted, so all its keys are salted.
     """
     on = list(on)
-    if lookup.is_small or rows.isStreaming:
+    if lookup.is_small:
         return rows.join(join_side(lookup), on, how)
 
-    key_counts = materialize(rows.groupBy(*on).agg(F.expr("count(*) AS n_rows")))
-    shares = attach(key_counts, key_counts.selectExpr("sum(n_rows) AS total"), "total")
-    hot_keys = join_side(measure(shares.where(f"n_rows * {HOT_KEYS} >= total").select(*on)))
-    hot_lookup = measure(lookup.frame.join(hot_keys, on, "semi"))
-    hot = rows.join(hot_keys, on, "semi").join(join_side(hot_lookup), on, how)
-    cold = rows.join(hot_keys, on, "anti").dropna(subset=on).join(join_side(lookup), on, how)
-    keyless = rows.where(" OR ".join(f"{key} IS NULL" for key in on))
-    return hot.unionByName(cold).unionByName(keyless.join(lookup.frame.limit(0), on, how))
+    salt = unused_name("salt", rows, lookup.frame)
+    hot_keys = None if rows.isStreaming else _hot_keys(rows, on)
+
+    def with_salts(frame: DataFrame) -> tuple[DataFrame, Column]:
+        if hot_keys is None:
+            return frame, F.lit(STREAM_SALTS)
+        hot = join_side(hot_keys.renamed(**{salt: "struct(key, n_salts)"}))
+        known = frame.join(hot, F.xxhash64(*on) == F.col(salt)["key"], "left")
+        return known, F.coalesce(F.col(salt)["n_salts"], F.lit(1))
+
+    # Unlike a random number, a row's partition is the same when a lost task runs again.
+    left, n_salts = with_salts(rows)
+    left = left.withColumn(salt, F.pmod(F.spark_partition_id(), n_salts))
+    right, n_salts = with_salts(lookup.frame)
+    right = right.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return left.join(right.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def attach(rows: DataFrame, per_group: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -47,3 +56,11 @@ def attach(rows: DataFrame, per_group: DataFrame, column: str, by: Sequence[str]
     if by:
         return join_lookup(rows, per_group.select(*by, column), by)
     return rows.withColumn(column, per_group.select(column).scalar())
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> Measured:
+    """``(key, n_salts)`` for the hashes of the hot keys; there are fewer than ``HOT_KEYS``."""
+    counts = materialize(rows.select(F.xxhash64(*on).alias("key")).groupBy("key").count())
+    shares = attach(counts, counts.selectExpr("sum(count) AS total"), "total")
+    salted = shares.selectExpr("key", f"int(ceil(count / total * {HOT_KEYS})) AS n_salts")
+    return measure(salted.where("n_salts > 1"))

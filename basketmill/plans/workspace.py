@@ -34,3 +34,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, which also cuts its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame, name: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for large tables that are read often or by column."""
+    spark = frame.sparkSession
+    path = new_folder(spark, name)
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
