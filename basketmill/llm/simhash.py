@@ -12,6 +12,7 @@ the same way on its remaining bits, so no fetch returns more than ``bucket_size`
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketmill.functions.literals import constant
 from basketmill.llm import batches
 from basketmill.llm.documents import drop_rows, pick_rows, row_key, texts
 from basketmill.operators.components import stars
 from basketmill.plans.joins import join_lookup, join_measured
-from basketmill.plans.sizing import local_frame, measure
+from basketmill.plans.sizing import measure
 from basketmill.plans.workspace import materialize, store
 
 SHINGLE_WORDS = 3
@@ -36,6 +38,16 @@ _BUCKET = ["free_bits", "bucket"]
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
+class _Step(NamedTuple):
+    """One point of a Hamming ball: it fixes a segment of the free bits and spends some radius."""
+
+    from_bits: int
+    from_radius: int
+    flips: int
+    to_bits: int
+    to_radius: int
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, row_key, fingerprint bigint)`` for every row.
 
@@ -101,8 +113,8 @@ def near_neighbours(
     probes = entries.selectExpr("*", "fingerprint AS target", f"{max_distance} AS radius")
     searches, found = {(_ALL_BITS, max_distance)}, None
     while True:
-        steps = [(*search, *step) for search in searches for step in _ball_steps(*search)]
-        entries, probes = _enter_segments(entries, probes, steps)
+        steps = [step for search in searches for step in _ball_steps(*search)]
+        entries, probes = _file_entries(entries, steps), _send_probes(probes, steps)
         sizes = entries.where("free_bits != 0").groupBy(*_BUCKET).count()
         crowded = measure(sizes.where(f"count > {bucket_size}").select(*_BUCKET))
         roomy = (join_measured(side, crowded, _BUCKET, "anti") for side in (entries, probes))
@@ -113,7 +125,7 @@ def near_neighbours(
         entries, probes = (
             materialize(join_measured(side, crowded, _BUCKET, "semi")) for side in (entries, probes)
         )
-        searches = {(free_bits, radius) for _, _, free_bits, _, radius in steps}
+        searches = {(step.to_bits, step.to_radius) for step in steps}
 
 
 def _shared_groups(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -140,8 +152,8 @@ def _shared_groups(prints: DataFrame, max_distance: int) -> DataFrame:
     return join_lookup(members.drop("doc_id"), firsts, ["root"])
 
 
-def _ball_steps(free_bits: int, radius: int) -> Iterator[tuple[int, int, int]]:
-    """``(bits still free, flipped bits, radius left)`` for each bucket that a search must fetch.
+def _ball_steps(free_bits: int, radius: int) -> Iterator[_Step]:
+    """A step to each bucket that a search of this radius among these bits must fetch.
 
     With ``radius = share * n_segments + rest``, a neighbour is within ``share`` bits in one of the
     first ``rest + 1`` segments, or within ``share - 1`` in one of the others.
@@ -153,29 +165,37 @@ def _ball_steps(free_bits: int, radius: int) -> Iterator[tuple[int, int, int]]:
         share, rest = divmod(radius, n_segments)
         for n_flips in range(share + (j <= rest)):
             for flips in combinations(segment, n_flips):
-                yield free_bits & ~sum(segment), sum(flips), radius - n_flips
-
-
-def _enter_segments(
-    entries: DataFrame, probes: DataFrame, steps: list[tuple]
-) -> tuple[DataFrame, DataFrame]:
-    """File each entry under every segment of its free bits, and send probes over their balls."""
-    schema = "free_bits long, radius int, still_free long, flips long, radius_left int"
-    plan = F.broadcast(local_frame(entries.sparkSession, steps, schema))
-    segments = sorted({(free_bits, still_free) for free_bits, _, still_free, _, _ in steps})
-    tables = local_frame(entries.sparkSession, segments, "free_bits long, still_free long")
-    entries = entries.join(F.broadcast(tables), "free_bits").selectExpr(
-        "fingerprint", "still_free AS free_bits", "fingerprint & ~still_free AS bucket"
+                still_free = free_bits & ~sum(segment)
+                yield _Step(free_bits, radius, sum(flips), still_free, radius - n_flips)
+
+
+def _file_entries(entries: DataFrame, steps: list[_Step]) -> DataFrame:
+    """File each entry under every segment of its free bits."""
+    one_per_segment = {(step.from_bits, step.to_bits): step for step in steps}.values()
+    return _take_steps(entries, one_per_segment, "step.from_bits = free_bits").selectExpr(
+        "fingerprint", "to_bits AS free_bits", "fingerprint & ~to_bits AS bucket"
     )
-    probes = probes.join(plan, ["free_bits", "radius"]).selectExpr(
+
+
+def _send_probes(probes: DataFrame, steps: list[_Step]) -> DataFrame:
+    """Send each probe to the buckets of its balls that can hold a smaller fingerprint."""
+    sent = _take_steps(probes, steps, "step.from_bits = free_bits AND step.from_radius = radius")
+    least_member = "bucket | (free_bits & shiftleft(1L, 63))"
+    return sent.selectExpr(
         "fingerprint",
-        "still_free AS free_bits",
-        "(target ^ flips) & ~still_free AS bucket",
+        "to_bits AS free_bits",
+        "(target ^ flips) & ~to_bits AS bucket",
         "target ^ flips AS target",
-        "radius_left AS radius",
+        "to_radius AS radius",
+    ).where(f"({least_member}) < fingerprint")
+
+
+def _take_steps(rows: DataFrame, steps: Iterable[_Step], applies: str) -> DataFrame:
+    fields = ", ".join(f"{name}: bigint" for name in _Step._fields)
+    listed = constant([step._asdict() for step in steps], f"array<struct<{fields}>>")
+    return rows.withColumn("steps", listed).selectExpr(
+        *rows.columns, f"inline_outer(filter(steps, step -> {applies}))"
     )
-    least_member = "bucket | (free_bits & shiftleft(1L, 63))"
-    return entries, probes.where(f"({least_member}) < fingerprint")
 
 
 def _fetch_and_verify(entries: DataFrame, probes: DataFrame, max_distance: int) -> DataFrame:
