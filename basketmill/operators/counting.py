@@ -30,9 +30,6 @@ from basketmill.kernels.pairs import count_batches
 from basketmill.operators.binning import Bins
 from basketmill.plans.partitioning import parallelism, spread
 
-LONG_ROW_ITEMS = 1024
-HEADS_PER_SLICE = 128
-
 # The three kinds of row in a count table.
 IS_TOTAL = "item_a IS NULL"
 IS_ITEM = "item_a IS NOT NULL AND item_b IS NULL"
@@ -46,6 +43,7 @@ def count_itemsets(
     by: Sequence[str] = (),
     repeats: bool = False,
     layout: Layout = "sparse",
+    slice_items: int | None = None,
 ) -> DataFrame:
     """The count table of ``transactions``. Both layouts give the same rows on any input.
 
@@ -53,13 +51,17 @@ def count_itemsets(
     task's rows as a matrix and is far faster for wide rows over a few hundred items, such as
     binned features. Either way tasks shuffle partial counts keyed by the whole itemset, so neither
     a popular item nor a large group makes a hot task.
+
+    The work on a row grows with the square of its length. For sparse rows of tens of thousands of
+    items, ``slice_items`` shares it among tasks at the price of a shuffle.
     """
     rows = transactions.select(*by, "items")
     if layout == "dense":
         return count_as_matrices(rows, from_items, by, repeats)
     if layout != "sparse":
         raise ValueError(f"layout must be 'sparse' or 'dense', not {layout!r}")
-    return tally(explode_itemsets(spread(rows), present_items(repeats=repeats), by), by)
+    items = present_items(repeats=repeats)
+    return tally(explode_itemsets(spread(rows), items, by, slice_items), by)
 
 
 def count_binned(features: DataFrame, bins: Bins, by: Sequence[str] = ()) -> DataFrame:
@@ -92,33 +94,30 @@ def count_items(
     )
 
 
-def explode_itemsets(transactions: DataFrame, items: Column, keep: Sequence[str] = ()) -> DataFrame:
+def explode_itemsets(
+    transactions: DataFrame, items: Column, keep: Sequence[str] = (), slice_items: int | None = None
+) -> DataFrame:
     """One ``(*keep, item_a, item_b)`` row per transaction, per item and per two of its items.
 
-    ``items`` is the column ``items`` without nulls and without whatever else the caller drops. The
-    work on a row grows with the square of its length, so a very long row is cut into slices that
-    different tasks expand.
+    ``items`` is the column ``items`` without nulls and without whatever else the caller drops.
+    Pairs are streamed, so a long row costs time but no memory. With ``slice_items``, rows are first
+    dealt out in slices of that many items, each of which a task pairs with the items after it.
     """
     # Each head is paired with every element after it. A leading null thus yields the single items,
     # and the last head, which has no partner, yields the row that counts the transaction itself.
-    listed = F.array_prepend(F.sort_array(items), None).alias("listed")
-    is_long = f"array_size(items) > {LONG_ROW_ITEMS}"
-    whole_rows = (
-        transactions.where(f"({is_long}) IS NOT TRUE")
-        .select(*keep, listed)
-        .selectExpr("*", f"{LONG_ROW_ITEMS + 1} AS n_heads")
-    )
-    slices = (
-        transactions.where(is_long)
-        .select(*keep, listed)
-        .selectExpr("*", f"explode_outer(sequence(1, size(listed), {HEADS_PER_SLICE})) AS start")
-        .selectExpr(*keep, "slice(listed, start, size(listed))", str(HEADS_PER_SLICE))
-        .repartition(parallelism(transactions))
-    )
+    rows = transactions.select(*keep, F.array_prepend(F.sort_array(items), None).alias("listed"))
+    n_heads = "size(listed)"
+    if slice_items:
+        starts = f"explode_outer(sequence(1, size(listed), {slice_items})) AS start"
+        rows = (
+            rows.selectExpr("*", starts)
+            .selectExpr(*keep, "slice(listed, start, size(listed)) AS listed")
+            .repartition(parallelism(transactions))
+        )
+        n_heads = f"least(size(listed), {slice_items})"
     later = "IF(head + 1 < size(listed), sequence(head + 1, size(listed) - 1), NULL)"
     return (
-        whole_rows.union(slices)
-        .selectExpr("*", "explode_outer(sequence(0, least(size(listed), n_heads) - 1)) AS head")
+        rows.selectExpr("*", f"explode_outer(sequence(0, {n_heads} - 1)) AS head")
         .selectExpr("*", "listed[head] AS first")
         .selectExpr("*", f"explode_outer({later}) AS partner")
         .selectExpr(

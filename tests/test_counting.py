@@ -66,11 +66,9 @@ def test_repeats_can_make_a_pair_frequent_whose_item_is_not(spark, either_path):
     assert rows_of(frequent_pairs(rows, 0.75, repeats=True)) == [("a", "b", 3), ("b", "b", 3)]
 
 
-def test_long_rows_are_cut_into_slices_without_losing_a_pair(spark, monkeypatch):
-    monkeypatch.setattr(counting, "LONG_ROW_ITEMS", 6)
-    monkeypatch.setattr(counting, "HEADS_PER_SLICE", 4)
+def test_long_rows_are_cut_into_slices_without_losing_a_pair(spark):
     baskets = [[f"{i % 17}" for i in range(length)] for length in range(22)] + [[None] * 9, None]
-    counts = count_itemsets(transactions(spark, baskets), repeats=True)
+    counts = count_itemsets(transactions(spark, baskets), repeats=True, slice_items=4)
     assert counts_of(as_itemsets(counts)) == brute_counts(baskets, repeats=True)
     assert counts.where(counting.IS_TOTAL).first().freq == len(baskets)
 
@@ -132,6 +130,15 @@ def test_dense_mining_reads_the_items_once_and_shuffles_only_counts(spark, table
     assert "tid" not in plan and "Join" not in plan
 
 
+def test_sparse_counting_reads_the_items_once_even_with_a_very_long_row(spark, tmp_path, capsys):
+    transactions(spark, [list(map(str, range(1200))), ["0", "1"]]).write.parquet(f"{tmp_path}/t")
+    counts = count_itemsets(spark.read.parquet(f"{tmp_path}/t"))
+    counts.explain("formatted")
+    assert capsys.readouterr().out.count("ReadSchema: struct<items:array<string>>") == 1
+    pairs = counts.where(counting.IS_PAIR).selectExpr("count(*)", "sum(freq)")
+    assert rows_of(pairs) == [(1200 * 1199 // 2, 1200 * 1199 // 2 + 1)]
+
+
 def test_a_large_vocabulary_is_mined_in_the_jvm_without_a_join(spark, broadcast_limit, capsys):
     broadcast_limit(0)
     baskets = random_baskets(100)
