@@ -23,6 +23,22 @@ def distances(rows: Incidence, centres: Itemsets) -> np.ndarray:
     return np.column_stack(columns)
 
 
+def seed_costs(
+    batches: Iterable[pa.RecordBatch], candidates: pa.Array, picks: list[int]
+) -> Iterator[pa.RecordBatch]:
+    """Emit ``(candidate, cost)``: the rows' distances to their nearest seed, were it picked too."""
+    lists = from_lists(candidates).as_sets()
+    members = np.vstack(list(lists.matrices(np.float32)))
+    costs = np.zeros(len(candidates), np.int64)
+    for batch in batches:
+        costs += len(from_lists(batch["items"]).codes)
+        for matrix in from_lists(batch["items"], lists.names).as_sets().matrices(np.float32):
+            beyond_width = (members.sum(1) - 2 * matrix @ members.T).astype(np.int64)
+            nearest = beyond_width[:, picks].min(1, keepdims=True, initial=members.shape[1])
+            costs += np.minimum(beyond_width, nearest).sum(0)
+    yield pa.record_batch({"candidate": np.arange(len(costs)), "cost": costs})
+
+
 def count_by_nearest(
     batches: Iterable[pa.RecordBatch], centres: Itemsets, earlier: Itemsets
 ) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from basketmill.kernels.binned import token_codes
-from basketmill.kernels.incidence import Incidence, from_lists
+from basketmill.kernels.incidence import MATRIX_CELLS, Incidence, from_lists
 
 Edges = Sequence[Sequence[float]]
 
@@ -66,21 +66,39 @@ def leading_classes(
         yield _with_keys(batch.select(range(len(edges), batch.num_columns)).take(rows), 0, leaders)
 
 
-def term_matrix(columns: Sequence[pa.Array], edges: Edges, terms: np.ndarray) -> np.ndarray:
-    """Rows by terms: whether a row holds both bins of a term. A single bin is given twice."""
+def held_terms(
+    columns: Sequence[pa.Array], edges: Edges, terms: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row and term wherever a row holds both bins of a term. A single bin is given twice."""
     codes = token_codes(columns[: len(edges)], edges)
-    held = np.zeros((len(codes), sum(map(len, edges)) + len(edges)), bool)
-    np.put_along_axis(held, codes, True, axis=1)
-    return held.take(terms[:, 0], axis=1) & held.take(terms[:, 1], axis=1)
+    height, found = max(1, MATRIX_CELLS // max(1, len(terms))), []
+    for top in range(0, len(codes), height):
+        run = codes[top : top + height]
+        held = np.zeros((len(run), sum(map(len, edges)) + len(edges)), bool)
+        np.put_along_axis(held, run, True, axis=1)
+        rows, places = np.nonzero(held.take(terms[:, 0], axis=1) & held.take(terms[:, 1], axis=1))
+        found.append((top + rows, places))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def from_terms(table: pa.Table, edges: Edges, terms: np.ndarray) -> Incidence:
     """A slab as transactions whose items are the numbers of the terms it holds."""
-    rows, codes = np.nonzero(term_matrix(table.columns, edges, terms))
+    rows, codes = held_terms(table.columns, edges, terms)
     names = pa.array(map(str, range(len(terms))), pa.string())
     return Incidence(len(table), names, rows, codes, np.ones_like(codes))
 
 
+def gram_products(
+    batches: Iterable[pa.RecordBatch], edges: Edges, terms: np.ndarray, vector: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Emit ``(term, value)``: a task's share of XᵀX·vector, where X is rows by terms."""
+    product = np.zeros(len(terms))
+    for batch in batches:
+        rows, held = held_terms(batch.columns, edges, terms)
+        product += np.bincount(held, np.bincount(rows, vector[held])[rows], len(terms))
+    yield pa.record_batch({"term": np.arange(len(terms)), "value": product})
+
+
 def logistic_scores(
     batches: Iterable[pa.RecordBatch],
     edges: Edges,
@@ -90,7 +108,7 @@ def logistic_scores(
 ) -> Iterator[pa.RecordBatch]:
     """Replace the features by the logistic function of the summed weights of the terms held."""
     for batch in batches:
-        rows, held = np.nonzero(term_matrix(batch.columns, edges, terms))
+        rows, held = held_terms(batch.columns, edges, terms)
         log_odds = intercept + np.bincount(rows, weights[held], len(batch))
         yield _with_keys(batch, len(edges), {"score": (1 + np.tanh(log_odds / 2)) / 2})
 

@@ -1,20 +1,22 @@
 """Groups of transactions that are each described by one typical itemset (k-modes)."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
-import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketmill.functions.items import item_set
 from basketmill.functions.schemas import schema_after
-from basketmill.kernels.incidence import from_items
-from basketmill.kernels.patterns import assign_nearest, count_by_nearest, distances
+from basketmill.kernels.patterns import assign_nearest, count_by_nearest, seed_costs
 from basketmill.plans.sizing import local_frame
 from basketmill.plans.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 SEED_CANDIDATES_PER_CLUSTER = 24
 
 
@@ -25,6 +27,7 @@ class Clustering:
     seeds: list[list[str]]
     centres: list[list[str]]
     sizes: list[int]
+    total_distance: int
 
     def assign(self, transactions: DataFrame, key: Sequence[str]) -> DataFrame:
         """``(*key, cluster, distance)``, the distance being to the cluster's centre."""
@@ -39,16 +42,35 @@ class Clustering:
         return local_frame(spark, rows, "cluster int, centre array<string>, size bigint")
 
 
-def fit_clusters(transactions: DataFrame, n_clusters: int, tolerance: float = 0.01) -> Clustering:
-    """Refine up to ``n_clusters`` until under ``tolerance`` of the rows have a nearer centre.
+def fit_clusters(
+    transactions: DataFrame, n_clusters: int, tolerance: float = 0.01, max_ratio: float = 0.97
+) -> Clustering:
+    """Up to ``n_clusters``, refined until under ``tolerance`` of the rows have a nearer centre.
 
-    Each step is one pass that shuffles item counts per cluster, never rows. It brings back only
-    the centres, which are at most twice as long as their rows are on average. The total distance
-    falls whenever a row moves, so the loop ends.
+    The distances should add up to at most ``max_ratio`` of those within a single cluster. Until
+    they do, it starts anew from other seeds; it gives up, with a warning, once that gains nothing.
     """
     if n_clusters < 1:
         raise ValueError(f"n_clusters must be at least 1, not {n_clusters}")
-    seeds = _choose_seeds(transactions, n_clusters)
+    goal = max_ratio * sum(row.distance for row in _recentre(transactions, [[]], [[]]))
+    draws = (_choose_seeds(transactions, n_clusters, draw) for draw in count())
+    attempts = (_refine(transactions, seeds, tolerance) for seeds in draws)
+    best = next(attempts)
+    while best.total_distance > goal:
+        other = next(attempts)
+        if other.total_distance >= best.total_distance:
+            log.warning("clusters leave a distance of %d, above %d", best.total_distance, goal)
+            break
+        best = other
+    return best
+
+
+def _refine(transactions: DataFrame, seeds: list[list[str]], tolerance: float) -> Clustering:
+    """Each step is one pass that shuffles item counts per cluster, never rows.
+
+    It brings back only the centres, which are at most twice as long as their rows are on average.
+    The total distance falls whenever a row moves, so the loop ends.
+    """
     fitted = _clustering(seeds, _recentre(transactions, seeds, seeds))
     while True:
         clusters = _recentre(transactions, fitted.centres, fitted.seeds)
@@ -63,34 +85,35 @@ def _clustering(seeds: list[list[str]], clusters: list[Row]) -> Clustering:
         [seeds[row.cluster] for row in clusters],
         [row.centre for row in clusters],
         [row.size for row in clusters],
+        sum(row.distance for row in clusters),
     )
 
 
-def _choose_seeds(transactions: DataFrame, n_clusters: int) -> list[list[str]]:
-    """From a few rows drawn by hash, greedily pick those that bring the others nearest."""
-    drawn = (
-        transactions.withColumn("_lot", F.expr("xxhash64(*)"))
+def _choose_seeds(transactions: DataFrame, n_clusters: int, draw: int) -> list[list[str]]:
+    """From candidates drawn by hash, greedily pick those that bring all rows nearest."""
+    candidates = (
+        transactions.withColumn("_lot", F.expr(f"xxhash64({draw}, *)"))
         .orderBy("_lot")
         .limit(n_clusters * SEED_CANDIDATES_PER_CLUSTER)
         .select(item_set().alias("items"))
-        .toArrow()
+        .toArrow()["items"]
+        .combine_chunks()
     )
-    candidates = drawn["items"].to_pylist()
-    if not candidates:
-        return []
-    apart = distances(from_items(drawn), candidates)
-    nearest, picks = np.full((len(candidates), 1), np.inf), set()
-    for _ in range(n_clusters):
-        pick = int(np.minimum(apart, nearest).sum(0).argmin())
-        picks.add(pick)
-        nearest = np.minimum(nearest, apart[:, [pick]])
-    return [candidates[pick] for pick in sorted(picks)]
+    picks, least_cost = [], None
+    while len(picks) < min(n_clusters, len(candidates)):
+        kernel = partial(seed_costs, candidates=candidates, picks=picks)
+        costs = transactions.select("items").mapInArrow(kernel, "candidate bigint, cost bigint")
+        cost, pick = min(row[::-1] for row in costs.groupBy("candidate").sum("cost").collect())
+        if cost == least_cost:
+            break
+        picks, least_cost = [*picks, pick], cost
+    return [candidates[pick].as_py() for pick in sorted(picks)]
 
 
 def _recentre(
     transactions: DataFrame, centres: list[list[str]], earlier: list[list[str]]
 ) -> list[Row]:
-    """``(cluster, size, n_moved, centre)`` for each centre that is nearest to some row."""
+    """``(cluster, size, n_moved, distance, centre)`` for each centre that is nearest to some row."""
     counts = materialize(
         transactions.select("items")
         .mapInArrow(
@@ -103,8 +126,11 @@ def _recentre(
     sizes = counts.where("item IS NULL").selectExpr("cluster", "freq AS size").limit(len(centres))
     clusters = (
         counts.join(F.broadcast(sizes), "cluster")
-        .where("2 * freq > size")
         .groupBy("cluster", "size")
-        .agg(F.sum("n_moved").alias("n_moved"), F.expr("sort_array(collect_list(item)) AS centre"))
+        .agg(
+            F.sum("n_moved").alias("n_moved"),
+            F.expr("sum(least(freq, size - freq)) AS distance"),
+            F.expr("sort_array(collect_list(item) FILTER (WHERE 2 * freq > size)) AS centre"),
+        )
     )
     return sorted(clusters.collect())

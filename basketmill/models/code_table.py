@@ -45,9 +45,11 @@ class _Encoding:
 
 
 def summarize_by_compression(
-    transactions: DataFrame, min_sup: float, n_steps: int = 4, patterns_per_step: int = 16
+    transactions: DataFrame, min_sup: float, min_gain: float = 0.01, patterns_per_step: int = 16
 ) -> DataFrame:
-    """At most ``n_steps * patterns_per_step`` frequent itemsets that shorten the table's encoding.
+    """Frequent itemsets that shorten the table's encoding.
+
+    The search ends with the first step that saves at most ``min_gain`` of the plain encoding.
 
     Returns ``(rank, items, k, usage, coverage, size_ratio)``. ``usage`` is the number of rows that
     are written with the itemset, ``coverage`` its share of all item occurrences, and ``size_ratio``
@@ -55,12 +57,11 @@ def summarize_by_compression(
     """
     threshold = max(1, min_count(min_sup, transactions.count()))
     plain = best = _encode(transactions, [])
-    for _ in range(n_steps):
-        joined = _best_joins(best, threshold, patterns_per_step)
-        trial = _encode(transactions, [*best.usage, *joined]) if joined else best
-        if trial.bits >= best.bits:
+    while joined := _best_joins(best, threshold, patterns_per_step):
+        trial = _encode(transactions, [*best.usage, *joined])
+        saving, best = best.bits - trial.bits, min(best, trial, key=lambda found: found.bits)
+        if saving <= min_gain * plain.bits:
             break
-        best = trial
     ranked = sorted(best.usage.items(), key=lambda entry: (-len(entry[0]) * entry[1], entry[0]))
     rows = [
         (rank, items, len(items), used, len(items) * used / plain.n_symbols, best.bits / plain.bits)
@@ -110,9 +111,11 @@ def _savings(encoding: _Encoding, threshold: int) -> DataFrame:
     before = [f"{encoding.n_symbols}L", "freq_a - freq", "freq_b - freq", "freq"]
     after = [f"{encoding.n_symbols}L - freq", "freq_a", "freq_b"]
     saving = " - ".join([" + ".join(map(_n_log_n, before)), *map(_n_log_n, after)])
+    # A pattern that is used up by the join passes its place in the listing on.
     listing = " + ".join(
-        f"IF(startswith({symbol}, '{PATTERN_MARK}'), sizes[int(substr({symbol}, 2))], 1)"
-        for symbol in ("item_a", "item_b")
+        f"""CASE WHEN startswith(item_{side}, '{ITEM_MARK}') THEN 1 WHEN freq_{side} = freq THEN 0
+                 ELSE sizes[int(substr(item_{side}, 2))] END"""
+        for side in "ab"
     )
     return (
         with_item_counts(encoding.pairs.where(f"freq >= {threshold}"), encoding.symbols)

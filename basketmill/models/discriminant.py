@@ -4,10 +4,13 @@ Everything the model needs is a co-occurrence count, so it is fitted in two coun
 iterative solver would take dozens. The counts are whole numbers, which makes the fit independent of
 partitioning and task order. The first pass finds the frequent pairs that say something about the
 label beyond their two bins; the second counts how all chosen terms occur together.
+
+If the square of the terms is above the broadcast limit, that second table is never formed. The same
+equations are then solved by conjugate gradients, at one pass over the rows per step.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,14 +20,14 @@ from pyspark.sql import functions as F
 
 from basketmill.functions.schemas import schema_after
 from basketmill.functions.support import min_count
-from basketmill.kernels.scoring import from_terms, logistic_scores
+from basketmill.kernels.scoring import from_terms, gram_products, logistic_scores
 from basketmill.operators.binning import Bins
-from basketmill.operators.contrast import count_by_label, labelled, split_by_label
+from basketmill.operators.contrast import count_by_label, labelled
 from basketmill.operators.counting import IS_ITEM, IS_PAIR, IS_TOTAL, count_as_matrices
 from basketmill.plans.joins import join_measured
 from basketmill.plans.sizing import measure
 
-MAX_TERMS = 4096
+SOLVER_TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -54,17 +57,14 @@ def fit_discriminant(
     bins: Bins,
     label: str,
     min_sup: float,
-    n_pairs: int = 256,
     min_surprise: float = 3.0,
     ridge: float = 100.0,
 ) -> Discriminant:
-    """Fit on every bin and on the ``n_pairs`` frequent pairs that interact most.
+    """Fit on every bin and on every frequent pair of bins that interact.
 
-    A pair is a candidate if its label rate is ``min_surprise`` standard errors from what its two
+    A pair interacts if its label rate is ``min_surprise`` standard errors from what its two
     bins predict. ``ridge``, in rows, shrinks the weights of terms that few rows hold.
     """
-    if len(bins.tokens) + n_pairs > MAX_TERMS:
-        raise ValueError(f"a model has at most {MAX_TERMS} bins and pairs; use fewer of either")
     counts = count_by_label(training, bins, label)
     sizes = counts.where(IS_TOTAL).select("freq_0", "freq_1").first() or (0, 0)
     prior = math.log((sizes[1] + 1) / (sizes[0] + 1))
@@ -72,47 +72,66 @@ def fit_discriminant(
         return Discriminant(bins, np.zeros((0, 2), int), np.zeros(0), prior)
 
     frequent = counts.where(f"freq >= {min_count(min_sup, sum(sizes))}")
-    pairs = _by_surprise(frequent, prior, min_surprise).limit(n_pairs).collect()
+    pairs = measure(_interacting(frequent, prior, min_surprise))
+    # A row holds a fixed number of pairs, so at most that number over min_sup are frequent.
+    chosen = counts.where(IS_ITEM).unionByName(pairs.frame.select(counts.columns))
+    table = chosen.selectExpr("item_a", "coalesce(item_b, item_a)", "freq_0", "freq_1").collect()
     place = {item: i for i, item in enumerate(bins.tokens)}
-    terms = np.array([(i, i) for i in place.values()] + [(place[a], place[b]) for a, b in pairs])
-
-    gram, means = _term_moments(labelled(training, label), bins, terms, sizes)
-    scatter = gram - sum(size * np.outer(mean, mean) for size, mean in zip(sizes, means))
-    covariance = (scatter + ridge * np.eye(len(terms))) / sum(sizes)
-    weights = np.linalg.solve(covariance, means[1] - means[0])
-    return Discriminant(bins, terms, weights, prior - weights @ (means[0] + means[1]) / 2)
+    terms, held = np.hsplit(np.array(sorted((place[a], place[b], *n) for a, b, *n in table)), 2)
+    means = held / np.array(sizes)
+
+    rows = bins.leading(labelled(training, label))
+    shift = sum(sizes) * (means[:, 1] - means[:, 0])
+    if 8 * len(terms) ** 2 <= pairs.limit:
+        scatter = _gram(rows, bins, terms) - held @ means.T + ridge * np.eye(len(terms))
+        weights = np.linalg.solve(scatter, shift)
+    else:
+        weights = _solve_iteratively(
+            lambda v: _gram_times(rows, bins, terms, v) - held @ (means.T @ v) + ridge * v,
+            (held * (1 - means)).sum(1) + ridge,
+            shift,
+        )
+    return Discriminant(bins, terms, weights, prior - weights @ means.mean(1))
 
 
-def _by_surprise(frequent: DataFrame, prior: float, min_surprise: float) -> DataFrame:
-    """Pairs ordered by how far their label rate is from their bins' log odds added up."""
+def _interacting(frequent: DataFrame, prior: float, min_surprise: float) -> DataFrame:
+    """The pairs whose label rate is far from their bins' log odds added up."""
     log_odds = "ln((freq_1 + 1) / (freq_0 + 1)) AS log_odds"
     singles = measure(frequent.where(IS_ITEM).selectExpr("item_a", log_odds))
     pairs = frequent.where(IS_PAIR)
     pairs = join_measured(pairs, singles.renamed(item_a="item_a", odds_a="log_odds"), ["item_a"])
     pairs = join_measured(pairs, singles.renamed(item_b="item_a", odds_b="log_odds"), ["item_b"])
     surprise = "try_divide(abs(freq_1 - freq * rate), sqrt(freq * rate * (1 - rate)))"
-    return (
-        pairs.selectExpr("*", f"1 / (1 + exp({prior!r}D - odds_a - odds_b)) AS rate")
-        .withColumn("surprise", F.expr(surprise))
-        .where(f"surprise >= {min_surprise}")
-        .orderBy(F.desc("surprise"), "item_a", "item_b")
-        .select("item_a", "item_b")
-    )
+    rate = f"1 / (1 + exp({prior!r}D - odds_a - odds_b)) AS rate"
+    return pairs.selectExpr("*", rate).where(f"{surprise} >= {min_surprise}")
 
 
-def _term_moments(
-    rows: DataFrame, bins: Bins, terms: np.ndarray, sizes: Sequence[int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """How often every two terms meet, and each term's share of the rows of either label."""
-    read = partial(from_terms, edges=bins.edges, terms=terms)
-    counts = count_as_matrices(bins.leading(rows, ["label"]), read, ["label"])
+def _gram(rows: DataFrame, bins: Bins, terms: np.ndarray) -> np.ndarray:
+    """How often every two terms meet."""
     cells = (
-        split_by_label(counts)
+        count_as_matrices(rows, partial(from_terms, edges=bins.edges, terms=terms))
         .where(f"NOT ({IS_TOTAL})")
-        .selectExpr("int(item_a)", "int(coalesce(item_b, item_a))", "freq_0", "freq_1")
+        .selectExpr("int(item_a)", "int(coalesce(item_b, item_a))", "freq")
         .toArrow()
     )
-    first, second, *by_label = (column.to_numpy() for column in cells.columns)
-    grams = np.zeros((2, len(terms), len(terms)))
-    grams[:, first, second] = grams[:, second, first] = by_label
-    return grams.sum(0), np.diagonal(grams, axis1=1, axis2=2) / np.array(sizes)[:, None]
+    first, second, freq = (column.to_numpy() for column in cells.columns)
+    gram = np.zeros((len(terms), len(terms)))
+    gram[first, second] = gram[second, first] = freq
+    return gram
+
+
+def _gram_times(rows: DataFrame, bins: Bins, terms: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    kernel = partial(gram_products, edges=bins.edges, terms=terms, vector=vector)
+    sums = rows.mapInArrow(kernel, "term bigint, value double").groupBy("term").sum("value")
+    return sums.toArrow().sort_by("term").column(1).to_numpy()
+
+
+def _solve_iteratively(times: Callable, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients for a matrix that is known by its products and its ``diagonal``."""
+    solution, residual, direction = np.zeros_like(target), target, target / diagonal
+    while np.linalg.norm(residual) > SOLVER_TOLERANCE * np.linalg.norm(target):
+        image, size = times(direction), residual @ (residual / diagonal)
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        direction = residual / diagonal + residual @ (residual / diagonal) / size * direction
+    return solution

@@ -52,5 +52,5 @@ def transaction_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def itemset_summary_by_compression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A few dozen itemsets that together describe the product transactions most compactly."""
+    """A short list of itemsets that together describe the product transactions compactly."""
     return summarize_by_compression(read_table(spark, data_dir, "product_transactions"), MIN_SUP)

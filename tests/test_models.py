@@ -4,9 +4,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from basketmill import fit_bins
+from basketmill.kernels.patterns import seed_costs
+from basketmill.models import clusters
 from basketmill.models.bayes import fit_naive_bayes
 from basketmill.models.clusters import fit_clusters
 from basketmill.models.code_table import summarize_by_compression
@@ -91,6 +94,18 @@ def test_later_collisions_are_ranked_well(spark, tables, scale, floor):
     assert area_under_curve(scores.merge(collisions).dropna(subset="label")) >= floor
 
 
+def test_every_interacting_pair_enters_the_model_by_either_solver(spark, broadcast_limit):
+    """On a chessboard of 18 by 18 bins, each of the 324 squares decides the label."""
+    squares = spark.range(324 * 20).selectExpr("id", "id % 18 AS x", "id DIV 18 % 18 AS y")
+    table = squares.selectExpr("*", "IF(id < 200, 1, (x + y) % 2) AS label").coalesce(1)
+    bins = fit_bins(table, ["x", "y"], n_bins=18)
+    direct = fit_discriminant(table, bins, "label", 0.001)
+    assert len(direct.terms) == 36 + 324
+    broadcast_limit(100_000)
+    iterative = fit_discriminant(table, bins, "label", 0.001)
+    assert iterative.weights == pytest.approx(direct.weights, abs=1e-6)
+
+
 def test_scores_depend_on_neither_later_labels_nor_row_order(spark, tables, tmp_path):
     collisions = spark.read.parquet(f"{tables('sf0.001')}/collisions.parquet")
     flipped = f"IF({predictions.IS_TRAINING_ROW}, label, 1 - label) AS label"
@@ -128,6 +143,25 @@ def test_clusters_are_stable_on_odd_rows(spark, baskets):
     assert rows_of(clustering.describe(spark).drop("centre")) == sorted(sizes.items())
 
 
+def test_seed_candidates_are_scored_on_all_rows():
+    baskets = random_baskets(300)
+    candidates = [sorted(as_set(basket)) for basket in baskets[-6:]]
+    batches = [pa.record_batch({"items": baskets[i : i + 200]}) for i in (0, 200)]
+    for picks in ([], [1, 3]):
+        [costs] = seed_costs(batches, pa.array(candidates), picks)
+        assert costs["cost"].to_pylist() == [
+            sum(min(len(as_set(row) ^ set(candidates[j])) for j in [i, *picks]) for row in baskets)
+            for i in range(6)
+        ]
+
+
+def test_clusters_are_seeded_again_if_they_miss_their_goal(spark, monkeypatch):
+    draws = [[["a"]], [["a"], ["b"]]]
+    monkeypatch.setattr(clusters, "_choose_seeds", lambda _rows, _n, draw: draws[draw])
+    fitted = fit_clusters(transactions(spark, [["a"], ["b"]] * 5 + [["a", "c"]]), 2)
+    assert (fitted.centres, fitted.total_distance) == ([["a"], ["b"]], 1)
+
+
 def test_product_clusters_beat_a_single_centre(spark, tables):
     stored = spark.read.parquet(f"{tables('sf0.01')}/product_transactions.parquet")
     sets = {tid: as_set(items) for tid, items in stored.collect()}
@@ -151,9 +185,16 @@ def test_compression_finds_planted_patterns_and_reports_their_true_saving(spark)
     ]
 
 
+def test_compression_goes_on_for_as_long_as_it_gains(spark):
+    long_pattern = [f"{i:02d}" for i in range(40)]
+    baskets = [long_pattern] * 400 + [["z"]] * 100
+    summary = summarize_by_compression(transactions(spark, baskets), 0.05, min_gain=0.001)
+    assert rows_of(summary.select("items", "usage")) == [(long_pattern, 400)]
+
+
 def test_the_product_summary_is_short_and_made_of_real_itemsets(spark, tables):
     stored = spark.read.parquet(f"{tables('sf0.001')}/product_transactions.parquet")
     sets = [as_set(row.items) for row in stored.collect()]
     summary = predictions.itemset_summary_by_compression(spark, tables("sf0.001")).collect()
-    assert 0 < len(summary) <= 64 and summary[0].size_ratio < 0.7
+    assert 0 < len(summary) < len(set().union(*sets)) and summary[0].size_ratio < 0.7
     assert all(0 < row.usage <= sum(held >= set(row.items) for held in sets) for row in summary)
