@@ -1,7 +1,7 @@
 """Which transactions hold which given itemsets."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +28,10 @@ class PatternIndex:
     def __init__(self, patterns: DataFrame):
         self.patterns = measure(patterns.select("pattern", "entry"))
         self.by_bitmaps = self.patterns.is_small and 0 < self.patterns.rows <= MAX_BITMAP_PATTERNS
+        self._anchored = None if self.by_bitmaps else self._file_under_anchors()
 
     def hits(self, transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """``(*by, entry, freq)``: partial row counts per pattern. Works on streams too."""
+        """``(*by, entry, freq)``: partial row counts per pattern."""
         rows = transactions.select(*by, "items")
         if self.by_bitmaps:
             return self._in_tasks(count_matches, rows, by, "entry {}, freq bigint")
@@ -67,8 +68,7 @@ class PatternIndex:
         joined = join_measured(probes, self._anchored, ["anchor"])
         return joined.where("size(array_except(pattern, items)) = 0").drop("anchor", "pattern")
 
-    @cached_property
-    def _anchored(self) -> Measured:
+    def _file_under_anchors(self) -> Measured:
         members = self.patterns.frame.selectExpr("*", "explode(pattern) AS member")
         shares = members.groupBy("member").agg(F.expr("count(*) AS n_patterns"))
         return measure(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmill.functions.schemas import unused_name
@@ -10,7 +10,6 @@ from basketmill.plans.sizing import Measured, join_side, measure
 from basketmill.plans.workspace import materialize
 
 HOT_KEYS = 4096
-STREAM_SALTS = 32
 
 
 def join_lookup(
@@ -27,26 +26,19 @@ def join_measured(
 
     A small lookup is broadcast. Otherwise one scan counts the keys and a second one joins. A key
     that holds more than one row in ``HOT_KEYS`` is salted in proportion to its share, and its
-    lookup rows are repeated for each salt. A stream cannot be counted, so all its keys are salted.
+    lookup rows are repeated for each salt.
     """
     on = list(on)
     if lookup.is_small:
         return rows.join(join_side(lookup), on, how)
 
     salt = unused_name("salt", rows, lookup.frame)
-    hot_keys = None if rows.isStreaming else _hot_keys(rows, on)
-
-    def with_salts(frame: DataFrame) -> tuple[DataFrame, Column]:
-        if hot_keys is None:
-            return frame, F.lit(STREAM_SALTS)
-        hot = join_side(hot_keys.renamed(**{salt: "struct(key, n_salts)"}))
-        known = frame.join(hot, F.xxhash64(*on) == F.col(salt)["key"], "left")
-        return known, F.coalesce(F.col(salt)["n_salts"], F.lit(1))
-
+    hot = join_side(_hot_keys(rows, on).renamed(**{salt: "struct(key, n_salts)"}))
+    is_hot = F.xxhash64(*on) == F.col(salt)["key"]
+    left, right = (side.join(hot, is_hot, "left") for side in (rows, lookup.frame))
+    n_salts = F.coalesce(F.col(salt)["n_salts"], F.lit(1))
     # Unlike a random number, a row's partition is the same when a lost task runs again.
-    left, n_salts = with_salts(rows)
     left = left.withColumn(salt, F.pmod(F.spark_partition_id(), n_salts))
-    right, n_salts = with_salts(lookup.frame)
     right = right.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return left.join(right.hint("merge"), [*on, salt], how).drop(salt)
 

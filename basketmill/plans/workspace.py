@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketmill.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -33,12 +40,32 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, which also cuts its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (folders := _scratch_folders.get(None)) is not None:
+        folders.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def store(frame: DataFrame, name: str) -> DataFrame:
     """Like ``materialize``, but as Parquet: for large tables that are read often or by column."""
     spark = frame.sparkSession
     path = new_folder(spark, name)
+    _scratch_folders.get([]).append(path)
     frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove what ``materialize`` and ``store`` wrote inside, and nothing else.
+
+    It is for work that ends by writing its result elsewhere.
+    """
+    folders = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in folders:
+            files.remove_own(spark, folder)

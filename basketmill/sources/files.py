@@ -3,9 +3,9 @@
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc}"
+_SPARK_OUTPUT = "{part-*,outcome=accepted,outcome=set_aside,_SUCCESS,_temporary,__magic*,.*.crc}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -74,21 +74,30 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} holds more than earlier output; choose another path")
 
 
-def fingerprint(spark: SparkSession, path: str) -> dict[str, int]:
-    """The extent of a file, folder or glob, to notice that an input changed between two runs.
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    system, location = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
-    Only files contribute their age, as object stores make one up for a folder.
-    """
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Only for one that the caller itself named and wrote in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(path, length, modificationTime)`` of the data files in a file, folder or glob."""
     system, location = _locate(spark, path)
-    matches = list(system.globStatus(location) or [])
-    if not matches:
+    if not system.globStatus(location):
         raise FileNotFoundError(f"no input at {path}")
-    contents = [system.getContentSummary(match.getPath()) for match in matches]
-    return {
-        "files": sum(content.getFileCount() for content in contents),
-        "bytes": sum(content.getLength() for content in contents),
-        "modified": max((m.getModificationTime() for m in matches if m.isFile()), default=0),
-    }
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def fingerprint(spark: SparkSession, path: str) -> dict[str, int]:
+    """A digest of each data file's path, length and age, to notice that an input has changed."""
+    digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+    extent = list_files(spark, path).selectExpr("count(*) AS files", "sum(length) AS bytes", digest)
+    return extent.first().asDict()
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,73 +1,38 @@
 """Daily alerts for watched itemsets."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketmill.operators.containment import index_watchlist, reaches_own_support
 from basketmill.plans.joins import attach
-from basketmill.plans.workspace import materialize
-from basketmill.sources.merge_table import MergeTable
-from basketmill.streaming.job import TableJob
-
-ENTRIES_PER_STATE_STORE = 500
+from basketmill.streaming.daily import DailyReport
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_KEYS = ("watch_id", "event_day", "min_sup")
 
+class WatchlistAlerts(DailyReport):
+    """``(watch_id, event_day, freq, m_rows)``: the days on which an entry reaches its own support.
 
-class WatchlistAlerts(TableJob):
-    """Lists the days on which each entry reaches its own support, however late rows arrive.
-
-    Spark's state store holds one count per entry and day, which does not grow with the rows. A
-    day's threshold only rises, so after a batch an alert is either one of the earlier alerts or
-    among the counts that the batch changed; earlier alerts that no longer hold are withdrawn.
+    The days that a batch touches are judged anew, so late rows can withdraw an alert or restore it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame):
         self.index = index_watchlist(watchlist)
         [(digest,)] = self.index.patterns.frame.selectExpr("bit_xor(xxhash64(*))").collect()
         super().__init__(spark, folder, watchlist=digest)
-        self.alerts = MergeTable(spark, f"{folder}/alerts")
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with as many state stores as the watchlist needs.
 
-        Spark opens one per shuffle partition and commits each after every batch. A session that is
-        sized for counting pairs has thousands; the stream takes its own copy of the setting.
-        """
-        if not self.index.by_bitmaps:
-            return super().start(stream, every)
-        usual = self.spark.conf.get(_PARTITIONS_SETTING)
-        stores = 1 + self.index.patterns.rows // ENTRIES_PER_STATE_STORE
-        self.spark.conf.set(_PARTITIONS_SETTING, stores)
-        try:
-            return super().start(stream, every)
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Counts hits per entry and day and, under a null ``watch_id``, all rows of the day."""
-        rows = stream.selectExpr("to_date(occurred_at) AS event_day", "items")
-        rows = rows.dropna(subset=["event_day"])
+    def count(self, rows: DataFrame) -> DataFrame:
+        """Hits per entry and day and, under a null ``watch_id``, all rows of the day."""
         hits = self.index.hits(rows, ["event_day"]).select("event_day", "entry.*", "freq")
-        counts = (
-            hits.unionByName(rows.selectExpr("event_day", "1L AS freq"), allowMissingColumns=True)
-            .groupBy(*_KEYS)
-            .agg(F.sum("freq").alias("freq"))
-        )
-        return super().writer(counts).outputMode("update")
-
-    def process(self, batch: DataFrame, load: str) -> None:
-        # Reading the changed counts is what commits the state, so it happens on a replay as well.
-        counts = materialize(batch).withColumn("m_rows", F.expr("IF(watch_id IS NULL, freq, NULL)"))
-        if self.alerts.last_load():
-            counts = counts.unionByName(self.alerts.read())
-        totals = counts.groupBy("event_day").agg(F.max("m_rows").alias("m_rows"))
-        hits = counts.where("watch_id IS NOT NULL").groupBy(*_KEYS).agg(F.max("freq").alias("freq"))
-        judged = attach(hits, totals, "m_rows", ["event_day"])
-        self.alerts.replace(load, judged.where(reaches_own_support()))
-
-    def result(self) -> DataFrame:
-        """``(watch_id, event_day, freq, m_rows)``."""
-        return self.alerts.read().select("watch_id", "event_day", "freq", "m_rows")
+        every_row = rows.selectExpr("event_day", "1L AS freq")
+        return self.add_up(hits.unionByName(every_row, allowMissingColumns=True))
+
+    def add_up(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("watch_id", "event_day", "min_sup").agg(F.sum("freq").alias("freq"))
+
+    def report(self, parts: DataFrame, starts: Collection[int]) -> DataFrame:
+        every_row = parts.where("watch_id IS NULL")
+        totals = every_row.groupBy("event_day").agg(F.sum("freq").alias("m_rows"))
+        hits = self.add_up(parts.where("watch_id IS NOT NULL"))
+        alerts = attach(hits, totals, "m_rows", ["event_day"]).where(reaches_own_support())
+        return alerts.select("watch_id", "event_day", "freq", "m_rows")

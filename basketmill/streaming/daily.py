@@ -1,12 +1,12 @@
 """Reports by event day that stay exact however late a row arrives.
 
 A watermark would drop late rows, and without one a state store would hold every day for ever. So
-each batch's counts go to a table, sorted by day, and only the days that a batch touched are read
-back to refresh the report. Old days cost storage but no work.
+counts and report are tables partitioned by day, and only the days that a batch touched are read back
+and replaced. Old days cost storage but no work.
 """
 
 from abc import abstractmethod
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from basketmill.functions.support import MIN_SUP
 from basketmill.operators.counting import IS_ITEM, add_counts, as_itemsets, count_itemsets
 from basketmill.operators.frequent import keep_frequent, possibly_frequent, stored_totals
 from basketmill.operators.reports import TOP_N, rank_under_total
-from basketmill.sources.merge_table import MergeTable
+from basketmill.sources.day_table import DayTable
 from basketmill.sources.tables import write_table
 from basketmill.streaming.job import TableJob
 
@@ -29,35 +29,33 @@ class DailyReport(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, **settings):
         super().__init__(spark, folder, **settings)
-        merge = partial(add_counts, by=["event_day"])
-        self.counts = MergeTable(spark, f"{folder}/counts", merge, sort_by=["event_day"])
-        self.published = MergeTable(spark, f"{folder}/report")
+        self.counts = DayTable(spark, f"{folder}/counts", "event_day", self.add_up)
+        self.published = DayTable(spark, f"{folder}/report", self.period)
+        self.tables = [self.counts, self.published]
 
     @abstractmethod
     def count(self, rows: DataFrame) -> DataFrame:
-        """The count table of a batch by ``event_day``, or the part of it that the report needs."""
+        """The counts of a batch by ``event_day`` that the report needs."""
+
+    def add_up(self, parts: DataFrame) -> DataFrame:
+        """The counts of several batches as one."""
+        return add_counts(parts, ["event_day"])
 
     @abstractmethod
-    def report(self, parts: DataFrame) -> DataFrame:
-        """The report's rows from stored counts that have not been summed yet."""
+    def report(self, parts: DataFrame, starts: Collection[int]) -> DataFrame:
+        """At least the rows of the periods ``starts``, from counts that are not yet added up."""
 
     def process(self, batch: DataFrame, load: str) -> None:
         rows = batch.selectExpr("to_date(occurred_at) AS event_day", "items")
-        rows = rows.dropna(subset=["event_day"])
-        self.counts.add(load, self.count(rows))
+        self.counts.add(load, self.count(rows.dropna(subset=["event_day"])))
 
-        days = [day for (day,) in rows.select(F.unix_date("event_day")).distinct().collect()]
-        starts = {day - back for day in days for back in range(self.n_days)}
+        starts = {day - back for day in self.counts.newest_days() for back in range(self.n_days)}
         needed = {start + ahead for start in starts for ahead in range(self.n_days)}
-        is_stale = on_days(self.period, starts)
-        parts = self.counts.parts().where(on_days("event_day", needed))
-        report = self.report(parts).where(is_stale)
-        if self.published.last_load():
-            report = report.unionByName(self.published.read().where(~is_stale))
-        self.published.replace(load, report)
+        report = self.report(self.counts.parts(needed), starts)
+        self.published.replace_days(load, report.where(on_days(self.period, starts)), starts)
 
     def result(self) -> DataFrame:
-        return self.published.read()
+        return self.published.parts()
 
 
 class DailyTopPairs(DailyReport):
@@ -81,19 +79,19 @@ class DailyTopPairs(DailyReport):
     def count(self, rows: DataFrame) -> DataFrame:
         return count_itemsets(rows, ["event_day"]).where(f"NOT ({IS_ITEM})")
 
-    def report(self, parts: DataFrame) -> DataFrame:
-        counts = add_counts(self._contenders(parts), ["event_day"])
+    def report(self, parts: DataFrame, starts: Collection[int]) -> DataFrame:
+        counts = self.add_up(self._contenders(parts, starts))
         ranked = rank_under_total(counts, ["event_day"], ["item_a", "item_b"], self.n, "m_rows")
         return ranked.select("event_day", "rank", "item_a", "item_b", "freq", "m_rows")
 
-    def _contenders(self, parts: DataFrame) -> DataFrame:
+    def _contenders(self, parts: DataFrame, days: Collection[int]) -> DataFrame:
         """Thin the days that already have a full list, so their long tail is not shuffled again.
 
         Counts only grow, so a pair has to reach the last published count to get on the list.
         """
         if not self.published.last_load():
             return parts
-        last_places = self.published.read().where(f"rank = {self.n}").select("event_day", "freq")
+        last_places = self.published.parts(days).where(f"rank = {self.n}").drop("m_rows")
         bars = last_places.join(stored_totals(parts, ["event_day"]), "event_day")
         supports = dict(bars.selectExpr("unix_date(event_day)", "freq / m_rows").collect())
         if not supports:
@@ -119,7 +117,7 @@ class SlidingItemsets(DailyReport):
     def count(self, rows: DataFrame) -> DataFrame:
         return count_itemsets(rows, ["event_day"])
 
-    def report(self, parts: DataFrame) -> DataFrame:
+    def report(self, parts: DataFrame, starts: Collection[int]) -> DataFrame:
         by = [self.period]
         candidates = possibly_frequent(parts, self.min_sup, ["event_day"])
         counts = add_counts(self._in_windows(candidates), by)

@@ -12,30 +12,48 @@ BASKET_SCHEMA = (
     "tid bigint, revision int, source_id bigint, occurred_at timestamp_ntz, "
     "sent_at timestamp_ntz, items array<string>"
 )
+BATCH_BYTES = 8 << 30
+MIN_BATCHES = 3
+FILES_PER_BATCH = 3
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """The Parquet files that are in ``folder`` or land there later."""
+    """The Parquet files that are in ``folder`` or land there later.
+
+    A batch is whole files: as many as fit into ``batch_bytes``, unless their number is given.
+    """
+    limit = ("maxFiles", files_per_batch) if files_per_batch else ("maxBytes", batch_bytes)
     # By default Spark skips files a week older than the newest it has seen, losing late deliveries.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = {f"{limit[0]}PerTrigger": limit[1], "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def replay(
-    spark: SparkSession, path: str, schema: StructType | str, copy_path: str, batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    copy_path: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """A stored table as a stream of ``batches`` batches.
+    """A stored table as a stream, in batches of at most ``batch_bytes`` and a third of the table.
 
-    A table of many files is read in place. Batches are made of whole files, so a table of too few
-    is copied to ``copy_path``, rows and order unchanged, as enough of them. A finished copy is
+    It is read in place, unless it is a single file or has one above ``batch_bytes``. Then it is
+    first copied to ``copy_path``, rows and order unchanged, as smaller files. A finished copy is
     reused, so a resumed stream meets the files that it has already seen.
     """
-    table = spark.read.schema(schema).parquet(path)
-    enough_files = batches**2
-    if len(table.inputFiles()) < max(2, enough_files):
+    sizes = "count(*)", "coalesce(max(length), 0)", "coalesce(sum(length), 1)"
+    n_files, largest, total = files.list_files(spark, path).selectExpr(*sizes).first()
+    limit = min(batch_bytes, math.ceil(total / MIN_BATCHES))
+    if n_files == 1 or largest > batch_bytes:
         if not files.is_written(spark, copy_path):
-            write_table(table, copy_path, maxRecordsPerFile=math.ceil(table.count() / enough_files))
-        path, table = copy_path, spark.read.schema(schema).parquet(copy_path)
-    return read_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+            table = spark.read.schema(schema).parquet(path)
+            rows_per_file = math.ceil(table.count() * limit / total / FILES_PER_BATCH)
+            write_table(table, copy_path, maxRecordsPerFile=rows_per_file)
+        return read_stream(spark, copy_path, schema, FILES_PER_BATCH)
+    return read_stream(spark, path, schema, batch_bytes=limit)

@@ -1,12 +1,15 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from basketmill.plans.workspace import scratch
 from basketmill.sources import files
-from basketmill.streaming.inputs import replay
+from basketmill.sources.load_log import LoadLog
+from basketmill.streaming.inputs import BATCH_BYTES, replay
 
 
 class StreamJob(ABC):
@@ -32,9 +35,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def backfill(self, path: str, schema: str) -> DataFrame:
+    def backfill(self, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """``run`` on a stored table. Calling it again finishes an interrupted backfill."""
-        return self.run(replay(self.spark, path, schema, f"{self.folder}/backfill"))
+        return self.run(replay(self.spark, path, schema, f"{self.folder}/backfill", batch_bytes))
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -50,13 +53,22 @@ class TableJob(StreamJob):
 
     Spark replays an unfinished batch under the same number, and a table ignores a load that it has,
     so every row takes effect exactly once wherever a stop falls.
+
+    A batch removes its own checkpoints, and the next one the parts of ``tables`` that it superseded
+    if this run wrote them. A result that was read thus stays valid for one more batch.
     """
 
+    tables: Sequence[LoadLog] = ()
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(
-            lambda batch, number: self.process(batch, f"batch-{number}")
-        )
+        return stream.writeStream.foreachBatch(self._take_batch)
 
     @abstractmethod
     def process(self, batch: DataFrame, load: str) -> None:
         """Commit one batch."""
+
+    def _take_batch(self, batch: DataFrame, number: int) -> None:
+        for table in self.tables:
+            table.clean_up()
+        with scratch(self.spark):
+            self.process(batch, f"batch-{number}")

@@ -31,6 +31,7 @@ class RunningItemsets(TableJob):
         self.counts = MergeTable(spark, f"{folder}/counts", add_counts)
         self.tracked = MergeTable(spark, f"{folder}/tracked")
         self.published = MergeTable(spark, f"{folder}/frequent")
+        self.tables = [self.counts, self.tracked, self.published]
 
     def process(self, batch: DataFrame, load: str) -> None:
         self.counts.add(load, count_itemsets(batch, repeats=True))

@@ -17,7 +17,9 @@ class CurrentTransactions(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = MergeTable(spark, f"{folder}/transactions", latest_revisions, sort_by=["tid"])
+        path = f"{folder}/transactions"
+        self.table = MergeTable(spark, path, latest_revisions, sort_by=["tid"], key=["tid"])
+        self.tables = [self.table]
 
     def process(self, batch: DataFrame, load: str) -> None:
         self.table.add(load, latest_revisions(batch))

@@ -1,4 +1,5 @@
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,14 @@ from basketmill.plans import joins
 from basketmill.plans.ranking import top_per_group, totals_from_top
 from basketmill.plans.sieve import Sieve
 from basketmill.plans.sizing import local_frame, small_chunks
-from basketmill.plans.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
+from basketmill.plans.workspace import (
+    CHECKPOINT_SETTING,
+    materialize,
+    new_folder,
+    scratch,
+    shared_folder,
+    store,
+)
 from tests.helpers import rows_of
 
 
@@ -44,7 +52,21 @@ def test_splitting_hot_keys_does_not_change_a_join(spark, monkeypatch, broadcast
 def test_a_lookup_over_the_limit_is_not_broadcast(spark, broadcast_limit, capsys):
     broadcast_limit(0)
     joins.join_lookup(spark.range(100), spark.range(10), ["id"]).explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and plan.count("Range (0, 100,") == 1
+
+
+def test_scratch_removes_what_was_written_inside_and_nothing_else(spark):
+    def checkpoints():
+        return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir())
+
+    earlier = materialize(spark.range(3))
+    before = checkpoints()
+    with scratch(spark):
+        stored = store(materialize(spark.range(5)), "numbers")
+        folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+        assert stored.count() == 5 and checkpoints() > before and folder.exists()
+    assert checkpoints() == before and not folder.exists() and earlier.count() == 3
 
 
 def test_chunks_are_small_complete_and_keep_keys_together(spark, broadcast_limit):

@@ -5,6 +5,7 @@ from basketmill import read_features, read_transactions, write_transactions
 from basketmill.operators.sweep import SupportRun
 from basketmill.plans.sizing import local_frame
 from basketmill.sources import files, summaries
+from basketmill.sources.day_table import DayTable
 from basketmill.sources.merge_table import MergeTable
 from tests.helpers import rows_of, transactions
 
@@ -25,7 +26,8 @@ def test_a_summary_is_one_file_in_support_order_that_replaces_the_last(spark, tm
 def test_all_three_summary_layouts_read_back_alike(spark, tmp_path):
     plain, scaling, tagged = (str(tmp_path / name) for name in ("a.csv", "b.csv", "c"))
     summaries.write_summary(spark, RUNS[1:], plain)
-    summaries.write_scaling_summary(spark, {4: RUNS[1]}, scaling)
+    header = "cores,m_rows,minSup,minCount,freq_itemsets_k<=2,time_sec"
+    files.write_text(spark, scaling, f"{header}\n4,1000,0.001,1,9,2.5\n")
     summaries.write_tagged_runs(spark, RUNS[1:], "shop", tagged)
     totals = (0.001, 1000, 1, 9, 2.5)
     assert rows_of(summaries.read_summary(spark, plain)) == [totals]
@@ -111,6 +113,47 @@ def test_a_merge_table_refuses_a_load_with_other_columns(spark, tmp_path):
         table.add("second", load(spark, ("a", 1)).selectExpr("key", "string(n) AS n"))
 
 
+def test_a_keyed_table_shuffles_only_the_rows_that_share_a_key(spark, tmp_path, either_path):
+    merged = []
+    table = MergeTable(
+        spark, str(tmp_path), lambda rows: merged.append(rows) or total_per_key(rows), key=["key"]
+    )
+    for i, keys in enumerate(["abc", "cde", "ef"]):
+        table.add(f"load-{i}", load(spark, *((key, 1) for key in keys)))
+    assert dict(table.read().collect()) == {"a": 1, "b": 1, "c": 2, "d": 1, "e": 2, "f": 1}
+    assert [key for key, _ in rows_of(merged[0])] == list("ccee")
+
+
+def test_clean_up_keeps_every_live_part_and_all_that_others_wrote(spark, tmp_path):
+    MergeTable(spark, str(tmp_path), total_per_key).add("earlier", load(spark, ("a", 1)))
+    foreign = set((tmp_path / "parts").iterdir())
+    table = MergeTable(spark, str(tmp_path), total_per_key, fan_in=2)
+    for i in range(4):
+        table.add(f"load-{i}", load(spark, ("a", 1)))
+    table.clean_up()
+    assert rows_of(table.read()) == [("a", 5)]
+    live = {tmp_path / "parts" / path.split("/")[-2] for path in table.parts().inputFiles()}
+    assert set((tmp_path / "parts").iterdir()) == live | foreign and len(live) == 2
+
+
+def test_a_day_table_folds_and_opens_only_the_days_concerned(spark, tmp_path):
+    def on_days(*days):
+        return load(spark, *((None, day) for day in days)).selectExpr(
+            "date_from_unix_date(int(n)) AS key", "1L AS n"
+        )
+
+    table = DayTable(spark, str(tmp_path), "key", total_per_key, fan_in=2)
+    table.add("both", on_days(-3, 7))
+    quiet = table.parts({-3}).inputFiles()
+    for name in ["a", "b", "b", "c", "d"]:
+        table.add(name, on_days(7))
+        table.clean_up()
+    assert table.newest_days() == {7} and table.parts({-3}).inputFiles() == quiet
+    assert [n for _, n in rows_of(table.parts())] == [1, 1, 4]
+    table.replace_days("emptied", on_days(), {7})
+    assert (table.parts().inputFiles(), table.parts({7}).count()) == (quiet, 0)
+
+
 def test_only_one_writer_commits_a_file(spark, tmp_path):
     path = str(tmp_path / "commit.json")
     files.commit_text(spark, path, "first")

@@ -96,6 +96,27 @@ def test_sliding_itemsets(spark, data_dir, tmp_path, run_with_a_stop):
         SlidingItemsets(spark, str(tmp_path), n_days=3).run(stream)
 
 
+@pytest.mark.parametrize(("kind", "n_periods"), [("top", 1), ("alerts", 1), ("sliding", 7)])
+def test_a_batch_of_one_day_rewrites_no_other_days_files(spark, tmp_path, kind, n_periods):
+    def on_days(*days):
+        times = [START + timedelta(days=day) for day in days]
+        return local_frame(spark, [(0, 1, 0, at, at, ["a", "b"]) for at in times], BASKET_SCHEMA)
+
+    if kind == "alerts":
+        watchlist = local_frame(spark, [(1, ["a"], 0.5)], WATCHLIST)
+        job = WatchlistAlerts(spark, str(tmp_path), watchlist)
+    else:
+        job = {"top": DailyTopPairs, "sliding": SlidingItemsets}[kind](spark, str(tmp_path))
+    job.process(on_days(0, 2, 20), "first")
+    counts, report = (set(table.parts().inputFiles()) for table in job.tables)
+    # A far day's counts are damaged on purpose: they must not even be opened.
+    far = job.counts.parts({(START - datetime(1970, 1, 1)).days + 20}).inputFiles()
+    Path(far[0].removeprefix("file:")).write_text("unreadable")
+    job.process(on_days(2), "second")
+    assert counts < set(job.counts.parts().inputFiles())
+    assert len(report ^ set(job.result().inputFiles())) == 2 * n_periods
+
+
 def test_watchlist_alerts(spark, data_dir, tmp_path, run_with_a_stop):
     watchlist = spark.read.parquet(f"{data_dir}/watchlist.parquet")
     result = run_with_a_stop(lambda: WatchlistAlerts(spark, str(tmp_path), watchlist))
@@ -141,11 +162,23 @@ def test_a_repeated_backfill_counts_nothing_twice(spark, data_dir, tmp_path):
     assert_matches_sql(result, updates_sql.STREAM_FREQUENT_ITEMSETS, data_dir)
 
 
-def test_a_table_is_replayed_whole_in_several_batches(spark, tables, tmp_path):
+def batch_sizes(stream, folder) -> list[int]:
     sizes = []
-    stream = replay(spark, f"{tables('sf0.001')}/baskets.parquet", BASKET_SCHEMA, f"{tmp_path}/in")
     writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    writer = writer.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()
+    return sizes
+
+
+def test_a_table_is_replayed_whole_in_several_batches(spark, tables, tmp_path):
+    stream = replay(spark, f"{tables('sf0.001')}/baskets.parquet", BASKET_SCHEMA, f"{tmp_path}/in")
+    sizes = batch_sizes(stream, tmp_path)
     assert len(sizes) == 3
     assert sum(sizes) == spark.read.parquet(f"{tables('sf0.001')}/baskets.parquet").count()
+
+
+def test_a_backfill_reads_files_in_place_in_batches_bounded_in_bytes(spark, tmp_path):
+    spark.range(600, numPartitions=6).write.parquet(f"{tmp_path}/in")
+    largest = max(path.stat().st_size for path in (tmp_path / "in").glob("part-*"))
+    stream = replay(spark, f"{tmp_path}/in", "id bigint", f"{tmp_path}/copy", largest + 10)
+    assert batch_sizes(stream, tmp_path) == [100] * 6 and not (tmp_path / "copy").exists()
