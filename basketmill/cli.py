@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketmill.functions.support import MIN_SUP, SUPPORTS
 from basketmill.jobs import incremental, ingest, sweeps, timing
-from basketmill.jobs.prepare import prepare_transactions
+from basketmill.jobs.agreement import check_agreement
+from basketmill.jobs.prepare import prepare_files, prepare_transactions
 from basketmill.jobs.resumable import resumable_sweep
 from basketmill.jobs.study import run_study
 from basketmill.operators.binning import N_BINS, REL_ERROR, feature_names
@@ -22,7 +23,7 @@ from basketmill.sources.cuts import read_bins
 from basketmill.sources.tables import read_transactions, write_table
 from basketmill.streaming.alerts import WatchlistAlerts
 from basketmill.streaming.daily import DailyTopPairs, SlidingItemsets
-from basketmill.streaming.inputs import BASKET_SCHEMA, read_stream
+from basketmill.streaming.inputs import BASKET_SCHEMA, BATCH_BYTES, read_stream
 from basketmill.streaming.running import RunningItemsets
 from basketmill.streaming.transactions import CurrentTransactions, FeatureEncoder
 
@@ -72,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(
         "baseline-sweep",
         _baseline_sweep,
-        "dataset data_dir output_folder --supports --miner --max-k --num-partitions --mine-each",
+        "dataset data_dir output_folder --supports --miner --max-k --num-partitions",
     ).set_defaults(miner="baseline")
     command(
         "resumable-sweep",
@@ -84,13 +85,15 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command("compare", sweeps.compare_summaries, "one_pass_path baseline_path")
     command("study", run_study, "csv_path output_folder --exclude --supports --bins --schema")
-    command("timing", _timing, "data_dir output_path --supports --time-limit-sec")
+    command("timing", _timing, "data_dir output_folder --supports --time-limit-sec")
+    command("speedup", sweeps.compare_miners, "transactions_path output_folder --supports")
     command(
-        "scaling", timing.scaling_study, "transactions_path summary_path --core-counts --min-sup"
-    )
-    command("ingest-features", _ingest_features, "lines_path table_path quarantine_path columns")
+        "agree", check_agreement, "transactions_path output_folder --min-sup --miner"
+    ).set_defaults(miner="baseline")
+    command("prepare-files", prepare_files, "lines_path output_path --exclude --bins")
+    command("ingest-features", _ingest_features, "lines_path output_path columns")
     command("ingest-summaries", _ingest_summaries, "lines_path table_path report_path")
-    command("validate", _validate, "transactions_path cuts_path sound_path quarantine_path")
+    command("validate", _validate, "transactions_path cuts_path output_path")
     command("count", _count, "transactions_path output_path --layout")
     command("from-counts", incremental.frequent_from_stored, "counts_path --min-sup")
     command("merge-load", _merge_load, "transactions_path output_folder load_date --min-sup")
@@ -100,7 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(
         "stream",
         _stream,
-        "report input_folder output_folder --schema --files-per-batch --every",
+        "report input_folder output_folder --schema --files-per-batch --batch-bytes --every",
         "--min-sup --watchlist-path --cuts-path --keep",
     )
     command("query", _query, "name data_dir --output-path")
@@ -113,14 +116,14 @@ _ARGUMENTS = {
     "load_date": {"type": datetime.date.fromisoformat, "help": "names the load, as YYYY-MM-DD"},
     "name": {"choices": sorted(catalog()), "metavar": "name", "help": "one of: %(choices)s"},
     "report": {"choices": ["frequent", "daily-top", "sliding", "alerts", "upsert", "encode"]},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most input in one batch"},
     "--bins": {"dest": "n_bins", "type": int, "default": N_BINS, "help": "bins per feature"},
-    "--core-counts": {"nargs": "+", "type": int, "default": timing.CORE_COUNTS},
     "--cuts-path": {"help": "JSON file of fitted cuts"},
     "--dataset": {"default": "transactions", "help": "name for the statistics file"},
     "--digits": {"type": int, "help": "decimal places of the saved times"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--exclude": {"nargs": "+", "default": (), "help": "columns that are not features"},
-    "--files-per-batch": {"type": int, "default": 1000},
+    "--files-per-batch": {"type": int, "help": "bound a batch in files instead of bytes"},
     "--keep": {"nargs": "+", "default": (), "help": "columns to carry along with the items"},
     "--layout": {
         "choices": ["dense", "sparse"],
@@ -153,9 +156,9 @@ def _baseline_sweep(spark, dataset, data_dir, output_folder, **settings) -> None
     sweeps.baseline_sweep(spark, dataset, encoded_paths(data_dir), output_folder, **settings)
 
 
-def _timing(spark, data_dir, output_path, **settings) -> DataFrame:
+def _timing(spark, data_dir, output_folder, **settings) -> DataFrame:
     """Time both miners on the encoded data sets of a folder, recording runs that fail."""
-    return timing.timing_study(spark, encoded_paths(data_dir), output_path, **settings)
+    return timing.timing_study(spark, encoded_paths(data_dir), output_folder, **settings)
 
 
 def _ingest_features(spark, lines_path, **outputs) -> DataFrame:
@@ -235,7 +238,8 @@ def _stream(
             job = FeatureEncoder(spark, output_folder, options["cuts_path"], options["keep"])
         case _:
             raise SystemExit("alerts needs --watchlist-path; encode needs --cuts-path and --schema")
-    stream = read_stream(spark, input_folder, schema or BASKET_SCHEMA, files_per_batch)
+    limits = files_per_batch, options["batch_bytes"]
+    stream = read_stream(spark, input_folder, schema or BASKET_SCHEMA, *limits)
     job.start(stream, every).awaitTermination()
     return job.result()
 

@@ -12,29 +12,24 @@ from basketmill.operators.validation import diagnose_transactions
 from basketmill.plans.partitioning import spread
 from basketmill.plans.workspace import materialize
 from basketmill.sources.raw_lines import parse_feature_lines, parse_summary_lines, summary_headers
-from basketmill.sources.tables import write_table, write_transactions
+from basketmill.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 
 class Sorted(NamedTuple):
-    """The two stored outputs of an ingest job."""
+    """What one write of an ingest job put into ``outcome=accepted`` and ``outcome=set_aside``."""
 
     accepted: DataFrame
     set_aside: DataFrame
 
 
-def ingest_features(
-    lines: DataFrame, columns: Sequence[str], table_path: str, quarantine_path: str
-) -> Sorted:
+def ingest_features(lines: DataFrame, columns: Sequence[str], output_path: str) -> Sorted:
     """Write good feature lines as a typed table, and the others with their text and status."""
     parsed = parse_feature_lines(lines, columns)
-    parsed = materialize(parsed.withColumn("line", F.expr("IF(status = 'ok', NULL, line)")))
-    faulty = parsed.where("status != 'ok'").select("file_id", "line_no", "line", "status")
-    return Sorted(
-        write_table(parsed.where("status = 'ok'").drop("line", "status"), table_path),
-        write_table(faulty, quarantine_path),
-    )
+    parsed = parsed.withColumn("line", F.expr("IF(status = 'ok', NULL, line)"))
+    typed, faulty = _write_sorted(parsed, "status = 'ok'", output_path)
+    return Sorted(typed.drop("line", "status"), faulty["file_id", "line_no", "line", "status"])
 
 
 def ingest_summaries(lines: DataFrame, report_path: str) -> DataFrame:
@@ -47,15 +42,16 @@ def ingest_summaries(lines: DataFrame, report_path: str) -> DataFrame:
 
 
 def validate_transactions(
-    transactions: DataFrame,
-    features: Sequence[str],
-    sound_path: str,
-    quarantine_path: str,
-    n_bins: int = N_BINS,
+    transactions: DataFrame, features: Sequence[str], output_path: str, n_bins: int = N_BINS
 ) -> Sorted:
     """Write the rows with exactly one valid token per feature, and the others with a ``reason``."""
-    diagnosed = materialize(diagnose_transactions(spread(transactions), features, n_bins))
-    return Sorted(
-        write_transactions(diagnosed.where("reason IS NULL").drop("reason"), sound_path),
-        write_table(diagnosed.where("reason IS NOT NULL"), quarantine_path),
-    )
+    diagnosed = diagnose_transactions(spread(transactions), features, n_bins)
+    sound, faulty = _write_sorted(diagnosed, "reason IS NULL", output_path)
+    return Sorted(sound.drop("reason"), faulty)
+
+
+def _write_sorted(rows: DataFrame, is_sound: str, path: str) -> Sorted:
+    outcome = F.expr(f"IF({is_sound}, 'accepted', 'set_aside')")
+    stored = write_table(rows.withColumn("outcome", outcome), path, partition_by=["outcome"])
+    sides = (stored.where(F.col("outcome") == name).drop("outcome") for name in Sorted._fields)
+    return Sorted(*sides)

@@ -1,11 +1,13 @@
-"""From a feature CSV to stored transactions."""
+"""From feature CSV files to stored transactions."""
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketmill.functions.literals import quoted
 from basketmill.operators.binning import (
     N_BINS,
     REL_ERROR,
@@ -14,9 +16,10 @@ from basketmill.operators.binning import (
     fit_bins,
     select_features,
 )
+from basketmill.operators.file_binning import encode_files
 from basketmill.operators.reports import profile
 from basketmill.plans.partitioning import spread
-from basketmill.plans.workspace import materialize
+from basketmill.plans.workspace import materialize, scratch
 from basketmill.sources.cuts import write_bins
 from basketmill.sources.summaries import write_statistics
 from basketmill.sources.tables import read_features, write_transactions
@@ -45,18 +48,42 @@ def prepare_transactions(
     features. The cuts and the data set's statistics file are written if their paths are given.
     """
     table = read_features(spark, csv_path, schema)
+    if schema is None:
+        table = _empty_as_numbers(table, [*exclude, *keep])
     features = feature_names(table, [*exclude, *keep])
     if not features:
         raise ValueError(f"{csv_path} has no numeric column to bin; found {table.dtypes}")
     if ignored := [name for name in table.columns if name not in {*features, *exclude, *keep}]:
         log.warning("leaving out columns of %s that are not all numbers: %s", csv_path, ignored)
     # Fitting and encoding take several passes, and parsing text costs more than any of them.
-    parsed = materialize(spread(select_features(table, exclude, keep)))
-    bins = fit_bins(parsed, features, n_bins, rel_error, ties)
-    stored = write_transactions(bins.encode(parsed, keep), output_path)
+    with scratch(spark):
+        parsed = materialize(spread(select_features(table, exclude, keep)))
+        bins = fit_bins(parsed, features, n_bins, rel_error, ties)
+        stored = write_transactions(bins.encode(parsed, keep), output_path)
     if cuts_path:
         write_bins(spark, bins, cuts_path)
     if statistics_path:
         figures = profile(stored).first()
         write_statistics(spark, figures, statistics_path, dataset, n_bins, rel_error)
     return stored
+
+
+def prepare_files(
+    spark: SparkSession,
+    lines_path: str,
+    output_path: str,
+    exclude: Sequence[str] = (),
+    n_bins: int = N_BINS,
+) -> DataFrame:
+    """Bin a table of raw CSV lines file by file, with no schema, and store the transactions."""
+    with scratch(spark):
+        encoded = encode_files(spark.read.parquet(lines_path), exclude, n_bins)
+        return write_transactions(encoded, output_path)
+
+
+def _empty_as_numbers(table: DataFrame, others: Sequence[str]) -> DataFrame:
+    """Spark infers text for a column without any value, which would drop it from the features."""
+    texts = [name for name, kind in table.dtypes if kind == "string" and name not in others]
+    n_values = table.select(*(F.count(quoted(name)) for name in texts)).first() if texts else []
+    empty = [name for name, n in zip(texts, n_values) if n == 0]
+    return table.withColumns({name: F.lit(None).cast("double") for name in empty})

@@ -1,11 +1,15 @@
 """What a restartable job has finished so far."""
 
 import json
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from basketmill.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class Progress:
     """Records of finished steps in ``<folder>/_progress``, each written whole or not at all.
@@ -19,20 +23,47 @@ class Progress:
         self.folder = f"{folder}/_progress"
         source = {"path": input_path, **files.fingerprint(spark, input_path)}
         self.settings = {"input": source, **settings}
-        files.pin_settings(spark, self._path("settings"), self.settings)
+        files.pin_settings(spark, f"{self.folder}/settings.json", self.settings)
+
+    def run(
+        self,
+        step: str,
+        work: Callable[[], dict | None],
+        output: str | None = None,
+        after: str | None = None,
+    ) -> dict:
+        """The record of ``step``, for which ``work`` is called unless an earlier one still holds.
+
+        It holds if the Spark output at ``output`` is complete and was made from the latest attempt
+        at the step ``after``. Each attempt is numbered before it starts, which withdraws the old
+        record and, through it, those of all later steps, even if the attempt then fails.
+        """
+        source = self._attempt(after) if after else None
+        record = self.record(step)
+        is_complete = output is None or files.is_written(self.spark, output)
+        if record is not None and record["source"] == source and is_complete:
+            log.info("reusing step %s", step)
+            return record
+        log.info("running step %s", step)
+        files.commit_text(self.spark, self._path(step, self._attempt(step) + 1, "started"), "")
+        record = {"source": source, **(work() or {})}
+        self.finish(step, record)
+        return record
 
     def record(self, step: str) -> dict | None:
-        """What ``step`` left behind, or None if it has not finished."""
-        path = self._path(step)
-        return json.loads(files.read_text(self.spark, path)) if self.is_finished(step) else None
+        """What the latest attempt at ``step`` left behind, or None if it has not finished."""
+        path = self._path(step, self._attempt(step))
+        is_finished = files.exists(self.spark, path)
+        return json.loads(files.read_text(self.spark, path)) if is_finished else None
 
-    def is_finished(self, step: str) -> bool:
-        return files.exists(self.spark, self._path(step))
+    def finish(self, step: str, record: dict) -> None:
+        files.commit_text(self.spark, self._path(step, self._attempt(step)), json.dumps(record))
 
-    def finish(self, step: str, record: dict | None = None) -> None:
-        """Mark ``step`` as finished. An earlier record of it stands."""
-        if not self.is_finished(step):
-            files.commit_text(self.spark, self._path(step), json.dumps(record or {}))
+    def _attempt(self, step: str) -> int:
+        attempt = 0
+        while files.exists(self.spark, self._path(step, attempt + 1, "started")):
+            attempt += 1
+        return attempt
 
-    def _path(self, step: str) -> str:
-        return f"{self.folder}/{step}.json"
+    def _path(self, step: str, attempt: int, kind: str = "json") -> str:
+        return f"{self.folder}/{step}.{attempt}.{kind}"

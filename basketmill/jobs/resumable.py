@@ -1,8 +1,9 @@
 """A sweep that saves each support as it finishes and picks up where it stopped."""
 
 import json
+import time
 from collections.abc import Iterable
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
@@ -10,9 +11,10 @@ from basketmill.functions.support import SUPPORTS, ordered_supports
 from basketmill.jobs.progress import Progress
 from basketmill.operators.reports import TOP_N
 from basketmill.operators.sweep import SupportRun, choose_miner, sweep
+from basketmill.plans.workspace import scratch
 from basketmill.sources import files
 from basketmill.sources.summaries import write_summary
-from basketmill.sources.tables import read_transactions
+from basketmill.sources.tables import read_transactions, write_table
 
 
 def resumable_sweep(
@@ -25,6 +27,9 @@ def resumable_sweep(
 ) -> list[SupportRun]:
     """Sweep the supports that the output folder has no result for yet, saving each in turn.
 
+    The itemsets of the lowest support are stored as a step of their own, and every support is read
+    off them, so a resumed sweep does not mine again. Each ``time_sec`` includes that mining.
+
     ``summary.csv`` and ``sweep.log`` are rewritten from the saved results after every support
     rather than appended to, so a stop cannot leave a support in them twice. Returns all the runs.
     """
@@ -41,11 +46,21 @@ def resumable_sweep(
         entries = [settings, *(run.describe(miner) for run in runs)]
         files.write_text(spark, f"{output_folder}/sweep.log", "\n".join(entries) + "\n")
 
+    lowest, itemsets_path = min(saved), f"{output_folder}/itemsets-{min(saved)}"
+
+    def store_itemsets() -> dict:
+        started = time.perf_counter()
+        with scratch(spark):
+            write_table(mine(transactions, lowest), itemsets_path)
+        return {"time_sec": time.perf_counter() - started}
+
     publish()
     if missing := [min_sup for min_sup, record in saved.items() if record is None]:
-        for run in sweep(transactions, mine, missing, TOP_N, miner):
-            progress.finish(_step(run.min_sup), asdict(run))
-            runs.append(run)
+        mining = progress.run(f"mine-{lowest}", store_itemsets, itemsets_path)
+        stored = spark.read.parquet(itemsets_path)
+        for run in sweep(transactions, lambda *_: stored, missing, TOP_N, miner):
+            runs.append(replace(run, time_sec=mining["time_sec"] + run.time_sec))
+            progress.finish(_step(run.min_sup), asdict(runs[-1]))
             publish()
     return runs
 

@@ -1,6 +1,5 @@
 """The whole study as one restartable job: encode, mine, check, summarise."""
 
-import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 
@@ -19,8 +18,6 @@ from basketmill.sources import files
 from basketmill.sources.summaries import write_summary
 from basketmill.sources.tables import read_transactions, write_table
 
-log = logging.getLogger(__name__)
-
 
 class CountMismatchError(RuntimeError):
     """The mined counts are not those of the independent count."""
@@ -63,15 +60,10 @@ def run_study(
         transactions = read_transactions(spark, transactions_path)
         check_counts(spark.read.parquet(itemsets_path), transactions, supports[0])
 
-    may_reuse = True
-    for phase, output in ((encode, transactions_path), (mine, itemsets_path), (check, None)):
-        is_complete = output is None or files.is_written(spark, output)
-        may_reuse = may_reuse and is_complete and progress.is_finished(phase.__name__)
-        log.info("%s phase %s", "reusing" if may_reuse else "running", phase.__name__)
-        if not may_reuse:
-            progress.finish(phase.__name__, phase())
-
-    runs = [SupportRun(**run) for run in progress.record("mine")["runs"]]
+    progress.run("encode", encode, transactions_path)
+    mined = progress.run("mine", mine, itemsets_path, after="encode")
+    progress.run("check", check, after="mine")
+    runs = [SupportRun(**run) for run in mined["runs"]]
     write_summary(spark, runs, f"{output_folder}/summary.csv")
     return spark.read.parquet(itemsets_path)
 

@@ -57,12 +57,11 @@ def baseline_sweep(
     *,
     miner: str = "baseline",
     num_partitions: int | None = None,
-    mine_each: bool = False,
 ) -> list[SupportRun]:
     """Sweep an any-size miner over the data set of that name, in any case, in ``paths``.
 
-    The summary goes to ``<name>.csv`` in ``output_folder``. It keeps its usual header whatever
-    ``max_k`` is, so that its readers need not change.
+    Its work depends on the support, so each is mined and timed by itself. The summary goes to
+    ``<name>.csv`` in ``output_folder``, with its usual header whatever ``max_k`` is.
     """
     by_name = {name.lower(): path for name, path in paths.items()}
     name = dataset.strip().lower()
@@ -72,7 +71,7 @@ def baseline_sweep(
     if num_partitions:
         transactions = transactions.repartition(num_partitions)
     mine = choose_miner(miner, max_k)
-    runs = list(sweep(transactions, mine, supports, run_name=name, mine_each=mine_each))
+    runs = list(sweep(transactions, mine, supports, run_name=name, mine_each=True))
     write_summary(spark, runs, f"{output_folder}/{name}.csv", digits=6)
     return runs
 
@@ -98,3 +97,28 @@ def compare_summaries(spark: SparkSession, one_pass_path: str, baseline_path: st
     """The speedup per support from two saved summaries; raises, naming whatever is missing."""
     paired = compare_runs(read_summary(spark, one_pass_path), read_summary(spark, baseline_path))
     return paired.drop("one_pass", "baseline").orderBy("min_sup")
+
+
+def compare_miners(
+    spark: SparkSession,
+    transactions_path: str,
+    output_folder: str,
+    supports: Iterable[float] = SUPPORTS,
+) -> DataFrame:
+    """Time both miners at each support, save both summaries and compare them as saved."""
+    supports = list(supports)
+    one_pass, baseline = (f"{output_folder}/{name}.csv" for name in ("one_pass", "baseline"))
+    settings = {"summary_path": one_pass, "digits": 6, "top_n": 0, "mine_each": True}
+    one_pass_sweep(spark, transactions_path, "one_pass", supports, **settings)
+    baseline_sweep(spark, "baseline", {"baseline": transactions_path}, output_folder, supports)
+    paired = compare_runs(read_summary(spark, one_pass), read_summary(spark, baseline))
+    return paired.orderBy("min_sup").selectExpr(
+        "min_sup",
+        "one_pass.m_rows",
+        "min_count",
+        "one_pass.n_itemsets AS n_one_pass",
+        "baseline.n_itemsets AS n_baseline",
+        "time_one_pass",
+        "time_baseline",
+        "speedup",
+    )

@@ -1,10 +1,10 @@
-"""Timing studies: miner against miner, and one miner against the number of cores."""
+"""A timing study of miner against miner."""
 
 import logging
 import threading
 import time
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import product
 
@@ -12,19 +12,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from basketmill.functions.support import MIN_SUP, SUPPORTS, ordered_supports
+from basketmill.functions.support import SUPPORTS, ordered_supports
+from basketmill.jobs.progress import Progress
 from basketmill.operators.sweep import Miner, choose_miner, sweep
-from basketmill.plans.partitioning import parallelism
 from basketmill.plans.sizing import local_frame
-from basketmill.plans.workspace import materialize
-from basketmill.sources.summaries import write_scaling_summary
 from basketmill.sources.tables import read_transactions, write_table
 
 log = logging.getLogger(__name__)
 
-# The core counts of a standard scaling study.
-CORE_COUNTS = (2, 4, 8, 16)
-
 _TIMINGS = (
     "dataset string, miner string, min_sup double, status string, m_rows bigint, "
     "min_count bigint, n_itemsets bigint, time_sec double, error string"
@@ -34,7 +29,7 @@ _TIMINGS = (
 def timing_study(
     spark: SparkSession,
     datasets: Mapping[str, str],
-    output_path: str,
+    output_folder: str,
     supports: Iterable[float] = SUPPORTS,
     miners: Mapping[str, Miner] | None = None,
     time_limit_sec: float | None = None,
@@ -42,39 +37,26 @@ def timing_study(
     """Mine every named transaction path with every miner at every support, each from scratch.
 
     A run that fails or outlasts ``time_limit_sec`` is recorded as ``failed`` or ``timeout`` and the
-    study goes on. The table of runs is written to ``output_path`` and returned.
+    study goes on. Each miner first runs once untimed, so that start-up is charged to none. Every
+    run is saved as it ends, and a restarted study does only the missing ones. The table of runs is
+    written to ``runs`` in ``output_folder`` and returned.
     """
     miners = miners or {name: choose_miner(name) for name in ("one_pass", "baseline")}
     supports = ordered_supports(supports)
-    rows = []
+    rows, cold = [], set(miners)
     for dataset, path in datasets.items():
         transactions = read_transactions(spark, path)
+        progress = Progress(spark, f"{output_folder}/datasets/{dataset}", path)
         for min_sup, (name, miner) in product(supports, miners.items()):
-            outcome = _attempt(transactions, miner, min_sup, f"{dataset}_{name}", time_limit_sec)
-            rows.append((dataset, name, min_sup, *outcome))
-    return write_table(local_frame(spark, rows, _TIMINGS).coalesce(1), output_path)
-
-
-def scaling_study(
-    spark: SparkSession,
-    transactions_path: str,
-    summary_path: str,
-    core_counts: Sequence[int] = CORE_COUNTS,
-    min_sup: float = MIN_SUP,
-) -> None:
-    """Time the one-pass miner with its scan held to each number of cores, and save the summary.
-
-    A stage of n tasks uses n cores, so this runs on any cluster and needs no new sessions. Core
-    counts beyond what the cluster has are run, and reported, with all that it has.
-    """
-    transactions = read_transactions(spark, transactions_path)
-    available = sorted({min(cores, parallelism(transactions)) for cores in core_counts})
-    evenly_split = materialize(transactions.repartition(available[-1]))
-    by_cores = {}
-    for cores in reversed(available):
-        limited = evenly_split.coalesce(cores)
-        [by_cores[cores]] = sweep(limited, choose_miner("one_pass"), [min_sup], 0, f"{cores}_cores")
-    write_scaling_summary(spark, by_cores, summary_path)
+            step = f"{name}-{min_sup}"
+            if progress.record(step) is None:
+                if name in cold:
+                    _attempt(transactions, miner, supports[-1], "warm_up", time_limit_sec)
+                    cold.remove(name)
+                timed = _attempt(transactions, miner, min_sup, f"{dataset}_{name}", time_limit_sec)
+                progress.finish(step, {"outcome": timed})
+            rows.append((dataset, name, min_sup, *progress.record(step)["outcome"]))
+    return write_table(local_frame(spark, rows, _TIMINGS).coalesce(1), f"{output_folder}/runs")
 
 
 def _attempt(

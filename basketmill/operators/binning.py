@@ -184,11 +184,16 @@ def fit_bins(
 
     Cuts are exact unless ``rel_error`` allows them to be that share of the ranks away.
     """
+    statistics = order_statistics(frame, features, cut_ranks_sql(n_bins), rel_error)
+    return Bins(tuple(FeatureCuts(name, *statistics[name]) for name in features), ties)
+
+
+def cut_ranks_sql(n_bins: int) -> str:
+    """SQL for the sorted positions of the cuts among ``n_values``."""
     if n_bins < 2:
         raise ValueError(f"binning needs at least 2 bins, not {n_bins}")
     ranks = ", ".join(f"({i} * n_values + {n_bins - 1}) div {n_bins}" for i in range(1, n_bins))
-    statistics = order_statistics(frame, features, f"array({ranks})", rel_error)
-    return Bins(tuple(FeatureCuts(name, *statistics[name]) for name in features), ties)
+    return f"array({ranks})"
 
 
 def to_transactions(

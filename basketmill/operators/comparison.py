@@ -1,6 +1,7 @@
 """Comparing miners: their itemsets, and the logs of their runs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,25 @@ def diff_itemsets(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) ->
     )
 
 
+def side_by_side(results: Mapping[str, DataFrame]) -> DataFrame:
+    """``(items, k, freq_<name>..., status)`` for every itemset of any of the named results.
+
+    ``status`` is ``match`` if each of them has it once and with the same count, else ``differs``.
+    """
+    reports = (
+        itemsets.select("items", "freq", F.lit(name).alias("method"))
+        for name, itemsets in results.items()
+    )
+    grouped = reduce(DataFrame.unionByName, reports).groupBy("items", F.size("items").alias("k"))
+    counts = [F.max(F.when(F.col("method") == name, F.col("freq"))) for name in results]
+    is_complete = (F.array_size(F.array_compact(F.array(*counts))) == len(results)) & (
+        F.count("*") == len(results)
+    )
+    status = F.when(is_complete & (F.min("freq") == F.max("freq")), "match").otherwise("differs")
+    named = (count.alias(f"freq_{name}") for name, count in zip(results, counts))
+    return grouped.agg(*named, status.alias("status"))
+
+
 def reconcile_reports(reported: DataFrame, left: str, right: str, by: Sequence[str]) -> DataFrame:
     """Diff what two values of ``miner`` reported, in whatever order they listed the items."""
     itemsets = reported.withColumn("items", item_set())

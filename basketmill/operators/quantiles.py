@@ -9,13 +9,16 @@ Unlike ``approxQuantile``, the answer does not depend on how rows are spread ove
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from basketmill.functions.literals import doubles
+from basketmill.plans.joins import join_lookup
 from basketmill.plans.sizing import local_frame
+from basketmill.plans.workspace import materialize
 
 # A cell is divided into this many, or into its distinct values once one task can sort those.
 FINE_CELLS = 1 << 14
@@ -23,6 +26,7 @@ SORTABLE_VALUES = 1 << 20
 
 # Rises with the value, in steps of 0.4%. Adding 750 makes the logarithm of any double positive.
 _COARSE_CELL = "coalesce(signum(value) * rint((ln(abs(value)) + 750) * 256), 0)"
+_PARENTS = "series int, n_values bigint, start bigint, held bigint, lowest double, highest double"
 
 
 class OrderStatistics(NamedTuple):
@@ -50,7 +54,7 @@ def order_statistics(
     cells = _coarse_cells(values)
     while True:
         unsettled = set()
-        for cell in _cells_holding(cells, ranks_sql):
+        for cell in _cells_holding(cells, ranks_sql).collect():
             sizes[cell.series] = cell.n_values
             value = _settled_value(cell, int(rel_error * cell.n_values))
             if value is None:
@@ -60,22 +64,41 @@ def order_statistics(
                 found[cell.series][cell.target] = value + 0.0
         if not unsettled:
             break
-        cells = _finer_cells(values, sorted(unsettled))
+        parents = local_frame(frame.sparkSession, sorted(unsettled), _PARENTS)
+        cells = _finer_cells(values.join(F.broadcast(parents), "series"))
     return {
         name: OrderStatistics(size, tuple(by_target[i] for i in sorted(by_target)))
         for name, size, by_target in zip(columns, sizes, found, strict=True)
     }
 
 
+def series_order_statistics(values: DataFrame, ranks_sql: str) -> DataFrame:
+    """``(series, target, value)``: exact order statistics of any number of series.
+
+    ``values`` has ``(series, value)``, and ``target`` is a place in ``ranks_sql``. The passes are
+    those of ``order_statistics``, but nothing is brought back.
+    """
+    values = values.where("value IS NOT NULL AND NOT isnan(value)")
+    value = "CASE WHEN low = high OR rank = below + 1 THEN low WHEN rank = below + size THEN high"
+    bounds = "below AS start", "size AS held", "low AS lowest", "high AS highest"
+    cells, found = _coarse_cells(values), []
+    while True:
+        hits = _cells_holding(cells, ranks_sql).selectExpr("*", f"{value} END + 0D AS value")
+        hits = materialize(hits)
+        found.append(hits.where("value IS NOT NULL").select("series", "target", "value"))
+        unsettled = hits.where("value IS NULL").selectExpr("series", "n_values", *bounds)
+        if unsettled.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        cells = _finer_cells(join_lookup(values, unsettled.distinct(), ["series"]))
+
+
 def _coarse_cells(values: DataFrame) -> DataFrame:
     cells = _summarize(values, ["series"], _COARSE_CELL)
     return cells.selectExpr("*", "sum(size) OVER (PARTITION BY series) AS n_values", "0L AS start")
 
 
-def _finer_cells(values: DataFrame, parents: list[tuple]) -> DataFrame:
-    """Divide the parent cells, of which there is at most one per column and position."""
-    schema = "series int, n_values bigint, start bigint, held bigint, lowest double, highest double"
-    inside = values.join(F.broadcast(local_frame(values.sparkSession, parents, schema)), "series")
+def _finer_cells(inside: DataFrame) -> DataFrame:
+    """Divide the parent cells that the values were joined to: at most one per series and rank."""
     step = f"rint((value - lowest) / (highest - lowest) * {FINE_CELLS})"
     return _summarize(
         inside.where("value >= lowest AND value <= highest"),
@@ -90,7 +113,7 @@ def _summarize(values: DataFrame, keys: list[str], cell_sql: str) -> DataFrame:
     )
 
 
-def _cells_holding(cells: DataFrame, ranks_sql: str) -> list[Row]:
+def _cells_holding(cells: DataFrame, ranks_sql: str) -> DataFrame:
     """The cell of each wanted rank, with the number of values ``below`` it."""
     upward = Window.partitionBy("series", "start").orderBy("low")
     return (
@@ -98,7 +121,6 @@ def _cells_holding(cells: DataFrame, ranks_sql: str) -> list[Row]:
         .selectExpr("*", "start + through - size AS below")
         .selectExpr("*", f"posexplode({ranks_sql}) AS (target, rank)")
         .where("rank > below AND rank <= below + size")
-        .collect()
     )
 
 

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketmill.functions.support import reaches
 from basketmill.operators.containment import PatternIndex
 from basketmill.operators.frequent import row_totals
 from basketmill.operators.levelwise import all_frequent_itemsets
 from basketmill.plans.joins import attach, join_measured
 from basketmill.plans.sizing import measure
+from basketmill.plans.workspace import materialize
 
 MIN_CONFIDENCE = 0.5
 
@@ -42,6 +44,39 @@ def association_rules(
     )
 
 
+def backtest_rules(
+    rules: DataFrame,
+    transactions: DataFrame,
+    min_sup: float,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """How each rule fares on other transactions, with true counts however small they are.
+
+    Beside its ``train_freq`` and ``train_confidence``, a rule gets the rows with its antecedent
+    (``test_matches``) and also its consequent (``test_freq``), their ratio, null without matches,
+    and whether it ``still_holds`` at the given support and confidence.
+    """
+    whole = "sort_array(array_append(antecedent, consequent)) AS whole"
+    rules = materialize(rules.selectExpr("antecedent", "consequent", whole, "freq", "confidence"))
+    patterns = rules.selectExpr("explode(array(antecedent, whole)) AS pattern").distinct()
+    hits = PatternIndex(patterns.selectExpr("pattern", "pattern AS entry")).hits(transactions)
+    counts = measure(hits.groupBy("entry").agg(F.sum("freq").alias("freq")))
+    for key, name in (("antecedent", "n_given"), ("whole", "n_both")):
+        rules = join_measured(rules, counts.renamed(**{key: "entry", name: "freq"}), [key], "left")
+    tested = attach(rules, row_totals(transactions), "m_rows").fillna(0, ["n_given", "n_both"])
+    is_confident = F.col("n_both") >= min_confidence * F.col("n_given")
+    return tested.withColumn("still_holds", reaches(min_sup, "n_both") & is_confident).selectExpr(
+        "antecedent",
+        "consequent",
+        "freq AS train_freq",
+        "confidence AS train_confidence",
+        "n_given AS test_matches",
+        "n_both AS test_freq",
+        "try_divide(n_both, n_given) AS test_confidence",
+        "still_holds",
+    )
+
+
 def suggest_items(transactions: DataFrame, rules: DataFrame, key: Sequence[str]) -> DataFrame:
     """``(*key, suggested)``: the consequents that a row lacks although it holds their antecedent.
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from basketmill.functions.support import MIN_SUP, checked_support, min_count
+from basketmill.functions.support import MIN_SUP, checked_support
 from basketmill.operators.counting import Layout, as_itemsets, count_itemsets
+from basketmill.operators.exact import exact_itemsets
 from basketmill.operators.frequent import stored_totals
 from basketmill.operators.quantiles import order_statistics
-from basketmill.operators.reports import count_by_size, rank_itemsets
+from basketmill.operators.reports import rank_itemsets
 from basketmill.plans.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -52,21 +53,17 @@ def exact_baseline(
 ) -> DataFrame:
     """Ground truth on the first ``n`` rows: totals and the top ten of items and of pairs.
 
-    Every occurrence is counted with plain ``explode`` and ``groupBy``, with neither pruning nor
-    matrix products, so the result is an independent check of the one-pass miner on encoded data.
+    Every occurrence counts, and is counted independently of the one-pass miner. The seconds that
+    items and pairs took are logged.
     """
     sample = materialize(first_n(transactions, order_by, n).select("items"))
-    m_rows = sample.count()
-    threshold = min_count(min_sup, m_rows)
-    counts = count_itemsets(sample, repeats=True, layout="sparse")
-    frequent = materialize(as_itemsets(counts).where(f"freq >= {threshold}"))
-    sizes = count_by_size(frequent).first()
+    frequent, (items, pairs) = exact_itemsets(sample, min_sup, repeats=True)
     return rank_itemsets(frequent, ["k"]).selectExpr(
         "*",
-        f"{m_rows}L AS m_rows",
-        f"{threshold}L AS min_count",
-        f"IF(k = 1, {sizes.n_items}L, {sizes.n_pairs}L) AS n_of_size",
-        f"{sizes.n_itemsets}L AS n_itemsets",
+        f"{items.m_rows}L AS m_rows",
+        f"{items.min_count}L AS min_count",
+        f"IF(k = 1, {items.n_itemsets}L, {pairs.n_itemsets}L) AS n_of_size",
+        f"{items.n_itemsets + pairs.n_itemsets}L AS n_itemsets",
     )
 
 

@@ -15,7 +15,7 @@ from basketmill.operators.frequent import frequent_itemsets
 from basketmill.operators.levelwise import all_frequent_itemsets
 from basketmill.operators.reports import top_itemsets
 from basketmill.plans.sizing import local_frame
-from basketmill.plans.workspace import materialize
+from basketmill.plans.workspace import materialize, scratch
 
 log = logging.getLogger(__name__)
 
@@ -76,12 +76,15 @@ def sweep(
     """Yield and log a run per support, lowest first, each as soon as it is finished.
 
     What is frequent at a higher support is frequent at the lowest, so the transactions are mined
-    only once. A run's ``time_sec`` is then that shared time plus the time of its own report. With
-    ``mine_each`` every support is mined from scratch, as a comparison of miners requires.
+    only once, and every run reports that time. This is true to a miner whose work does not depend
+    on the support, like the dense one-pass miner. With ``mine_each`` every support is mined and
+    timed by itself.
     """
     ordered = ordered_supports(supports)
     for group in [[min_sup] for min_sup in ordered] if mine_each else [ordered]:
-        for run in _mine_once(transactions, miner, group, top_n):
+        with scratch(transactions.sparkSession):
+            runs = _mine_once(transactions, miner, group, top_n)
+        for run in runs:
             log.info("%s", run.describe(run_name))
             yield run
 
@@ -111,16 +114,18 @@ def _totals(run: SupportRun, run_name: str) -> tuple:
 
 def _mine_once(
     transactions: DataFrame, miner: Miner, supports: list[float], top_n: int
-) -> Iterator[SupportRun]:
+) -> list[SupportRun]:
     started = time.perf_counter()
     m_rows = transactions.count()
-    mined = materialize(miner(transactions, supports[0]))
-    leaders = top_itemsets(mined, top_n).select("items", "freq").collect() if top_n else []
-    shared_seconds = time.perf_counter() - started
-    for min_sup in supports:
-        started = time.perf_counter()
-        threshold = min_count(min_sup, m_rows)
-        n_itemsets = mined.where(f"freq >= {threshold}").count()
-        top = [(items, freq) for items, freq in leaders if freq >= threshold]
-        seconds = shared_seconds + time.perf_counter() - started
-        yield SupportRun(min_sup, m_rows, threshold, n_itemsets, seconds, top)
+    thresholds = [min_count(min_sup, m_rows) for min_sup in supports]
+    mined, leaders = miner(transactions, supports[0]), []
+    if top_n:
+        mined = materialize(mined)
+        leaders = top_itemsets(mined, top_n).select("items", "freq").collect()
+    [totals] = mined.selectExpr(*(f"count_if(freq >= {count})" for count in thresholds)).collect()
+    seconds = time.perf_counter() - started
+    tops = ([tuple(row) for row in leaders if row.freq >= count] for count in thresholds)
+    return [
+        SupportRun(min_sup, m_rows, threshold, n_itemsets, seconds, top)
+        for min_sup, threshold, n_itemsets, top in zip(supports, thresholds, totals, tops)
+    ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketmill.functions.support import MIN_SUP
 from basketmill.jobs.incremental import WeeklyCuts
-from basketmill.operators import bin_analysis
+from basketmill.operators import bin_analysis, entropy_bins
 from basketmill.operators.binning import REL_ERROR, fit_bins, select_features, vector_features
 from basketmill.operators.contrast import label_contrast
 from basketmill.operators.counting import as_itemsets
@@ -56,6 +56,12 @@ def collision_bin_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return bins.assign(spread(collisions), keep=["row_no"])
 
 
+def label_aware_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bins of each collision feature that end where the share of signal changes."""
+    collisions = read_table(spark, data_dir, "collisions")
+    return entropy_bins.label_aware_bins(collisions, COLLISION_FEATURES, "label")
+
+
 def product_bin_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mostly zero product counts fall into bins, under both ways of labelling ties."""
     histogram = bin_analysis.bin_histogram(*binned_products(spark, data_dir))

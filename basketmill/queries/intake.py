@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from basketmill.functions.support import MIN_SUP
 from basketmill.jobs.ingest import ingest_features, ingest_summaries, validate_transactions
+from basketmill.jobs.prepare import prepare_files
 from basketmill.operators import compaction
 from basketmill.operators.reports import profile
 from basketmill.operators.sampling import first_n
 from basketmill.plans.workspace import new_folder
 from basketmill.queries.tables import COLLISION_FEATURES
 from basketmill.sources.raw_lines import infer_column_types
-from basketmill.sources.tables import read_table, write_transactions
+from basketmill.sources.tables import read_table, table_path, write_transactions
+
+NOT_FEATURES = ("label", "id", "target")
 
 
 def feature_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +24,7 @@ def feature_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "feature-ingest")
     columns = ["label", *COLLISION_FEATURES]
     lines = read_table(spark, data_dir, "feature_lines")
-    typed, faulty = ingest_features(lines, columns, f"{folder}/table", f"{folder}/quarantine")
+    typed, faulty = ingest_features(lines, columns, folder)
     both = typed.withColumn("status", F.lit("ok")).unionByName(faulty, allowMissingColumns=True)
     return both.select("file_id", "line_no", "status", *columns)
 
@@ -29,7 +32,13 @@ def feature_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each raw feature file, and whether it would become a feature."""
     lines = read_table(spark, data_dir, "feature_lines")
-    return infer_column_types(lines, exclude=["label", "id", "target"])
+    return infer_column_types(lines, NOT_FEATURES)
+
+
+def prepare_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the raw feature files as transactions, each file binned by its own deciles."""
+    lines_path = table_path(data_dir, "feature_lines")
+    return prepare_files(spark, lines_path, new_folder(spark, "raw-transactions"), NOT_FEATURES)
 
 
 def summary_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +51,7 @@ def transaction_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collision transactions that lack exactly one valid token per feature, and why."""
     folder = new_folder(spark, "validation")
     transactions = read_table(spark, data_dir, "collision_transactions")
-    _, faulty = validate_transactions(
-        transactions, COLLISION_FEATURES, f"{folder}/sound", f"{folder}/quarantine"
-    )
+    _, faulty = validate_transactions(transactions, COLLISION_FEATURES, folder)
     return faulty.selectExpr("tid", "array_size(items) AS n_items", "reason")
 
 

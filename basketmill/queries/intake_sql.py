@@ -123,3 +123,28 @@ reduced AS (
   WHERE freq >= {threshold(0.005)} GROUP BY rid)
 SELECT coalesce(kept, []) AS items, count(*) AS weight
 FROM tx LEFT JOIN reduced USING (rid) GROUP BY 1"""
+
+PREPARE_RAW_FILES = f"""
+WITH {_split_lines("feature_lines")},
+records AS (SELECT * FROM body WHERE len(fields) = len(names) AND fields != names),
+texts AS (
+  SELECT file_id, line_no, generate_subscripts(fields, 1) AS position, unnest(names) AS name,
+         nullif(unnest(fields), '') AS text
+  FROM records),
+features AS (
+  SELECT file_id, position FROM texts WHERE name NOT IN ('label', 'id', 'target')
+  GROUP BY ALL HAVING bool_and(regexp_full_match(text, {_NUMBER}))),
+cells AS (
+  SELECT *, TRY_CAST(text AS DOUBLE) + 0.0 AS v FROM texts JOIN features USING (file_id, position)),
+ranked AS (
+  SELECT file_id, position, v, count(*) OVER (PARTITION BY file_id, position) AS n,
+         row_number() OVER (PARTITION BY file_id, position ORDER BY v) AS place
+  FROM cells WHERE NOT isnan(v)),
+edges AS (
+  SELECT DISTINCT file_id, position, v AS cut
+  FROM ranked, range(1, 10) t(i) WHERE place = (i * n + 9) // 10),
+tokens AS (
+  SELECT file_id, line_no, position, name || '_q' || count(*) FILTER (v > cut) AS item
+  FROM cells LEFT JOIN edges USING (file_id, position) GROUP BY file_id, line_no, position, name)
+SELECT file_id, line_no, coalesce(list(item ORDER BY position) FILTER (item NOTNULL), []) AS items
+FROM records LEFT JOIN tokens USING (file_id, line_no) GROUP BY file_id, line_no"""

@@ -1,10 +1,14 @@
 """Itemsets beyond pairs, and the rules that follow from them."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketmill.functions.support import MIN_SUP
 from basketmill.operators import condensed, fpgrowth, rules, top_search
 from basketmill.operators.levelwise import all_frequent_itemsets
+from basketmill.operators.utility import high_utility_itemsets
+from basketmill.plans.joins import join_lookup
 from basketmill.plans.partitioning import spread
 from basketmill.queries.tables import TRAINING_ENDS, binned_lines
 from basketmill.sources.tables import read_table
@@ -61,3 +65,27 @@ def rule_basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     learnt = rules.association_rules(baskets.where(f"sent_at < {TRAINING_ENDS}"), MIN_SUP)
     later = baskets.where(f"sent_at >= {TRAINING_ENDS}")
     return rules.suggest_items(later, learnt, ["tid", "revision"])
+
+
+def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules learnt before March, and whether each still holds on the baskets sent since."""
+    baskets = read_table(spark, data_dir, "baskets")
+    learnt = rules.association_rules(baskets.where(f"sent_at < {TRAINING_ENDS}"), MIN_SUP)
+    return rules.backtest_rules(learnt, baskets.where(f"sent_at >= {TRAINING_ENDS}"), MIN_SUP)
+
+
+def high_revenue_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of brands that bring a thousandth of all revenue in the orders that hold them.
+
+    Prices are rounded to cents; one that is null, negative or not finite counts as nothing.
+    """
+    is_usable = "l_extendedprice > 0 AND l_extendedprice < double('Infinity')"
+    lines = read_table(spark, data_dir, "lineitem").selectExpr(
+        "l_orderkey AS tid",
+        "l_partkey AS part",
+        f"IF({is_usable}, bigint(round(double(l_extendedprice) * 100)), 0) AS utility",
+    )
+    brands = read_table(spark, data_dir, "part").selectExpr("p_partkey AS part", "p_brand AS item")
+    branded = join_lookup(lines, brands, ["part"], "left")
+    found = high_utility_itemsets(branded, Fraction(1, 1000))
+    return found.withColumnRenamed("utility", "revenue_cents")

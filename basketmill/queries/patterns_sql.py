@@ -50,3 +50,34 @@ fired AS (
   WHERE list_has_all(items, antecedent) AND NOT list_contains(items, consequent))
 SELECT tid, revision, list_sort(list_distinct(list(consequent))) AS suggested
 FROM later LEFT JOIN fired USING (tid, revision) GROUP BY tid, revision"""
+
+RULE_BACKTEST = f"""
+WITH RECURSIVE {transactions("baskets WHERE sent_at < '2025-03-01'")}, {any_size(0.005)}, {_RULES},
+later AS (SELECT items FROM baskets WHERE sent_at >= '2025-03-01'),
+matched AS (
+  SELECT antecedent, consequent, list_contains(items, consequent) AS is_hit
+  FROM (SELECT *, unnest(list_distinct(items)) AS item FROM later)
+  JOIN rules ON item = antecedent[1] WHERE list_has_all(items, antecedent)),
+tested AS (
+  SELECT antecedent, consequent, freq AS train_freq, confidence AS train_confidence,
+         count(is_hit) AS test_matches, count(*) FILTER (is_hit) AS test_freq
+  FROM rules LEFT JOIN matched USING (antecedent, consequent) GROUP BY ALL)
+SELECT *, test_freq / nullif(test_matches, 0) AS test_confidence,
+       2 * test_freq >= test_matches AND test_freq > 0
+       AND test_freq >= ceil(0.005::DOUBLE * (SELECT count(*) FROM later)) AS still_holds
+FROM tested"""
+
+HIGH_REVENUE_ITEMSETS = """
+WITH RECURSIVE lines AS (
+  SELECT l_orderkey, p_brand,
+         sum(CASE WHEN isfinite(l_extendedprice) AND l_extendedprice > 0
+                  THEN round(l_extendedprice::DOUBLE * 100) ELSE 0 END::BIGINT) AS cents
+  FROM lineitem LEFT JOIN part ON l_partkey = p_partkey GROUP BY ALL),
+subsets AS (
+  SELECT l_orderkey, [p_brand] AS items, cents FROM lines WHERE p_brand IS NOT NULL
+  UNION ALL
+  SELECT l_orderkey, list_append(items, p_brand), subsets.cents + lines.cents
+  FROM subsets JOIN lines USING (l_orderkey) WHERE p_brand > items[-1])
+SELECT items, len(items)::INT AS k, count(*) AS freq, sum(cents)::BIGINT AS revenue_cents
+FROM subsets GROUP BY items
+HAVING sum(cents) > 0 AND 1000 * sum(cents) >= (SELECT sum(cents) FROM lines)"""

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from basketmill.functions.schemas import require_columns
 from basketmill.functions.support import MIN_SUP
 from basketmill.jobs import sweeps
+from basketmill.jobs.agreement import check_agreement
 from basketmill.jobs.resumable import resumable_sweep
-from basketmill.jobs.timing import scaling_study, timing_study
+from basketmill.jobs.timing import timing_study
 from basketmill.operators import comparison
 from basketmill.operators.latest import latest_runs
-from basketmill.operators.sweep import choose_miner, summary_table, sweep, top_table
+from basketmill.operators.sweep import choose_miner, summary_table, top_table
 from basketmill.plans.partitioning import spread
 from basketmill.plans.workspace import new_folder
 from basketmill.queries.tables import binned_lines, encoded_paths
-from basketmill.sources.summaries import read_summary
-from basketmill.sources.tables import read_table, table_path
+from basketmill.sources.tables import read_table, table_path, write_transactions
 
 _TOTALS = ("min_sup", "m_rows", "min_count", "n_itemsets")
 
@@ -63,9 +63,12 @@ def baseline_support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fpgrowth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """FP-Growth's totals, up to pairs, on the binned order lines at five supports."""
+    """FP-Growth's totals, up to pairs, on the binned order lines at five supports, saved as CSV."""
+    folder = new_folder(spark, "fpgrowth-sweep")
     lines, bins = binned_lines(spark, data_dir)
-    runs = sweep(bins.encode(spread(lines)), choose_miner("fpgrowth"), run_name="lines")
+    paths = {"lines": f"{folder}/transactions"}
+    write_transactions(bins.encode(spread(lines)), paths["lines"])
+    runs = sweeps.baseline_sweep(spark, "lines", paths, folder, miner="fpgrowth")
     return summary_table(spark, runs).select(*_TOTALS)
 
 
@@ -88,17 +91,26 @@ def miner_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.diff_itemsets(left, right)
 
 
+def three_way_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basket counts of the one-pass miner, the baseline miner and a plain count, compared."""
+    return check_agreement(spark, table_path(data_dir, "baskets"), new_folder(spark, "agreement"))
+
+
+def fpgrowth_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``three_way_agreement`` with MLlib's FP-Growth as the baseline: an outside check."""
+    folder = new_folder(spark, "agreement")
+    return check_agreement(spark, table_path(data_dir, "baskets"), folder, miner="fpgrowth")
+
+
 def miner_timing_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured seconds of both miners on both encoded data sets at every support."""
     return timing_study(spark, encoded_paths(data_dir), new_folder(spark, "timing-study"))
 
 
-def core_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measured seconds of the one-pass miner on a quarter, a half and all of the cores."""
-    summary = f"{new_folder(spark, 'scaling-study')}/summary.csv"
-    cores = [max(1, spark.sparkContext.defaultParallelism // share) for share in (4, 2, 1)]
-    scaling_study(spark, encoded_paths(data_dir)["collisions"], summary, cores)
-    return read_summary(spark, summary).select("cores", *_TOTALS, "time_sec")
+def speedup_from_saved_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both miners' totals and times on the collisions, as read back from their saved summaries."""
+    folder = new_folder(spark, "saved-sweeps")
+    return sweeps.compare_miners(spark, encoded_paths(data_dir)["collisions"], folder)
 
 
 def itemset_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

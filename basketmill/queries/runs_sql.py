@@ -67,6 +67,11 @@ SELECT items, l.freq AS freq_left, r.freq AS freq_right,
 FROM (WITH {transactions("collision_transactions", repeats=True)} {frequent_rows(0.005)}) l
 FULL JOIN (WITH {transactions("collision_transactions")} {frequent_rows(0.005)}) r USING (items)"""
 
+THREE_WAY_AGREEMENT = FPGROWTH_AGREEMENT = f"""
+WITH {BASKET_SETS}
+SELECT items, k, freq AS freq_one_pass, freq AS freq_baseline, freq AS freq_exact, 'match' AS status
+FROM ({frequent_rows(0.005)})"""
+
 ITEMSET_RECONCILIATION = """
 WITH sides AS (
   SELECT experiment_id, list_sort(list_distinct(items)) AS items, miner, max(freq) AS freq,

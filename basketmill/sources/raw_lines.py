@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketmill.functions.literals import among_sql, constant, quoted, string_sql
 from basketmill.plans.joins import join_lookup, join_measured
 from basketmill.plans.partitioning import spread
-from basketmill.plans.sizing import measure
+from basketmill.plans.sizing import Measured, measure
 from basketmill.sources.summaries import REQUIRED_COLUMNS, SUMMARY_COLUMNS
 
 NUMBER = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)\z"
@@ -105,6 +105,24 @@ def infer_column_types(lines: DataFrame, exclude: Iterable[str]) -> DataFrame:
     )
 
 
+def parse_records(lines: DataFrame, headers: Measured) -> DataFrame:
+    """``(file_id, line_no, numbers, is_text)`` for the lines as wide as their header but unlike it.
+
+    Per field, ``numbers`` has its value or null, and ``is_text`` whether it holds something else.
+    """
+    body = _split_body(join_measured(spread(lines), headers, ["file_id"]))
+    is_record = "size(fields) = width AND fields != names"
+    numbers = F.transform("record", lambda field: F.when(field.rlike(NUMBER), field.cast("double")))
+    is_text = "zip_with(record, numbers, (field, number) -> field != '' AND number IS NULL)"
+    # A filter would be pushed below the split and repeat it; a generator is not.
+    return (
+        body.selectExpr("*", f"explode_outer(array(IF({is_record}, fields, NULL))) AS record")
+        .where("record IS NOT NULL")
+        .withColumn("numbers", numbers)
+        .selectExpr("file_id", "line_no", "numbers", f"{is_text} AS is_text")
+    )
+
+
 def summary_headers(lines: DataFrame) -> DataFrame:
     """Each file's header, the place of each summary column and the required ones ``missing``."""
     places = []

@@ -8,9 +8,8 @@ from basketmill.functions.literals import quoted
 from basketmill.operators.sweep import SupportRun, summary_table
 from basketmill.sources import files
 
-# The CSV headers of a run summary, a scaling summary and a tagged run table.
+# The CSV headers of a run summary and of a tagged run table.
 SUMMARY_HEADER = "minSup,m_rows,minCount,freq_itemsets_k<=2,time_sec"
-SCALING_HEADER = "cores,m_rows,minSup,minCount,freq_itemsets_k<=2,time_sec"
 TAGGED_HEADER = "frequent_itemsets,m,min_count,min_sup,tag,time_sec"
 
 # Each summary column with its type and the names that it goes by in those files.
@@ -37,15 +36,6 @@ def write_summary(
     _write_csv(spark, SUMMARY_HEADER, sorted(rows), path)
 
 
-def write_scaling_summary(spark: SparkSession, by_cores: dict[int, SupportRun], path: str) -> None:
-    """Write one CSV file with a row per core count."""
-    rows = [
-        (cores, run.m_rows, run.min_sup, run.min_count, run.n_itemsets, _seconds(run, 6))
-        for cores, run in by_cores.items()
-    ]
-    _write_csv(spark, SCALING_HEADER, sorted(rows), path)
-
-
 def write_tagged_runs(
     spark: SparkSession, runs: Iterable[SupportRun], run_name: str, folder: str
 ) -> DataFrame:
@@ -63,7 +53,7 @@ def write_tagged_runs(
 def read_summary(
     spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS
 ) -> DataFrame:
-    """Read a summary of any of the three layouts under the names of ``SUMMARY_COLUMNS``.
+    """Read a plain, tagged or core-scaling summary under the names of ``SUMMARY_COLUMNS``.
 
     Raises if the file or a required column is missing. A value that does not parse becomes null.
     """

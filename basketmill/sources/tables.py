@@ -45,8 +45,10 @@ def write_transactions(transactions: DataFrame, path: str) -> DataFrame:
     return write_table(transactions, path)
 
 
-def write_table(frame: DataFrame, path: str, **options) -> DataFrame:
+def write_table(
+    frame: DataFrame, path: str, partition_by: list[str] | None = None, **options
+) -> DataFrame:
     """Write Snappy Parquet, replacing earlier output, and return the stored table."""
     files.require_replaceable(frame.sparkSession, path)
-    frame.write.options(**options).parquet(path, mode="overwrite", compression="snappy")
+    frame.write.options(**options).parquet(path, "overwrite", partition_by, "snappy")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

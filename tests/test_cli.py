@@ -16,10 +16,12 @@ COMMANDS = [
     "compare one other",
     "study in out",
     "timing in out",
-    "scaling in out",
-    "ingest-features in out bad x y",
+    "speedup in out",
+    "agree in out",
+    "prepare-files in out",
+    "ingest-features in out x y",
     "ingest-summaries in out report",
-    "validate in cuts out bad",
+    "validate in cuts out",
     "count in out",
     "from-counts in",
     "merge-load in out 2025-01-01",

@@ -1,9 +1,11 @@
 """The damaged files and tokens in this module are made up for the tests."""
 
 from basketmill.jobs.ingest import ingest_features, ingest_summaries, validate_transactions
+from basketmill.jobs.prepare import prepare_files
 from basketmill.operators.assembly import assemble_transactions
 from basketmill.plans.sizing import local_frame
 from basketmill.sources.raw_lines import infer_column_types
+from basketmill.sources.tables import read_transactions
 from tests.helpers import INF, rows_of, transactions
 
 
@@ -20,7 +22,7 @@ def test_feature_lines_are_read_by_their_own_header(spark, tmp_path, either_path
         ["x,y,x", "1,2,3"],
         ["x,y"],
     )
-    typed, faulty = ingest_features(lines, ["x", "y"], str(tmp_path / "a"), str(tmp_path / "b"))
+    typed, faulty = ingest_features(lines, ["x", "y"], str(tmp_path))
     assert rows_of(typed) == [(0, 6, 100.0, -INF), (0, 7, 0.5, None), (1, 6, 2.0, 1.0)]
     assert rows_of(faulty) == [
         (0, 8, None, "blank"),
@@ -68,11 +70,40 @@ def test_validation_gives_the_first_reason_and_leaves_rows_unchanged(spark, tmp_
         "missing_feature": ["f10_q3"],
     }
     rows = transactions(spark, [*faults.values(), ["f10_q9", "f1_q0"]])
-    sound, faulty = validate_transactions(rows, ["f1", "f10"], f"{tmp_path}/a", f"{tmp_path}/b")
+    sound, faulty = validate_transactions(rows, ["f1", "f10"], str(tmp_path))
     assert rows_of(sound) == [(6, ["f10_q9", "f1_q0"])]
     assert rows_of(faulty) == [(i, items, why) for i, (why, items) in enumerate(faults.items())]
 
 
+def test_validation_writes_once_and_replaces_its_earlier_output(spark, tmp_path, monkeypatch):
+    rows = transactions(spark, [["f_q1"], ["junk"]])
+    monkeypatch.setattr(type(rows), "checkpoint", None)
+    validate_transactions(rows, ["f"], str(tmp_path))
+    sound, faulty = validate_transactions(rows.where("tid = 0"), ["f"], str(tmp_path))
+    assert (sound.count(), faulty.count()) == (1, 0)
+    assert rows_of(read_transactions(spark, f"{tmp_path}/outcome=accepted")) == [(["f_q1"],)]
+
+
+def test_each_raw_file_is_binned_by_its_own_columns_and_cuts(spark, tmp_path):
+    close = ["1000.3", "1000.1", "1000.2", "1000.5", "1000.4"]
+    lines = lines_of(
+        spark,
+        ["id,x,note,y,z", "1,-0.0,a,NaN,", "2,0,3,,", "id,x,note,y,z", "3,Infinity,4,NaN,", "4,5"],
+        ["x,x", *(f"{value},7" for value in close)],
+        ["label,word", "1,a"],
+        ["only,a,header"],
+    )
+    lines.write.parquet(f"{tmp_path}/lines")
+    stored = prepare_files(spark, f"{tmp_path}/lines", f"{tmp_path}/out", ["id", "label"], n_bins=2)
+    assert rows_of(stored) == [
+        (0, 6, ["x_q0", "y_q0"]),
+        (0, 7, ["x_q0", "y_q0"]),
+        (0, 9, ["x_q1", "y_q0"]),
+        *((1, 6 + i, [f"x_q{label}", "x_q0"]) for i, label in enumerate([0, 0, 0, 1, 1])),
+        (2, 6, []),
+    ]
+
+
 def test_an_order_of_unknown_parts_is_an_empty_transaction(spark):
     lines = local_frame(spark, [(1, 5), (1, 5), (1, 6), (2, None), (2, 9)], "tid int, part int")
     catalog = local_frame(spark, [(5, "tea"), (6, None)], "part int, item string")

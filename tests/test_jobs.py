@@ -1,3 +1,4 @@
+import json
 import logging
 import time
 from pathlib import Path
@@ -5,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from basketmill import choose_miner, sweep
-from basketmill.jobs import resumable, study, sweeps, timing
+from basketmill.jobs import agreement, resumable, study, sweeps, timing
 from basketmill.jobs.prepare import prepare_transactions
-from basketmill.queries.runs import core_scaling_study, miner_timing_study
+from basketmill.jobs.progress import Progress
+from basketmill.queries.runs import miner_timing_study
 from basketmill.queries.tables import encoded_paths
 from basketmill.sources.summaries import read_summary
 from tests.helpers import BASKETS, brute_frequent, counts_of, random_baskets, rows_of, transactions
@@ -102,6 +104,7 @@ def test_a_stopped_sweep_finishes_only_what_is_missing(spark, stored, tmp_path,
     before = (tmp_path / "summary.csv").read_text()
     assert saved_totals(spark, tmp_path / "summary.csv") == TOTALS[:1]
 
+    monkeypatch.setattr(resumable, "choose_miner", lambda *_: lambda *_: pytest.fail("mined again"))
     runs = resumable.resumable_sweep(spark, stored, str(tmp_path), SUPPORTS)
     assert saved_totals(spark, tmp_path / "summary.csv") == TOTALS
     assert (tmp_path / "summary.csv").read_text().startswith(before)
@@ -156,7 +159,7 @@ def test_the_timing_study_records_failures_and_goes_on(spark, stored, tmp_path):
         ("broken", "failed", None, True),
         ("one_pass", "ok", 6, None),
     ]
-    slow = {"slow": lambda rows, _: rows.mapInArrow(dawdle, rows.schema)}
+    slow = {"slow": lambda rows, _: rows.selectExpr("1L AS freq").mapInArrow(dawdle, "freq long")}
     run = timing.timing_study(spark, {"shop": stored}, f"{tmp_path}/b", [0.25], slow, 0.5).first()
     assert run.status == "timeout" and run.time_sec < 60
 
@@ -170,13 +173,100 @@ def test_timed_runs_find_what_brute_force_does(spark, tmp_path):
     for run in timed:
         truth = brute_frequent(datasets[run.dataset], run.min_sup, repeats=run.miner == "one_pass")
         assert (run.status, run.n_itemsets) == ("ok", len(truth)) and run.time_sec > 0
-    scaled = {run.n_itemsets for run in core_scaling_study(spark, str(tmp_path)).collect()}
-    assert scaled == {len(brute_frequent(datasets["collisions"], 0.005, repeats=True))}
 
 
-def test_the_scaling_study_reports_the_cores_it_could_use(spark, stored, tmp_path):
-    path = str(tmp_path / "scaling.csv")
-    timing.scaling_study(spark, stored, path, [1, 10_000], 0.25)
-    cores = sorted({1, spark.sparkContext.defaultParallelism})
-    saved = read_summary(spark, path).select("cores", "n_itemsets")
-    assert rows_of(saved) == [(n, 6) for n in cores]
+def test_a_stopped_timing_study_keeps_its_finished_runs(spark, stored, tmp_path):
+    calls = []
+
+    def miner(rows, min_sup):
+        calls.append(min_sup)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        return rows.selectExpr("items", "4L AS freq")
+
+    arguments = spark, {"shop": stored}, str(tmp_path), SUPPORTS, {"stub": miner}
+    with pytest.raises(KeyboardInterrupt):
+        timing.timing_study(*arguments)
+    runs = timing.timing_study(*arguments)
+    assert rows_of(runs.select("min_sup", "n_itemsets")) == [(0.25, 8), (0.4, 8), (1.0, 0)]
+    warm_up = SUPPORTS[-1]
+    assert calls == [warm_up, 0.25, 0.4, warm_up, 0.4, 1.0]
+
+
+def test_each_support_is_timed_by_itself_and_compared_as_saved(
+    spark, stored, tmp_path, monkeypatch
+):
+    """A made-up clock advances only inside the miners, by a time that depends on the support."""
+    clock = [0.0]
+
+    def choose(name, *_, **__):
+        def miner(rows, min_sup):
+            clock[0] += 2 if name == "one_pass" else 10 / min_sup
+            return rows.selectExpr("items", "2L AS freq")
+
+        return miner
+
+    monkeypatch.setattr(sweeps, "choose_miner", choose)
+    monkeypatch.setattr(time, "perf_counter", lambda: clock[0])
+    assert rows_of(sweeps.compare_miners(spark, stored, str(tmp_path), SUPPORTS)) == [
+        (0.25, 8, 2, 8, 8, 2.0, 40.0, 20.0),
+        (0.4, 8, 4, 0, 0, 2.0, 25.0, 12.5),
+        (1.0, 8, 8, 0, 0, 2.0, 10.0, 5.0),
+    ]
+    assert (tmp_path / "baseline.csv").read_text().splitlines()[1] == "0.25,8,2,8,40.0"
+
+
+def test_a_comparison_names_a_missing_file_or_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("minSup,time_sec\n0.1,2\n")
+    with pytest.raises(FileNotFoundError, match="b.csv"):
+        sweeps.compare_summaries(spark, f"{tmp_path}/a.csv", f"{tmp_path}/b.csv")
+    (tmp_path / "b.csv").write_text("minSup,minCount\n0.1,2\n")
+    with pytest.raises(ValueError, match="b.csv lacks the columns .'time_sec'"):
+        sweeps.compare_summaries(spark, f"{tmp_path}/a.csv", f"{tmp_path}/b.csv")
+
+
+def test_planted_faults_of_one_method_show_as_differences(spark, stored, tmp_path, monkeypatch):
+    faulty = spark.sql("VALUES (array('a'), 6L), (array('c'), 3L), (array('x'), 9L)")
+    monkeypatch.setattr(agreement, "frequent_itemsets", lambda *_: faulty.toDF("items", "freq"))
+    compared = agreement.check_agreement(spark, stored, str(tmp_path), 0.3)
+    assert rows_of(compared.where("k = 1")) == [
+        (["a"], 1, 6, 5, 5, "differs"),
+        (["b"], 1, None, 4, 4, "differs"),
+        (["c"], 1, 3, 3, 3, "match"),
+        (["x"], 1, 9, None, None, "differs"),
+    ]
+    assert saved_totals(spark, tmp_path / "baseline.csv") == [(0.3, 8, 3, 5)]
+    tallies = json.loads((tmp_path / "exact.json").read_text())
+    assert [(t["k"], t["n_itemsets"], t["time_sec"] > 0) for t in tallies] == [(1, 3, 1), (2, 2, 1)]
+
+
+def test_a_failed_check_fails_again_on_the_next_run(spark, feature_csv, tmp_path, monkeypatch):
+    def reject(*_):
+        raise study.CountMismatchError
+
+    arguments = spark, feature_csv, f"{tmp_path}/study", ["id"], [0.5]
+    study.run_study(*arguments)
+    first_summary = (tmp_path / "study" / "summary.csv").read_text()
+    (tmp_path / "study" / "itemsets" / "_SUCCESS").unlink()
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(study.CountMismatchError):
+            patch.setattr(study, "check_counts", reject)
+            study.run_study(*arguments)
+    study.run_study(*arguments)
+    assert (tmp_path / "study" / "summary.csv").read_text() != first_summary
+
+
+def test_a_change_of_the_same_size_inside_an_input_folder_is_refused(spark, tmp_path):
+    (tmp_path / "in" / "day").mkdir(parents=True)
+    (tmp_path / "in" / "day" / "a.csv").write_text("x\n1\n")
+    for _ in range(2):
+        Progress(spark, f"{tmp_path}/out", f"{tmp_path}/in")
+    (tmp_path / "in" / "day" / "a.csv").write_text("x\n2\n")
+    with pytest.raises(ValueError, match="another output folder"):
+        Progress(spark, f"{tmp_path}/out", f"{tmp_path}/in")
+
+
+def test_inference_takes_nan_infinity_and_empty_fields_for_numbers(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("x,void,word\nNaN,,a\nInfinity,,1\n,,\n-Infinity,,\n1e1,,\n")
+    encoded = prepare_transactions(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out")
+    assert rows_of(encoded) == [([f"x_q{label}", "void_q0"],) for label in (0, 0, 1, 2, 3)]

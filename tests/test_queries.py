@@ -27,3 +27,14 @@ STATEMENTS = {
 def test_query_matches_its_statement(spark, tables, name):
     data_dir = tables("sf0.001")
     assert_matches_sql(catalog()[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
+def test_saved_sweeps_hold_the_totals_of_both_miners(spark, tables):
+    data_dir = tables("sf0.001")
+    compared = catalog()["speedup_from_saved_sweeps"](spark, data_dir)
+    assert compared.where("speedup = time_baseline / time_one_pass").count() == 5
+    totals = compared.selectExpr("min_sup", "m_rows", "min_count", "n_one_pass AS n_itemsets")
+    assert_matches_sql(totals, runs_sql.COLLISION_SWEEP_SUMMARY, data_dir)
+    baseline = f"FROM ({runs_sql.BASELINE_SUPPORT_SWEEP}) WHERE dataset = 'collisions'"
+    expected = f"SELECT min_sup, n_itemsets AS n_baseline {baseline}"
+    assert_matches_sql(compared.select("min_sup", "n_baseline"), expected, data_dir)
