@@ -39,6 +39,7 @@ THRESHOLD = 0.5
 STEM_LETTERS = (4, 5, 6, 7)
 
 _STEM_MARK = "-"
+_FAMILY_WORDS = 5
 _SHORT_TEXT_WORDS = 50
 
 
@@ -47,15 +48,25 @@ class ChainSettings:
     """Bounds and constants of training.
 
     At most ``max_examples`` labelled rows are used, and at most ``max_terms`` words and stems. A
-    term enters a model if its share among positive rows is ``min_z`` standard errors too high.
+    term enters a model if it multiplies the odds of a positive row by more than ``min_lift``, with
+    a margin of ``min_z`` standard errors.
     """
 
     max_examples: int = 40_000
     max_terms: int = 2_000
-    min_z: float = 4.0
+    min_lift: float = 3.0
+    min_z: float = 1.0
     n_folds: int = 4
     penalty: float = 0.3
 
+    def margin(self, n, n_positive, rate: float):
+        """The margin of a term in ``n`` rows, where ``rate`` are positive; for columns or arrays.
+
+        One positive is held back, so that a term seen once or twice cannot stand out by luck.
+        """
+        bar = self.min_lift * rate / (self.min_lift * rate + 1 - rate)
+        return (n_positive - 1 - n * bar) / ((n + 1) * bar * (1 - bar)) ** 0.5
+
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -105,18 +116,24 @@ def train_chain(
 ) -> ClassifierChain:
     """Fit a chain on ``text`` and one 0/1 column per category, in the order given.
 
-    A row does not count for a category in which its label is null. Repeated rows count once, and
-    equal texts share a fold. A category without positive rows gets a probability near zero.
+    A row does not count for a category in which its label is null. Copies and most near copies
+    share a fold, and count once if their labels agree, as every word of a much-copied toxic text
+    would otherwise look toxic. A category without positive rows gets a probability near zero.
     """
     require_columns(examples, ["text", *categories], "the training table")
     flags = F.array(*(F.col(name).cast("boolean").cast("double") for name in categories))
-    rows = store(examples.select(whole_text(), flags.alias("labels")).distinct(), "examples")
-    keyed = rows.selectExpr("*", "xxhash64(text, to_json(labels)) AS place")
+    rows = (
+        examples.select(whole_text(), flags.alias("labels"))
+        .mapInArrow(_family_batches, "text string, labels array<double>, family bigint")
+        .groupBy("family", "labels")
+        .agg(F.min("text").alias("text"))
+    )
+    keyed = store(rows, "examples").selectExpr("*", "xxhash64(family, to_json(labels)) AS place")
     last = keyed.orderBy("place").limit(settings.max_examples).agg(F.max("place")).first()[0]
     sample = keyed.where(F.col("place") <= last).selectExpr(
         "text",
         "labels",
-        f"pmod(xxhash64(text), {settings.n_folds}) AS fold",
+        f"pmod(xxhash64(family), {settings.n_folds}) AS fold",
         "array_max(labels) <=> 1 AS is_positive",
     )
     terms = _telling_terms(sample, settings)
@@ -166,7 +183,7 @@ def _telling_terms(sample: DataFrame, settings: ChainSettings) -> list[str]:
         sample.select("text", "is_positive")
         .mapInArrow(_presence_batches, "term string, n bigint, n_positive bigint")
         .groupBy("term")
-        .agg(_z_score(F.sum("n"), F.sum("n_positive"), rate).alias("z"))
+        .agg(settings.margin(F.sum("n"), F.sum("n_positive"), rate).alias("z"))
         .where(F.col("z") >= settings.min_z)
         .orderBy(F.desc("z"), "term")
         .limit(settings.max_terms)
@@ -174,14 +191,6 @@ def _telling_terms(sample: DataFrame, settings: ChainSettings) -> list[str]:
     return [row.term for row in strongest.collect()]
 
 
-def _z_score(n, n_positive, rate: float):
-    """How many standard errors ``n_positive`` of ``n`` is above ``rate``; for columns or arrays.
-
-    One positive is held back, so that a term seen once or twice cannot stand out by luck.
-    """
-    return (n_positive - 1 - n * rate) / ((n + 1) * rate * (1 - rate)) ** 0.5
-
-
 def _fit_links(
     table: pa.Table, terms: list[str], categories: Sequence[str], settings: ChainSettings
 ) -> list[np.ndarray]:
@@ -223,7 +232,7 @@ def _fit_link(
         for chosen in (is_used, is_positive)
     )
     odds_ratio = (n_positive + rate) / (n - n_positive + 1 - rate) * (1 - rate) / rate
-    scales = np.log(odds_ratio) * (_z_score(n, n_positive, rate) >= settings.min_z)
+    scales = np.log(odds_ratio) * (settings.margin(n, n_positive, rate) >= settings.min_z)
     scales[n_terms:] = 5
     scaled = matrix._replace(values=matrix.values * scales[matrix.columns])
     scaled = scaled.where(is_used[scaled.rows] & (scaled.values != 0))
@@ -273,6 +282,19 @@ def _term_counts(text: pa.Array, terms: list[str]) -> pa.RecordBatch:
     return pa.record_batch({"n_words": n_words, "columns": columns, "counts": counts})
 
 
+def _family_batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the least hash of each text's runs of five words, which near copies mostly share."""
+    for slab in batches.slabs(rows):
+        words, owners = batches.words(slab["text"])
+        runs = own = batches.hashes(words)
+        for _ in range(_FAMILY_WORDS - 1):
+            before = np.roll(runs, 1) * (np.diff(owners, prepend=-1) == 0)
+            runs = batches.scrambled(before + own)
+        families = np.full(len(slab), np.iinfo(np.int64).max)
+        np.minimum.at(families, owners, runs.view(np.int64))
+        yield slab.append_column("family", pa.array(families))
+
+
 def _count_batches(rows: Iterable[pa.RecordBatch], terms: list[str]) -> Iterator[pa.RecordBatch]:
     for slab in batches.slabs(rows):
         counted = _term_counts(slab["text"], terms)
