@@ -43,5 +43,5 @@ def pick_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _filter_rows(docs: DataFrame, listed: DataFrame, key: Column, how: str) -> DataFrame:
     name = unused_name("row_key", docs)
-    keys = listed.select(F.col("row_key").alias(name))
+    keys = listed.select(F.col("row_key").alias(name)).distinct()
     return join_lookup(docs.withColumn(name, key), keys, [name], how).drop(name)

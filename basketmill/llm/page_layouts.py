@@ -21,7 +21,7 @@ LAYOUTS = {
     ],
     "blog post with comments": [
         (DROP, "furniture", "h1:3/3 div:6 li:1/1 li:1/1 li:1/1"),
-        (KEEP, "article", "h1:6 p:88/4 p:9 pre:31 p:17/2 h2:3 p:120 li:14 li:9 li:18/2 p:41"),
+        (KEEP, "article", "h1:6/6 p:88/4 p:9 pre:31 p:17/2 h2:3 p:120 li:14 li:9 li:18/2 p:41"),
         (DROP, "article", "div:5/4 li:1/1 li:1/1"),
         (DROP, "furniture", "h2:2 div:5/2 p:34 div:5/2 p:8 div:6/2 p:67 h3:3 div:2 div:8/1"),
     ],
@@ -46,7 +46,7 @@ LAYOUTS = {
     ],
     "essay beside a sidebar": [
         (DROP, "", "p:38/3 div:2/2 li:1/1 li:1/1"),
-        (KEEP, "article", "h1:12 p:210 p:164/9 p:6 p:305 div:96 div:44/2 p:131"),
+        (KEEP, "article", "h1:12/12 p:210 p:164/9 p:6 p:305 div:96 div:44/2 p:131"),
         (DROP, "main", "h2:3 div:9/9 p:18/2 div:7/7 p:21/2"),
         (DROP, "furniture", "h3:2 p:57/2 h3:1 li:2/2 li:2/2 div:15/5"),
     ],

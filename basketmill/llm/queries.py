@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketmill.llm import (
     backoff,
     extract,
+    imatch,
     licenses,
     packing,
     pieces,
@@ -69,6 +70,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, toxicity_chain(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match fingerprint over the lexicon of them all."""
+    docs = read_table(spark, data_dir, "documents")
+    return imatch.with_fingerprint(docs, imatch.fit_lexicon(docs)).select("doc_id", "fingerprint")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))

@@ -26,6 +26,7 @@ LAYOUTS = [
     f"<div><a href=/s>Share</a> <a href=/p>Print</a></div><p hidden>{OTHER}</div><p>{OTHER}</div>",
     f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>Made by us</div>",
     f"<form id=page><div class=sidebar-layout><nav>{MENU}</nav><main>{STORY}</main></div></form>",
+    f"<nav>{MENU}</nav><article>{STORY.replace('<h1>', '<h1><a href=/story>')}</article>",
     STORY,
 ]
 

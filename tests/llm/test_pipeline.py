@@ -1,9 +1,11 @@
 import hashlib
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from basketmill.llm import queries
+from basketmill.llm.__main__ import JOBS, main
 from basketmill.llm.segments import tokenizer_file
 from basketmill.plans.sizing import local_frame
 from basketmill.sources.tables import read_table
@@ -53,3 +55,12 @@ def test_piece_digests_of_the_stored_documents(spark, tables):
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in spelled)
         expected[row.doc_id, len(ids), *digests] = 1
     assert bag(queries.piece_round_trip(spark, tables("sf0.001"))) == expected
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_each_job_answers_every_stored_row(spark, tables, tmp_path, job):
+    main([job, tables("sf0.001"), str(tmp_path)])
+    result = spark.read.parquet(str(tmp_path))
+    key = result.columns[0]
+    stored = read_table(spark, tables("sf0.001"), {"doc_id": "documents", "page_id": "pages"}[key])
+    assert bag(result.select(key)).keys() == bag(stored.select(key)).keys()
