@@ -7,8 +7,8 @@ so a lost executor never sends the work back further than one stage.
 from pyspark.sql import DataFrame, SparkSession
 
 from basketmill.llm import quality, queries, simhash, toxicity
-from basketmill.plans.workspace import store
-from basketmill.sources.tables import read_table
+from basketmill.plans.workspace import new_folder, scratch
+from basketmill.sources.tables import read_table, write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     of repeated rows one stays, and other columns pass through the filters whatever their names.
     An empty table gives an empty result.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        with scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
