@@ -33,6 +33,8 @@ def slab_ranges(texts: pa.Array, max_bytes: int = SLAB_BYTES) -> Iterator[slice]
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
         yield slice(start, stop)
+        # Arrow keeps freed memory for itself, which idle workers would withhold from busy ones.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

@@ -13,7 +13,6 @@ import pyarrow as pa
 from basketmill.llm import batches
 
 CACHE_BYTES = 32 << 20
-SLAB_BYTES = 8 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
