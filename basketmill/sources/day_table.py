@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketmill.plans.partitioning import parallelism
 from basketmill.sources import files
 from basketmill.sources.load_log import LoadLog
 
@@ -17,6 +18,9 @@ class DayTable(LoadLog):
 
     Adding, replacing and reading open only the files of the days concerned. When ``fan_in`` parts
     of one day and generation have piled up, the associative ``merge`` rewrites them as one.
+
+    A large day is shared among writing tasks. With ``small_days``, for tables whose days are
+    bounded, the days are instead dealt whole over all cores, as opening files is then the cost.
     """
 
     def __init__(
@@ -26,10 +30,12 @@ class DayTable(LoadLog):
         day: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         fan_in: int = 8,
+        small_days: bool = False,
     ):
         super().__init__(spark, path, fan_in)
         self.day = day
         self.merge = merge
+        self.small_days = small_days
 
     def add(self, load: str, rows: DataFrame) -> None:
         """Add ``rows`` to their days, unless this load is already in the table."""
@@ -67,9 +73,12 @@ class DayTable(LoadLog):
         return self._folded(commit, [*rest, *merged], generation + 1)
 
     def _write(self, rows: DataFrame, generation: int) -> list[dict]:
-        """Rebalancing gives a small day one file and shares a large one among tasks."""
         folder = self._new_folder()
-        by_day = rows.withColumn(_PARTITION, F.unix_date(self.day)).hint("rebalance", _PARTITION)
+        by_day = rows.withColumn(_PARTITION, F.unix_date(self.day))
+        if self.small_days:
+            by_day = by_day.repartition(parallelism(rows), _PARTITION)
+        else:
+            by_day = by_day.hint("rebalance", _PARTITION)
         by_day.write.parquet(self._part_path(folder), partitionBy=_PARTITION)
         return [
             {"folder": f"{folder}/{name}", "day": int(name.split("=")[1]), "generation": generation}

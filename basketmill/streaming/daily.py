@@ -30,7 +30,7 @@ class DailyReport(TableJob):
     def __init__(self, spark: SparkSession, folder: str, **settings):
         super().__init__(spark, folder, **settings)
         self.counts = DayTable(spark, f"{folder}/counts", "event_day", self.add_up)
-        self.published = DayTable(spark, f"{folder}/report", self.period)
+        self.published = DayTable(spark, f"{folder}/report", self.period, small_days=True)
         self.tables = [self.counts, self.published]
 
     @abstractmethod

@@ -41,7 +41,7 @@ def replay(
     copy_path: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """A stored table as a stream, in batches of at most ``batch_bytes`` and a third of the table.
+    """A stored table as a stream, in batches of about ``batch_bytes`` or a third, if that is less.
 
     It is read in place, unless it is a single file or has one above ``batch_bytes``. Then it is
     first copied to ``copy_path``, rows and order unchanged, as smaller files. A finished copy is
@@ -55,5 +55,6 @@ def replay(
             table = spark.read.schema(schema).parquet(path)
             rows_per_file = math.ceil(table.count() * limit / total / FILES_PER_BATCH)
             write_table(table, copy_path, maxRecordsPerFile=rows_per_file)
-        return read_stream(spark, copy_path, schema, FILES_PER_BATCH)
+        n_copied = len(spark.read.schema(schema).parquet(copy_path).inputFiles())
+        return read_stream(spark, copy_path, schema, math.ceil(n_copied / math.ceil(total / limit)))
     return read_stream(spark, path, schema, batch_bytes=limit)
