@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketmill.functions.schemas import require_columns
 from basketmill.llm import batches
 from basketmill.llm.documents import whole_text
-from basketmill.llm.html_blocks import FEATURES, ZONE_FEATURES, Block, block_features, text_blocks
+from basketmill.llm.html_blocks import FEATURES, MARKUP_FLAGS, Block, block_features, text_blocks
 from basketmill.llm.page_layouts import labelled_pages
 from basketmill.llm.tree import Tree, grow_tree
 from basketmill.plans.partitioning import spread
@@ -43,15 +43,15 @@ def train_block_tree(
 ) -> Tree:
     """Fit a tree on at most ``max_examples`` rows of ``labelled_blocks``, skipping rows with nulls.
 
-    It first asks where the markup puts a block, and learns the rest for each place. Without any
-    rows it drops every block.
+    It first asks what the markup says of a block, and learns thresholds on words and links for
+    each answer. Without any rows it drops every block.
     """
     require_columns(blocks, [*FEATURES, LABEL], "a table of labelled blocks")
     usable = blocks.select(*FEATURES, F.col(LABEL).cast("boolean")).dropna()
     sample = usable.orderBy(F.xxhash64(*FEATURES)).limit(max_examples).toArrow()
     rows = np.column_stack([sample[name].to_numpy().astype(float) for name in FEATURES])
     labels = sample[LABEL].to_numpy().astype(bool)
-    return grow_tree(rows, labels, max_depth, min_leaf, ZONE_FEATURES)
+    return grow_tree(rows, labels, max_depth, min_leaf, MARKUP_FLAGS)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:

@@ -21,7 +21,10 @@ FEATURES = (
     "in_furniture",
     "beside_article",
 )
-ZONE_FEATURES = [FEATURES.index(name) for name in ("in_furniture", "beside_article", "in_article")]
+MARKUP_FLAGS = [
+    FEATURES.index(name)
+    for name in ("in_furniture", "beside_article", "in_article", "is_heading", "is_prose_tag")
+]
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = frozenset("p blockquote pre".split())

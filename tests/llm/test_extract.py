@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from basketmill.llm import extract, page_layouts
-from basketmill.llm.html_blocks import ZONE_FEATURES, Block, block_features, text_blocks
+from basketmill.llm.html_blocks import MARKUP_FLAGS, Block, block_features, text_blocks
 from basketmill.llm.tree import grow_tree
 from basketmill.plans.sizing import local_frame
 from tests.llm.helpers import LONG_TEXT, bag, prose, with_clashes
@@ -79,7 +79,7 @@ def test_held_out_layouts_are_classified_well(monkeypatch):
     everything, hits = page_layouts.LAYOUTS, []
     for name, layout in everything.items():
         others = table({other: runs for other, runs in everything.items() if other != name})
-        fitted = grow_tree(*others, max_depth=10, min_leaf=2, flags=ZONE_FEATURES)
+        fitted = grow_tree(*others, max_depth=10, min_leaf=2, flags=MARKUP_FLAGS)
         rows, labels = table({name: layout})
         hits += list(fitted.predict(rows) == labels)
     assert np.mean(hits) > 0.93

@@ -52,7 +52,7 @@ CASES = {
     "This text is in the public domain.": ["LicenseRef-Public-Domain"],
     "This is not licensed under the MIT License.": [],
     "They compared the MIT License with the GPL. Er kam mit.": [],
-    "Drivers need a license.": [],
+    "Anglers need a license.": [],
 }
 
 
