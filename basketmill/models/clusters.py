@@ -113,7 +113,7 @@ def _choose_seeds(transactions: DataFrame, n_clusters: int, draw: int) -> list[l
 def _recentre(
     transactions: DataFrame, centres: list[list[str]], earlier: list[list[str]]
 ) -> list[Row]:
-    """``(cluster, size, n_moved, distance, centre)`` for each centre that is nearest to some row."""
+    """``(cluster, size, n_moved, distance, centre)`` per centre that is nearest to some row."""
     counts = materialize(
         transactions.select("items")
         .mapInArrow(

@@ -1,7 +1,7 @@
 """Bins that end where a label changes: minimum-entropy splits (Fayyad and Irani, 1993).
 
 Each feature's distinct values are sorted once, in ranges, to give every value the numbers of rows
-and of positive rows up to it. The gain of any split follows from those alone, so a round that splits
+and of positive rows up to it. The gain of any split follows from those alone, so splitting
 all open intervals of all features is two aggregations and a join, with no further sort.
 """
 

@@ -1,8 +1,8 @@
 """Reports by event day that stay exact however late a row arrives.
 
 A watermark would drop late rows, and without one a state store would hold every day for ever. So
-counts and report are tables partitioned by day, and only the days that a batch touched are read back
-and replaced. Old days cost storage but no work.
+counts and report are tables partitioned by day, and only the days that a batch touched are read
+back and replaced. Old days cost storage but no work.
 """
 
 from abc import abstractmethod
