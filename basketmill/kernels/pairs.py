@@ -17,6 +17,9 @@ FLOAT32_EXACT_BELOW = 1 << 24
 
 PairCounts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# The code of an absent item: it picks the entry that follows all names.
+_NO_ITEM = -1
+
 
 def gram_pairs(incidence: Incidence) -> Iterator[PairCounts]:
     """Count pairs of different items as the upper triangle of XᵀX."""
@@ -78,10 +81,9 @@ def count_batches(
     for batch in batches:
         for key, rows in groups(pa.Table.from_batches([batch]), by):
             incidence = read(rows) if repeats else read(rows).as_sets()
-            for a, b, freq in _itemset_counts(incidence):
-                keys = {name: pa.repeat(value, len(freq)) for name, value in key.items()}
-                held.append(pa.record_batch({**keys, "item_a": a, "item_b": b, "freq": freq}))
-                n_held += len(freq)
+            for first, second, freq in _itemset_counts(incidence):
+                held.append((key, incidence.names, (first, second, freq)))
+                n_held += len(freq) + len(incidence.names)
                 if n_held >= PAIRS_AT_ONCE:
                     yield from _added_up(held)
                     held, n_held = [], 0
@@ -107,23 +109,38 @@ def lossy_pair_counts(batches: Iterable[pa.RecordBatch], error: float) -> Iterat
             yield pa.record_batch([*items, freq[kept], np.full(kept.sum(), slack)], columns)
 
 
-def _itemset_counts(incidence: Incidence) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
-    names, times = incidence.names, incidence.times
-    yield pa.nulls(1, names.type), pa.nulls(1, names.type), np.array([incidence.n_rows])
+def _itemset_counts(incidence: Incidence) -> Iterator[PairCounts]:
+    times = incidence.times
+    yield np.array([_NO_ITEM]), np.array([_NO_ITEM]), np.array([incidence.n_rows])
     alone = incidence.per_item(times)
     present = np.flatnonzero(alone)
-    yield names.take(present), pa.nulls(len(present), names.type), alone[present]
+    yield present, np.full(len(present), _NO_ITEM), alone[present]
     with_itself = incidence.per_item(times * (times - 1) // 2)
     repeated = np.flatnonzero(with_itself)
-    yield names.take(repeated), names.take(repeated), with_itself[repeated]
-    for first, second, freq in pair_counts(incidence):
-        yield *_in_order(names, first, second), freq
-
-
-def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    table = pa.Table.from_batches(counts)
+    yield repeated, repeated, with_itself[repeated]
+    yield from pair_counts(incidence)
+
+
+def _added_up(parts: list[tuple[dict, pa.Array, PairCounts]]) -> list[pa.RecordBatch]:
+    """Sum ``(key, names, counts)`` on the ranks of the names, and spell each itemset only once."""
+    coded = pa.chunked_array([names for _, names, _ in parts]).combine_chunks().dictionary_encode()
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    ends = np.cumsum([len(names) for _, names, _ in parts])
+    ranks_per_part = np.split(np.argsort(order)[coded.indices.to_numpy()], ends[:-1])
+    numbered = []
+    for (key, _, (first, second, freq)), ranks in zip(parts, ranks_per_part, strict=True):
+        rank_of = np.append(ranks, len(order))
+        a, b = rank_of[first], rank_of[second]
+        itemset = np.minimum(a, b) << 32 | np.maximum(a, b)
+        keys = {name: pa.repeat(value, len(freq)) for name, value in key.items()}
+        numbered.append(pa.record_batch({**keys, "item_a": itemset, "freq": freq}))
+
+    table = pa.Table.from_batches(numbered)
     sums = table.group_by(table.column_names[:-1], use_threads=False).aggregate([("freq", "sum")])
-    return sums.rename_columns(table.column_names).to_batches()
+    *keys, itemset, freq = sums.columns
+    names = pa.concat_arrays([coded.dictionary.take(order), pa.nulls(1, coded.dictionary.type)])
+    items = map(names.take, np.divmod(itemset.to_numpy(), 1 << 32))
+    return pa.table([*keys, *items, freq], [*sums.column_names[:-1], "item_b", "freq"]).to_batches()
 
 
 def _in_order(names: pa.Array, first: np.ndarray, second: np.ndarray) -> tuple[pa.Array, pa.Array]:
