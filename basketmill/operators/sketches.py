@@ -1,5 +1,6 @@
 """Approximate answers with stated errors, from one pass and bounded memory."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -25,6 +26,7 @@ def itemset_space(transactions: DataFrame, by: str, rsd: float = 0.0125) -> Data
 
     There is a row per non-null value of ``by`` and one, ``all``, for the whole table. The numbers
     of distinct items and pairs are HyperLogLog estimates with a relative deviation of ``rsd``.
+    Each pair enters one sketch; those of the whole table are the union of the others.
     """
     occurrences = explode_itemsets(spread(transactions.select(by, "items")), present_items(), [by])
     hashed = occurrences.selectExpr(
@@ -32,10 +34,16 @@ def itemset_space(transactions: DataFrame, by: str, rsd: float = 0.0125) -> Data
         f"CASE WHEN {IS_TOTAL} THEN 0 WHEN {IS_PAIR} THEN 2 ELSE 1 END AS k",
         "xxhash64(item_a, item_b) AS itemset",
     )
-    per_size = hashed.groupingSets([[by, "k"], ["k"]], by, "k").agg(
-        F.expr(f"IF(grouping({by}) = 1, 'all', CAST({by} AS string)) AS scope"),
-        F.expr("count(*) AS n_all"),
-        F.approx_count_distinct("itemset", rsd).alias("n_distinct"),
+    log_buckets = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
+    per_size = (
+        hashed.groupBy(by, "k")
+        .agg(F.expr("count(*) AS n_all"), F.hll_sketch_agg("itemset", log_buckets).alias("sketch"))
+        .withColumn("scope", F.explode(F.array(F.col(by).cast("string"), F.lit("all"))))
+        .groupBy("scope", "k")
+        .agg(
+            F.sum("n_all").alias("n_all"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
+        )
     )
     # Grouping gives no row for an empty table, yet the whole table always has one.
     always = transactions.sparkSession.sql("SELECT 'all' AS scope")
