@@ -3,10 +3,13 @@
 Work comes as *families*: a frequent prefix and the members that each extend it to a frequent
 itemset. A family's candidates are the prefix plus two to ``depth`` members. Every task numbers the
 candidates of a pass alike, so partial counts cross the shuffle as plain vectors without keys.
+Families too many to hand to every task arrive as rows instead, and key their own counts.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +34,19 @@ class Family(NamedTuple):
         return sum(math.comb(len(self.members), size) for size in range(2, self.depth + 1))
 
 
+def family_of(
+    prefix: list[str], members: list[str], places: Mapping[str, int], max_k: int, look_ahead: int
+) -> Family:
+    """The family of these items. It goes deeper within ``look_ahead`` candidates, to save passes."""
+    depth, candidates = 2, math.comb(len(members), 2)
+    while depth < min(len(members), max_k - len(prefix)):
+        candidates += math.comb(len(members), depth + 1)
+        if candidates > look_ahead:
+            break
+        depth += 1
+    return Family([places[name] for name in prefix], [places[name] for name in members], depth)
+
+
 def pack_rows(lists: pa.Array, names: pa.Array) -> np.ndarray:
     """For each of ``names``, one bit per list that says whether the list holds it."""
     # Nulls and other items go to a spare last bitmap.
@@ -85,24 +101,74 @@ def frequent_candidates(
     for batch in batches:
         for start, counts in zip(batch["start"].to_pylist(), batch["counts"], strict=True):
             sums[start] = sums.get(start, 0) + np.frombuffer(counts.as_py(), np.int64)
+    if not sums:
+        return
+    kept = {start: np.flatnonzero(sums[start] >= threshold) for start in sorted(sums)}
+    numbers = np.concatenate([start + places for start, places in kept.items()])
+    freq = np.concatenate([sums[start][places] for start, places in kept.items()])
     starts = _first_candidates(families)
-    totals = np.zeros(starts[-1], np.int64)
-    for start, piece in sums.items():
-        totals[start : start + len(piece)] = piece
-    fruitful = np.searchsorted(starts, np.flatnonzero(totals >= threshold), side="right") - 1
-    for i in np.unique(fruitful):
-        prefix, members, depth = families[i]
-        counts = totals[starts[i] :]
-        for _, subsets in _subsets_by_size(len(members), depth):
-            kept = np.flatnonzero(counts[: len(subsets)] >= threshold)
-            if len(kept):
-                prefixes = np.tile(np.array(prefix, int), (len(kept), 1))
-                paths = np.hstack([prefixes, np.take(members, subsets[kept])])
-                offsets = np.arange(0, paths.size + 1, paths.shape[1], dtype=np.int32)
-                path = pa.ListArray.from_arrays(offsets, names.take(paths.ravel()))
-                is_open = np.full(len(kept), subsets.shape[1] == depth)
-                yield pa.record_batch({"path": path, "freq": counts[kept], "is_open": is_open})
-            counts = counts[len(subsets) :]
+    bounds = np.searchsorted(numbers, starts)
+    for i in np.flatnonzero(np.diff(bounds)):
+        own = slice(bounds[i], bounds[i + 1])
+        yield from _spell_out(families[i], numbers[own] - starts[i], freq[own], names)
+
+
+def count_cells(
+    batches: Iterable[pa.RecordBatch], family: Callable[..., Family], n_items: int
+) -> Iterator[pa.RecordBatch]:
+    """Emit ``(prefix, members, counts)`` for each family of a cell, over the blocks of that cell.
+
+    Rows come by ``cell``: first its families as ``prefix`` and ``members``, then its ``bits``.
+    """
+    for _, rows in groupby(_rows(batches), itemgetter("cell")):
+        held = []
+        for row in rows:
+            if row["bits"] is None:
+                own = family(row["prefix"], row["members"])
+                held.append((row, own, np.zeros(own.n_candidates, np.int64)))
+                continue
+            bits = np.frombuffer(row["bits"], np.uint64).reshape(n_items, -1)
+            for _, own, totals in held:
+                totals += _count_family(bits, own)
+        counted = [
+            {"prefix": row["prefix"], "members": row["members"], "counts": totals.tobytes()}
+            for row, _, totals in held
+            if totals.any()
+        ]
+        if counted:
+            yield pa.RecordBatch.from_pylist(counted)
+
+
+def frequent_in_families(
+    batches: Iterable[pa.RecordBatch],
+    family: Callable[..., Family],
+    names: pa.Array,
+    threshold: int,
+) -> Iterator[pa.RecordBatch]:
+    """Like ``frequent_candidates``, for the rows of ``count_cells`` in the order of ``prefix``."""
+    for items, rows in groupby(_rows(batches), itemgetter("prefix", "members")):
+        totals = sum(np.frombuffer(row["counts"], np.int64) for row in rows)
+        kept = np.flatnonzero(totals >= threshold)
+        yield from _spell_out(family(*items), kept, totals[kept], names)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _spell_out(
+    family: Family, numbers: np.ndarray, freq: np.ndarray, names: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    """``(path, freq, is_open)`` for the family's candidates with these ascending ``numbers``."""
+    for _, subsets in _subsets_by_size(len(family.members), family.depth):
+        if n := np.searchsorted(numbers, len(subsets)):
+            prefixes = np.tile(np.array(family.prefix, int), (n, 1))
+            paths = np.hstack([prefixes, np.take(family.members, subsets[numbers[:n]])])
+            offsets = np.arange(0, paths.size + 1, paths.shape[1], dtype=np.int32)
+            path = pa.ListArray.from_arrays(offsets, names.take(paths.ravel()))
+            is_open = np.full(n, subsets.shape[1] == family.depth)
+            yield pa.record_batch({"path": path, "freq": freq[:n], "is_open": is_open})
+        numbers, freq = numbers[n:] - len(subsets), freq[n:]
 
 
 def _row_counts(bits: np.ndarray) -> np.ndarray:

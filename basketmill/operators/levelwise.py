@@ -6,7 +6,7 @@ fact, and a task holds only a few blocks of rows, so wide, dense data does not e
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -15,12 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmill.functions.support import min_count
-from basketmill.kernels.bitmaps import Family, count_families, frequent_candidates, pack_blocks
+from basketmill.kernels.bitmaps import (
+    Family,
+    count_cells,
+    count_families,
+    family_of,
+    frequent_candidates,
+    frequent_in_families,
+    pack_blocks,
+)
 from basketmill.operators.compaction import reduce_to_items
 from basketmill.operators.counting import count_items
 from basketmill.operators.projection import extend, narrow, project
 from basketmill.plans.partitioning import parallelism, spread
-from basketmill.plans.sizing import Measured, measure, small_chunks
+from basketmill.plans.sizing import Measured, measure
 from basketmill.plans.workspace import materialize
 
 # Bitmaps cost the square of the vocabulary per row and joins the square of the row length. These
@@ -32,6 +40,8 @@ MAX_BLOCK_ROWS = 60_000
 LOOK_AHEAD_CANDIDATES = 4096
 ROWS_PER_TASK = 20_000_000
 
+_FOUND = "path array<string>, freq bigint, is_open boolean"
+
 
 def all_frequent_itemsets(
     transactions: DataFrame, min_sup: float, max_k: int | None = None
@@ -81,36 +91,21 @@ def _levels_by_bitmaps(
     if max_k > 2:
         blocks = materialize(spread(blocks))
     # Every task emits one vector of counts, so few long tasks keep the shuffle small.
-    blocks = blocks.coalesce(max(2 * parallelism(blocks), m_rows // ROWS_PER_TASK))
+    n_lanes = max(2 * parallelism(blocks), m_rows // ROWS_PER_TASK)
+    blocks = blocks.coalesce(n_lanes)
     places = {name: place for place, name in enumerate(names.to_pylist())}
+    family = partial(family_of, places=places, max_k=max_k, look_ahead=LOOK_AHEAD_CANDIDATES)
 
-    def family(prefix: Iterable[str], members: list[str]) -> Family:
-        path = [places[name] for name in prefix]
-        depth = _depth(len(members), max_k - len(path))
-        return Family(path, [places[name] for name in members], depth)
-
-    passes = [[family([], list(places))]]
-    while True:
-        found, may_grow = [], False
-        for families in passes:
-            found.append(_count_pass(blocks, families, names, threshold))
-            may_grow |= any(f.depth < min(len(f.members), max_k - len(f.prefix)) for f in families)
-        yield from (part.selectExpr("sort_array(path) AS items", "freq") for part in found)
-        if not may_grow:
+    families = [family([], list(places))]
+    while families:
+        found = _count_pass(blocks, families, names, threshold)
+        yield found.selectExpr("sort_array(path) AS items", "freq")
+        if all(f.depth >= min(len(f.members), max_k - len(f.prefix)) for f in families):
             return
-        chunks = _next_families(reduce(DataFrame.unionByName, found), max_k)
-        passes = ([family(**row) for row in chunk.to_pylist()] for chunk in chunks)
-
-
-def _depth(n_members: int, room: int) -> int:
-    """How many members a family adds in one pass. Small ones look ahead, which saves passes."""
-    depth, candidates = 2, math.comb(n_members, 2)
-    while depth < min(n_members, room):
-        candidates += math.comb(n_members, depth + 1)
-        if candidates > LOOK_AHEAD_CANDIDATES:
-            break
-        depth += 1
-    return depth
+        while not (waiting := _next_families(found, max_k)).is_small:
+            found = _count_on_grid(_grid(blocks, n_lanes, waiting), family, names, threshold)
+            yield found.selectExpr("sort_array(path) AS items", "freq")
+        families = [family(**row) for row in waiting.frame.toArrow().to_pylist()]
 
 
 def _count_pass(
@@ -122,12 +117,47 @@ def _count_pass(
     return materialize(
         blocks.mapInArrow(count, "start bigint, counts binary")
         .repartition("start")
-        .mapInArrow(select, "path array<string>, freq bigint, is_open boolean")
+        .mapInArrow(select, _FOUND)
+    )
+
+
+def _grid(blocks: DataFrame, n_lanes: int, families: Measured) -> DataFrame:
+    """Deal blocks into lanes and families into chunks. A cell is a chunk, followed by a lane."""
+    n_chunks = min(families.rows, math.ceil(families.size_bytes / max(families.limit, 1)))
+    chunks = families.frame.selectExpr(
+        "*",
+        f"pmod(xxhash64(prefix), {n_chunks}) AS chunk",
+        f"explode(sequence(0, {n_lanes - 1})) AS lane",
+    )
+    lanes = blocks.selectExpr(
+        "bits",
+        f"pmod(xxhash64(bits), {n_lanes}) AS lane",
+        f"explode(sequence(0, {n_chunks - 1})) AS chunk",
+    )
+    return (
+        chunks.unionByName(lanes, allowMissingColumns=True)
+        .selectExpr(f"chunk * {n_lanes} + lane AS cell", "prefix", "members", "bits")
+        .repartitionById(n_lanes, F.expr(f"int(cell % {n_lanes})"))
+        .sortWithinPartitions("cell", F.col("bits").isNotNull())
+    )
+
+
+def _count_on_grid(
+    cells: DataFrame, family: Callable[..., Family], names: pa.Array, threshold: int
+) -> DataFrame:
+    """``_count_pass`` for families beyond the broadcast limit, which stay on the executors."""
+    count = partial(count_cells, family=family, n_items=len(names))
+    select = partial(frequent_in_families, family=family, names=names, threshold=threshold)
+    return materialize(
+        cells.mapInArrow(count, "prefix array<string>, members array<string>, counts binary")
+        .repartition("prefix")
+        .sortWithinPartitions("prefix")
+        .mapInArrow(select, _FOUND)
     )
 
 
-def _next_families(found: DataFrame, max_k: int) -> Iterator[pa.Table]:
-    """Group open itemsets by prefix, in as many chunks as the broadcast limit calls for."""
+def _next_families(found: DataFrame, max_k: int) -> Measured:
+    """Open itemsets grouped by prefix, weighed with the counters that they will need."""
     families = (
         found.where(f"is_open AND size(path) < {max_k}")
         .groupBy(F.expr("slice(path, 1, size(path) - 1) AS prefix"))
@@ -137,7 +167,7 @@ def _next_families(found: DataFrame, max_k: int) -> Iterator[pa.Table]:
     )
     look_ahead = f"least(pow(2, size(members)), {LOOK_AHEAD_CANDIDATES})"
     counter_bytes = f"8 * CAST(greatest(pow(size(members), 2) / 2, {look_ahead}) AS bigint)"
-    return small_chunks(families, "prefix", counter_bytes)
+    return measure(families, counter_bytes)
 
 
 def _levels_by_projection(

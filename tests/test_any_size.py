@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 
 from basketmill import all_frequent_itemsets, association_rules, fpgrowth_itemsets
@@ -27,11 +29,16 @@ def test_miners_match_brute_force(spark, miner, max_k):
     assert found == brute_frequent(ROWS, 0.03, max_k or 99)
 
 
-def test_candidates_beyond_the_limit_take_more_passes(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(levelwise, "LOOK_AHEAD_CANDIDATES", 0)
-    broadcast_limit(2500)
-    found = counts_of(all_frequent_itemsets(transactions(spark, ROWS), 0.05))
-    assert found == brute_frequent(ROWS, 0.05, 99)
+@pytest.mark.parametrize(("look_ahead", "max_k"), [(0, None), (30, 4)])
+def test_candidates_beyond_the_limit_stay_on_the_executors(
+    spark, monkeypatch, broadcast_limit, look_ahead, max_k
+):
+    monkeypatch.setattr(levelwise, "LOOK_AHEAD_CANDIDATES", look_ahead)
+    monkeypatch.setattr(levelwise, "_grid", grid := Mock(wraps=levelwise._grid))
+    broadcast_limit(1000)
+    found = counts_of(all_frequent_itemsets(transactions(spark, ROWS), 0.05, max_k))
+    assert found == brute_frequent(ROWS, 0.05, max_k or 99)
+    assert grid.called
 
 
 def test_a_vocabulary_too_large_for_bitmaps_is_mined_by_joins(spark, monkeypatch):
