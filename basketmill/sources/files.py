@@ -1,11 +1,14 @@
 """Small text files, such as summaries, logs and markers, on the cluster's file system."""
 
 import json
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_OUTPUT = "{part-*,outcome=accepted,outcome=set_aside,_SUCCESS,_temporary,__magic*,.*.crc}"
+# Hadoop's option for an upload that an object store accepts only if the name is still free.
+_IF_ABSENT = "fs.option.create.conditional.overwrite"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -37,20 +40,29 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one file, creating missing folders and replacing the contents of an earlier file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    _fill(system.create(location, True), text)
 
 
 def commit_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears whole or not at all. Fails if the file is already there."""
+    """Create a file that appears whole or not at all. Fails if the file is already there.
+
+    Of writers that race, one wins: by a conditional upload where the store offers that, by a hard
+    link on a mounted file system, and otherwise by a rename, which HDFS never lets overwrite. A
+    store with none of the three must have one writer at a time.
+    """
     system, location = _locate(spark, path)
-    draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
-    write_text(spark, draft, text)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+    if system.exists(location):
         raise FileExistsError(f"{path} was committed by another writer")
+    if system.hasPathCapability(location, _IF_ABSENT):
+        _fill(system.createFile(location).must(_IF_ABSENT, "true").build(), text)
+        return
+    draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")[1]
+    try:
+        _fill(system.create(draft, False), text)
+        if not _publish(system, draft, location):
+            raise FileExistsError(f"{path} was committed by another writer")
+    finally:
+        system.delete(draft, False)
 
 
 def pin_settings(spark: SparkSession, path: str, settings: dict) -> None:
@@ -100,6 +112,26 @@ def fingerprint(spark: SparkSession, path: str) -> dict[str, int]:
     return extent.first().asDict()
 
 
+def _fill(stream, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def _publish(system, draft, location) -> bool:
+    """Give ``draft`` its final name unless that is taken. A local rename would overwrite."""
+    if system.getUri().getScheme() == "file":
+        try:
+            os.link(*(system.makeQualified(name).toUri().getPath() for name in (draft, location)))
+        except OSError:
+            # Either the name is taken or this mount has no hard links.
+            pass
+        else:
+            return True
+    return not system.exists(location) and system.rename(draft, location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

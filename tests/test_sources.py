@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,3 +163,18 @@ def test_only_one_writer_commits_a_file(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.commit_text(spark, path, "second")
     assert files.read_text(spark, path) == "first"
+
+
+def test_one_of_several_racing_writers_wins_and_no_draft_stays(spark, tmp_path, monkeypatch):
+    path, publish, all_ready = tmp_path / "a b%é" / "commit.json", files._publish, Barrier(6)
+
+    def publish_together(*arguments) -> bool:
+        all_ready.wait(timeout=60)
+        return publish(*arguments)
+
+    monkeypatch.setattr(files, "_publish", publish_together)
+    with ThreadPoolExecutor(6) as pool:
+        writers = [pool.submit(files.commit_text, spark, str(path), str(i)) for i in range(6)]
+    [winner] = [i for i, w in enumerate(writers) if not isinstance(w.exception(), FileExistsError)]
+    assert files.read_text(spark, str(path)) == str(winner)
+    assert list(path.parent.iterdir()) == [path]
