@@ -55,6 +55,14 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def release_shuffles(frame: DataFrame) -> None:
+    """Free the executors' disks of the shuffles behind ``frame``, once it has been materialized.
+
+    Spark would keep them until some later garbage collection. Running ``frame`` again redoes them.
+    """
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove what ``materialize`` and ``store`` wrote inside, and nothing else.

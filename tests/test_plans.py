@@ -12,6 +12,7 @@ from basketmill.plans.workspace import (
     CHECKPOINT_SETTING,
     materialize,
     new_folder,
+    release_shuffles,
     scratch,
     shared_folder,
     store,
@@ -96,3 +97,14 @@ def test_a_sieve_passes_every_wanted_key_and_few_others(spark):
     keys = spark.range(5000).withColumn("sieve", sieve.build(spark.range(100), "id").scalar())
     passed = {row.id for row in keys.where(sieve.passes_sql("id")).select("id").collect()}
     assert passed >= set(range(100)) and len(passed) < 200
+
+
+def test_released_shuffles_are_gone_and_their_results_still_readable(spark):
+    shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    counts = spark.range(100).selectExpr("id % 2 AS key").groupBy("key").count()
+    stored = materialize(counts)
+    latest = spark.sparkContext._jsc.sc().newShuffleId() - 1
+    assert shuffles.containsShuffle(latest)
+    release_shuffles(counts)
+    assert not shuffles.containsShuffle(latest)
+    assert rows_of(stored) == rows_of(counts) == [(0, 50), (1, 50)]
