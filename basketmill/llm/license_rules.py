@@ -2,6 +2,7 @@
 
 Patterns are written for normalised sentences: lower case, words and version numbers parted by
 spaces, "license" in that spelling and "copyright" for its sign. Licenses have their SPDX names.
+Full license texts are known in English, and short notices also in German, French and Spanish.
 """
 
 from itertools import product
@@ -10,20 +11,31 @@ from itertools import product
 KEYWORDS = (
     r"licen[cs]|copyright|©|\(c\)|rights|permission|permitted|warrant|redistribut|public\s+domain"
     r"|creative\s*commons|\bcc[\s-]?(by|0)|gpl|free\s+software|endorse|advertising\s+materials"
-    r"|\b(bsd|isc|[em]pl|bsl|apache|expat)\b|(?-i:\bMIT\b)"
+    r"|\b(bsd|isc|[em]pl|bsl|apache|expat)\b|(?-i:\bMIT\b)|lizenz|vorbehalten|réservés|reservados"
 )
 # A sentence with one of these that is not known is reported for review.
 LEGAL_WORDS = r"\b(licensed?|copyright|redistribut\w+|warrant(y|ies))\b"
-NEGATION = r"\b(not|never|no longer|isn t|cannot)( \w+){0,2} $"
+NEGATION = r"\b(not|never|no longer|isn t|cannot|nicht|pas|no está|no se)( \w+){0,2} $"
 
 # These words before the name of a license make the sentence "under-<license>".
 GRANT = (
     r"(?:(?:(?:licensed|released|distributed|published|available|provided|offered|modify it) under"
     r"|subject to|covered by|governed by)(?: the terms(?: and conditions)? of)?"
-    r"|spdx license identifier|^license)(?: the| an?)? "
+    r"|(?:lizenziert|steht|veröffentlicht) unter|(?:sous|bajo)(?: la| une| una)? license"
+    r"|spdx license identifier|^license)(?: (?:either|both)(?: of)?)?(?: the| an?| der| einer)? "
+)
+# These words lead from one name to the next where a sentence grants several licenses.
+FURTHER = (
+    r"(?: only| international)?(?: license)?(?: (?:and|or|und|oder|et|ou|y|o))+"
+    r"(?: at your option)?(?: under)?(?: the| an?| der)? "
 )
 
 _VERSION = r"(?:version |v ?)?"
+# Initials that also mean other things count only beside the word "license" or another such name.
+_AS_LICENSE = (
+    r"(?: licenses?|$|(?=(?: and| or)+(?: the)? (?:apache|[al]?gpl|gnu|bsd|isc|mit|[em]pl|cc0?"
+    r"|unlicense)(?:\b|v\d)))"
+)
 _FOUNDATION = r"(?:as published by the free software foundation )?(?:either )?"
 _LATER = r"(?: of the license)? or (?:at your option )?(?:any )?later"
 _GNU = {
@@ -68,8 +80,8 @@ def _creative_commons_names() -> dict[str, str]:
 NAMES = {
     "Apache-2.0": rf"apache(?: software)?(?: license)? {_VERSION}{_number('2.0')}",
     "Apache-1.1": rf"apache(?: software)?(?: license)? {_VERSION}{_number('1.1')}",
-    "MIT": r"(?:mit|expat)(?: license|$)",
-    "ISC": r"isc(?: license|$)",
+    "MIT": f"(?:mit|expat){_AS_LICENSE}",
+    "ISC": f"isc{_AS_LICENSE}",
     "BSD-3-Clause": r"(?:bsd 3 clause|(?:3 clause|new|modified|revised) bsd)",
     "BSD-2-Clause": r"(?:bsd 2 clause|(?:2 clause|simplified) bsd)",
     "BSD": r"bsd(?: style)? license",
@@ -86,7 +98,10 @@ NAMES = {
 # Identifiers of the sentences that license texts and notices are made of.
 CLAUSES = {
     "copyright": r"(?:copyright (?:copyright |c )?|^c )\d{4}",
-    "reserved": r"all rights reserved",
+    "reserved": (
+        "all rights reserved|alle rechte vorbehalten|tous droits réservés"
+        "|todos los derechos reservados"
+    ),
     "public-domain": r"(?:is|are|released|dedicated|placed) (?:in|into|to) the public domain",
     "unencumbered": r"this is free and unencumbered software released into the public domain",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",

@@ -20,6 +20,7 @@ from basketmill.llm import batches
 from basketmill.llm.documents import texts
 from basketmill.llm.license_rules import (
     CLAUSES,
+    FURTHER,
     GRANT,
     KEYWORDS,
     LEGAL_WORDS,
@@ -59,6 +60,7 @@ class LicenseScanner:
         self.identifiers = [*CLAUSES, *(f"under-{name}" for name in NAMES)]
         clauses, names = ("|".join(f"({p})" for p in table.values()) for table in (CLAUSES, NAMES))
         self.known = re.compile(rf"\b(?:{clauses}|{GRANT}(?:{names}))\b")
+        self.further = re.compile(rf"{FURTHER}(?:{names})\b")
         alphabet = [*self.identifiers, UNKNOWN, _PROSE]
         self.symbols = {name: chr(0x100 + i) for i, name in enumerate(alphabet)}
         self.rules = [(name, self._compile(steps)) for name, steps in rules]
@@ -94,15 +96,20 @@ class LicenseScanner:
     def _identify(self, raw: str) -> list[str]:
         if not _KEYWORD.search(raw):
             return [_PROSE] if re.search(r"[^\W\d]{2}", raw) else []
-        sentence = normalise(raw)
-        found = [
-            self.identifiers[match.lastindex - 1]
-            for match in self.known.finditer(sentence)
-            if not re.search(NEGATION, sentence[max(0, match.start() - 40) : match.start()])
-            or match.lastindex <= len(CLAUSES)
-        ]
+        sentence, found = normalise(raw), []
+        for match in self.known.finditer(sentence):
+            if match.lastindex <= len(CLAUSES):
+                found.append(self.identifiers[match.lastindex - 1])
+            elif not re.search(NEGATION, sentence[max(0, match.start() - 40) : match.start()]):
+                found += self._granted(match)
         return found or [UNKNOWN if re.search(LEGAL_WORDS, sentence) else _PROSE]
 
+    def _granted(self, match: re.Match) -> Iterator[str]:
+        """The license that a grant names, and those that are listed after it."""
+        yield self.identifiers[match.lastindex - 1]
+        while match := self.further.match(match.string, match.end()):
+            yield self.identifiers[len(CLAUSES) + match.lastindex - 1]
+
     def _compile(self, steps: str) -> re.Pattern:
         parts = [re.fullmatch(r"(.+?)([?*]?)", step).groups() for step in steps.split()]
         if unknown := [name for name, _ in parts if name not in self.symbols]:
@@ -116,7 +123,8 @@ class LicenseScanner:
 
 def normalise(sentence: str) -> str:
     """Lower-case words and version numbers, parted by single spaces."""
-    spelled = sentence.lower().replace("©", " copyright ").replace("licenc", "licens")
+    spelled = re.sub(r"\b(lizenz|licencia)\b", "license", sentence.lower())
+    spelled = spelled.replace("©", " copyright ").replace("licenc", "licens")
     return " ".join(re.findall(r"[^\W_]+(?:(?<=\d)\.\d+)*", spelled))
 
 
@@ -125,7 +133,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[tuple[str, str]] = RULES) ->
 
     ``licenses`` is the distinct licenses in ascending order. ``spans`` says where each statement
     is, in code points from 0 with an exclusive end. ``sentence_ids`` lists the legal sentences in
-    order, of which ``n_unknown`` were not recognised. A text without any has empty lists.
+    order, of which ``n_unknown`` were not recognised. A text without any has empty lists. A
+    sentence that offers several licenses, such as "MIT OR Apache-2.0", gives a span for each.
     """
     scanner, schema = LicenseScanner(rules), StructType.fromDDL(FINDINGS)
     arrow_schema = to_arrow_schema(schema)

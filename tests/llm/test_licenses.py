@@ -90,3 +90,41 @@ def test_odd_rows_and_an_empty_table(spark):
         (doc_id, ("MIT",), 2) if text == licensed else (doc_id, (), 0) for doc_id, text in rows
     )
     assert scan_licenses(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main", ["Apache-2.0", "MIT"]),
+        ("SPDX-License-Identifier: (GPL-2.0-only OR ISC)", ["GPL-2.0-only", "ISC"]),
+        ("Dual licensed under the MIT and GPL licenses.", ["GPL", "MIT"]),
+        (
+            "Licensed under either of Apache License, Version 2.0 or MIT license at your option.",
+            ["Apache-2.0", "MIT"],
+        ),
+        ("Released under GPL v2 or later and/or the MPL 2.0.", ["GPL-2.0-or-later", "MPL-2.0"]),
+        ("This is not licensed under the MIT or Apache 2.0 licenses.", []),
+        ("Visitors are subject to MIT and city rules.", []),
+        ("Released under the MIT License and tested with the GPL tools.", ["MIT"]),
+    ],
+)
+def test_every_license_of_a_choice_is_found(text, expected):
+    assert LicenseScanner().scan(text)["licenses"] == expected
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Dieses Werk steht unter der MIT-Lizenz.", ["MIT"]),
+        ("Lizenziert unter der Apache-Lizenz, Version 2.0.", ["Apache-2.0"]),
+        ("Ce texte est disponible sous licence CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        ("Esta obra está bajo una licencia CC BY-NC 3.0.", ["CC-BY-NC-3.0"]),
+        ("© 2020 Beispiel. Alle Rechte vorbehalten.", ["LicenseRef-All-Rights-Reserved"]),
+        ("TOUS DROITS RÉSERVÉS", ["LicenseRef-All-Rights-Reserved"]),
+        ("Todos los derechos reservados.", ["LicenseRef-All-Rights-Reserved"]),
+        ("Ce code n'est pas sous licence MIT.", []),
+        ("Er steht unter der mit Efeu bewachsenen Mauer, ohne Lizenz.", []),
+    ],
+)
+def test_notices_in_other_languages(spark, text, expected):
+    assert scan_licenses(documents(spark, [text])).first().licenses == expected
