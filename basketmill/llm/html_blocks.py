@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -59,6 +59,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article articlebody post entry story".split())
 _MAIN_WORDS = frozenset("main content".split())
+_CONTENT_ZONES = ("article", "main")
 # Class names with these words, such as "has-sidebar", describe the layout and not the element.
 _MODIFIERS = frozenset("has with no without category tag".split())
 
@@ -77,32 +78,39 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with what it and its ancestors make of the text inside."""
+    """An open element, with what it and its ancestors make of the text inside.
+
+    ``inner_zone`` is what ``zone`` would be if an inner mark could overrule furniture around it.
+    """
 
     tag: str = ""
     block_tag: str = ""
     zone: str = ""
+    inner_zone: str = ""
     is_link: bool = False
     is_unseen: bool = False
+    position: tuple[int, int] = (0, 0)
 
 
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
     Unclosed and stray tags are tolerated. One ``<br>`` is a space, and two in a row end a block.
+    Some sites put a whole page into a form or a "sidebar" layout. If the only headlined article
+    lies in such furniture, and is longer than all text outside, those wrappers count for nothing.
     """
     splitter = _BlockSplitter()
-    # Some Python versions reject marked sections such as "<![if IE]>"; browsers skip them.
-    splitter.feed(html.replace("<![", "<!_["))
-    splitter.close()
-    splitter.end_block()
-    return splitter.blocks
+    blocks = splitter.split(html)
+    if not splitter.around_headline or _words_in(blocks, _CONTENT_ZONES):
+        return blocks
+    unwrapped = _BlockSplitter(splitter.around_headline).split(html)
+    return unwrapped if _words_in(unwrapped, _CONTENT_ZONES) > _words_in(blocks, [""]) else blocks
 
 
 def block_features(blocks: Sequence[Block]) -> np.ndarray:
     """A row of ``FEATURES`` per block of one page. Beyond its ends are blocks without words."""
     zones = {block.zone for block in blocks}
-    article = next((zone for zone in ("article", "main") if zone in zones), None)
+    article = next((zone for zone in _CONTENT_ZONES if zone in zones), None)
     words = [0, *(block.n_words for block in blocks), 0]
     density = [0, *(block.n_link_words / block.n_words for block in blocks), 0]
     rows = [
@@ -120,8 +128,9 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
 
 
 class _BlockSplitter(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: Set[tuple[int, int]] = frozenset()):
         super().__init__()
+        self.wrappers, self.around_headline = wrappers, set()
         self.blocks: list[Block] = []
         self.open, self.n_open = [_Element()], Counter()
         self.parts: list[str] = []
@@ -129,6 +138,13 @@ class _BlockSplitter(HTMLParser):
         self.first: _Element | None = None
         self.after_break = False
 
+    def split(self, html: str) -> list[Block]:
+        # Some Python versions reject marked sections such as "<![if IE]>"; browsers skip them.
+        self.feed(html.replace("<![", "<!_["))
+        self.close()
+        self.end_block()
+        return self.blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and not self.after_break:
             self.parts.append(" ")
@@ -140,23 +156,48 @@ class _BlockSplitter(HTMLParser):
                 self.handle_endtag(self.open[-1].block_tag)
             if not self.open[-1].is_unseen:
                 self.end_block()
-        if tag in _VOID:
-            return
-        parent, values = self.open[-1], dict(attrs)
+        if tag == "a" and self.open[-1].tag == "a":
+            self.handle_endtag("a")
+        if tag not in _VOID:
+            self.enter(tag, dict(attrs))
+        if tag == "h1" and not self.around_headline and self.may_be_wrapped():
+            self.around_headline = {element.position for element in self.open}
+
+    def enter(self, tag: str, values: dict[str, str | None]) -> None:
+        parent = self.open[-1]
+        zone = inner_zone = _zone(tag, values, parent.zone, self.getpos() in self.wrappers)
+        if zone == "furniture":
+            outer = parent.inner_zone if parent.inner_zone in _CONTENT_ZONES else ""
+            inner_zone = _zone(tag, values, outer, is_wrapper=tag == "article")
         is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style") or "")
         self.n_open[tag] += 1
         self.open.append(
             _Element(
                 tag,
                 parent.block_tag if tag in _INLINE else tag,
-                _zone(tag, values, parent.zone),
+                zone,
+                inner_zone,
                 parent.is_link or (tag == "a" and "href" in values),
                 parent.is_unseen or tag in _UNSEEN or bool(is_hidden),
+                self.getpos(),
             )
         )
 
+    def may_be_wrapped(self) -> bool:
+        """Whether only a form or a class name keeps the open element from being content."""
+        element = self.open[-1]
+        return (
+            element.zone == "furniture"
+            and element.inner_zone in _CONTENT_ZONES
+            and not element.is_unseen
+            and not any(self.n_open[tag] for tag in _FURNITURE_TAGS - {"form"})
+        )
+
     def handle_endtag(self, tag: str) -> None:
         if not self.n_open[tag]:
+            # As in a browser, a stray "</p>" is an empty paragraph.
+            if tag == "p" and not self.open[-1].is_unseen:
+                self.end_block()
             return
         while True:
             closed = self.open.pop()
@@ -186,17 +227,17 @@ class _BlockSplitter(HTMLParser):
         self.parts, self.link_parts, self.first = [], [], None
 
 
-def _zone(tag: str, attributes: dict[str, str | None], outer: str) -> str:
+def _zone(tag: str, attributes: dict[str, str | None], outer: str, is_wrapper: bool) -> str:
     """Furniture stays furniture whatever it holds, such as the ``<article>`` of a reader's comment.
 
-    Only ``<main>`` overrules it, as some sites wrap the whole page in a form or a sidebar layout.
+    Only ``<main>`` overrules it. An element that is known to be a wrapper is no furniture itself.
     """
     if tag == "main" or attributes.get("role") == "main":
         return "article" if outer == "article" else "main"
     if outer == "furniture" or tag in _INLINE or tag in ("html", "body"):
         return outer
     hints = _hints(attributes) if attributes else set()
-    if tag in _FURNITURE_TAGS or hints & _FURNITURE_WORDS:
+    if not is_wrapper and (tag in _FURNITURE_TAGS or hints & _FURNITURE_WORDS):
         return "furniture"
     if tag == "article" or hints & _ARTICLE_WORDS:
         return "article"
@@ -212,6 +253,10 @@ def _hints(attributes: dict[str, str | None]) -> set[str]:
     return {word for parts in words if not parts & _MODIFIERS for word in parts}
 
 
+def _words_in(blocks: Sequence[Block], zones: Sequence[str]) -> int:
+    return sum(block.n_words for block in blocks if block.zone in zones)
+
+
 def _count_words(text: str) -> int:
     """Scripts that are written without spaces have about two characters to a word."""
     n_unspaced = 0 if text.isascii() else len(_UNSPACED_SCRIPT.findall(text))

@@ -27,6 +27,13 @@ LAYOUTS = [
     f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>Made by us</div>",
     f"<form id=page><div class=sidebar-layout><nav>{MENU}</nav><main>{STORY}</main></div></form>",
     f"<nav>{MENU}</nav><article>{STORY.replace('<h1>', '<h1><a href=/story>')}</article>",
+    f"<form id=page><div class=menu>{MENU}</div><div id=content>{STORY}</div>"
+    f"<div class=sidebar><p>{OTHER}</div></form>",
+    f"<div class=content-sidebar-wrap><article>{STORY}<div class=ad><p>{OTHER}</div></article>"
+    f"<aside><article><h1>Teaser</h1><p>{OTHER}</article></aside></div>",
+    f"<main><article class='post comments-open'>{STORY}<div id=comments><p>{OTHER}</div></article>",
+    f"<div class=cookies><div class=content><h1>Cookies</h1><p>{OTHER}</div></div>"
+    f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div>",
     STORY,
 ]
 
@@ -50,14 +57,25 @@ def test_the_story_is_found_in_every_layout(spark):
         ("<script>x='</p><p>'</script><style>p{}</style><!-- <p>no --><p>a</div>b", ["ab"]),
         ("<![if IE]>a < b<![endif]><table><tr><td>c<td>d<tr><td>e", ["a < b", "c", "d", "e"]),
         ("<p>a<svg><title>no</title></svg>b<span style='display: none'>no</span>c", ["abc"]),
+        ("<p>a<div>b</div>c</p>d", ["a", "b", "c", "d"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
-    ids=["references", "breaks", "scripts", "tables", "unseen", "deep"],
+    ids=["references", "breaks", "scripts", "tables", "unseen", "stray", "deep"],
 )
 def test_blocks(html, expected):
     assert [block.text for block in text_blocks(html)] == expected
 
 
+def test_a_link_ends_where_the_next_begins():
+    [block] = text_blocks("<p><a href=x>a <a href=y>b</a> c d")
+    assert (block.n_words, block.n_link_words) == (4, 2)
+
+
+def test_a_teaser_is_not_taken_for_a_missing_article():
+    blocks = text_blocks(f"<aside><article>{STORY}</article></aside>")
+    assert {block.zone for block in blocks} == {"furniture"}
+
+
 def test_features_describe_a_block_and_its_neighbours():
     blocks = text_blocks("<li><a href=x>a b</a></li><p>c <a href=y>d</a> e f</p><h2>g</h2>")
     assert block_features(blocks)[1].tolist() == [4, 0.25, 2, 1, 1, 0, 0, 1, 0, 0, 0]
