@@ -37,7 +37,7 @@ class Family(NamedTuple):
 def family_of(
     prefix: list[str], members: list[str], places: Mapping[str, int], max_k: int, look_ahead: int
 ) -> Family:
-    """The family of these items. It goes deeper within ``look_ahead`` candidates, to save passes."""
+    """The family of these items, as deep as ``look_ahead`` candidates allow, to save passes."""
     depth, candidates = 2, math.comb(len(members), 2)
     while depth < min(len(members), max_k - len(prefix)):
         candidates += math.comb(len(members), depth + 1)
