@@ -24,6 +24,7 @@ from basketmill.llm import batches
 from basketmill.llm.documents import texts, whole_text
 from basketmill.plans.joins import join_lookup, join_measured
 from basketmill.plans.sizing import Measured, measure
+from basketmill.plans.workspace import release_shuffles
 
 IDF_BAND = (1.0, 4.0)
 SEPARATOR = ":"
@@ -50,7 +51,7 @@ def fit_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> Measur
     lexicon whatever the size of the corpus: to ``10 ** end`` times a mean text's distinct terms.
     """
     n_docs = docs.count()
-    return measure(
+    in_band = (
         texts(docs)
         .mapInArrow(_frequency_batches, "term string, n bigint")
         .groupBy("term")
@@ -58,6 +59,9 @@ def fit_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> Measur
         .where(F.col("idf").between(*band))
         .select("term")
     )
+    lexicon = measure(in_band)
+    release_shuffles(in_band)
+    return lexicon
 
 
 def with_fingerprint(
