@@ -6,7 +6,7 @@ terms in sorted order, so word order, repeats and terms outside the band do not
 
 One lexicon term more or less does, though. A fingerprint therefore has further signatures over
 random subsets of the lexicon, which an edit leaves alone if it misses them. Each ladder of subsets
-halves the lexicon again and again: the more two texts differ, the further down they begin to agree.
+thins the lexicon again and again: the more two texts differ, the further down they begin to agree.
 """
 
 from collections.abc import Iterable, Iterator
@@ -29,20 +29,27 @@ from basketmill.plans.workspace import release_shuffles
 IDF_BAND = (1.0, 4.0)
 SEPARATOR = ":"
 
+# A term stays on the next rung if this many more of its random bits are zero.
+_RUNG_BITS = 2
+
 
 @dataclass(frozen=True)
 class Subsets:
-    """``ladders`` independent series of ``rungs`` subsets, each a random half of the one before.
+    """``ladders`` independent series of ``rungs`` subsets, each a random quarter of the last.
 
     A text with fewer than ``min_terms`` lexicon terms is described by all its terms instead, as
     unrelated short texts would otherwise be equal.
     """
 
-    ladders: int = 6
-    rungs: int = 12
+    ladders: int = 12
+    rungs: int = 8
     min_terms: int = 5
     seed: int = 0
 
+    def __post_init__(self):
+        if self.ladders < 1 or not 1 <= self.rungs <= 64 // _RUNG_BITS:
+            raise ValueError(f"at least one ladder of 1 to {64 // _RUNG_BITS} rungs is needed")
+
 
 def fit_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> Measured:
     """The ``term`` of all documents whose ``log10(documents / documents with it)`` is in ``band``.
@@ -102,20 +109,18 @@ def with_fingerprint(
     return joined.withColumn(output, by_own_terms(whole_text(text), F.col(own))).drop(key, own)
 
 
-def likeness(one: Column | str, other: Column | str) -> Column:
-    """The share of equal signatures among the subsets in which either text has a term.
+def likeness(one: Column | str, other: Column | str, subsets: Subsets = Subsets()) -> Column:
+    """From two fingerprints, an estimate of the Jaccard similarity of the texts' lexicon terms.
 
-    It is 1 for equal fingerprints and null if either is null.
+    A ladder differs down to the rung where the terms of only one text run out, and then agrees
+    until all terms do. Its number of agreeing rungs is thus about the logarithm of all terms over
+    unshared terms, however long the texts are. With 12 ladders the estimate is off by about 0.15,
+    and by 0.05 for near copies. Equal fingerprints give 1, and a null gives null.
     """
-    verdicts = F.zip_with(
-        F.split(one, SEPARATOR),
-        F.split(other, SEPARATOR),
-        lambda a, b: F.when(F.concat(a, b) != "", a == b),
-    )
-    return F.try_divide(
-        F.array_size(F.filter(verdicts, lambda is_equal: is_equal)),
-        F.array_size(F.array_compact(verdicts)),
-    )
+    ours, theirs = F.split(one, SEPARATOR), F.split(other, SEPARATOR)
+    agreeing = F.zip_with(ours, theirs, lambda a, b: (a == b) & (a != ""))
+    per_ladder = F.array_size(F.array_remove(agreeing, False)) / subsets.ladders
+    return F.when(ours == theirs, 1.0).otherwise(1 - F.pow(0.5**_RUNG_BITS, per_ladder))
 
 
 def _lexicon_terms(keyed: DataFrame, lexicon: Measured) -> DataFrame:
@@ -161,8 +166,8 @@ def _fingerprints(text: pa.Array, lexicon: pa.Array, subsets: Subsets) -> pa.Arr
     for ladder in range(subsets.ladders):
         rows, kept = owners, term_hashes
         coins = batches.scrambled(term_hashes + np.uint64(ladder))
-        for rung in range(subsets.rungs):
-            stays = np.flatnonzero(coins & np.uint64(1 << rung))
+        for rung in range(1, subsets.rungs + 1):
+            stays = np.flatnonzero(coins >> 64 - _RUNG_BITS * rung == 0)
             rows, kept, coins = rows[stays], kept[stays], coins[stays]
             columns.append(_signatures(rows, kept, len(text), ""))
     return pa.array(map(SEPARATOR.join, zip(*columns)), pa.string())

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from basketmill.llm import imatch
 from basketmill.plans.sizing import local_frame
@@ -56,6 +57,28 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert 1 == same > slight > heavy > 0.05 > unrelated and unknown is None
 
 
+@pytest.mark.parametrize("n_terms", [40, 400, 4000])
+def test_likeness_estimates_the_share_of_common_terms_at_any_length(spark, lexicon, n_terms):
+    # None of these made-up terms is in the lexicon, so all of them describe their text.
+    def pair(share: float, name: int) -> list[str]:
+        terms = [f"t{name}x{i}" for i in range(n_terms)]
+        n_own = round((1 - share) * n_terms / 2)
+        return [" ".join(terms[n_own:]), " ".join(terms[: n_terms - n_own])]
+
+    shares = [share for share in (0.0, 0.2, 0.6, 0.9) for _ in range(120)]
+    found = fingerprints(spark, lexicon, [t for i, s in enumerate(shares) for t in pair(s, i)])
+    rows = list(zip(shares, found[::2], found[1::2]))
+    pairs = local_frame(spark, rows, "share double, a string, b string")
+    means = pairs.groupBy("share").agg(F.avg(imatch.likeness("a", "b")))
+    assert dict(means.collect()) == pytest.approx({share: share for share in shares}, abs=0.07)
+
+
+def test_impossible_subsets_are_refused():
+    for settings in ({"ladders": 0}, {"rungs": 0}, {"rungs": 33}):
+        with pytest.raises(ValueError, match="ladder"):
+            imatch.Subsets(**settings)
+
+
 def test_odd_rows_get_the_same_fingerprints_from_a_joined_lexicon(spark, broadcast_limit):
     rows = odd_rows(TEXTS)
     docs = with_clashes(documents(spark, rows))
