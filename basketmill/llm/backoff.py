@@ -9,8 +9,8 @@ Instead each block of texts gets just the part of the automaton that it can reac
 4. A block builds states, arcs and failure arcs from those totals and walks its texts over them.
 
 An n-gram leaves a block once however common it is, so frequent words make no hot task. Words travel
-as 64-bit hashes. Longer n-grams travel as their shard and 40 more bits; shards are bounded, so at
-any size about one in 500,000 shares its count with another.
+as 64-bit hashes. Longer n-grams travel as their shard and a *tag* of 40 more bits; shards are
+bounded, so at any size at most about one in 500,000 shares its count with another.
 """
 
 import math
@@ -34,6 +34,7 @@ from basketmill.llm.automaton import (
     sort_keys,
 )
 from basketmill.llm.documents import texts
+from basketmill.llm.sorted_lists import SortedLists
 from basketmill.plans.partitioning import parallelism
 
 BLOCK_BYTES = 8 << 20
@@ -73,7 +74,7 @@ def score_documents(
         .repartitionById(n_blocks, "block")
     )
     requests = blocks.groupBy("block").applyInArrow(
-        lambda block: model.count_block(block), f"{_MESSAGE}, tags binary"
+        lambda block: model.count_block(block), f"{_MESSAGE}, marks binary, tails binary"
     )
     shards = requests.repartitionById(model.n_shards, "shard").groupBy("shard")
     totals = shards.applyInArrow(
@@ -95,25 +96,29 @@ class _ShardedModel:
     smoothing: Smoothing
     n_blocks: int
 
+    @property
+    def n_phrase_shards(self) -> int:
+        """A power of two, so that the leading bits of a hash name its shard."""
+        return 1 << (self.n_blocks - 1).bit_length()
+
     @property
     def n_word_shards(self) -> int:
-        return math.ceil(self.n_blocks / 8)
+        return math.ceil(self.n_phrase_shards / 8)
 
     @property
     def n_shards(self) -> int:
-        return self.n_word_shards + self.n_blocks
+        return self.n_word_shards + self.n_phrase_shards
 
     def count_block(self, rows: pa.Table) -> pa.Table:
         ngrams = self._ngrams(_in_fixed_order(rows))
         order, shards, tags = self._route(ngrams)
         starts = batches.run_starts(shards)
         sizes = np.diff(starts, append=len(shards))
-        tag_offsets = batches.offsets_of(sizes * self._tag_bytes(shards[starts]))
         return pa.table(
             {
                 "block": pa.repeat(rows["block"][0], len(starts)),
                 "shard": shards[starts],
-                "tags": batches.from_raw_bytes(tag_offsets, tags, pa.binary()),
+                **SortedLists(sizes, self._tag_bytes(shards[starts])).pack(tags),
                 **_pack_counts(ngrams.counts[order], sizes),
             }
         )
@@ -140,7 +145,7 @@ class _ShardedModel:
         rows = _in_fixed_order(rows)
         ngrams, totals = self._ngrams(rows), answers["totals"][0].as_py()
         counts = ngrams.counts
-        counts[self._route(ngrams)[0]] += _unpack_counts(answers.sort_by("shard"))
+        counts[_by_hash(ngrams)[0]] += _unpack_counts(answers.sort_by("shard"))
         root_total = totals["n_tokens"] + 0.5 * (totals["n_words"] + 1)
         automaton = BackoffAutomaton(ngrams, counts, root_total, self.smoothing)
 
@@ -165,28 +170,24 @@ class _ShardedModel:
         return list_ngrams(text, weights, self.smoothing.order)
 
     def _route(self, ngrams: NGrams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The n-grams in the order of their shards, the shard of each, and all their tags."""
-        hashes, words = ngrams.hashes().astype("<u8", copy=False), ngrams.orders[0]
-        kinds = [
-            (words, 0, self.n_word_shards),
-            (slice(words.stop, None), self.n_word_shards, self.n_blocks),
-        ]
-        routes = []
-        for part, first_shard, n_shards in kinds:
-            shards = (hashes[part] >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
-            shards = shards.astype(np.min_scalar_type(n_shards))
-            order = np.argsort(shards, kind="stable").astype(np.int32)
-            tags = hashes[part][order].view(np.uint8).reshape(-1, 8)
-            tags = tags[:, : self._tag_bytes(first_shard)].ravel()
-            routes.append((order + part.start, shards[order].astype(np.int32) + first_shard, tags))
-        return tuple(map(np.concatenate, zip(*routes)))
+        """The n-grams in the order of their shards and tags, and the shard and tag of each."""
+        order, tags = _by_hash(ngrams)
+        shards, n_words = np.empty(len(tags), np.int32), len(ngrams.word_hashes)
+        for part, first_shard, n_shards, n_bytes in (
+            (slice(n_words), 0, self.n_word_shards, _WORD_BYTES),
+            (slice(n_words, None), self.n_word_shards, self.n_phrase_shards, _PHRASE_BYTES),
+        ):
+            shard_bits = n_shards.bit_length() - 1
+            shards[part] = first_shard + (tags[part] >> 64 - shard_bits)
+            tags[part] = tags[part] << shard_bits >> 64 - 8 * n_bytes
+        return order, shards, tags
 
     def _add_up(self, messages: pa.Table, own: np.ndarray) -> tuple[np.ndarray, ...]:
         """The order that sorts a shard's entries, where each n-gram starts in it, and its total."""
-        width = self._tag_bytes(messages["shard"][0].as_py())
-        padded = np.zeros((len(own), 8), np.uint8)
-        padded[:, :width] = _all_bytes(messages["tags"]).reshape(-1, width)
-        tags, order = sort_keys(padded.view("<u8").ravel())
+        sizes = pc.binary_length(messages["counts"]).to_numpy()
+        code = SortedLists(sizes, self._tag_bytes(messages["shard"][0].as_py()))
+        marks, tails = _all_bytes(messages["marks"]), _all_bytes(messages["tails"])
+        tags, order = sort_keys(code.unpack(marks, tails))
         starts = batches.run_starts(tags)
         return order, starts, np.add.reduceat(own[order], starts)
 
@@ -194,6 +195,14 @@ class _ShardedModel:
         return np.where(shards < self.n_word_shards, _WORD_BYTES, _PHRASE_BYTES)
 
 
+def _by_hash(ngrams: NGrams) -> tuple[np.ndarray, np.ndarray]:
+    """The words and then the longer n-grams, each by ascending hash, and those hashes."""
+    hashes, words = ngrams.hashes(), ngrams.orders[0]
+    parts = (words, slice(words.stop, None))
+    order = np.concatenate([np.argsort(hashes[p]).astype(np.int32) + p.start for p in parts])
+    return order, hashes[order]
+
+
 def _compress(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shrink texts for the shuffle, and merge repeated rows, which would crowd one block."""
     deflate = zstandard.ZstdCompressor(level=1).compress
