@@ -24,13 +24,17 @@ from basketmill.llm import batches
 from basketmill.llm.documents import texts, whole_text
 from basketmill.plans.joins import join_lookup, join_measured
 from basketmill.plans.sizing import Measured, measure
-from basketmill.plans.workspace import release_shuffles
+from basketmill.plans.workspace import release_shuffles, store
 
 IDF_BAND = (1.0, 4.0)
 SEPARATOR = ":"
 
 # A term stays on the next rung if this many more of its random bits are zero.
 _RUNG_BITS = 2
+# Near copies meet in at least one of a few buckets, each named by MinHashes of runs of terms.
+_BUCKETS, _BUCKET_HASHES, _RUN_TERMS = 4, 2, 5
+# Rounding in sums of weights must not move a term off an end of the band.
+_IDF_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -54,16 +58,22 @@ class Subsets:
 def fit_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> Measured:
     """The ``term`` of all documents whose ``log10(documents / documents with it)`` is in ``band``.
 
-    Both ends belong to the band, and every row counts as a document. The upper end bounds the
-    lexicon whatever the size of the corpus: to ``10 ** end`` times a mean text's distinct terms.
+    Copies and near copies share the weight of one document, as the terms of a much-copied text
+    would otherwise all look common and leave the lexicon.
+
+    Both ends belong to the band. The upper end bounds the lexicon whatever the size of the corpus:
+    to ``10 ** end`` times a mean text's distinct terms.
     """
-    n_docs = docs.count()
+    keyed = texts(docs).select(F.xxhash64("text").alias("key"), "text")
+    weighted = join_measured(keyed, _copy_counts(keyed), ["key"], "left").selectExpr(
+        "text", "1 / coalesce(n_copies, 1) AS weight"
+    )
+    n_docs = weighted.agg(F.sum("weight")).first()[0] or 0
     in_band = (
-        texts(docs)
-        .mapInArrow(_frequency_batches, "term string, n bigint")
+        weighted.mapInArrow(_frequency_batches, "term string, n double")
         .groupBy("term")
         .agg(F.log10(n_docs / F.sum("n")).alias("idf"))
-        .where(F.col("idf").between(*band))
+        .where(F.col("idf").between(band[0] - _IDF_SLACK, band[1] + _IDF_SLACK))
         .select("term")
     )
     lexicon = measure(in_band)
@@ -123,6 +133,44 @@ def likeness(one: Column | str, other: Column | str, subsets: Subsets = Subsets(
     return F.when(ours == theirs, 1.0).otherwise(1 - F.pow(0.5**_RUNG_BITS, per_ladder))
 
 
+def _copy_counts(keyed: DataFrame) -> Measured:
+    """``(key, n_copies)``: the rows in each text's fullest bucket, unless it is alone in all."""
+    buckets = store(keyed.mapInArrow(_bucket_batches, "key bigint, bucket bigint"), "buckets")
+    shared = buckets.groupBy("bucket").count().where("count > 1")
+    members = join_lookup(buckets, shared, ["bucket"])
+    fullest = members.groupBy("key").agg(F.max("count").alias("n_copies"))
+    counts = measure(fullest)
+    release_shuffles(shared)
+    release_shuffles(fullest)
+    return counts
+
+
+def _bucket_batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for slab in batches.slabs(rows):
+        owners, runs = _run_hashes(slab["text"])
+        starts = batches.run_starts(owners)
+        holders = owners[starts]
+        for number in range(_BUCKETS):
+            bucket = np.full(len(slab), number, np.uint64)
+            for _ in range(_BUCKET_HASHES):
+                runs = batches.scrambled(runs)
+                bucket[holders] += np.minimum.reduceat(runs, starts)
+                bucket[holders] = batches.scrambled(bucket[holders])
+            yield pa.record_batch({"key": slab["key"], "bucket": bucket.view(np.int64)})
+
+
+def _run_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every run of terms. A text that is shorter than a run is one."""
+    found, rows = batches.terms(text)
+    coded, lengths = found.dictionary_encode(), np.bincount(rows)
+    places = np.arange(len(rows)) - batches.offsets_of(lengths)[rows]
+    runs = own = batches.hashes(coded.dictionary)[coded.indices.to_numpy()]
+    for _ in range(_RUN_TERMS - 1):
+        runs = batches.scrambled(np.roll(runs, 1)) * (places > 0) + own
+    is_whole = places >= np.minimum(lengths, _RUN_TERMS)[rows] - 1
+    return rows[is_whole], runs[is_whole]
+
+
 def _lexicon_terms(keyed: DataFrame, lexicon: Measured) -> DataFrame:
     """``(key, terms)``: the distinct terms of each text that the lexicon has."""
 
@@ -145,8 +193,9 @@ def _distinct_terms(text: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 def _frequency_batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slab in batches.slabs(rows):
-        _, codes, vocabulary = _distinct_terms(slab["text"])
-        yield pa.record_batch({"term": vocabulary, "n": np.bincount(codes)})
+        owners, codes, vocabulary = _distinct_terms(slab["text"])
+        n = np.bincount(codes, slab["weight"].to_numpy()[owners])
+        yield pa.record_batch({"term": vocabulary, "n": pa.array(n, pa.float64())})
 
 
 def _fingerprints(text: pa.Array, lexicon: pa.Array, subsets: Subsets) -> pa.Array:

@@ -41,6 +41,12 @@ def test_the_lexicon_and_first_signature_match_brute_force(spark, lexicon):
     assert firsts == [*(signature(terms_of(t) & in_band) for t in TEXTS), signature({"ba", "yy"})]
 
 
+def test_copies_do_not_change_the_lexicon(spark, lexicon, either_path):
+    copies = [(None, TEXTS[0])] * 97 + [(1, TEXTS[1])] * 5 + [(2, TEXTS[2].upper())] * 2
+    fitted = imatch.fit_lexicon(documents(spark, [*TEXTS, *copies]), BAND)
+    assert bag(fitted.frame) == bag(lexicon.frame)
+
+
 def test_order_repeats_and_terms_outside_the_band_do_not_matter(spark, lexicon):
     shuffled = " ".join(sorted(TEXTS[0].upper().split() * 2))
     assert len(set(fingerprints(spark, lexicon, [TEXTS[0], f"{shuffled} ba unheardof"]))) == 1
