@@ -12,6 +12,7 @@ KEYWORDS = (
     r"licen[cs]|copyright|©|\(c\)|rights|permission|permitted|warrant|redistribut|public\s+domain"
     r"|creative\s*commons|\bcc[\s-]?(by|0)|gpl|free\s+software|endorse|advertising\s+materials"
     r"|\b(bsd|isc|[em]pl|bsl|apache|expat)\b|(?-i:\bMIT\b)|lizenz|vorbehalten|réservés|reservados"
+    r"|attribution|contributor\W+means"
 )
 # A sentence with one of these that is not known is reported for review.
 LEGAL_WORDS = r"\b(licensed?|copyright|redistribut\w+|warrant(y|ies))\b"
@@ -66,10 +67,25 @@ def _gnu_names() -> dict[str, str]:
     return names
 
 
+def _creative_commons_terms(kind: str) -> str:
+    return "".join(f" (?:{t.lower()}|{_CC_TERMS[t]})" for t in kind.split("-") if t)
+
+
+def _creative_commons_texts() -> dict[str, tuple[str, str]]:
+    return {
+        "-".join(filter(None, ["CC-BY", kind, version])): (
+            "^(?:creative commons )?(?:legal code )?"
+            f"attribution{_creative_commons_terms(kind)} {_number(version)}",
+            "... cc-opening",
+        )
+        for kind, version in product(_CC_KINDS, _CC_VERSIONS)
+    }
+
+
 def _creative_commons_names() -> dict[str, str]:
     names = {}
     for kind, version in product(_CC_KINDS, (*_CC_VERSIONS, "")):
-        terms = "".join(f" (?:{t.lower()}|{_CC_TERMS[t]})" for t in kind.split("-") if t)
+        terms = _creative_commons_terms(kind)
         number = f"(?: license)? {_VERSION}{_number(version)}" if version else ""
         license_id = "-".join(filter(None, ["CC-BY", kind, version]))
         names[license_id] = f"(?:cc|creative commons) (?:by|attribution){terms}{number}"
@@ -95,6 +111,35 @@ NAMES = {
     **_creative_commons_names(),
 }
 
+_GNU_OPENING = "copyright* prose* gnu-verbatim"
+_GNU_TITLES = {
+    "GPL-1.0": "gnu general public license version 1 february 1989",
+    "GPL-2.0": "gnu general public license (?:gpl )?version 2 june 1991",
+    "GPL-3.0": "gnu general public license version 3 29 june 2007",
+    "LGPL-2.0": "gnu library general public license version 2 june 1991",
+    "LGPL-2.1": r"gnu lesser general public license version 2\.1 february 1999",
+    "LGPL-3.0": "gnu lesser general public license version 3 29 june 2007",
+    "AGPL-3.0": "gnu affero general public license version 3 19 november 2007",
+}
+# The title of each full text, and the opening that must follow it: a title alone is a mention.
+_TEXTS = {
+    "Apache-2.0": (r"apache license version 2\.0 january 2004", "... apache-opening"),
+    "Apache-1.1": (
+        r"^(?:the )?apache software license version 1\.1",
+        "copyright* reserved? bsd-grant bsd-source bsd-binary",
+    ),
+    "MPL-1.1": (r"^mozilla public license version 1\.1", "... mpl-opening"),
+    "MPL-2.0": (r"^mozilla public license version 2\.0", "... mpl-opening"),
+    "EPL-1.0": (rf"^eclipse public license {_VERSION}1\.0", "... epl-opening"),
+    "EPL-2.0": (rf"^eclipse public license {_VERSION}2\.0", "... epl-opening"),
+    "BSL-1.0": (r"boost software license version 1\.0 august 17th 2003", "boost-opening"),
+    "GFDL": (r"gnu free documentation license version 1\.\d (?:\d+ )?\w+ 200\d", _GNU_OPENING),
+    "CC0-1.0": (r"^(?:creative commons )?(?:legal code )?cc0 1\.0 universal", "... cc0-opening"),
+    **{f"{name}-only": (title, _GNU_OPENING) for name, title in _GNU_TITLES.items()},
+    **_creative_commons_texts(),
+}
+TITLES = {f"title-{name}": title for name, (title, _) in _TEXTS.items()}
+
 # Identifiers of the sentences that license texts and notices are made of.
 CLAUSES = {
     "copyright": r"(?:copyright (?:copyright |c )?|^c )\d{4}",
@@ -120,6 +165,20 @@ CLAUSES = {
     "gnu-details": r"see the gnu (?:\w+ )?general public license for more details",
     "gnu-copy": r"you should have received a copy of the gnu (?:\w+ )?general public license",
     "mpl-copy": r"if a copy of the mpl was not distributed with this file",
+    "apache-opening": r"license shall mean the terms and conditions for use reproduction",
+    "boost-opening": r"permission is hereby granted free of charge to any person or organization",
+    "gnu-verbatim": r"everyone is permitted to copy and distribute verbatim copies of this license",
+    "gnu-example": r"the copyright line and a pointer to where the full notice is found",
+    "mpl-opening": r"contributor means each (?:individual or legal )?entity that creates",
+    "mpl-example": r"portions created by are copyright",
+    "epl-opening": r"the accompanying program is provided under the terms of this eclipse public",
+    "cc0-opening": r"the laws of most jurisdictions throughout the world automatically confer",
+    "cc-opening": (
+        "by exercising the licensed rights defined below you accept"
+        "|the work as defined below is provided under the terms of this creative commons public"
+    ),
+    "cc-wording": r"the creative commons public licenses is dedicated to the public domain",
+    **TITLES,
 }
 
 _NOTICE = "copyright* reserved?"
@@ -133,7 +192,18 @@ _TRAILERS = {
 # A license and the identifiers that must follow each other; "?" marks optional ones and "*" those
 # that may repeat. Rules apply in this order, and a sentence that one has used is gone for the rest:
 # the clauses of a BSD license are not also a shorter one, nor does its notice reserve all rights.
+# "..." skips sentences, but no title. A full text takes the example notice at its end with it.
 RULES = [
+    *(
+        (
+            f"{name}-only",
+            f"title-{name}-only {_GNU_OPENING} ... gnu-example prose* unknown* copyright*"
+            f" under-{name}-or-later {_TRAILERS['GPL']}",
+        )
+        for name in _GNU_TITLES
+    ),
+    ("MPL-1.1", "title-MPL-1.1 ... mpl-example reserved"),
+    *((name, f"title-{name} {opening}") for name, (_, opening) in _TEXTS.items()),
     ("BSD-4-Clause", f"{_BSD} bsd-advertising bsd-endorsement as-is?"),
     ("BSD-3-Clause", f"{_BSD} bsd-endorsement as-is?"),
     ("BSD-2-Clause", f"{_BSD} as-is?"),

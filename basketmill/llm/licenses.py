@@ -27,6 +27,7 @@ from basketmill.llm.license_rules import (
     NAMES,
     NEGATION,
     RULES,
+    TITLES,
 )
 
 FINDINGS = (
@@ -36,6 +37,7 @@ FINDINGS = (
 UNKNOWN = "unknown"
 
 _PROSE = "prose"
+_GAP = "..."
 _KEYWORD = re.compile(KEYWORDS, re.IGNORECASE)
 # A sentence runs on over single line breaks, as notices are wrapped and commented. It ends at its
 # punctuation, at a line without words, or with the line of a tag such as "License: MIT".
@@ -63,6 +65,7 @@ class LicenseScanner:
         self.further = re.compile(rf"{FURTHER}(?:{names})\b")
         alphabet = [*self.identifiers, UNKNOWN, _PROSE]
         self.symbols = {name: chr(0x100 + i) for i, name in enumerate(alphabet)}
+        self.symbols[_GAP] = f"[^ {''.join(self.symbols[title] for title in TITLES)}]*?"
         self.rules = [(name, self._compile(steps)) for name, steps in rules]
 
     def scan(self, text: str) -> dict:
@@ -114,7 +117,7 @@ class LicenseScanner:
         parts = [re.fullmatch(r"(.+?)([?*]?)", step).groups() for step in steps.split()]
         if unknown := [name for name, _ in parts if name not in self.symbols]:
             raise ValueError(f"a rule names the unknown sentences {unknown}")
-        if all(repeat for _, repeat in parts):
+        if all(repeat or name == _GAP for name, repeat in parts):
             raise ValueError(f"the rule {steps!r} requires no sentence")
         # A run of a repeatable sentence is entered only at its start, which keeps matching linear.
         entry = f"(?<!{self.symbols[parts[0][0]]})" if parts[0][1] == "*" else ""

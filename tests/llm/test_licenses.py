@@ -128,3 +128,47 @@ def test_every_license_of_a_choice_is_found(text, expected):
 )
 def test_notices_in_other_languages(spark, text, expected):
     assert scan_licenses(documents(spark, [text])).first().licenses == expected
+
+
+# Abridged for the test from the wording of the license texts.
+VERBATIM = """
+Copyright (C) 2007 Free Software Foundation, Inc.
+Everyone is permitted to copy and distribute verbatim copies of this license document.
+"""
+GPL_TEXT = f"""GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n{VERBATIM}
+Some other software is covered by the GNU Lesser General Public License instead.
+Each file should have at least the "copyright" line and a pointer to where the full notice is found.
+You can modify it under the terms of the GNU General Public License, version 2 or later.
+"""
+FULL_TEXTS = {
+    "GPL-2.0-only": GPL_TEXT,
+    "LGPL-3.0-only": f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n{VERBATIM}",
+    "AGPL-3.0-only": f"GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n{VERBATIM}",
+    "GFDL": f"GNU Free Documentation License\nVersion 1.3, 3 November 2008\n{VERBATIM}",
+    "Apache-2.0": """Apache License\nVersion 2.0, January 2004\n\n1. Definitions.
+        "License" shall mean the terms and conditions for use, reproduction, and distribution.""",
+    "MPL-2.0": """Mozilla Public License Version 2.0\n\n1.1. "Contributor"
+        means each individual or legal entity that creates Covered Software.""",
+    "EPL-2.0": """Eclipse Public License - v 2.0\n
+        THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE.""",
+    "CC0-1.0": """CC0 1.0 Universal\n\nStatement of Purpose\n\nThe laws of most jurisdictions
+        throughout the world automatically confer exclusive Copyright and Related Rights.""",
+    "CC-BY-SA-3.0": """Attribution-ShareAlike 3.0 Unported\n\nLicense\n\nTHE WORK (AS DEFINED
+        BELOW) IS PROVIDED UNDER THE TERMS OF THIS CREATIVE COMMONS PUBLIC LICENSE.""",
+    "CC-BY-NC-4.0": """Attribution-NonCommercial 4.0 International\n
+        By exercising the Licensed Rights (defined below), You accept and agree to be bound.
+        The text of the Creative Commons public licenses is dedicated to the public domain.""",
+}
+
+
+@pytest.mark.parametrize("name", FULL_TEXTS)
+def test_a_license_text_is_known_by_its_title_and_opening(name):
+    scanner, (title, body) = LicenseScanner(), FULL_TEXTS[name].split("\n\n", 1)
+    assert scanner.scan(f"{title}\n\n{body}")["licenses"] == [name]
+    assert scanner.scan(f"{title}\n\n{prose(24)}")["licenses"] == []
+
+
+def test_license_texts_leave_the_notices_between_them():
+    found = LicenseScanner().scan(f"\n\n{MIT}\n".join(FULL_TEXTS.values()))
+    names = [span["license"] for span in found["spans"]]
+    assert names[::2] == list(FULL_TEXTS) and set(names[1::2]) == {"MIT"}
