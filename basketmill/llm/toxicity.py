@@ -47,13 +47,12 @@ _SHORT_TEXT_WORDS = 50
 class ChainSettings:
     """Bounds and constants of training.
 
-    At most ``max_examples`` labelled rows are used, and at most ``max_terms`` words and stems. A
-    term enters a model if it multiplies the odds of a positive row by more than ``min_lift``, with
-    a margin of ``min_z`` standard errors.
+    At most ``max_examples`` labelled rows are used. Each of their words and stems enters a model
+    if it multiplies the odds of a positive row by more than ``min_lift``, with a margin of
+    ``min_z`` standard errors.
     """
 
     max_examples: int = 40_000
-    max_terms: int = 2_000
     min_lift: float = 3.0
     min_z: float = 1.0
     n_folds: int = 4
@@ -175,20 +174,19 @@ def _chances(chain: ClassifierChain) -> Column:
 
 
 def _telling_terms(sample: DataFrame, settings: ChainSettings) -> list[str]:
-    """The words and stems that are most clearly overrepresented in positive rows."""
+    """All words and stems that are clearly overrepresented in the positive rows of the sample."""
     [(rate,)] = sample.selectExpr("avg(double(is_positive))").collect()
     if rate in (None, 0, 1):
         return []
-    strongest = (
+    telling = (
         sample.select("text", "is_positive")
         .mapInArrow(_presence_batches, "term string, n bigint, n_positive bigint")
         .groupBy("term")
         .agg(settings.margin(F.sum("n"), F.sum("n_positive"), rate).alias("z"))
         .where(F.col("z") >= settings.min_z)
         .orderBy(F.desc("z"), "term")
-        .limit(settings.max_terms)
     )
-    return [row.term for row in strongest.collect()]
+    return [row.term for row in telling.collect()]
 
 
 def _fit_links(
@@ -270,9 +268,9 @@ def _forms(text: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
 def _term_counts(text: pa.Array, terms: list[str]) -> pa.RecordBatch:
     """Per text ``n_words``, the ``columns`` of the terms that it has, and their ``counts``."""
     rows, codes, forms = _forms(text)
-    hit_rows, hit_columns = [], []
+    known, hit_rows, hit_columns = pa.array(terms, pa.string()), [], []
     for form in forms:
-        columns = pc.index_in(form, pa.array(terms, pa.string())).fill_null(-1).to_numpy()[codes]
+        columns = pc.index_in(form, known).fill_null(-1).to_numpy()[codes]
         hit_rows.append(rows[columns >= 0])
         hit_columns.append(columns[columns >= 0])
     owners, *cells = batches.distinct_pairs(np.concatenate(hit_rows), np.concatenate(hit_columns))

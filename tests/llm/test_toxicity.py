@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +74,18 @@ def test_held_out_accuracy(spark, tables):
     assert cells[0, True] <= 0.005 * cells[0, False]
 
 
+def test_every_word_of_a_wide_abusive_vocabulary_counts(spark):
+    # Abusive words made up for the test. With their stems they are 3,000 terms.
+    chance = random.Random(0)
+    abuse = ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(600)]
+    endings = abuse * 8 + ["hello"] * 15_000
+    rows = [(f"note{i} says {end}", int(end != "hello")) for i, end in enumerate(endings)]
+    fitted = toxicity.train_chain(local_frame(spark, rows, "text string, toxic int"), ["toxic"])
+    docs = documents(spark, [f"it says {end}" for end in [*abuse, "hello"]])
+    kept = [row.text for row in toxicity.drop_toxic(docs, fitted).collect()]
+    assert kept == ["it says hello"]
+
+
 def test_empty_tables_give_a_chain_that_drops_nothing(spark):
     docs = documents(spark, [])
     fitted = toxicity.train_chain(docs.selectExpr("text", "1 AS toxic"), ["toxic"])
