@@ -1,12 +1,15 @@
 """Applying a small fitted model to each row of a task. Key columns pass through unchanged."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 
 from basketmill.kernels.binned import token_codes
-from basketmill.kernels.incidence import MATRIX_CELLS, Incidence, from_lists
+from basketmill.kernels.incidence import MATRIX_CELLS, Incidence, from_lists, slabs
+
+MAX_JOINT_BINS = 128
 
 Edges = Sequence[Sequence[float]]
 
@@ -71,13 +74,14 @@ def held_terms(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The row and term wherever a row holds both bins of a term. A single bin is given twice."""
     codes = token_codes(columns[: len(edges)], edges)
-    height, found = max(1, MATRIX_CELLS // max(1, len(terms))), []
+    term_of = _by_bins(edges, terms, np.arange(len(terms), dtype=np.int32), len(terms))
+    one, other = np.triu_indices(len(edges))
+    height, found = max(1, MATRIX_CELLS // len(one)), []
     for top in range(0, len(codes), height):
         run = codes[top : top + height]
-        held = np.zeros((len(run), sum(map(len, edges)) + len(edges)), bool)
-        np.put_along_axis(held, run, True, axis=1)
-        rows, places = np.nonzero(held.take(terms[:, 0], axis=1) & held.take(terms[:, 1], axis=1))
-        found.append((top + rows, places))
+        places = np.sort(term_of[run.take(one, axis=1), run.take(other, axis=1)])
+        is_term = places < len(terms)
+        found.append((top + np.repeat(np.arange(len(run)), is_term.sum(1)), places[is_term]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -88,14 +92,39 @@ def from_terms(table: pa.Table, edges: Edges, terms: np.ndarray) -> Incidence:
     return Incidence(len(table), names, rows, codes, np.ones_like(codes))
 
 
+def pack_bins(batches: Iterable[pa.RecordBatch], edges: Edges) -> Iterator[pa.RecordBatch]:
+    """Emit one ``codes`` value per batch: for each bundle of features, a joint bin per row."""
+    widths = np.array([len(cuts) + 1 for cuts in edges])
+    for batch in batches:
+        codes = (token_codes(batch.columns[: len(edges)], edges) - widths.cumsum() + widths).T
+        joint = [np.ravel_multi_index(codes[own], widths[own]) for own in _bundles(edges)]
+        yield pa.record_batch({"codes": [np.array(joint, np.int32).tobytes()]})
+
+
 def gram_products(
     batches: Iterable[pa.RecordBatch], edges: Edges, terms: np.ndarray, vector: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Emit ``(term, value)``: a task's share of XᵀX·vector, where X is rows by terms."""
-    product = np.zeros(len(terms))
-    for batch in batches:
-        rows, held = held_terms(batch.columns, edges, terms)
-        product += np.bincount(held, np.bincount(rows, vector[held])[rows], len(terms))
+    """Emit ``(term, value)``: a task's share of XᵀX·vector, where X is rows by terms.
+
+    Rows come from ``pack_bins``. Each costs a look-up per two bundles, whatever the terms are.
+    """
+    weights = np.triu(_by_bins(edges, terms, vector, 0))
+    holds, spans = zip(*(_joint_bins(edges, bundle) for bundle in _bundles(edges)))
+    meetings = list(combinations_with_replacement(range(len(holds)), 2))
+    sums = np.zeros_like(weights)
+    for slab in slabs(batches):
+        blocks = (np.frombuffer(block.as_py(), np.int32) for block in slab["codes"])
+        codes = np.hstack([block.reshape(len(holds), -1) for block in blocks])
+        for run in np.array_split(codes, 1 + codes.size // MATRIX_CELLS, axis=1):
+            run, per_row = run.astype(np.intp), np.zeros(run.shape[1])
+            for a, b in meetings:
+                table = holds[a] @ weights[spans[a], spans[b]] @ holds[b].T
+                per_row += table.ravel()[run[a] * len(holds[b]) + run[b]]
+            for a, b in meetings:
+                height, width = len(holds[a]), len(holds[b])
+                table = np.bincount(run[a] * width + run[b], per_row, height * width)
+                sums[spans[a], spans[b]] += holds[a].T @ table.reshape(height, width) @ holds[b]
+    product = sums[terms.min(1), terms.max(1)]
     yield pa.record_batch({"term": np.arange(len(terms)), "value": product})
 
 
@@ -113,6 +142,34 @@ def logistic_scores(
         yield _with_keys(batch, len(edges), {"score": (1 + np.tanh(log_odds / 2)) / 2})
 
 
+def _by_bins(edges: Edges, terms: np.ndarray, values: np.ndarray, absent: int) -> np.ndarray:
+    """Bins by bins: the value of the term that two bins make, in either order."""
+    width = sum(map(len, edges)) + len(edges)
+    table = np.full((width, width), absent, values.dtype)
+    table[terms[:, 0], terms[:, 1]] = table[terms[:, 1], terms[:, 0]] = values
+    return table
+
+
+def _bundles(edges: Edges) -> list[slice]:
+    """Runs of features whose bins are few enough to be looked up together."""
+    starts, n_joint = [0], len(edges[0]) + 1
+    for feature, cuts in enumerate(edges[1:], 1):
+        width = max(2, len(cuts) + 1)
+        n_joint *= width
+        if n_joint > MAX_JOINT_BINS:
+            starts.append(feature)
+            n_joint = width
+    return list(map(slice, starts, [*starts[1:], len(edges)]))
+
+
+def _joint_bins(edges: Edges, bundle: slice) -> tuple[np.ndarray, slice]:
+    """Which of a bundle's bins each joint bin holds, and where those are among all bins."""
+    widths = [len(cuts) + 1 for cuts in edges]
+    per_feature = np.indices(widths[bundle]).reshape(len(widths[bundle]), -1)
+    holds = np.hstack([np.eye(n)[own] for n, own in zip(widths[bundle], per_feature, strict=True)])
+    return holds, slice(sum(widths[: bundle.start]), sum(widths[: bundle.stop]))
+
+
 def _with_keys(batch: pa.RecordBatch, n_inputs: int, results: dict) -> pa.RecordBatch:
     keys = {name: batch[name] for name in batch.column_names[n_inputs:]}
     return pa.record_batch(keys | results)

@@ -5,8 +5,10 @@ iterative solver would take dozens. The counts are whole numbers, which makes th
 partitioning and task order. The first pass finds the frequent pairs that say something about the
 label beyond their two bins; the second counts how all chosen terms occur together.
 
-If the square of the terms is above the broadcast limit, that second table is never formed. The same
-equations are then solved by conjugate gradients, at one pass over the rows per step.
+More rows reveal more pairs, and that second table costs the square of the terms per row. If it is
+above the broadcast limit or too costly, it is never formed. The same equations are then solved by
+conjugate gradients, at one pass over the binned rows per step. The counts of the first pass guide
+the steps, so that a few dozen are enough.
 """
 
 import math
@@ -20,14 +22,19 @@ from pyspark.sql import functions as F
 
 from basketmill.functions.schemas import schema_after
 from basketmill.functions.support import min_count
-from basketmill.kernels.scoring import from_terms, gram_products, logistic_scores
+from basketmill.kernels.scoring import from_terms, gram_products, logistic_scores, pack_bins
 from basketmill.operators.binning import Bins
 from basketmill.operators.contrast import count_by_label, labelled
 from basketmill.operators.counting import IS_ITEM, IS_PAIR, IS_TOTAL, count_as_matrices
 from basketmill.plans.joins import join_measured
+from basketmill.plans.partitioning import parallelism
 from basketmill.plans.sizing import measure
+from basketmill.plans.workspace import materialize, scratch
 
 SOLVER_TOLERANCE = 1e-8
+# Rows times terms squared, beyond which many light passes beat one heavy pass.
+MAX_DIRECT_WORK = 10**12
+ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -82,15 +89,17 @@ def fit_discriminant(
 
     rows = bins.leading(labelled(training, label))
     shift = sum(sizes) * (means[:, 1] - means[:, 0])
-    if 8 * len(terms) ** 2 <= pairs.limit:
+    if 8 * len(terms) ** 2 <= pairs.limit and sum(sizes) * len(terms) ** 2 <= MAX_DIRECT_WORK:
         scatter = _gram(rows, bins, terms) - held @ means.T + ridge * np.eye(len(terms))
         weights = np.linalg.solve(scatter, shift)
     else:
-        weights = _solve_iteratively(
-            lambda v: _gram_times(rows, bins, terms, v) - held @ (means.T @ v) + ridge * v,
-            (held * (1 - means)).sum(1) + ridge,
-            shift,
-        )
+        with scratch(rows.sparkSession):
+            blocks = _binned_blocks(rows, bins, sum(sizes))
+            weights = _solve_iteratively(
+                lambda v: _gram_times(blocks, bins, terms, v) - held @ (means.T @ v) + ridge * v,
+                _rough_solver(_meetings(counts, place), sum(sizes), bins, terms, ridge),
+                shift,
+            )
     return Discriminant(bins, terms, weights, prior - weights @ means.mean(1))
 
 
@@ -120,18 +129,72 @@ def _gram(rows: DataFrame, bins: Bins, terms: np.ndarray) -> np.ndarray:
     return gram
 
 
-def _gram_times(rows: DataFrame, bins: Bins, terms: np.ndarray, vector: np.ndarray) -> np.ndarray:
+def _binned_blocks(rows: DataFrame, bins: Bins, n_rows: int) -> DataFrame:
+    """The rows binned once and dealt evenly over the tasks, for all passes to read."""
+    blocks = rows.mapInArrow(partial(pack_bins, edges=bins.edges), "codes binary")
+    return materialize(blocks.repartition(max(parallelism(rows), n_rows // ROWS_PER_TASK)))
+
+
+def _gram_times(blocks: DataFrame, bins: Bins, terms: np.ndarray, vector: np.ndarray) -> np.ndarray:
     kernel = partial(gram_products, edges=bins.edges, terms=terms, vector=vector)
-    sums = rows.mapInArrow(kernel, "term bigint, value double").groupBy("term").sum("value")
+    sums = blocks.mapInArrow(kernel, "term bigint, value double").groupBy("term").sum("value")
     return sums.toArrow().sort_by("term").column(1).to_numpy()
 
 
-def _solve_iteratively(times: Callable, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Conjugate gradients for a matrix that is known by its products and its ``diagonal``."""
-    solution, residual, direction = np.zeros_like(target), target, target / diagonal
+def _meetings(counts: DataFrame, place: dict[str, int]) -> np.ndarray:
+    """How often every two bins meet, with each bin's own count on the diagonal."""
+    occurring = counts.where(f"NOT ({IS_TOTAL})")
+    meetings = np.zeros((len(place), len(place)))
+    for a, b, freq in occurring.selectExpr("item_a", "coalesce(item_b, item_a)", "freq").collect():
+        meetings[place[a], place[b]] = meetings[place[b], place[a]] = freq
+    return meetings
+
+
+def _rough_solver(
+    meetings: np.ndarray, n_rows: int, bins: Bins, terms: np.ndarray, ridge: float
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A preconditioner: it solves equations that are close to the model's and need no pass.
+
+    Each term is split into what the single bins of its two features explain, and a rest. Taking the
+    rests of different pairs of features as unrelated leaves one small block per pair of features,
+    coupled only through the bins. The Woodbury identity inverts that.
+    """
+    feature_of = np.repeat(np.arange(len(bins.edges)), [len(cuts) + 1 for cuts in bins.edges])
+    feature_pairs, block_of = np.unique(np.sort(feature_of[terms]), axis=0, return_inverse=True)
+    blocks, coupling = [], np.zeros_like(meetings)
+    for number, features in enumerate(feature_pairs):
+        own = np.flatnonzero(block_of == number)
+        near = np.flatnonzero(np.isin(feature_of, features))
+        freq = meetings[terms[own, 0], terms[own, 1]]
+        with_bins = freq[:, None] * (terms[own, :, None] == near).any(1)
+        explained = with_bins @ np.linalg.pinv(meetings[np.ix_(near, near)], 1e-12)
+        inverse = np.linalg.inv(np.diag(freq + max(ridge, 1)) - explained @ with_bins.T)
+        through_bins = inverse @ explained
+        coupling[np.ix_(near, near)] += explained.T @ through_bins
+        blocks.append((own, near, inverse, through_bins))
+    scatter = meetings - np.outer(meetings.diagonal(), meetings.diagonal()) / n_rows
+    correction = np.linalg.solve(np.eye(len(scatter)) + scatter @ coupling, scatter)
+
+    def solve(target: np.ndarray) -> np.ndarray:
+        per_bin, solution = np.zeros(len(scatter)), np.zeros_like(target)
+        for own, near, _, through_bins in blocks:
+            per_bin[near] += target[own] @ through_bins
+        per_bin = correction @ per_bin
+        for own, near, inverse, through_bins in blocks:
+            solution[own] = inverse @ target[own] - through_bins @ per_bin[near]
+        return solution
+
+    return solve
+
+
+def _solve_iteratively(times: Callable, solve_roughly: Callable, target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients for a matrix that is known by its products and a rough inverse."""
+    solution, residual = np.zeros_like(target), target
+    direction = guess = solve_roughly(target)
     while np.linalg.norm(residual) > SOLVER_TOLERANCE * np.linalg.norm(target):
-        image, size = times(direction), residual @ (residual / diagonal)
+        image, size = times(direction), residual @ guess
         length = size / (direction @ image)
         solution, residual = solution + length * direction, residual - length * image
-        direction = residual / diagonal + residual @ (residual / diagonal) / size * direction
+        guess = solve_roughly(residual)
+        direction = guess + residual @ guess / size * direction
     return solution
