@@ -71,6 +71,15 @@ def from_items(table: pa.Table, names: pa.Array | None = None) -> Incidence:
     return from_lists(table["items"].combine_chunks(), names)
 
 
+def number_items(batches: Iterable[pa.RecordBatch], names: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Replace ``items`` by the ascending places of the ``names`` that a row holds. Never null."""
+    for batch in batches:
+        held = from_lists(batch["items"], names)
+        offsets = np.searchsorted(held.rows, np.arange(len(batch) + 1))
+        numbers = pa.ListArray.from_arrays(offsets, held.codes.astype(np.int32))
+        yield batch.set_column(batch.column_names.index("items"), "items", numbers)
+
+
 def slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Gather a task's batches into tables of about ``SLAB_BYTES``, to emit fewer partial sums."""
     held, size = [], 0

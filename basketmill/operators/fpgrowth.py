@@ -1,12 +1,25 @@
 """MLlib's FP-Growth behind the same interface as the other miners."""
 
+import math
+from functools import partial
+
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from basketmill.functions.items import present_items
-from basketmill.functions.support import checked_support
-from basketmill.plans.partitioning import spread
-from basketmill.plans.workspace import materialize
+from basketmill.functions.literals import constant
+from basketmill.functions.support import checked_support, min_count
+from basketmill.kernels.incidence import number_items
+from basketmill.plans.partitioning import parallelism, spread
+from basketmill.plans.sizing import Measured, measure
+from basketmill.plans.workspace import store
+
+# A run is a number of equal rows. These bound the paths in a task's trees and the rows it reads.
+RUNS_PER_TASK = 1 << 15
+ROWS_PER_RUN = 64
+MAX_TREES = 4096
+MAX_NUMBERED_ITEMS = 10_000
 
 
 def fpgrowth_itemsets(
@@ -19,13 +32,59 @@ def fpgrowth_itemsets(
 
     FP-Growth mines every size before ``max_k`` is applied and keeps whole trees in memory. Use it
     as a third opinion on sparse data; on wide, dense data at a low support it does not finish.
+    Unless ``num_partitions`` is given, each frequent item's tree is mined by a task of its own.
     """
+    threshold = max(1, min_count(min_sup, transactions.count()))
+    rows = spread(transactions.select("items")).groupBy("items").agg(F.count("*").alias("weight"))
     # MLlib rejects repeated items, and would leave null lists out of the number of transactions.
-    rows = spread(transactions.select("items")).select(present_items().alias("items"))
-    miner = FPGrowth(itemsCol="items", minSupport=checked_support(min_sup))
-    if num_partitions is not None:
-        miner.setNumPartitions(num_partitions)
-    itemsets = miner.fit(materialize(rows)).freqItemsets.selectExpr(
-        "sort_array(items) AS items", "size(items) AS k", "freq"
+    weighted = store(rows.select(present_items().alias("items"), "weight"), "distinct-rows")
+    occurrences = weighted.selectExpr("explode(items) AS item", "weight")
+    counts = occurrences.groupBy("item").agg(F.sum("weight").alias("freq"))
+    frequent = measure(counts.where(f"freq >= {threshold}"))
+    weighted, spelled = _numbered(weighted, frequent)
+    if num_partitions is None:
+        num_partitions = min(max(1, frequent.rows), MAX_TREES)
+    miner = FPGrowth(minSupport=checked_support(min_sup), numPartitions=num_partitions)
+    itemsets = miner.fit(_in_sorted_runs(weighted)).freqItemsets.select(
+        F.sort_array(spelled).alias("items"), F.size("items").alias("k"), "freq"
     )
     return itemsets if max_k is None else itemsets.where(f"k <= {int(max_k)}")
+
+
+def _numbered(weighted: DataFrame, frequent: Measured) -> tuple[DataFrame, Column]:
+    """``(items, weight)`` as MLlib gets them, and the column that turns ``items`` into text.
+
+    MLlib caches every row, so only the numbers of the frequent items are kept, unless those items
+    are too many to hand to every task.
+    """
+    if not frequent.is_small or frequent.rows > MAX_NUMBERED_ITEMS:
+        return weighted, F.col("items")
+    ranked = frequent.frame.toArrow().sort_by([("freq", "descending"), ("item", "ascending")])
+    names = ranked["item"].combine_chunks()
+    number = partial(number_items, names=names)
+    numbered = spread(weighted).mapInArrow(number, "items array<int>, weight bigint")
+    vocabulary = constant(names.to_pylist(), "array<string>")
+    spelled = F.transform("items", lambda place: F.get(vocabulary, place))
+    return numbered.groupBy("items").agg(F.sum("weight").alias("weight")), spelled
+
+
+def _in_sorted_runs(weighted: DataFrame) -> DataFrame:
+    """Every row ``weight`` times, as MLlib takes no weights, in tasks of bounded size.
+
+    Each task builds trees of its own rows and shuffles them. Rows that begin alike share a task, so
+    a path is built once rather than by every task. A very common row is shared among tasks.
+    """
+    starts = f"explode(sequence(0, weight - 1, {ROWS_PER_RUN * RUNS_PER_TASK})) AS first"
+    last = f"least(weight, first + {ROWS_PER_RUN * RUNS_PER_TASK}) - 1"
+    runs = (
+        weighted.selectExpr("*", starts)
+        .selectExpr("*", f"explode(sequence(first, {last}, {ROWS_PER_RUN})) AS start")
+        .selectExpr("items", "start", f"int(least({ROWS_PER_RUN}, weight - start)) AS n_rows")
+    )
+    runs = store(runs, "runs-of-rows")
+    n_tasks = max(parallelism(runs), math.ceil(runs.count() / RUNS_PER_TASK))
+    return (
+        runs.repartitionByRange(n_tasks, "items", "start")
+        .sortWithinPartitions("items")
+        .selectExpr("explode(array_repeat(items, n_rows)) AS items")
+    )
