@@ -27,3 +27,8 @@ def test_infrequent_items_never_reach_mllib(spark):
 @pytest.mark.parametrize("baskets", [[], [None, [], [None], ["a"], ["b"]], random_baskets(40)])
 def test_empty_tables_and_unlisted_vocabularies_are_mined(spark, either_path, baskets):
     rows_given_to_mllib(spark, baskets, 0.25)
+
+
+def test_a_path_is_built_by_one_task_only(spark):
+    rows = rows_given_to_mllib(spark, [[f"x{i % 5}", f"y{i % 7}"] for i in range(700)], 0.01)
+    assert len({(task, frozenset(items)) for task, items in rows}) == 35
