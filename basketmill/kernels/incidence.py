@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLAB_BYTES = 32 << 20
+SLICE_BYTES = 2 << 20
 MATRIX_CELLS = 1 << 21
 
 
@@ -93,6 +94,15 @@ def slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut batches of wide rows into tables of about ``SLICE_BYTES``, to bound working memory."""
+    for batch in batches:
+        n_slices = max(1, round(batch.nbytes / SLICE_BYTES))
+        height = len(batch) // n_slices + 1
+        for top in range(0, len(batch), height):
+            yield pa.Table.from_batches([batch.slice(top, height)])
+
+
 def groups(table: pa.Table, by: Sequence[str]) -> Iterator[tuple[dict[str, pa.Scalar], pa.Table]]:
     """Split a slab by the columns ``by`` into each key and its rows."""
     if not by:

@@ -1,18 +1,21 @@
 """Partial item and pair counts of a task's rows."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketmill.kernels.incidence import Incidence, from_items, groups, slabs
+from basketmill.kernels.incidence import Incidence, from_items, groups, slabs, slices
 
 # Beyond this width, or below this share of filled cells, listing pairs beats a matrix product.
 MAX_GRAM_ITEMS = 4096
 MIN_GRAM_DENSITY = 1 / 64
 
-PAIRS_AT_ONCE = 1 << 21
+# The pairs that are listed or added up in one go, and the counts that a task may hold back.
+PAIRS_AT_ONCE = 1 << 17
+MAX_HELD_COUNTS = 1 << 20
 FLOAT32_EXACT_BELOW = 1 << 24
 
 PairCounts = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -74,21 +77,19 @@ def count_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Emit ``(*by, item_a, item_b, freq)`` for the empty itemset, the items and the pairs.
 
-    Each batch is counted while the next is being read. Batches mostly hold the same itemsets, so
-    the counts of many are added up before they are handed back.
+    Rows are counted a slice at a time. Slices mostly hold the same itemsets, so their counts go
+    into running sums: memory follows the distinct itemsets, up to a bound, and not the rows.
     """
-    held, n_held = [], 0
-    for batch in batches:
-        for key, rows in groups(pa.Table.from_batches([batch]), by):
+    held, n_held = defaultdict(_RunningSums), 0
+    for piece in slices(batches):
+        for key, rows in groups(piece, by):
             incidence = read(rows) if repeats else read(rows).as_sets()
-            for first, second, freq in _itemset_counts(incidence):
-                held.append((key, incidence.names, (first, second, freq)))
-                n_held += len(freq) + len(incidence.names)
-                if n_held >= PAIRS_AT_ONCE:
-                    yield from _added_up(held)
-                    held, n_held = [], 0
-    if held:
-        yield from _added_up(held)
+            for counts in _itemset_counts(incidence):
+                n_held += held[tuple(key.items())].add(incidence.names, counts)
+                if n_held >= MAX_HELD_COUNTS:
+                    yield from _handed_back(held)
+                    n_held = 0
+    yield from _handed_back(held)
 
 
 def lossy_pair_counts(batches: Iterable[pa.RecordBatch], error: float) -> Iterator[pa.RecordBatch]:
@@ -121,26 +122,66 @@ def _itemset_counts(incidence: Incidence) -> Iterator[PairCounts]:
     yield from pair_counts(incidence)
 
 
-def _added_up(parts: list[tuple[dict, pa.Array, PairCounts]]) -> list[pa.RecordBatch]:
-    """Sum ``(key, names, counts)`` on the ranks of the names, and spell each itemset only once."""
-    coded = pa.chunked_array([names for _, names, _ in parts]).combine_chunks().dictionary_encode()
-    order = pc.sort_indices(coded.dictionary).to_numpy()
-    ends = np.cumsum([len(names) for _, names, _ in parts])
-    ranks_per_part = np.split(np.argsort(order)[coded.indices.to_numpy()], ends[:-1])
-    numbered = []
-    for (key, _, (first, second, freq)), ranks in zip(parts, ranks_per_part, strict=True):
-        rank_of = np.append(ranks, len(order))
-        a, b = rank_of[first], rank_of[second]
-        itemset = np.minimum(a, b) << 32 | np.maximum(a, b)
-        keys = {name: pa.repeat(value, len(freq)) for name, value in key.items()}
-        numbered.append(pa.record_batch({**keys, "item_a": itemset, "freq": freq}))
-
-    table = pa.Table.from_batches(numbered)
-    sums = table.group_by(table.column_names[:-1], use_threads=False).aggregate([("freq", "sum")])
-    *keys, itemset, freq = sums.columns
-    names = pa.concat_arrays([coded.dictionary.take(order), pa.nulls(1, coded.dictionary.type)])
-    items = map(names.take, np.divmod(itemset.to_numpy(), 1 << 32))
-    return pa.table([*keys, *items, freq], [*sums.column_names[:-1], "item_b", "freq"]).to_batches()
+class _RunningSums:
+    """The counts of one group. An itemset is its items' places in ``names``, in one number."""
+
+    def __init__(self):
+        self.names: pa.Array | None = None
+        self.itemsets, self.freq = np.zeros((2, 0), np.int64)
+        self.waiting: list[tuple[pa.Array, PairCounts]] = []
+        self.n_summed = self.n_waiting = 0
+
+    def add(self, names: pa.Array, counts: PairCounts) -> int:
+        """Take counts on the codes of ``names``; return by how many entries this group grew."""
+        before = self.n_summed + self.n_waiting
+        self.waiting.append((names, counts))
+        self.n_waiting += len(names) + len(counts[0])
+        if self.n_waiting >= PAIRS_AT_ONCE:
+            self._add_up()
+        return self.n_summed + self.n_waiting - before
+
+    def spelled(self, key: dict[str, pa.Scalar]) -> Iterator[pa.RecordBatch]:
+        """``(*key, item_a, item_b, freq)`` with each itemset once."""
+        if self.waiting:
+            self._add_up()
+        for start in range(0, len(self.freq), PAIRS_AT_ONCE):
+            run = slice(start, start + PAIRS_AT_ONCE)
+            a, b = _in_order(self.names, *np.divmod(self.itemsets[run], 1 << 32))
+            keys = {name: pa.repeat(value, len(a)) for name, value in key.items()}
+            yield pa.record_batch({**keys, "item_a": a, "item_b": b, "freq": self.freq[run]})
+
+    def _add_up(self) -> None:
+        # Known names come first and so keep their places. Place 0 is the absent item.
+        listed = [names for names, _ in self.waiting]
+        listed.insert(0, pa.nulls(1, listed[0].type) if self.names is None else self.names)
+        coded = pa.concat_arrays(listed).dictionary_encode(null_encoding="encode")
+        places = np.split(coded.indices.to_numpy(), np.cumsum([len(names) for names in listed]))
+        itemsets, freq = [], []
+        for (_, (first, second, counts)), own in zip(self.waiting, places[1:-1], strict=True):
+            place_of = np.append(own, 0).astype(np.int64)
+            a, b = place_of[first], place_of[second]
+            itemsets.append(np.minimum(a, b) << 32 | np.maximum(a, b))
+            freq.append(counts)
+        itemsets, members = np.unique(np.concatenate(itemsets), return_inverse=True)
+        sums = np.zeros_like(itemsets)
+        np.add.at(sums, members, np.concatenate(freq))
+
+        at = np.searchsorted(self.itemsets, itemsets)
+        is_new = np.append(self.itemsets, -1)[at] != itemsets
+        self.freq[at[~is_new]] += sums[~is_new]
+        self.itemsets = np.insert(self.itemsets, at[is_new], itemsets[is_new])
+        self.freq = np.insert(self.freq, at[is_new], sums[is_new])
+        self.names, self.waiting = coded.dictionary, []
+        self.n_summed, self.n_waiting = len(self.names) + len(self.freq), 0
+
+
+def _handed_back(held: dict[tuple, _RunningSums]) -> Iterator[pa.RecordBatch]:
+    """Emit and forget the sums of every group."""
+    while held:
+        key, sums = held.popitem()
+        yield from sums.spelled(dict(key))
+    # Arrow keeps freed memory for itself, which idle workers would withhold from busy ones.
+    pa.default_memory_pool().release_unused()
 
 
 def _in_order(names: pa.Array, first: np.ndarray, second: np.ndarray) -> tuple[pa.Array, pa.Array]:
