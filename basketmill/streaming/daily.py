@@ -12,14 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmill.functions.dates import on_days
+from basketmill.functions.items import present_items
 from basketmill.functions.support import MIN_SUP
-from basketmill.operators.counting import IS_ITEM, add_counts, as_itemsets, count_itemsets
-from basketmill.operators.frequent import keep_frequent, possibly_frequent, stored_totals
+from basketmill.operators.counting import IS_ITEM, add_counts, as_itemsets, count_itemsets, tally
+from basketmill.operators.frequent import (
+    count_among,
+    count_among_own,
+    keep_frequent,
+    possibly_frequent,
+    stored_totals,
+)
 from basketmill.operators.reports import TOP_N, rank_under_total
+from basketmill.plans.partitioning import spread
+from basketmill.plans.ranking import top_per_group
+from basketmill.plans.workspace import materialize
 from basketmill.sources.day_table import DayTable
 from basketmill.sources.tables import write_table
 from basketmill.streaming.job import TableJob
 
+# A day's top pairs are sought among this many items first. It affects the time, not the result.
+LEADING_ITEMS = 128
+
 
 class DailyReport(TableJob):
     """A report on periods of ``n_days`` days, each named by its first day in ``period``."""
@@ -58,7 +71,32 @@ class DailyReport(TableJob):
         return self.published.parts()
 
 
-class DailyTopPairs(DailyReport):
+class DailyPairReport(DailyReport):
+    """A report on pairs that stores no pairs: most occur once, and they far outnumber the rows.
+
+    A day keeps its counts of rows and of items, and its baskets in rows without a ``freq``. A pair
+    is never more frequent than its items, so only the items that can reach the report are paired.
+    If late rows make another item matter, its earlier baskets are still there.
+    """
+
+    def count(self, rows: DataFrame) -> DataFrame:
+        held = F.explode(F.array_prepend(present_items(), None)).alias("item_a")
+        alone = F.lit(None).cast("string").alias("item_b")
+        counts = tally(spread(rows).select("event_day", held, alone), ["event_day"])
+        return counts.unionByName(rows, allowMissingColumns=True)
+
+    def add_up(self, parts: DataFrame) -> DataFrame:
+        counts, baskets = self.split(parts)
+        return add_counts(counts, ["event_day"]).unionByName(baskets, allowMissingColumns=True)
+
+    @staticmethod
+    def split(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Stored rows as partial count tables without pairs, and as ``(event_day, items)``."""
+        counts = parts.where("freq IS NOT NULL").drop("items")
+        return counts, parts.where("freq IS NULL").select("event_day", "items")
+
+
+class DailyTopPairs(DailyPairReport):
     """``(event_day, rank, item_a, item_b, freq, m_rows)``: each day's most frequent pairs.
 
     Rows without a time, or sent over ``grace_hours`` after they occurred, go to ``set_aside``.
@@ -76,29 +114,32 @@ class DailyTopPairs(DailyReport):
         write_table(batch.where(is_late), f"{self.folder}/set_aside/load={load}")
         super().process(batch.where(~is_late), load)
 
-    def count(self, rows: DataFrame) -> DataFrame:
-        return count_itemsets(rows, ["event_day"]).where(f"NOT ({IS_ITEM})")
-
     def report(self, parts: DataFrame, starts: Collection[int]) -> DataFrame:
-        counts = self.add_up(self._contenders(parts, starts))
-        ranked = rank_under_total(counts, ["event_day"], ["item_a", "item_b"], self.n, "m_rows")
-        return ranked.select("event_day", "rank", "item_a", "item_b", "freq", "m_rows")
-
-    def _contenders(self, parts: DataFrame, days: Collection[int]) -> DataFrame:
-        """Thin the days that already have a full list, so their long tail is not shuffled again.
+        """Rank the pairs of each day's leading items, then redo the days where others can compete.
 
-        Counts only grow, so a pair has to reach the last published count to get on the list.
+        An item can compete if its count reaches the last place of the list, or the list is short.
         """
-        if not self.published.last_load():
-            return parts
-        last_places = self.published.parts(days).where(f"rank = {self.n}").drop("m_rows")
-        bars = last_places.join(stored_totals(parts, ["event_day"]), "event_day")
-        supports = dict(bars.selectExpr("unix_date(event_day)", "freq / m_rows").collect())
-        if not supports:
-            return parts
-        has_bar = on_days("event_day", supports)
-        thinned = possibly_frequent(parts.where(has_bar), min(supports.values()), ["event_day"])
-        return parts.where(~has_bar).unionByName(thinned)
+        by = ["event_day"]
+        counts, baskets = self.split(parts)
+        items = materialize(add_counts(counts.where(IS_ITEM), by))
+        items = items.selectExpr("event_day", "item_a AS item", "freq")
+        leaders = top_per_group(items, by, [F.desc("freq"), "item"], LEADING_ITEMS)
+        lists = materialize(self._ranked(count_among(baskets, leaders, by)))
+
+        bars = lists.where(f"rank = {self.n}").selectExpr("event_day", "freq AS bar")
+        rivals = items.join(F.broadcast(bars), by, "left").where("freq >= coalesce(bar, 1)")
+        crowded = rivals.groupBy(*by).count().where(f"count > {LEADING_ITEMS}")
+        open_days = [day for (day,) in crowded.select(F.unix_date("event_day")).collect()]
+        if not open_days:
+            return lists
+        is_open = on_days("event_day", open_days)
+        recounted = count_among_own(baskets.where(is_open), rivals.where(is_open), by)
+        return lists.where(~is_open).unionByName(self._ranked(recounted))
+
+    def _ranked(self, counts: DataFrame) -> DataFrame:
+        pairs = counts.where(f"NOT ({IS_ITEM})")
+        ranked = rank_under_total(pairs, ["event_day"], ["item_a", "item_b"], self.n, "m_rows")
+        return ranked.select("event_day", "rank", "item_a", "item_b", "freq", "m_rows")
 
 
 class SlidingItemsets(DailyReport):
