@@ -32,3 +32,9 @@ def test_empty_tables_and_unlisted_vocabularies_are_mined(spark, either_path, ba
 def test_a_path_is_built_by_one_task_only(spark):
     rows = rows_given_to_mllib(spark, [[f"x{i % 5}", f"y{i % 7}"] for i in range(700)], 0.01)
     assert len({(task, frozenset(items)) for task, items in rows}) == 35
+
+
+def test_a_task_reads_a_bounded_number_of_rows_even_if_all_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(fpgrowth, "RUNS_PER_TASK", 2)
+    tasks = [task for task, _ in rows_given_to_mllib(spark, [["a", "b"]] * 2001, 0.5)]
+    assert max(map(tasks.count, set(tasks))) <= 3 * fpgrowth.ROWS_PER_RUN
