@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketmill.functions.dates import on_days
 from basketmill.functions.items import present_items
 from basketmill.functions.support import MIN_SUP
-from basketmill.operators.counting import IS_ITEM, add_counts, as_itemsets, count_itemsets, tally
+from basketmill.operators.counting import IS_ITEM, add_counts, as_itemsets, tally
 from basketmill.operators.frequent import (
     count_among,
     count_among_own,
@@ -142,10 +142,11 @@ class DailyTopPairs(DailyPairReport):
         return ranked.select("event_day", "rank", "item_a", "item_b", "freq", "m_rows")
 
 
-class SlidingItemsets(DailyReport):
+class SlidingItemsets(DailyPairReport):
     """``(window_start, items, k, freq, m_rows)`` for windows of ``n_days`` that slide by a day.
 
-    A row is expanded once, for its day. Only counts that can matter are copied to their windows.
+    Pairs are counted by day, among the items that are frequent in one of the windows to report.
+    Only counts that can matter are copied to their windows.
     """
 
     period = "window_start"
@@ -155,15 +156,19 @@ class SlidingItemsets(DailyReport):
         self.min_sup = min_sup
         self.n_days = n_days
 
-    def count(self, rows: DataFrame) -> DataFrame:
-        return count_itemsets(rows, ["event_day"])
-
     def report(self, parts: DataFrame, starts: Collection[int]) -> DataFrame:
+        item_counts, baskets = self.split(parts)
+        items = self._frequent(item_counts).where(IS_ITEM).where(on_days(self.period, starts))
+        counts = count_among(baskets, items.selectExpr("item_a AS item"), ["event_day"])
+        return as_itemsets(self._frequent(materialize(counts)), [self.period], ["m_rows"])
+
+    def _frequent(self, parts: DataFrame) -> DataFrame:
+        """The frequent itemsets of each window, from partial count tables by day."""
         by = [self.period]
         candidates = possibly_frequent(parts, self.min_sup, ["event_day"])
         counts = add_counts(self._in_windows(candidates), by)
         totals = stored_totals(self._in_windows(parts), by)
-        return as_itemsets(keep_frequent(counts, totals, self.min_sup, by), by, ["m_rows"])
+        return keep_frequent(counts, totals, self.min_sup, by)
 
     def _in_windows(self, counts: DataFrame) -> DataFrame:
         copies = counts.selectExpr("*", f"explode(sequence(0, {self.n_days - 1})) AS back")

@@ -27,3 +27,14 @@ def test_top_pairs_are_found_beyond_the_leading_items_without_storing_pairs(spar
         top = [(rank, *items, -n, len(arrived)) for rank, (n, items) in enumerate(pairs[:2], 1)]
         assert rows_of(job.result().drop("event_day")) == top
     assert job.counts.parts().count() < 2 * len(arrived)
+
+
+def test_a_pair_that_turns_frequent_keeps_its_past_without_storing_pairs(spark, tmp_path):
+    job = daily.SlidingItemsets(spark, str(tmp_path), min_sup=0.2, n_days=2)
+    first, second = [LONG_BASKET, ["x", "y"], None, *[["a", "b"]] * 9], [["y", "x", "x"]] * 2
+    job.process(on_day(spark, 1, first), "first")
+    job.process(on_day(spark, 2, second), "second")
+    for start, baskets in [("02-28", first), ("03-01", first + second), ("03-02", second)]:
+        window = job.result().where(f"window_start = '2025-{start}'")
+        assert counts_of(window) == brute_frequent(baskets, 0.2)
+    assert job.counts.parts().count() < 2 * len(LONG_BASKET)
