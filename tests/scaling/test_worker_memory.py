@@ -31,3 +31,9 @@ def peak_bytes(batches: list, read=incidence.from_items) -> int:
 def test_a_ten_times_longer_task_needs_no_more_memory():
     batch = random_batch(500, 28, 280)
     assert peak_bytes([batch] * 80) < 1.2 * peak_bytes([batch] * 8)
+
+
+def test_a_large_batch_of_wide_rows_is_covered_in_the_memory_of_a_small_one():
+    read = partial(from_cover, patterns=[("1", "2"), ("3", "4", "5")])
+    small, large = (peak_bytes([random_batch(n, 93, 200)], read) for n in (5_000, 25_000))
+    assert large < 1.5 * small
