@@ -73,12 +73,18 @@ def pack_blocks(
 
 
 def count_families(
-    batches: Iterable[pa.RecordBatch], families: Sequence[Family], n_items: int
+    batches: Iterable[pa.RecordBatch],
+    families: Sequence[Family],
+    n_items: int,
+    pack: Callable | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Count all candidates over a task's blocks; emit the vector as ``(start, counts)`` pieces."""
+    """Count all candidates over a task's blocks; emit the vector as ``(start, counts)`` pieces.
+
+    If the batches are still rows, ``pack`` turns them into blocks.
+    """
     starts = _first_candidates(families)
     totals = np.zeros(starts[-1], np.int64)
-    for batch in batches:
+    for batch in pack(batches) if pack else batches:
         for block in batch["bits"]:
             bits = np.frombuffer(block.as_py(), np.uint64).reshape(n_items, -1)
             for i, family in enumerate(families):

@@ -87,9 +87,10 @@ def _levels_by_bitmaps(
 ) -> Iterator[DataFrame]:
     block_rows = min(MAX_BLOCK_ROWS, m_rows // parallelism(transactions))
     pack = partial(pack_blocks, names=names, block_rows=block_rows)
-    blocks = transactions.select("items").mapInArrow(pack, "bits binary")
+    # A single pass packs the rows as it counts them, which spares each task a second Python worker.
+    blocks = transactions.select("items")
     if max_k > 2:
-        blocks = materialize(spread(blocks))
+        blocks, pack = materialize(spread(blocks.mapInArrow(pack, "bits binary"))), None
     # Every task emits one vector of counts, so few long tasks keep the shuffle small.
     n_lanes = max(2 * parallelism(blocks), m_rows // ROWS_PER_TASK)
     blocks = blocks.coalesce(n_lanes)
@@ -98,7 +99,7 @@ def _levels_by_bitmaps(
 
     families = [family([], list(places))]
     while families:
-        found = _count_pass(blocks, families, names, threshold)
+        found = _count_pass(blocks, families, names, threshold, pack)
         yield found.selectExpr("sort_array(path) AS items", "freq")
         if all(f.depth >= min(len(f.members), max_k - len(f.prefix)) for f in families):
             return
@@ -109,10 +110,14 @@ def _levels_by_bitmaps(
 
 
 def _count_pass(
-    blocks: DataFrame, families: list[Family], names: pa.Array, threshold: int
+    blocks: DataFrame,
+    families: list[Family],
+    names: pa.Array,
+    threshold: int,
+    pack: Callable | None,
 ) -> DataFrame:
     """``(path, freq, is_open)`` for the families' candidates that reach the threshold."""
-    count = partial(count_families, families=families, n_items=len(names))
+    count = partial(count_families, families=families, n_items=len(names), pack=pack)
     select = partial(frequent_candidates, families=families, names=names, threshold=threshold)
     return materialize(
         blocks.mapInArrow(count, "start bigint, counts binary")

@@ -37,3 +37,11 @@ def test_a_large_batch_of_wide_rows_is_covered_in_the_memory_of_a_small_one():
     read = partial(from_cover, patterns=[("1", "2"), ("3", "4", "5")])
     small, large = (peak_bytes([random_batch(n, 93, 200)], read) for n in (5_000, 25_000))
     assert large < 1.5 * small
+
+
+def test_the_baseline_packs_and_counts_pairs_in_one_worker(spark, monkeypatch):
+    monkeypatch.setattr(levelwise, "materialize", run := Mock(wraps=levelwise.materialize))
+    found = levelwise.all_frequent_itemsets(transactions(spark, BASKETS), 0.1, max_k=2)
+    assert counts_of(found) == brute_frequent(BASKETS, 0.1)
+    plan = run.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.partition("RepartitionByExpression")[2].count("MapInArrow") == 1
