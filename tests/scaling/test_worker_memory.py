@@ -45,3 +45,12 @@ def test_the_baseline_packs_and_counts_pairs_in_one_worker(spark, monkeypatch):
     assert counts_of(found) == brute_frequent(BASKETS, 0.1)
     plan = run.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.partition("RepartitionByExpression")[2].count("MapInArrow") == 1
+
+
+def test_a_long_task_over_many_items_holds_and_emits_each_itemset_once():
+    batch = random_batch(5_000, 8, 1_000)
+    short, long = (
+        pa.Table.from_batches(pairs.count_batches([batch] * n, incidence.from_items, [], False))
+        for n in (1, 30)
+    )
+    assert sorted(long["freq"].to_pylist()) == sorted(30 * short["freq"].to_numpy())
