three_way_agreement: group only pairs of frequent items

Symptom: The plain count held a counter for every pair that a task met, so tasks grew with their input until they spilled.
Evidence: On 2.4 million baskets its pair stage held 336 MB in one task and shuffled 19.6 million partial counts, 336 of the query's 359 MB, for a result of 438 rows.
Fix: Drop pairs with an item that the plain count itself found infrequent, by broadcast semi joins before grouping. All pairs are still grouped if repeats count or the frequent items are too many to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1239 -> 765 s, shuffle 2.07 -> 0.15 GB, spill 1.37 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 64 -> 18 s, peak JVM execution memory of a task 885 -> 101 MB; at 6 GB of input CPU 6617 -> 3432 s, shuffle 10.82 -> 0.89 GB, spill 8.11 -> 0.00 GB, read 9.81 -> 9.81 GB, longest task 99 -> 29 s, peak JVM execution memory of a task 1208 -> 168 MB; with hot keys, at 1 GB of input CPU 1450 -> 721 s, shuffle 2.08 -> 0.15 GB, spill 1.37 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 79 -> 19 s, peak JVM execution memory of a task 885 -> 101 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketmill.functions.items import present_items
 from basketmill.functions.support import min_count
 from basketmill.plans.partitioning import spread
-from basketmill.plans.workspace import materialize
+from basketmill.plans.sizing import Measured, join_side, measure
 
 log = logging.getLogger(__name__)
 
@@ -31,23 +31,42 @@ def exact_itemsets(
 ) -> tuple[DataFrame, list[SizeTally]]:
     """``(items, k, freq)`` for the frequent items and pairs, and the logged tally of each size.
 
-    Every occurrence is listed and grouped, with no pruning, matrices or bitmaps, so this shares no
-    counting code with the miners that it checks.
+    Occurrences are listed and grouped, with no sieves, matrices or bitmaps, so this shares no
+    counting code and no counts with the miners that it checks.
     """
     m_rows = transactions.count()
     threshold = min_count(min_sup, m_rows)
     ordered = F.sort_array(present_items(repeats=repeats)).alias("ordered")
     items = spread(transactions.select("items")).select(ordered)
     items = items.selectExpr("*", "posexplode_outer(ordered) AS (place, a)").where("a IS NOT NULL")
-    pairs = items.selectExpr("*", "explode_outer(sequence(place, size(ordered) - 1)) AS other")
-    pairs = pairs.where("other > place").selectExpr("a", "ordered[other] AS b")
     levels, tallies = [], []
-    for listed in (items.select("a"), pairs):
-        started, k = time.perf_counter(), len(listed.columns)
+    for k in (1, 2):
+        started = time.perf_counter()
+        listed = items.select("a") if k == 1 else _candidate_pairs(items, levels[0], repeats)
         frequent = listed.groupBy(listed.columns).count().where(f"count >= {threshold}")
         named = f"array({', '.join(listed.columns)}) AS items", f"{k} AS k", "count AS freq"
-        levels.append(materialize(frequent.selectExpr(*named)))
-        n_itemsets = levels[-1].count()
+        levels.append(measure(frequent.selectExpr(*named)))
+        n_itemsets = levels[-1].rows
         tallies.append(SizeTally(k, m_rows, threshold, n_itemsets, time.perf_counter() - started))
         log.info("exact count: %s", tallies[-1])
-    return DataFrame.unionByName(*levels), tallies
+    return DataFrame.unionByName(*(level.frame for level in levels)), tallies
+
+
+def _candidate_pairs(items: DataFrame, frequent_items: Measured, repeats: bool) -> DataFrame:
+    """``(a, b)`` for every occurrence of a pair that may be frequent.
+
+    A pair is in no more rows than either of its items, so a task need only hold counts for pairs of
+    frequent items. All pairs are listed if those items are too many to broadcast, and if repeats
+    count: in ``[a, b, b]``, a counts once but (a, b) twice.
+    """
+    if repeats or not frequent_items.is_small:
+        return _pairs(items)
+    firsts = join_side(frequent_items.renamed(a="items[0]"))
+    seconds = join_side(frequent_items.renamed(b="items[0]"))
+    return _pairs(items.join(firsts, "a", "semi")).join(seconds, "b", "semi").select("a", "b")
+
+
+def _pairs(items: DataFrame) -> DataFrame:
+    """``(a, b)`` for each listed item and every item after it in its row."""
+    pairs = items.selectExpr("*", "explode_outer(sequence(place, size(ordered) - 1)) AS other")
+    return pairs.where("other > place").selectExpr("a", "ordered[other] AS b")
