@@ -106,8 +106,9 @@ def row_totals(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def stored_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, m_rows)`` as recorded in a stored count table, or in the parts of one."""
-    return counts.where(IS_TOTAL).groupBy(*by).agg(F.expr("coalesce(sum(freq), 0) AS m_rows"))
+    """``(*by, m_rows, n_parts)`` as recorded in a stored count table, or in the parts of one."""
+    totals = counts.where(IS_TOTAL).groupBy(*by)
+    return totals.agg(F.expr("coalesce(sum(freq), 0) AS m_rows"), F.expr("count(*) AS n_parts"))
 
 
 def keep_frequent(
@@ -117,14 +118,21 @@ def keep_frequent(
     return attach(counts, totals, "m_rows", by).where(reaches(min_sup))
 
 
-def possibly_frequent(parts: DataFrame, min_sup: float, by: Sequence[str] = ()) -> DataFrame:
+def possibly_frequent(
+    parts: DataFrame, min_sup: float, by: Sequence[str] = (), totals: DataFrame | None = None
+) -> DataFrame:
     """Thin a union of partial count tables before it is shuffled and summed.
 
     An itemset that is frequent in a sum over groups is frequent in one of the groups, and then one
     of that group's parts holds at least an even share of the threshold. All partial counts of
     itemsets with such a part are kept, so their sums are exact.
+
+    ``totals`` are the ``stored_totals`` of the parts. Given ``as_constants``, they let the search
+    for such shares skip every Parquet page that holds only lower counts.
     """
-    even_shares = parts.where(IS_TOTAL).groupBy(*by).agg(F.avg("freq").alias("m_rows"))
+    if totals is None:
+        totals = stored_totals(parts, by)
+    even_shares = totals.selectExpr(*by, "try_divide(m_rows, n_parts) AS m_rows")
     somewhere = keep_frequent(parts, even_shares, just_below(min_sup), by)
     sieved = attach(parts, TABLE_SIEVE.build(somewhere, "item_a, item_b"), "sieve")
     return sieved.where(TABLE_SIEVE.passes_sql("item_a, item_b")).drop("sieve")
