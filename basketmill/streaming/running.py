stream_frequent_itemsets: read low counts only to sum them

Symptom: Each batch read stored counts in full two or three times, mostly just to find the few high ones.
Evidence: Streaming 2.4 million baskets in four batches read 74.1 million rows. The thresholds for new and candidate itemsets were expressions over subqueries, so they never reached the Parquet scans.
Fix: Use the stored row totals as constants, so that those searches skip the pages of low counts. The search for new itemsets stops at its first hit, and a history of one part needs no second pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1343 -> 1186 s, shuffle 3.32 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 2.78 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 8185 -> 7653 s, shuffle 11.22 -> 11.00 GB, spill 6.54 -> 7.05 GB, read 18.62 -> 10.58 GB, longest task 172 -> 171 s, peak JVM execution memory of a task 1678 -> 1644 MB; with hot keys, at 1 GB of input CPU 1335 -> 1231 s, shuffle 3.31 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 1.36 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -6,7 +6,7 @@ from basketmill.functions.support import MIN_SUP, just_below
 from basketmill.operators.counting import add_counts, as_itemsets, count_itemsets
 from basketmill.operators.frequent import keep_frequent, possibly_frequent, stored_totals
 from basketmill.plans.joins import join_measured
-from basketmill.plans.sizing import measure
+from basketmill.plans.sizing import as_constants, measure
 from basketmill.sources.merge_table import MergeTable
 from basketmill.streaming.job import TableJob
 
@@ -49,13 +49,17 @@ class RunningItemsets(TableJob):
             return self._tracked_from_history()
         tracked = self.tracked.read()
         keys, keyed = measure(tracked.selectExpr(_KEY)), fresh.selectExpr("*", _KEY)
-        frequent_in_batch = keep_frequent(keyed, stored_totals(fresh), just_below(self.min_sup))
-        if join_measured(frequent_in_batch, keys, ["itemset"], "anti").count():
+        totals = as_constants(stored_totals(fresh))
+        frequent_in_batch = keep_frequent(keyed, totals, just_below(self.min_sup))
+        if not join_measured(frequent_in_batch, keys, ["itemset"], "anti").isEmpty():
             return self._tracked_from_history()
         gains = join_measured(keyed, keys, ["itemset"], "semi").drop("itemset")
         return add_counts(tracked.unionByName(gains))
 
     def _tracked_from_history(self) -> DataFrame:
-        parts, half = self.counts.parts(), self.min_sup / 2
-        counts = add_counts(possibly_frequent(parts, half))
-        return keep_frequent(counts, stored_totals(parts), half).drop("m_rows")
+        counts, half = self.counts.parts(), self.min_sup / 2
+        totals = as_constants(stored_totals(counts))
+        # A single part already holds whole counts, so its low ones need not be read.
+        if totals.first().n_parts > 1:
+            counts = add_counts(possibly_frequent(counts, half, totals=totals))
+        return keep_frequent(counts, totals, half).drop("m_rows")
